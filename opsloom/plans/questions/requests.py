@@ -1,0 +1,43 @@
+"""Request bodies, which must be `{"question": "<text>"}` and nothing more."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from opsloom.functions.json_values import as_string
+from opsloom.functions.text import fold_case_and_space
+from opsloom.operators.documents import field, matches, parse_objects
+from opsloom.operators.rows import compute_once
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Replace `body` by a `verdict` and, if that is `valid`, the `question`. Nothing is trimmed or converted."""
+    verdict = (
+        F.when(F.isnull("fields"), "not_an_object")
+        .when(F.expr("size(fields) > int(map_contains_key(fields, 'question'))"), "unknown_field")
+        .when(matches("question", "eq", None), "missing")
+        .when(F.isnull("text"), "not_a_string")
+        .when(F.col("text") == "", "empty")
+        .otherwise("valid")
+    )
+    parsed = compute_once(parse_objects(requests, "body"), text=as_string(field("question")))
+    return (
+        compute_once(parsed, verdict=verdict)
+        .withColumn("question", F.expr("if(verdict = 'valid', text, NULL)"))
+        .drop("body", "fields", "text")
+    )
+
+
+def frequent_questions(requests: DataFrame, top: int) -> DataFrame:
+    """The `top` most asked valid questions, regardless of case and spacing."""
+    ranking = [F.desc("requests"), "question"]
+    leaders = (
+        validate_requests(requests)
+        .where("verdict = 'valid'")
+        .groupBy(fold_case_and_space("question").alias("question"))
+        .agg(F.count("*").alias("requests"), F.min("request_id").alias("first_request_id"))
+        .where("question != ''")
+        .orderBy(ranking)
+        .limit(top)
+    )
+    position = F.row_number().over(Window.orderBy(ranking))
+    return leaders.select("question", position.alias("position"), "requests", "first_request_id")
