@@ -67,5 +67,5 @@ def day_first_time(text: Column, zone: str) -> Column:
     A local time that a clock change skips or repeats takes the offset from before the change.
     """
     layout = rf"\A[0-9]{{2}}\.[0-9]{{2}}\.{YEAR_PATTERN} (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-    instant = F.try_to_timestamp(F.concat(text, F.lit(f" {zone}")), F.lit("dd.MM.yyyy H:mm:ss VV"))
-    return F.when(text.rlike(layout), instant)
+    wall_clock = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("dd.MM.yyyy H:mm:ssX"))
+    return F.when(text.rlike(layout), F.to_utc_timestamp(wall_clock, zone))

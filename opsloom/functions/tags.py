@@ -36,5 +36,5 @@ def sorted_entries(tags: Column | str) -> Column:
 
 def label_text(tags: Column | str) -> Column:
     """The entries as `key=value`, in key order and joined by commas."""
-    pairs = F.transform(sorted_entries(tags), lambda entry: F.concat_ws("=", entry.key, entry.value))
-    return F.array_join(pairs, ",")
+    pairs = F.transform(F.sort_array(F.map_entries(tags)), lambda tag: F.concat(tag.key, F.lit("="), tag.value))
+    return F.concat_ws(",", pairs)

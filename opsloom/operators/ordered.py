@@ -22,15 +22,16 @@ from opsloom.operators.ranking import top_k
 
 SLICE = "_slice"
 
-# Keys with fewer rows than this are never cut.
+# No slice is planned to be smaller than this, and a key is cut only if it fills several.
 MIN_SLICE_ROWS_SETTING = "spark.opsloom.minSliceRows"
-MIN_SLICE_ROWS = 100_000
-
-# MAX_SLICES bounds both the collected sample and the broadcast rows that slices pass on.
-MAX_SLICES = 16_384
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 16
-
+MIN_SLICE_ROWS = 25_000
+MIN_SLICES_PER_KEY = 4
+
+# Many slices per shuffle partition even out the tasks. MAX_SLICES bounds both the sample that is
+# collected and the rows that are broadcast from slice to slice.
+SLICES_PER_PARTITION = 16
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 8
 # Each running aggregate, with the function that adds the result of earlier slices to it.
 _AGGREGATES = {
     "sum": (F.sum, lambda own, earlier: F.coalesce(own + earlier, own, earlier)),
@@ -61,22 +62,11 @@ class Ordering:
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
         min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
-        # The row with the lowest hash in each hash bucket: a uniform sample that needs no row count.
-        position = cls(keys, order_by)._position(df)
-        names = [f"p{index}" for index in range(len(position))]
-        sample = (
-            df.selectExpr(*(f"{sql} AS {name}" for sql, name in zip(position, names)))
-            .selectExpr("*", "xxhash64(*) AS draw")
-            .groupBy(F.expr(f"pmod(draw, {slices * SAMPLES_PER_SLICE})"))
-            .agg(F.expr("count(*) AS size"), *(F.expr(f"min_by({name}, draw)") for name in names))
-            .collect()
-        )
-        if not sample:
-            return cls(keys, order_by)
-        share = max(1 / slices, min_rows / sum(row.size for row in sample))
-        step = math.ceil(share * len(sample))
-        by_key = groupby(sorted(row[2:] for row in sample), key=lambda point: point[0])
-        return cls(keys, order_by, [cut for _, points in by_key for cut in list(points)[step::step]])
+        size, sample = cls(keys, order_by)._sample(df, slices * SAMPLES_PER_SLICE, thinning=1 + min_rows // 500)
+        step = math.ceil(len(sample) * max(1 / slices, min_rows / max(size, 1)))
+        by_key = [list(points) for _, points in groupby(sorted(sample), key=lambda point: point[0])]
+        large = [points for points in by_key if len(points) >= MIN_SLICES_PER_KEY * step]
+        return cls(keys, order_by, [cut for points in large for cut in points[step::step]])
 
     def is_cut(self) -> Column:
         """Whether a row's key is among those that are cut."""
@@ -150,6 +140,23 @@ class Ordering:
         direction = F.desc if backward else F.asc
         return Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order_by))
 
+    def _sample(self, df: DataFrame, limit: int, thinning: int) -> tuple[int, list[tuple[int, ...]]]:
+        """The approximate number of rows, and the positions of up to `limit` of them.
+
+        Each hash bucket gives its row with the lowest hash, so no row count is needed beforehand.
+        Rows are thinned out first, which spares computing a costly key for all of them.
+        """
+        position = self._position(df)
+        buckets = (
+            df.where(f"pmod(hash({', '.join(position[1:])}), {thinning}) = 0")
+            .selectExpr(*(f"{sql} AS p{index}" for index, sql in enumerate(position)))
+            .selectExpr("*", "xxhash64(*) AS draw")
+            .groupBy(F.expr(f"pmod(draw, {limit})"))
+            .agg(F.expr("count(*) AS size"), *(F.expr(f"min_by(p{index}, draw)") for index in range(len(position))))
+            .collect()
+        )
+        return thinning * sum(bucket.size for bucket in buckets), [bucket[2:] for bucket in buckets]
+
     def _across_slices(self, backward: bool) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if backward else SLICE)
 
@@ -188,4 +195,4 @@ def streaks(df: DataFrame, ordering: Ordering, failures: Column) -> DataFrame:
     unforgiven = F.expr("_failures - coalesce(_forgiven, 0)")
     return rows.withColumns(
         {"streak": F.when(failures > 0, unforgiven).otherwise(0), "streak_before": unforgiven - failures}
-    ).drop("_failures", "_forgiven", SLICE)
+    ).drop("_failures", "_forgiven")

@@ -13,6 +13,7 @@ from opsloom.plans.intake.ledger import Ledger, as_sent, storable_requests
 from opsloom.session import cached, scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.sources.tables import ScreenedTable, replace_tables
+from opsloom.streaming.runner import await_end
 
 
 def intake_stream_ledger(
@@ -103,5 +104,5 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_intake(spark: SparkSession, data_dir: str, output_dir: str | None, follow: bool) -> IntakeDesk:
     desk = IntakeDesk(spark, output_dir or scratch_dir(spark))
-    desk.start(read_new_rows(spark, data_dir, "form_rows"), follow).awaitTermination()
+    await_end(desk.start(read_new_rows(spark, data_dir, "form_rows"), follow))
     return desk

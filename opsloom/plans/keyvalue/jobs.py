@@ -9,7 +9,7 @@ from opsloom.plans import defaults
 from opsloom.plans.keyvalue.commands import ValueTable, last_changes, live_values
 from opsloom.session import scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
-from opsloom.streaming.runner import start_stream
+from opsloom.streaming.runner import await_end, start_stream
 
 
 def kv_values_as_of(spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.TWO_WEEKS_AGO) -> DataFrame:
@@ -24,5 +24,5 @@ def kv_upsert_stream(
     output_dir = output_dir or scratch_dir(spark)
     values = ValueTable(spark, f"{output_dir}/values")
     commands = read_new_rows(spark, data_dir, "log_lines").where("job = 'kv'")
-    start_stream(commands, values.apply, output_dir, follow=follow).awaitTermination()
+    await_end(start_stream(commands, values.apply, output_dir, follow=follow))
     return values.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsloom.sources.logfiles import read_logs
 from opsloom.sources.tables import Table
-from opsloom.streaming.runner import start_stream
+from opsloom.streaming.runner import await_end, start_stream
 
 
 def ship_logs(
@@ -17,5 +17,5 @@ def ship_logs(
     lines = read_logs(spark, log_dir, pattern, job, stream=True)
     store = Table(spark, f"{output_dir}/entries")
     store.create(lines.schema)
-    start_stream(lines, store.append, output_dir, follow=follow).awaitTermination()
+    await_end(start_stream(lines, store.append, output_dir, follow=follow))
     return store.read()

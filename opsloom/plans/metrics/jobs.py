@@ -12,7 +12,7 @@ from opsloom.plans.metrics.store import MetricStore
 from opsloom.session import scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.streaming.rollup import stream_rollup
-from opsloom.streaming.runner import REPLAY_LATENESS, start_stream
+from opsloom.streaming.runner import REPLAY_LATENESS, await_end, start_stream
 
 
 def metric_store_ingest(
@@ -25,7 +25,7 @@ def metric_store_ingest(
     output_dir = output_dir or scratch_dir(spark)
     store = MetricStore(spark, output_dir)
     samples = read_new_rows(spark, data_dir, "metric_samples")
-    start_stream(samples, store.ingest, output_dir, follow=follow).awaitTermination()
+    await_end(start_stream(samples, store.ingest, output_dir, follow=follow))
     return store.summary()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsloom.operators.ordered import Ordering, streaks
 from opsloom.operators.ranking import latest_per_key
+from opsloom.session import checkpoint
 from opsloom.streaming.in_order import OrderedRule
 
 SITE = ["url"]
@@ -53,13 +54,17 @@ def _advance_health(retries: int, checks: DataFrame, sites: DataFrame) -> tuple[
     # A site's last stored check goes first, and weighs as much as the streak that it ended with.
     carried = sites.selectExpr("probe_id", "url", "ts", "streak AS failures", "false AS is_new")
     history = carried.unionByName(_scored(checks).selectExpr("*", "true AS is_new"))
-    counted = streaks(history, Ordering.fit(checks, SITE, IN_ORDER), F.col("failures")).selectExpr(
-        "*", f"streak < {retries:d} AS healthy", f"streak_before < {retries:d} AS was_healthy"
-    )
-    changes = counted.where("is_new AND healthy != was_healthy").selectExpr(
-        "probe_id", "url", "ts", "if(healthy, 'healthy', 'unhealthy') AS new_state"
+    ordering = Ordering.fit(checks, SITE, IN_ORDER)
+    notable = checkpoint(
+        streaks(history, ordering, F.col("failures"))
+        .withColumn("healthy", F.col("streak") < retries)
+        .withColumn("changed", F.expr(f"is_new AND healthy != (streak_before < {retries:d})"))
+        .withColumn("ends_slice", F.isnull(F.lead("probe_id").over(ordering.within_slice())))
+        .where("changed OR ends_slice")
     )
-    return changes, latest_per_key(counted.select(sites.columns), SITE, IN_ORDER)
+    new_state = "if(healthy, 'healthy', 'unhealthy') AS new_state"
+    changes = notable.where("changed").selectExpr("probe_id", "url", "ts", new_state)
+    return changes, latest_per_key(notable.select(sites.columns), SITE, IN_ORDER)
 
 
 def _scored(checks: DataFrame) -> DataFrame:

@@ -64,19 +64,18 @@ def health_changes_stream(
     *,
     output_dir: str | None = None,
     retries: int = 3,
-    lateness: timedelta = REPLAY_LATENESS,
-    wait_for_late: bool = False,
+    lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Follow the checks and report only the changes between healthy and unhealthy.
 
-    Writes `alerts`, which it returns, and `state`. A check is applied once it lies `lateness`
-    behind the newest. The rest are applied when the input ends, unless the run is to `wait_for_late`
-    rows that a later run will bring, or to `follow` the input.
+    Writes `alerts`, which it returns, and `state`. With a `lateness`, which `follow` needs, a check
+    waits for late ones until it lies that far behind the newest. Without one, any lateness is
+    allowed and the input so far is taken as complete.
     """
     checks = status.checks(read_new_rows(spark, data_dir, "probes"))
     stream = OrderedStream(checks, health.health_rule(retries), output_dir or scratch_dir(spark), lateness)
-    if not (wait_for_late or follow):
+    if lateness is None and not follow:
         stream.declare_complete(_probes(spark, data_dir))
     return stream.run(follow)
 

@@ -49,11 +49,13 @@ class AnswerTable:
         """One row per request."""
         return self._table.read()
 
-    def fill(self, requests: DataFrame, batch: Batch | None = None) -> None:
+    def add(self, requests: DataFrame, batch: Batch | None = None) -> None:
+        """Store an outcome for each of these new requests."""
+        self._table.upsert(answer_questions(requests, self._model, self._style), batch)
+
+    def fill(self, requests: DataFrame) -> None:
         """Store an outcome for each request that has none yet or whose call failed."""
-        settled = self._table.read_keys(requests).where("status != 'failed'")
-        unsettled = requests.join(settled, "request_id", "left_anti")
-        self._table.upsert(answer_questions(unsettled, self._model, self._style), batch)
+        self.add(requests.join(self.read().where("status != 'failed'"), "request_id", "left_anti"))
 
 
 def configured_model(spark: SparkSession) -> tuple[Model, Style]:

@@ -11,7 +11,7 @@ from opsloom.plans.questions.prompts import Style, build_prompts
 from opsloom.plans.questions.requests import frequent_questions, validate_requests
 from opsloom.session import scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
-from opsloom.streaming.runner import start_stream
+from opsloom.streaming.runner import await_end, start_stream
 
 DRY_RUN = Model(DryRunClient)
 DRY_RUN_WITH_TIMEOUTS = Model(partial(DryRunClient, times_out=True))
@@ -60,7 +60,7 @@ def ask_answer_stream(
     output_dir = output_dir or scratch_dir(spark)
     answers = AnswerTable(spark, f"{output_dir}/answers", model, style)
     requests = read_new_rows(spark, data_dir, "ask_requests")
-    start_stream(requests, answers.fill, output_dir, follow=follow).awaitTermination()
+    await_end(start_stream(requests, answers.add, output_dir, follow=follow))
     return answers.read().select("request_id", "received_at", "status", "answer")
 
 

@@ -11,7 +11,6 @@ from opsloom.session import checkpoint, scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.sources.tables import Table
 from opsloom.streaming.in_order import OrderedStream
-from opsloom.streaming.runner import REPLAY_LATENESS
 
 
 def ssh_failure_bursts(
@@ -48,20 +47,19 @@ def ssh_bans_stream(
     threshold: int = THRESHOLD,
     within: timedelta = WITHIN,
     ban_for: timedelta = BAN_FOR,
-    lateness: timedelta = REPLAY_LATENESS,
-    wait_for_late: bool = False,
+    lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Follow the login logs, and raise a ban when a source fails `threshold` times `within` a period.
 
-    Writes `alerts`, which it returns, and `state`. A failure is counted once it lies `lateness`
-    behind the newest. The rest are counted when the input ends, unless the run is to `wait_for_late`
-    rows that a later run will bring, or to `follow` the input.
+    Writes `alerts`, which it returns, and `state`. With a `lateness`, which `follow` needs, a failure
+    waits for late ones until it lies that far behind the newest. Without one, any lateness is
+    allowed and the input so far is taken as complete.
     """
     failures = logins.failures(read_new_rows(spark, data_dir, "log_lines"))
     rule = BanPolicy(threshold, within, ban_for).as_rule()
     stream = OrderedStream(failures, rule, output_dir or scratch_dir(spark), lateness)
-    if not (wait_for_late or follow):
+    if lateness is None and not follow:
         stream.declare_complete(_lines(spark, data_dir).where("job = 'sshd'"))
     return stream.run(follow)
 

@@ -9,29 +9,53 @@ from opsloom.operators.rows import compute_once
 
 ACCESS_LOG = "/var/log/nginx/access.log"
 
-# CLIENT - USER [dd/Mon/yyyy:HH:mm:ss ±hhmm] "REQUEST" CODE BYTES "REFERER" "AGENT"
+# The days that exist. Checking them in the pattern spares parsing the time where it is not needed.
+_LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_NO_SUCH_DAY = f"31/(?:Feb|Apr|Jun|Sep|Nov)|30/Feb|29/Feb/(?!{_LEAP_YEAR})"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_DATE = f"(?!{_NO_SUCH_DAY})(?:0[1-9]|[12][0-9]|3[01])/{_MONTH}/{YEAR_PATTERN}"
 _OFFSET = "[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)"
-_TIME = f"[0-9]{{2}}/{_MONTH}/{YEAR_PATTERN}:{TIME_PATTERN} {_OFFSET}"
-_LAYOUT = rf'\A[^ ]++ - [^ ]++ \[({_TIME})\] "[^"]*+" [0-9]{{3}} [0-9]{{1,18}} "[^"]*+" "[^"]*+"\z'
-_REQUEST = r"\A[^ ]+ [^ ]+ [^ ]+\z"
+
+# CLIENT - USER [dd/Mon/yyyy:HH:mm:ss ±hhmm] "REQUEST" CODE BYTES "REFERER" "AGENT"
+_LAYOUT = (
+    rf"\A[^ ]++ - [^ ]++ \[{_DATE}:{TIME_PATTERN} {_OFFSET}\] "
+    r'"[^"]*+" [0-9]{3} [0-9]{1,18} "[^"]*+" "[^"]*+"\z'
+)
 
 
 def requests(lines: DataFrame) -> DataFrame:
     """The well-formed rows of the access log with their fields, redelivered ones still included."""
-    return _timed(_access_log(lines)).where("requested_at IS NOT NULL").withColumns(_fields())
+    return _access_log(lines).where(F.col("line").rlike(_LAYOUT)).withColumns(_fields("line"))
+
+
+def split_request(parsed: DataFrame) -> DataFrame:
+    """Add `method`, `target` and `protocol`; all null unless `request` is exactly three words."""
+    words = F.when(F.col("request").rlike(r"\A[^ ]++ [^ ]++ [^ ]++\z"), F.split("request", " "))
+    return compute_once(parsed, words=words).selectExpr(
+        "* EXCEPT (request, words)", "words[0] AS method", "words[1] AS target", "words[2] AS protocol"
+    )
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Each row of the access log once, with its fields and `day` if it is `well_formed`, else its `raw_line`."""
-    well_formed = F.isnotnull("requested_at")
-    fields = {**_fields(), "day": utc_day("ts")}
-    return _timed(_access_log(lines).distinct()).select(
+    fitting = F.when(F.col("line").rlike(_LAYOUT), F.col("line"))
+    parsed = compute_once(_access_log(lines).distinct(), fitting=fitting).withColumns(_fields("fitting"))
+    return split_request(parsed).select(
         "line_id",
         "host",
-        well_formed.alias("well_formed"),
-        *(F.when(well_formed, value).alias(name) for name, value in fields.items()),
-        F.when(~well_formed, F.col("line")).alias("raw_line"),
+        F.isnotnull("fitting").alias("well_formed"),
+        "client",
+        "user_name",
+        "requested_at",
+        "method",
+        "target",
+        "protocol",
+        "status",
+        "bytes_sent",
+        "referer",
+        "agent",
+        F.when(F.isnotnull("fitting"), utc_day("ts")).alias("day"),
+        F.when(F.isnull("fitting"), F.col("line")).alias("raw_line"),
     )
 
 
@@ -39,26 +63,18 @@ def _access_log(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("path") == ACCESS_LOG).select("line_id", "ts", "host", "line")
 
 
-def _timed(lines: DataFrame) -> DataFrame:
-    """Add `requested_at`, which is null unless the whole line fits the layout and its time is real."""
-    time = F.try_to_timestamp(F.regexp_extract("line", _LAYOUT, 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return compute_once(lines, requested_at=time)
-
-
-def _fields() -> dict[str, Column]:
-    """The fields of a line that fits. Cutting at separators spares one more match of the layout per field."""
+def _fields(line: str) -> dict[str, Column]:
+    """The fields of a line that fits. Cutting at separators spares a match of the layout per field."""
+    time = F.substring_index(F.substring_index(line, " ", 5), " ", -2)
     # Quotes are counted from the end of the line, because the client and the user may hold some.
-    request, numbers = piece("line", '"', -6), piece("line", '"', -5)
-    is_request, dash = request.rlike(_REQUEST), F.lit("-")
+    numbers, dash = piece(line, '"', -5), F.lit("-")
     return {
-        "client": piece("line", " ", 1),
-        "user_name": F.nullif(piece("line", " ", 3), dash),
-        "requested_at": F.col("requested_at"),
-        "method": F.when(is_request, piece(request, " ", 1)),
-        "target": F.when(is_request, piece(request, " ", 2)),
-        "protocol": F.when(is_request, piece(request, " ", -1)),
+        "client": piece(line, " ", 1),
+        "user_name": F.nullif(piece(line, " ", 3), dash),
+        "requested_at": F.try_to_timestamp(time, F.lit("'['dd/MMM/yyyy:HH:mm:ss Z']'")),
+        "request": piece(line, '"', -6),
         "status": piece(numbers, " ", 2).try_cast("int"),
         "bytes_sent": piece(numbers, " ", 3).try_cast("bigint"),
-        "referer": F.nullif(piece("line", '"', -4), dash),
-        "agent": F.nullif(piece("line", '"', -2), dash),
+        "referer": F.nullif(piece(line, '"', -4), dash),
+        "agent": F.nullif(piece(line, '"', -2), dash),
     }

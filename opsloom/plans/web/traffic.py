@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.clock import period_start, utc_day
 from opsloom.operators.joins import lookup
-from opsloom.operators.rows import compute_once
+from opsloom.plans.web.access import split_request
 
 # 2^16 buckets give a distinct count with a standard error of about 0.4%.
 SKETCH_PRECISION = 16
@@ -60,9 +60,9 @@ def heavy_pages(requests: DataFrame, min_percent: float) -> DataFrame:
     exact counts cost little more than approximate ones, so the estimates are exact.
     """
     counts = (
-        compute_once(requests, page=F.substring_index("target", "?", 1))
-        .where("page IS NOT NULL")
-        .groupBy("page")
+        split_request(requests)
+        .where("target IS NOT NULL")
+        .groupBy(F.substring_index("target", "?", 1).alias("page"))
         .agg(F.count_distinct("line_id").alias("estimated_requests"))
     )
     total = counts.agg(F.sum("estimated_requests")).scalar()

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark clear its own checkpoints once they are out of use, which a long-lived stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a plan.
@@ -26,12 +28,29 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("opsloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("opsloom").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str], *, force: bool = False) -> Iterator[None]:
+    """Apply settings for a while. Those that the session has set itself are left alone, unless `force`."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    changed = [key for key in values if force or before[key] is None]
+    for key in changed:
+        spark.conf.set(key, values[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -11,7 +11,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsloom.functions.text import matches_wildcard
+from opsloom.functions.text import matches_wildcard, piece
+from opsloom.operators.rows import compute_once
+from opsloom.session import settings
 from opsloom.sources.files import Folder
 from opsloom.sources.inputs import FILE_STREAM_OPTIONS
 
@@ -28,22 +30,23 @@ def read_logs(spark: SparkSession, root: str, pattern: str, job: str, *, stream:
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if stream else spark.read
     # Encoded characters may take any form in the listing; the decoded path is checked below.
     listing = re.sub(r"[^A-Za-z0-9/._-]+", "*", pattern)
-    lines = reader.option("recursiveFileLookup", True).text(f"{root}/*{listing}")
-
-    root_depth = len([name for name in root.split("/") if name])
-    names = F.slice(F.split("_metadata.file_path", "/+"), root_depth + 1, pattern.count("/") + 1)
-    located = lines.select(_decoded(F.array_join(names, "/")).alias("location"), "value")
-    return located.select(
-        F.lit(job).alias("job"),
-        F.when(
-            F.col("location").startswith(HOST_PREFIX),
-            _decoded(F.substr(F.substring_index("location", "/", 1), F.lit(len(HOST_PREFIX) + 1))),
-        ).alias("host"),
-        _decoded(F.expr("substr(location, instr(location, '/'))")).alias("path"),
-        F.col("value").alias("line"),
-    ).where(matches_wildcard(F.col("path"), pattern, within_folder=True))
+    with settings(spark, listing_settings(spark)):
+        lines = reader.option("recursiveFileLookup", True).text(f"{root}/*{listing}")
+
+    # Spark gives a file's location as a URL, which encodes its name a second time.
+    host_depth = root.count("/") + 2
+    host_folder = _decoded(_decoded(piece("_metadata.file_path", "/", host_depth)))
+    log_file = F.substring_index("_metadata.file_path", "/", host_depth + pattern.count("/"))
+    path = _decoded(_decoded(F.concat(F.lit("/"), F.substring_index(log_file, "/", -pattern.count("/")))))
+    host = F.when(F.col("folder").startswith(HOST_PREFIX), F.substr("folder", F.lit(len(HOST_PREFIX) + 1)))
+    return (
+        compute_once(lines, folder=host_folder, path=path)
+        .where(matches_wildcard(F.col("path"), pattern, within_folder=True))
+        .select(F.lit(job).alias("job"), host.alias("host"), "path", F.col("value").alias("line"))
+    )
 
 
 def _decoded(text: Column) -> Column:
     """Undo percent-encoding. A plus sign stays, and so does a name that is not validly encoded."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.coalesce(decoded, text)).otherwise(text)

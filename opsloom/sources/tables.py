@@ -115,7 +115,7 @@ class Table:
     def _load(self, manifest: _Manifest, parts: list[str]) -> list[DataFrame]:
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
-        frames = [reader.load(f"{self._folder.path}/{part}") for part in parts] or [reader.load([])]
+        frames = [reader.load(f"{self._folder.path}/{part}") for part in parts] or [reader.load([]).limit(0)]
         return [frame.select([f"`{name}`" for name in schema.names]) for frame in frames]
 
     def _read(self, manifest: _Manifest, parts: list[str]) -> DataFrame:
@@ -182,7 +182,7 @@ class KeyedTable(Table):
         if len(parts) == 1:
             return parts[0]
         rows = union_all(part.withColumn("_written", F.lit(order)) for order, part in enumerate(parts))
-        return first_per_key(rows, self.keys, [*self.prefer, F.desc("_written")])
+        return first_per_key(rows, self.keys, [*self.prefer, F.desc("_written")]).drop("_written")
 
 
 class ScreenedTable:

@@ -19,7 +19,7 @@ from opsloom.functions.clock import interval, micros
 from opsloom.session import checkpoint
 from opsloom.sources.files import Folder
 from opsloom.sources.tables import Batch, KeyedTable, Table
-from opsloom.streaming.runner import start_stream
+from opsloom.streaming.runner import REPLAY_LATENESS, await_end, start_stream
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,10 @@ class OrderedRule:
 class OrderedStream:
     """Applies a rule to a stream of events with a timestamp `ts`; rows equal in every column count once."""
 
-    def __init__(self, events: DataFrame, rule: OrderedRule, output_dir: str, lateness: timedelta):
+    def __init__(self, events: DataFrame, rule: OrderedRule, output_dir: str, lateness: timedelta | None):
         spark = events.sparkSession
-        self._events, self._rule, self._output_dir, self._lateness = events, rule, output_dir, lateness
+        self._events, self._rule, self._output_dir = events, rule, output_dir
+        self._lateness = REPLAY_LATENESS if lateness is None else lateness
         self._ticks = Folder(spark, f"{output_dir}/ticks")
         self.alerts = Table(spark, f"{output_dir}/alerts")
         self.state = KeyedTable(spark, f"{output_dir}/state", rule.keys)
@@ -62,7 +63,9 @@ class OrderedStream:
 
     def run(self, follow: bool = False) -> DataFrame:
         """Catch up with the input, or follow it until stopped, and return all alerts so far."""
-        start_stream(self._settled_events(), self._apply, self._output_dir, follow=follow).awaitTermination()
+        if follow and self._lateness == REPLAY_LATENESS:
+            raise ValueError("following the input needs a lateness, or no event would ever be applied")
+        await_end(start_stream(self._settled_events(), self._apply, self._output_dir, follow=follow))
         return self.alerts.read()
 
     def _settled_events(self) -> DataFrame:

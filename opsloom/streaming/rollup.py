@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.clock import interval
 from opsloom.sources.tables import KeyedTable
-from opsloom.streaming.runner import start_stream
+from opsloom.streaming.runner import await_end, start_stream
 
 
 def stream_rollup(
@@ -38,5 +38,5 @@ def stream_rollup(
     rows = windows.selectExpr(*keys, "window.start AS window_start", "window.end AS window_end", *measure_names)
     table = KeyedTable(events.sparkSession, f"{output_dir}/windows", [*keys, "window_start"])
     table.create(rows.schema)
-    start_stream(rows, table.upsert, output_dir, follow=follow, output_mode="update").awaitTermination()
+    await_end(start_stream(rows, table.upsert, output_dir, follow=follow, output_mode="update"))
     return table.read()

@@ -1,15 +1,19 @@
 """Starting streams, and handing their micro-batches to batch code."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.functions.clock import MINUTE, interval
+from opsloom.session import settings
+from opsloom.sources.files import listing_settings
 from opsloom.sources.tables import Batch
 
+log = logging.getLogger(__name__)
+
 POLL_EVERY = MINUTE
 
 # Wide enough to drop nothing when stored history is replayed. Give a live stream its real lateness,
@@ -39,26 +43,27 @@ def start_stream(
     The query ends once it has caught up, or with `follow` polls every minute until it is stopped.
     After a failure the last micro-batch comes again under the same `Batch`.
     """
+    spark = stream.sparkSession
+    # Spark turns adaptive execution off for a stateful query, but the joins in `store` rely on it.
+    adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
 
     def handle(rows: DataFrame, number: int) -> None:
-        store(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        with settings(rows.sparkSession, adaptive, force=True):
+            store(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": interval(POLL_EVERY)} if follow else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     # Only append mode has rows to emit when the watermark moves without new input.
     idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower()}
-    with _unless_configured(stream.sparkSession, {**_STATE_SETTINGS, **idle_batches}):
+    with settings(spark, {**_STATE_SETTINGS, **listing_settings(spark), **idle_batches}):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not set itself, for as long as a query takes to copy them."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+def await_end(query: StreamingQuery) -> None:
+    """Wait until a query ends, stop it if the wait is interrupted, and report rows dropped as too late."""
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        query.stop()
+    if dropped := sum(state.numRowsDroppedByWatermark for run in query.recentProgress for state in run.stateOperators):
+        log.warning("%d rows came later than allowed and were dropped", dropped)

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from opsloom.operators.ordered import MIN_SLICE_ROWS_SETTING
-from opsloom.session import build_session
-from tests.support import Inputs, settings
+from opsloom.session import build_session, settings
+from tests.support import Inputs
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -51,21 +50,6 @@ class Inputs:
         return self.dir
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
