@@ -95,9 +95,9 @@ def _drop_overrun(candidates: DataFrame, ordering: Ordering) -> DataFrame:
     passages = passages.withColumn("node", F.struct(*spans.columns))
 
     # A passage leads to the first one that can still be entered at its end.
-    moments = passages.selectExpr(*group, "node", "stack(2, _until, 0, _opened, 1) AS (_at, _is_entry)")
-    entry = F.expr("if(_is_entry = 1, node, NULL)")
-    linked = Ordering.fit(moments, keys, ["_at", "_is_entry", SLICE]).running(moments, "dst", "min", entry, backward=True)
+    moments = passages.selectExpr(*keys, "node", f"{SLICE} AS _part", "stack(2, _until, 0, _opened, 1) AS (_at, _is_entry)")
+    timeline = Ordering.fit(moments, keys, ["_at", "_is_entry", "_part"])
+    linked = timeline.running(moments, "dst", "min", F.expr("if(_is_entry = 1, node, NULL)"), backward=True)
     links = linked.where("_is_entry = 0 AND dst IS NOT NULL").selectExpr("node AS src", "dst")
     heads = passages.groupBy(*keys).agg(F.min("node").alias("node")).select("node")
     most_slices = 1 + max(Counter(cut[0] for cut in ordering.cuts).values())
@@ -113,11 +113,15 @@ def _passages(spans: pa.Table) -> pa.Table:
     """For each time at which a slice can be left (`_until`), the latest entry (`_opened`) that leads to it."""
     opened, until = np.sort(spans["_opened"].to_numpy()), np.sort(spans["_until"].to_numpy())
     following = np.searchsorted(opened, until)
+    # For each candidate, the last alert of the slice if that candidate is taken.
     last = np.where(following < len(opened), following, np.arange(len(opened)))
     while not np.array_equal(last, last[last]):
         last = last[last]
-    # No alert of an earlier slice ends after this slice's first candidate would, so no entry is later.
-    left_at = until[last[: following[0] + 1]]
-    latest = np.flatnonzero(np.append(left_at[1:] != left_at[:-1], True))
-    kept = spans.drop_columns(["_opened", "_until"]).slice(0, len(latest))
-    return kept.append_column("_opened", [opened[latest]]).append_column("_until", [left_at[latest]])
+
+    # Of candidates that open together only the first can be the entry. None is later than the one
+    # that follows the slice's first, because no alert of an earlier slice ends after that one would.
+    entered_at, entries = np.unique(opened[: following[0] + 1], return_index=True)
+    left_at = until[last[entries]]
+    latest = np.append(left_at[1:] != left_at[:-1], True)
+    group = spans.drop_columns(["_opened", "_until"]).slice(0, latest.sum())
+    return group.append_column("_opened", [entered_at[latest]]).append_column("_until", [left_at[latest]])

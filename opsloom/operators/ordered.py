@@ -58,6 +58,8 @@ class Ordering:
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> "Ordering":
         """Choose cuts from a bounded sample, taken in one pass over the key and order columns."""
+        if SLICE in df.columns:
+            raise ValueError(f"the rows are sliced for another ordering; drop {SLICE} first")
         settings = df.sparkSession.conf
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
         min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from opsloom.functions.text import matches_wildcard, piece
 from opsloom.operators.rows import compute_once
 from opsloom.session import settings
-from opsloom.sources.files import Folder
+from opsloom.sources.files import Folder, listing_settings
 from opsloom.sources.inputs import FILE_STREAM_OPTIONS
 
 HOST_PREFIX = "host-"
@@ -34,13 +34,14 @@ def read_logs(spark: SparkSession, root: str, pattern: str, job: str, *, stream:
         lines = reader.option("recursiveFileLookup", True).text(f"{root}/*{listing}")
 
     # Spark gives a file's location as a URL, which encodes its name a second time.
-    host_depth = root.count("/") + 2
-    host_folder = _decoded(_decoded(piece("_metadata.file_path", "/", host_depth)))
-    log_file = F.substring_index("_metadata.file_path", "/", host_depth + pattern.count("/"))
-    path = _decoded(_decoded(F.concat(F.lit("/"), F.substring_index(log_file, "/", -pattern.count("/")))))
+    url = F.col("_metadata.file_path")
+    host_depth, path_depth = root.count("/") + 2, pattern.count("/")
+    log_url = F.substring_index(url, "/", host_depth + path_depth)
+    path = _decoded(_decoded(F.concat(F.lit("/"), F.substring_index(log_url, "/", -path_depth))))
+    is_log_or_segment = url == F.substring_index(url, "/", host_depth + path_depth + 1)
     host = F.when(F.col("folder").startswith(HOST_PREFIX), F.substr("folder", F.lit(len(HOST_PREFIX) + 1)))
     return (
-        compute_once(lines, folder=host_folder, path=path)
+        compute_once(lines.where(is_log_or_segment), folder=_decoded(_decoded(piece(url, "/", host_depth))), path=path)
         .where(matches_wildcard(F.col("path"), pattern, within_folder=True))
         .select(F.lit(job).alias("job"), host.alias("host"), "path", F.col("value").alias("line"))
     )

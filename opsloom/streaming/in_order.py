@@ -70,7 +70,9 @@ class OrderedStream:
 
     def _settled_events(self) -> DataFrame:
         ticks = self._events.sparkSession.readStream.text(self._ticks.path)
-        timeline = self._events.selectExpr("*", "true AS _is_event").unionByName(
+        # Stored state must keep its schema, so columns are nullable also in a micro-batch without ticks.
+        columns = [f"if(ts IS NULL, NULL, `{name}`) AS `{name}`" for name in self._events.columns]
+        timeline = self._events.selectExpr(*columns, "true AS _is_event").unionByName(
             ticks.selectExpr("timestamp_micros(bigint(value)) AS ts", "false AS _is_event"), allowMissingColumns=True
         )
         # In append mode a group comes out once, when the watermark has passed its time.

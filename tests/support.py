@@ -1,12 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,3 +84,28 @@ def _same(found, expected):
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(expected))
     return found == expected
+
+
+def evaluate(spark, data_type, values, expression):
+    """The value of an expression over the column `x`, for each of the given values."""
+    numbered = frame(spark, f"n int, x {data_type}", enumerate(values))
+    return [value for _, value in rows(numbered, "n", expression)]
+
+
+def final_plan(df):
+    """The physical plan that running the query ends up with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def log_rows(job, lines, path="/var/log/app.log", host="web-1", first_id=1):
+    """Rows of log_lines, one a minute."""
+    return [(first_id + n, at(n), job, host, path, line) for n, line in enumerate(lines)]
+
+
+@contextmanager
+def crashing(owner, method):
+    """Expect the enclosed run to be brought down at its first call of a method."""
+    with mock.patch.object(owner, method, side_effect=RuntimeError("simulated crash")):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
