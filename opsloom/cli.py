@@ -71,7 +71,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if (option := _option(parameter.annotation)) is None:
             continue
-        default = clock.get(name, parameter.default)
+        # A job's own default for a moment is a fixed date, which a scheduled command must not fall back on.
+        default = clock.get(name, parameter.empty) if isinstance(parameter.default, date) else parameter.default
         if default is parameter.empty:
             option["required"] = True
         else:

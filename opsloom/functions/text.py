@@ -33,6 +33,13 @@ def single_line(text: Column | str) -> Column:
     return F.regexp_replace(text, r"[\r\n]", " ")
 
 
+def escape_html(text: Column | str) -> Column:
+    """`text` made safe to stand between HTML tags."""
+    for character, entity in {"&": "&amp;", "<": "&lt;", ">": "&gt;"}.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text
+
+
 def matches_wildcard(text: Column, pattern: str, *, within_folder: bool = False) -> Column:
     """Whether all of `text` matches a pattern in which `*` is any text and all else is literal.
 

@@ -95,7 +95,8 @@ def _drop_overrun(candidates: DataFrame, ordering: Ordering) -> DataFrame:
     passages = passages.withColumn("node", F.struct(*spans.columns))
 
     # A passage leads to the first one that can still be entered at its end.
-    moments = passages.selectExpr(*keys, "node", f"{SLICE} AS _part", "stack(2, _until, 0, _opened, 1) AS (_at, _is_entry)")
+    exit_and_entry = "stack(2, _until, 0, _opened, 1) AS (_at, _is_entry)"
+    moments = passages.selectExpr(*keys, "node", f"{SLICE} AS _part", exit_and_entry)
     timeline = Ordering.fit(moments, keys, ["_at", "_is_entry", "_part"])
     linked = timeline.running(moments, "dst", "min", F.expr("if(_is_entry = 1, node, NULL)"), backward=True)
     links = linked.where("_is_entry = 0 AND dst IS NOT NULL").selectExpr("node AS src", "dst")

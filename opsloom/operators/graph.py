@@ -1,5 +1,7 @@
 """Walks along directed edges, held as rows of `src` and `dst`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +16,21 @@ def nearest_target(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For each `node` that reaches a node of `targets`: the fewest `hops`, and the lowest `target` that near.
 
     This is a breadth-first search from the targets whose stride doubles from pass to pass, so a
-    chain of a thousand nodes takes ten passes. Where a dense graph would multiply the edges, the
-    stride stays as it is. Each pass is checkpointed.
+    chain of a thousand nodes takes ten passes. While a dense part of the graph would multiply the
+    edges, the stride stays as it is. Each pass is checkpointed.
     """
     spark = edges.sparkSession
-    strides, found = in_parallel(
-        spark,
-        [
-            lambda: checkpoint(edges.select("src", "dst").where("src != dst").distinct()),
-            lambda: checkpoint(targets.selectExpr("node", "0 AS hops", "node AS target").distinct()),
-        ],
-    )
+    start = targets.selectExpr("node", "0 AS hops", "node AS target").distinct()
+    found, strides = in_parallel(spark, [partial(checkpoint, start), partial(checkpoint, _simple(edges))])
     budget = MAX_EDGE_GROWTH * strides.count()
     searched, stride = 0, 1
     while True:
-        found = checkpoint(_advance(found, strides, stride))
         searched += stride
+        found, (strides, stride) = in_parallel(
+            spark, [partial(_advance, found, strides, stride), partial(_lengthen, found, strides, stride, budget)]
+        )
         if found.where(f"hops = {searched}").isEmpty():
             return found
-        strides, stride = _lengthen(strides, stride, budget)
 
 
 def follow_links(links: DataFrame, heads: DataFrame, max_length: int) -> DataFrame:
@@ -51,7 +49,7 @@ def follow_links(links: DataFrame, heads: DataFrame, max_length: int) -> DataFra
 
 def _advance(found: DataFrame, strides: DataFrame, stride: int) -> DataFrame:
     arrivals = lookup(strides, found.withColumnRenamed("node", "dst"), ["dst"], "inner")
-    return (
+    return checkpoint(
         found.unionByName(arrivals.selectExpr("src AS node", f"hops + {stride} AS hops", "target"))
         .groupBy("node")
         .agg(F.expr("min(struct(hops, target)) AS nearest"))
@@ -59,16 +57,21 @@ def _advance(found: DataFrame, strides: DataFrame, stride: int) -> DataFrame:
     )
 
 
-def _lengthen(strides: DataFrame, stride: int, budget: int) -> tuple[DataFrame, int]:
-    """Double the stride if the joined edges, counted beforehand from the degrees, fit the budget."""
+def _lengthen(found: DataFrame, strides: DataFrame, stride: int, budget: int) -> tuple[DataFrame, int]:
+    """The strides of the nodes still to be found, doubled if their number, known from the degrees, allows it."""
+    remaining = lookup(strides, found.selectExpr("node AS src"), ["src"], "left_anti")
     degrees = (
-        strides.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, entering)")
+        remaining.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, entering)")
         .groupBy("node")
         .agg(F.expr("double(sum(leaving)) * sum(entering) AS walks"))
     )
     if (degrees.agg(F.sum("walks")).first()[0] or 0) > budget:
-        return strides, stride
-    return checkpoint(_two_steps(strides).where("src != dst").distinct()), 2 * stride
+        return checkpoint(remaining), stride
+    return checkpoint(_simple(_two_steps(remaining))), 2 * stride
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").where("src != dst").distinct()
 
 
 def _two_steps(edges: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ class TableSpec:
 def check_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per value that breaks a rule: the row's `id`, the `column_name` and the `rule`."""
     rules = df.select(F.col(spec.key).alias("_id"), *(c.broken_rule().alias(c.name) for c in spec.columns))
-    return rules.unpivot("_id", spec.names, "column_name", "rule").where("rule IS NOT NULL").toDF("id", "column_name", "rule")
+    cells = rules.unpivot("_id", spec.names, "column_name", "rule")
+    return cells.where("rule IS NOT NULL").withColumnRenamed("_id", "id")
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

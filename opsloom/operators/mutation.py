@@ -19,7 +19,7 @@ def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     An anti join can broadcast only its right side. Narrowing `target` to the wanted keys first
     lets a few new rows be checked against a huge table without shuffling that table.
     """
-    taken = target.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    taken = target.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
     return rows.join(taken, list(keys), "left_anti").select(rows.columns)
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.tags import has_tags, merge_tags
-from opsloom.functions.text import matches_wildcard
+from opsloom.functions.text import escape_html, matches_wildcard, render
 from opsloom.operators.joins import lookup
 from opsloom.operators.ranking import first_per_key
 
 UNGROUPED = "ungrouped"
 
+HOST_PAGE = "<!DOCTYPE html>\n<title>{title}</title>\n<p>Served by {name} ({id}) at {address} in {region}.</p>\n"
+
 
 def group_by_tag(instances: DataFrame, required_tags: Mapping[str, str], tag: str, prefix: str) -> DataFrame:
     """Each instance with the required tags once, in the group `<prefix>_<value of tag>` or in `UNGROUPED`.
@@ -27,6 +29,14 @@ def group_by_tag(instances: DataFrame, required_tags: Mapping[str, str], tag: st
     )
 
 
+def host_pages(instances: DataFrame, title: str) -> DataFrame:
+    """Each instance once, with an HTML page that names it."""
+    columns = {"name": "name", "id": "resource_id", "address": "public_ip", "region": "region"}
+    values = {place: escape_html(column) for place, column in {**columns, "title": F.lit(title)}.items()}
+    hosts = instances.select(*columns.values()).distinct()
+    return hosts.select("resource_id", render(HOST_PAGE, **values).alias("page"))
+
+
 def effective_tags(resources: DataFrame, managed_by: str) -> DataFrame:
     """Each resource's own tags merged over the defaults ManagedBy, Project and Name, one tag to a row."""
     defaults = {"ManagedBy": F.lit(managed_by), "Project": F.col("stack_name"), "Name": F.col("name")}

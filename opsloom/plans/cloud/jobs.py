@@ -6,6 +6,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsloom.functions.tags import has_tags
 from opsloom.operators.joins import with_group_totals
 from opsloom.plans.cloud import drift, inventory, subnets
 from opsloom.plans.cloud.resources import actual, declared
@@ -32,12 +33,21 @@ def inventory_role_groups(
 
     Writes each member with its group, address and tags to `inventory`. Returns them with the group's size.
     """
-    instances = actual(_resources(spark, data_dir), "instance").where((F.col("region") == region) & (F.col("state") == state))
-    members = inventory.group_by_tag(instances, required_tags, group_tag, prefix)
+    instances = actual(_resources(spark, data_dir), "instance")
+    reachable = instances.where((F.col("region") == region) & (F.col("state") == state))
+    members = inventory.group_by_tag(reachable, required_tags, group_tag, prefix)
     stored = Table(spark, f"{output_dir or scratch_dir(spark)}/inventory").replace(members)
     return with_group_totals(stored.drop("tags"), ["group_name"], F.count("*").alias("group_size"))
 
 
+def inventory_host_pages(
+    spark: SparkSession, data_dir: str, *, role: str = "webserver", title: str = "It works"
+) -> DataFrame:
+    """Fill in the landing page of each running, managed instance of a role, which tells the servers apart."""
+    instances = actual(_resources(spark, data_dir), "instance").where("state = 'running'")
+    return inventory.host_pages(instances.where(has_tags(F.col("tags"), {**MANAGED, "Role": role})), title)
+
+
 def resource_effective_tags(spark: SparkSession, data_dir: str, *, managed_by: str = "Terraform") -> DataFrame:
     """Work out the tags that each declared resource ends up with, and which of them are defaults."""
     return inventory.effective_tags(declared(_resources(spark, data_dir)), managed_by)

@@ -1,7 +1,7 @@
 """The moments that jobs assume when they are called without one.
 
-No job reads the clock, so that a rerun gives the same result. The command line passes the current
-time as `now` and `today` unless it is told otherwise.
+No job reads the clock, so that a rerun gives the same result. The command line never uses these:
+it passes the current time as `now` and `today`, and demands every other moment.
 """
 
 from datetime import UTC, datetime

@@ -14,9 +14,9 @@ MIN_GROWTH_KB_PER_DAY = 1
 
 def current_usage(snapshots: DataFrame) -> DataFrame:
     """Every device disk in each host's newest snapshot, with its `used_pct`."""
-    return _device_disks(latest_snapshots(snapshots)).selectExpr(
-        "* EXCEPT (snapshot_id)", "try_divide(100D * used_kb, size_kb) AS used_pct"
-    )
+    disks = _device_disks(latest_snapshots(snapshots))
+    used_pct = F.expr("try_divide(100D * used_kb, size_kb) AS used_pct")
+    return disks.select("host", "position", "ts", "filesystem", "mount", "size_kb", "used_kb", used_pct)
 
 
 def fill_forecast(snapshots: DataFrame, now: datetime) -> DataFrame:
@@ -49,8 +49,6 @@ def fill_forecast(snapshots: DataFrame, now: datetime) -> DataFrame:
 def _device_disks(snapshots: DataFrame) -> DataFrame:
     return (
         snapshots.selectExpr("snapshot_id", "host", "ts", "posexplode(disks) AS (place, disk)")
-        .where(F.col("disk.filesystem").startswith(DEVICE_PREFIX))
-        .selectExpr(
-            "snapshot_id", "host", "place + 1 AS position", "ts", "disk.filesystem", "disk.mount", "disk.size_kb", "disk.used_kb"
-        )
+        .selectExpr("snapshot_id", "host", "ts", "place + 1 AS position", "disk.*")
+        .where(F.col("filesystem").startswith(DEVICE_PREFIX))
     )

@@ -33,6 +33,7 @@ def read_fields(rows: DataFrame, *columns: str) -> DataFrame:
 
 def typed_submissions(rows: DataFrame, zone: str = FORM_ZONE) -> DataFrame:
     """Each row once, typed, with whether it is `valid`. Invalid rows keep their `raw_payload`."""
+    answers = ["name", "email", "description", "request_type", "priority"]
     valid = (
         F.expr("submitted_at IS NOT NULL AND name != '' AND email != ''")
         & F.col("request_type").isin(REQUEST_TYPES)
@@ -42,8 +43,7 @@ def typed_submissions(rows: DataFrame, zone: str = FORM_ZONE) -> DataFrame:
         read_fields(rows.select("row_id", "payload").distinct())
         .withColumn("submitted_at", day_first_time(F.col("sent_time"), zone))
         .withColumn("valid", valid.eqNullSafe(True))
-        .withColumn("raw_payload", F.expr("if(valid, NULL, payload)"))
-        .select("row_id", "submitted_at", "name", "email", "description", "request_type", "priority", "valid", "raw_payload")
+        .selectExpr("row_id", "submitted_at", *answers, "valid", "if(valid, NULL, payload) AS raw_payload")
     )
 
 

@@ -25,8 +25,10 @@ MAX_LENGTHS = {"email": 255, "name": 255, "request_type": 100, "priority": 50}
 
 def refusal() -> Column:
     """Why the ledger cannot store a request; null if it can."""
-    too_long = " ".join(f"WHEN length({name}) > {limit} THEN '{name} is too long'" for name, limit in MAX_LENGTHS.items())
-    return F.expr(f"CASE WHEN coalesce(email, '') = '' THEN 'no email' {too_long} END")
+    reason = F.when(F.expr("email IS NULL OR email = ''"), "no email")
+    for name, limit in MAX_LENGTHS.items():
+        reason = reason.when(F.length(name) > limit, f"{name} is too long")
+    return reason
 
 
 def storable_requests(rows: DataFrame) -> DataFrame:

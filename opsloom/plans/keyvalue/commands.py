@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsloom.functions.text import piece
+from opsloom.operators.ordered import Ordering
 from opsloom.operators.ranking import latest_per_key
 from opsloom.operators.rows import compute_once
+from opsloom.session import checkpoint
 from opsloom.sources.tables import Batch, KeyedTable
 
 KEY = ["host", "key_name"]
@@ -19,26 +21,39 @@ _SET = _PREFIX + r'"(?i:set)" "[^"]*" "[^"]*"\z'
 _DEL = _PREFIX + r'"(?i:del)" "[^"]*"\z'
 
 
-def last_changes(lines: DataFrame) -> DataFrame:
-    """The last change of each key on each host. `key_value` is null if that is a deletion."""
+def changes(lines: DataFrame) -> DataFrame:
+    """Every SET and DEL, redelivered ones still included. `key_value` is null for a DEL."""
     line = F.col("line")
     commands = compute_once(
         lines.where("job = 'kv'"), is_set=F.when(line.rlike(_SET), True).when(line.rlike(_DEL), False)
     )
     is_set, last_argument = F.col("is_set"), piece(line, '"', -2)
-    changes = commands.where(is_set.isNotNull()).select(
+    return commands.where(is_set.isNotNull()).select(
         "host",
         F.when(is_set, piece(line, '"', -4)).otherwise(last_argument).alias("key_name"),
         F.when(is_set, last_argument).alias("key_value"),
         "line_id",
         "ts",
     )
-    return latest_per_key(changes, KEY, IN_ORDER)
 
 
-def live_values(changes: DataFrame) -> DataFrame:
-    """Of each key's last change, those that leave a value."""
-    return changes.where("key_value IS NOT NULL").withColumnRenamed("ts", "set_at")
+def last_changes(lines: DataFrame) -> DataFrame:
+    """The last change of each key on each host."""
+    return latest_per_key(changes(lines), KEY, IN_ORDER)
+
+
+def values_set(key_changes: DataFrame) -> DataFrame:
+    """The changes that leave a value."""
+    return key_changes.where("key_value IS NOT NULL").withColumnRenamed("ts", "set_at")
+
+
+def versions(lines: DataFrame) -> DataFrame:
+    """Every value that a key has had, numbered from 1, and when it was replaced or deleted."""
+    log = checkpoint(changes(lines).distinct())
+    ordering = Ordering.fit(log, KEY, IN_ORDER)
+    log = ordering.running(log, "version", "sum", F.expr("int(key_value IS NOT NULL)"))
+    log = ordering.running(log, "ended_at", "min", F.col("ts"), inclusive=False, backward=True)
+    return values_set(log).select(*KEY, "version", "key_value", "line_id", "set_at", "ended_at")
 
 
 class ValueTable:
@@ -54,4 +69,4 @@ class ValueTable:
 
     def read(self) -> DataFrame:
         """Every key that has a value."""
-        return live_values(self._table.read())
+        return values_set(self._table.read())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.plans import defaults
-from opsloom.plans.keyvalue.commands import ValueTable, last_changes, live_values
+from opsloom.plans.keyvalue.commands import ValueTable, last_changes, values_set, versions
 from opsloom.session import scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.streaming.runner import await_end, start_stream
@@ -14,7 +14,12 @@ from opsloom.streaming.runner import await_end, start_stream
 
 def kv_values_as_of(spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.TWO_WEEKS_AGO) -> DataFrame:
     """Recover what every host's store held at a moment in the past."""
-    return live_values(last_changes(read_table(spark, data_dir, "log_lines").where(F.col("ts") <= as_of)))
+    return values_set(last_changes(read_table(spark, data_dir, "log_lines").where(F.col("ts") <= as_of)))
+
+
+def kv_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every version of every key and how long it held, so that an overwritten value can be recovered."""
+    return versions(read_table(spark, data_dir, "log_lines"))
 
 
 def kv_upsert_stream(

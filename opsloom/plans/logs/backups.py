@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.clock import age_in_days
@@ -21,27 +21,56 @@ ERROR_PREFIX = "ERROR:"
 ARCHIVE_NAMES = "backup_*.tar.gz"
 
 
-def run_history(lines: DataFrame) -> DataFrame:
-    """One row per run, which lasts until the host's next one begins: failed, completed or interrupted."""
+def parse_backup_lines(lines: DataFrame) -> DataFrame:
+    """Backup lines as typed rows. One that is not `well_formed` has only its `raw_line`."""
     message = F.col("message")
-    beginning = F.when(message.rlike(BEGINS_RUN), F.struct("ts", "line_id"))
-    archive = F.struct(
-        "ts",
+    event = (
+        F.when(message.startswith(ERROR_PREFIX), "error")
+        .when(message.rlike(BEGINS_RUN), "started")
+        .when(message.rlike(CREATED), "created")
+        .when(message.rlike(DELETED), "deleted")
+        .when(message == COMPLETED, "completed")
+        .when(message.isNotNull(), "other")
+    )
+
+    def detail(of_event: str, pattern: str, group: int) -> Column:
+        return F.when(F.col("event") == of_event, F.regexp_extract(message, pattern, group))
+
+    return compute_once(stamped_messages(lines), event=event).select(
         "line_id",
-        F.regexp_extract(message, CREATED, 1).alias("archive"),
-        F.regexp_extract(message, CREATED, 2).alias("size_text"),
+        "host",
+        "ts",
+        F.isnotnull("logged_at").alias("well_formed"),
+        "logged_at",
+        "event",
+        "message",
+        detail("created", CREATED, 1).alias("archive"),
+        detail("created", CREATED, 2).alias("size_text"),
+        detail("deleted", DELETED, 1).cast("bigint").alias("deleted_archives"),
+        F.expr("if(logged_at IS NULL, line, NULL) AS raw_line"),
+    )
+
+
+def run_history(lines: DataFrame) -> DataFrame:
+    """One row per run, which lasts until the host's next one begins: failed, completed or interrupted."""
+    events = (
+        parse_backup_lines(lines)
+        .where("well_formed")
+        .withColumn("begins_run", F.col("message").rlike(BEGINS_RUN))
+        .drop("logged_at", "message", "raw_line")
+        .distinct()
     )
     ordering = Ordering.fit(lines, ["host"], ["ts", "line_id"])
     return (
-        ordering.running(_messages(lines).distinct(), "run", "max", beginning)
+        ordering.running(events, "run", "max", F.expr("if(begins_run, struct(ts, line_id), NULL)"))
         .where("run IS NOT NULL")
         .groupBy("host", "run")
         .agg(
-            F.max("ts").alias("ended_at"),
-            F.bool_or(message.startswith(ERROR_PREFIX)).alias("failed"),
-            F.bool_or(message == COMPLETED).alias("completed"),
-            F.min(F.when(message.rlike(CREATED), archive)).alias("created"),
-            F.sum(F.when(message.rlike(DELETED), F.substring_index(message, " ", -1).cast("bigint"))).alias("deleted"),
+            F.expr("max(ts) AS ended_at"),
+            F.expr("bool_or(event = 'error') AS failed"),
+            F.expr("bool_or(event = 'completed') AS completed"),
+            F.expr("min(if(event = 'created', struct(ts, line_id, archive, size_text), NULL)) AS created"),
+            F.expr("sum(deleted_archives) AS deleted"),
         )
         .selectExpr(
             "run.line_id AS first_line_id",
@@ -59,14 +88,10 @@ def run_history(lines: DataFrame) -> DataFrame:
 def archive_expiry(lines: DataFrame, now: datetime, days: int) -> DataFrame:
     """Each logged archive with its age, whether it has `expired`, and how many its host would keep."""
     archives = (
-        compute_once(_messages(lines), archive=F.regexp_extract("message", CREATED, 1))
+        parse_backup_lines(lines)
         .where(matches_wildcard(F.col("archive"), ARCHIVE_NAMES))
         .groupBy("host", "archive")
         .agg(F.max("ts").alias("created_at"))
         .withColumns({"age_days": age_in_days("created_at", now), "expired": is_expired("created_at", now, days)})
     )
     return with_group_totals(archives, ["host"], F.expr("count_if(NOT expired) AS host_kept"))
-
-
-def _messages(lines: DataFrame) -> DataFrame:
-    return stamped_messages(lines).where("logged_at IS NOT NULL").select("line_id", "host", "ts", "message")

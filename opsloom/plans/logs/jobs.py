@@ -101,6 +101,16 @@ def probe_log_table(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     return table.replace(layouts.parse_probe_lines(lines), F.col("well_formed")).drop("raw_line")
 
 
+def backup_log_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Read the backup logs into typed events: started, created, deleted, completed, error or other.
+
+    Writes `backup_log`, where malformed rows lie in quarantine with their raw line.
+    """
+    lines = _lines(spark, data_dir).where("job = 'backup'").distinct()
+    table = ScreenedTable(spark, f"{output_dir or scratch_dir(spark)}/backup_log")
+    return table.replace(backups.parse_backup_lines(lines), F.col("well_formed")).drop("raw_line")
+
+
 def backup_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every backup run and its outcome from the backup logs of all hosts."""
     return backups.run_history(_lines(spark, data_dir).where("job = 'backup'"))

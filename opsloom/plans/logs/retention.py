@@ -50,7 +50,8 @@ def rotate_daily(lines: DataFrame, store: Table, keep: int, plain: int) -> DataF
 
     def write_state(path: str, state: str) -> None:
         rows = dated.where(F.col("day").isin([row.day for row in kept_days if row.state == state])).distinct()
-        rows.hint("rebalance", "day").write.parquet(f"{path}/state={state}", partitionBy="day", compression=CODECS[state])
+        writer = rows.hint("rebalance", "day").write.partitionBy("day")
+        writer.parquet(f"{path}/state={state}", compression=CODECS[state])
 
     def write(path: str) -> None:
         in_parallel(store.spark, [partial(write_state, path, state) for state in CODECS])

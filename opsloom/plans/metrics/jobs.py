@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opsloom.functions.clock import HOUR, MINUTE
 from opsloom.plans.metrics import dashboards, rollups, series
@@ -48,15 +47,10 @@ def metric_rollup_stream(
 
     A resent sample counts once; differing values at one time each count.
     """
-    # Adding zero turns -0.0 into 0.0, which the state store would otherwise keep apart.
-    readings = series.readings(read_new_rows(spark, data_dir, "metric_samples")).selectExpr(
-        *series.SERIES, "ts", "value + 0 AS value"
-    )
-    measures = [F.count("*").alias("readings"), *rollups.value_measures(), F.expr("max(struct(ts, value)).value AS last_value")]
     return stream_rollup(
-        readings,
+        rollups.window_readings(read_new_rows(spark, data_dir, "metric_samples")),
         series.SERIES,
-        measures,
+        rollups.window_measures(),
         output_dir or scratch_dir(spark),
         length=length,
         slide=slide,

@@ -17,16 +17,22 @@ PERIOD = (*SERIES, "period_start")
 QUANTILE_ACCURACY = 2000
 
 
-def value_measures() -> list[Column]:
-    """The aggregates `min_value`, `mean_value` and `max_value`."""
-    return [F.min("value").alias("min_value"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value")]
-
-
 def rollup_metrics(samples: DataFrame, every: timedelta) -> DataFrame:
     """The number of points and their least, mean, greatest and last value, per series and period."""
     return _summarise(points(readings(samples)), every)
 
 
+def window_readings(samples: DataFrame) -> DataFrame:
+    """The series, time and value of each reading, which together identify it in a stream."""
+    # Adding zero turns -0.0 into 0.0, which the state store would otherwise keep apart.
+    return readings(samples).selectExpr(*SERIES, "ts", "value + 0 AS value")
+
+
+def window_measures() -> list[Column]:
+    """The aggregates of a window of readings. Of several values at the latest time, the greatest is last."""
+    return [F.count("*").alias("readings"), *_spread(), F.expr("max(struct(ts, value)).value AS last_value")]
+
+
 def daily_quantiles(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The estimated median, 95th and 99th percentile of each metric and day, over all finite samples."""
     return (
@@ -82,7 +88,11 @@ class StoredRollup:
         return _summarise(marked_points, self._every, F.expr(action).alias("merge_action"))
 
 
+def _spread() -> list[Column]:
+    return [F.min("value").alias("min_value"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value")]
+
+
 def _summarise(series_points: DataFrame, every: timedelta, *more: Column) -> DataFrame:
     return series_points.groupBy(*SERIES, period_start("ts", every).alias("period_start")).agg(
-        F.count("*").alias("points"), *value_measures(), F.max_by("value", "ts").alias("last_value"), *more
+        F.count("*").alias("points"), *_spread(), F.max_by("value", "ts").alias("last_value"), *more
     )

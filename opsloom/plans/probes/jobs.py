@@ -76,7 +76,7 @@ def health_changes_stream(
     checks = status.checks(read_new_rows(spark, data_dir, "probes"))
     stream = OrderedStream(checks, health.health_rule(retries), output_dir or scratch_dir(spark), lateness)
     if lateness is None and not follow:
-        stream.declare_complete(_probes(spark, data_dir))
+        return stream.run_to_end(_probes(spark, data_dir))
     return stream.run(follow)
 
 

@@ -1,6 +1,5 @@
 """Getting answers, and keeping them so that no question is paid for twice."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsloom.operators.inference import Model, call_model
-from opsloom.plans.questions.clients import HostedClient, LocalClient, UnavailableClient
+from opsloom.plans.questions.clients import HostedClient, LocalClient
 from opsloom.plans.questions.prompts import Style, prompt_columns
-from opsloom.plans.questions.requests import validate_requests
+from opsloom.plans.questions.validation import validate_requests
 from opsloom.sources.tables import Batch, KeyedTable
 
-log = logging.getLogger(__name__)
-
 ANSWER_COLUMNS = """
     request_id bigint, received_at timestamp, status string, question string, answer string, error string"""
 
@@ -41,7 +38,7 @@ class AnswerTable:
     """The latest outcome of every request, filled by one model."""
 
     def __init__(self, spark: SparkSession, path: str, model: Model, style: Style):
-        self._model, self._style = model, style
+        self.path, self._model, self._style = path, model, style
         self._table = KeyedTable(spark, path, ["request_id"])
         self._table.create(StructType.fromDDL(ANSWER_COLUMNS))
 
@@ -58,8 +55,8 @@ class AnswerTable:
         self.add(requests.join(self.read().where("status != 'failed'"), "request_id", "left_anti"))
 
 
-def configured_model(spark: SparkSession) -> tuple[Model, Style]:
-    """The model named by the settings `provider`, `url` and `name` under `spark.opsloom.model`.
+def configured_model(spark: SparkSession) -> tuple[Model, Style] | None:
+    """The model named by the settings `provider`, `url` and `name` under `spark.opsloom.model`, if any.
 
     `timeoutSeconds`, `tasks` and `callsPerTask` are optional. No provider is ever assumed, so a
     missing or misspelt setting cannot send questions to a service that nobody chose.
@@ -70,9 +67,7 @@ def configured_model(spark: SparkSession) -> tuple[Model, Style]:
 
     provider, url, name = setting("provider"), setting("url"), setting("name")
     if provider is None:
-        reason = f"no model is configured under {MODEL_SETTINGS}"
-        log.warning("Every question will be stored as failed: %s", reason)
-        return Model(partial(UnavailableClient, reason)), "plain"
+        return None
     if provider not in PROVIDERS or not url or not name:
         raise ValueError(f"{MODEL_SETTINGS} needs a url, a name and one of the providers {', '.join(PROVIDERS)}")
     client, style = PROVIDERS[provider]

@@ -1,20 +1,20 @@
 """Jobs over the table ask_requests."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from opsloom.operators.inference import Model
-from opsloom.plans.questions.answers import AnswerTable, configured_model
-from opsloom.plans.questions.clients import DryRunClient
+from opsloom.plans.questions.answers import MODEL_SETTINGS, AnswerTable, configured_model
+from opsloom.plans.questions.clients import DryRunClient, UnavailableClient
 from opsloom.plans.questions.prompts import Style, build_prompts
-from opsloom.plans.questions.requests import frequent_questions, validate_requests
+from opsloom.plans.questions.validation import frequent_questions, validate_requests
 from opsloom.session import scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.streaming.runner import await_end, start_stream
 
-DRY_RUN = Model(DryRunClient)
-DRY_RUN_WITH_TIMEOUTS = Model(partial(DryRunClient, times_out=True))
+log = logging.getLogger(__name__)
 
 
 def ask_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +33,19 @@ def ask_frequent_questions(spark: SparkSession, data_dir: str, *, top: int = 20)
 
 
 def ask_answer_batch(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model: Model = DRY_RUN, style: Style = "chat"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    style: Style = "chat",
 ) -> DataFrame:
-    """Have the caller's model answer every valid question; without one, make a dry run.
+    """Have the caller's model, or else the configured one, answer every valid question.
 
     Writes and returns `answers`, failures included. A rerun asks again only for those that failed.
+    With no model at all it makes a dry run, which goes to `dry_run_answers`.
     """
-    answers = AnswerTable(spark, f"{output_dir or scratch_dir(spark)}/answers", model, style)
+    answers = _answer_table(spark, output_dir or scratch_dir(spark), model, style, Model(DryRunClient))
     answers.fill(_requests(spark, data_dir))
     return answers.read().drop("received_at")
 
@@ -49,29 +55,42 @@ def ask_answer_stream(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    model: Model = DRY_RUN_WITH_TIMEOUTS,
+    model: Model | None = None,
     style: Style = "plain",
     follow: bool = False,
 ) -> DataFrame:
-    """Have the caller's model answer questions as they arrive; without one, make a dry run.
+    """Have the caller's model, or else the configured one, answer questions as they arrive.
 
-    Writes and returns `answers`. A call that times out fails only its own row.
+    Writes and returns `answers`. A call that times out fails only its own row. With no model at
+    all it makes a dry run, which goes to `dry_run_answers`.
     """
-    output_dir = output_dir or scratch_dir(spark)
-    answers = AnswerTable(spark, f"{output_dir}/answers", model, style)
+    dry_run = Model(partial(DryRunClient, times_out=True))
+    answers = _answer_table(spark, output_dir or scratch_dir(spark), model, style, dry_run)
     requests = read_new_rows(spark, data_dir, "ask_requests")
-    await_end(start_stream(requests, answers.add, output_dir, follow=follow))
+    await_end(start_stream(requests, answers.add, answers.path, follow=follow))
     return answers.read().select("request_id", "received_at", "status", "answer")
 
 
 def ask_model_answers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Answer every valid question with the hosted or local model set under `spark.opsloom.model`.
 
-    While no model is set, nothing is sent: the questions are stored as failed, for a rerun to pick up.
+    This is never a dry run. While no model is set, nothing is sent and the questions are stored as
+    failed, for a rerun to pick up.
     """
-    model, style = configured_model(spark)
-    return ask_answer_batch(spark, data_dir, output_dir=output_dir, model=model, style=style)
+    model = None
+    if configured_model(spark) is None:
+        reason = f"no model is configured under {MODEL_SETTINGS}"
+        log.warning("Every question will be stored as failed: %s", reason)
+        model = Model(partial(UnavailableClient, reason))
+    return ask_answer_batch(spark, data_dir, output_dir=output_dir, model=model)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ask_requests")
+
+
+def _answer_table(spark: SparkSession, folder: str, model: Model | None, style: Style, dry_run: Model) -> AnswerTable:
+    chosen = (model, style) if model else configured_model(spark)
+    if chosen:
+        return AnswerTable(spark, f"{folder}/answers", *chosen)
+    return AnswerTable(spark, f"{folder}/dry_run_answers", dry_run, style)

@@ -29,5 +29,6 @@ def prompt_columns(question: Column, style: Style) -> list[Column]:
 
 def build_prompts(questions: DataFrame) -> DataFrame:
     """One row per `request_id` and `style`."""
-    shapes = [F.struct(F.lit(style).alias("style"), *prompt_columns(F.col("question"), style)) for style in get_args(Style)]
+    question = F.col("question")
+    shapes = [F.struct(F.lit(style).alias("style"), *prompt_columns(question, style)) for style in get_args(Style)]
     return questions.select("request_id", F.inline(F.array(shapes)))

@@ -33,7 +33,8 @@ class BanPolicy:
     def bans(self, failures: DataFrame) -> DataFrame:
         """One row per ban, under the `line_id` of the failure that starts it."""
         starts = burst_alerts(failures, SOURCE, "line_id", self.threshold, self.within, self.ban_for)
-        return starts.select("line_id", *SOURCE, F.col("ts").alias("ban_start"), shifted("ts", self.ban_for).alias("ban_end"))
+        ban_end = shifted("ts", self.ban_for)
+        return starts.select("line_id", *SOURCE, F.col("ts").alias("ban_start"), ban_end.alias("ban_end"))
 
     def summary(self, failures: DataFrame) -> DataFrame:
         """The failures and bans of each source over all hosts."""
@@ -41,8 +42,9 @@ class BanPolicy:
         periods = F.array(period_start("ban_start", self.ban_for), period_start("ban_end", self.ban_for))
         bans = self.bans(failures).withColumnRenamed("line_id", "ban_id").withColumn("period", F.explode(periods))
         in_ban = F.expr("(ts > ban_start OR (ts = ban_start AND line_id >= ban_id)) AND ts < ban_end")
+        dated = failures.withColumn("period", period_start("ts", self.ban_for))
         return (
-            lookup(failures.withColumn("period", period_start("ts", self.ban_for)), bans, [*SOURCE, "period"], where=in_ban)
+            lookup(dated, bans, [*SOURCE, "period"], where=in_ban)
             .groupBy("source_ip")
             .agg(
                 F.expr("count(*) AS failures"),
@@ -58,7 +60,8 @@ class BanPolicy:
         return OrderedRule(
             keys=SOURCE,
             alert_columns="line_id bigint, host string, source_ip string, ban_start timestamp, ban_end timestamp",
-            state_columns="host string, source_ip string, ban_end timestamp, recent array<struct<ts timestamp, line_id bigint>>",
+            state_columns="""
+                host string, source_ip string, ban_end timestamp, recent array<struct<ts timestamp, line_id bigint>>""",
             advance=self._advance,
         )
 

@@ -68,9 +68,8 @@ def rule_usage(logged: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("host", "position")
         .agg(F.expr("sum(connections) AS matched"), F.expr("sum(if(is_first, connections, 0)) AS decided"))
     )
-    return rules.join(usage, ["host", "position"], "left").selectExpr(
-        "host AS resource_id", "position", "usable", "coalesce(matched, 0) AS matched", "coalesce(decided, 0) AS decided"
-    )
+    counted = rules.join(usage, ["host", "position"], "left").fillna(0, ["matched", "decided"])
+    return counted.selectExpr("host AS resource_id", "position", "usable", "matched", "decided")
 
 
 def _matches(traffic: DataFrame, rules: DataFrame, keep_unmatched: bool) -> DataFrame:

@@ -27,6 +27,18 @@ def ssh_logins_after_failures(
     return logins.logins_after_failures(_each_once(logins.attempts(_lines(spark, data_dir))), threshold, within)
 
 
+def ssh_ban_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: int = THRESHOLD,
+    within: timedelta = WITHIN,
+    ban_for: timedelta = BAN_FOR,
+) -> DataFrame:
+    """List the bans that a rule would have raised over the stored history, to try it before it goes live."""
+    return BanPolicy(threshold, within, ban_for).bans(_each_once(logins.failures(_lines(spark, data_dir))))
+
+
 def ssh_ban_summary(
     spark: SparkSession,
     data_dir: str,
@@ -60,7 +72,7 @@ def ssh_bans_stream(
     rule = BanPolicy(threshold, within, ban_for).as_rule()
     stream = OrderedStream(failures, rule, output_dir or scratch_dir(spark), lateness)
     if lateness is None and not follow:
-        stream.declare_complete(_lines(spark, data_dir).where("job = 'sshd'"))
+        return stream.run_to_end(_lines(spark, data_dir).where("job = 'sshd'"))
     return stream.run(follow)
 
 

@@ -1,4 +1,4 @@
-WITH failures AS {{failed_logins}}, bans AS {{ssh_bans_stream}}, ignored AS (
+WITH failures AS {{failed_logins}}, bans AS {{ssh_ban_history}}, ignored AS (
     SELECT failures.source_ip, count(*) AS ignored_failures
     FROM failures JOIN bans
         ON failures.host IS NOT DISTINCT FROM bans.host AND failures.source_ip = bans.source_ip

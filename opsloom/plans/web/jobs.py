@@ -45,7 +45,8 @@ def access_network_labels(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     usable, rejected = networks.screen_networks(actual(read_table(spark, data_dir, "cloud_resources")))
     Table(spark, f"{output_dir or scratch_dir(spark)}/rejected_networks").replace(rejected)
-    return networks.enrich_by_network(_requests(spark, data_dir).select("line_id", "client").distinct(), "client", usable)
+    clients = _requests(spark, data_dir).select("line_id", "client").distinct()
+    return networks.enrich_by_network(clients, "client", usable)
 
 
 def role_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:

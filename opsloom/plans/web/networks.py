@@ -16,7 +16,8 @@ ANY_NETWORK = "0.0.0.0/0"
 def screen_networks(resources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The resources whose CIDR is valid and aligned, and the others with their `problem`."""
     usable, rejected = split_by(cidr_ranges(resources.select("resource_id", "cidr").dropna()), F.col("aligned"))
-    return usable, rejected.selectExpr("resource_id", "cidr", "if(lo IS NULL, 'invalid', 'unaligned') problem").distinct()
+    problem = "if(lo IS NULL, 'invalid', 'unaligned') AS problem"
+    return usable, rejected.selectExpr("resource_id", "cidr", problem).distinct()
 
 
 def enrich_by_network(rows: DataFrame, address: str, networks: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ _SERVER_ERRORS = "count_if(status BETWEEN 500 AND 599) AS server_errors"
 def traffic(requests: DataFrame, every: timedelta) -> DataFrame:
     """Requests, failures, bytes and distinct clients per host and period."""
     return (
-        requests.select("line_id", "host", period_start("ts", every).alias("period_start"), "client", "status", "bytes_sent")
+        requests.withColumn("period_start", period_start("ts", every))
+        .select("line_id", "host", "period_start", "client", "status", "bytes_sent")
         .distinct()
         .groupBy("host", "period_start")
         .agg(
@@ -41,9 +42,10 @@ def distinct_clients(requests: DataFrame) -> DataFrame:
 
     One sketch per day is all that is shuffled. Sketches ignore repeats, and a week is their union.
     """
-    days = requests.groupBy(utc_day("ts").alias("seen")).agg(F.hll_sketch_agg("client", SKETCH_PRECISION).alias("sketch"))
     return (
-        days.selectExpr("*", "explode(sequence(0, 6)) AS age")
+        requests.groupBy(utc_day("ts").alias("seen"))
+        .agg(F.hll_sketch_agg("client", SKETCH_PRECISION).alias("sketch"))
+        .selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy(F.date_add("seen", "age").alias("day"))
         .agg(
             F.expr("max(if(age = 0, hll_sketch_estimate(sketch), NULL)) AS daily_clients"),

@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, read at once or as a stream of arriving files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from opsloom.sources.files import Folder
 
@@ -33,8 +34,8 @@ SCHEMAS = {
             rule_order int, action string, protocol string, from_port int, to_port int, cidr string>>""",
 }
 
-# By default Spark skips a new file whose modification time is a week behind that of the newest.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+# The most input, in bytes, that a stream takes into one micro-batch. Unset, it takes all there is.
+BATCH_BYTES_SETTING = "spark.opsloom.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False) -> DataFrame:
@@ -59,7 +60,15 @@ def read_new_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Folder(spark, data_dir).is_file(entry):
         # The file source takes a folder or a pattern, so a lone file goes in as a pattern of one choice.
         entry = "{" + entry + "}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(f"{data_dir}/{entry}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{entry}")
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that brings every arriving file once, the oldest first."""
+    # By default Spark skips a new file whose modification time is a week behind that of the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    limit = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return reader.option("maxBytesPerTrigger", limit) if limit else reader
 
 
 def _exists(spark: SparkSession, data_dir: str, name: str) -> bool:

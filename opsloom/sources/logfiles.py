@@ -15,7 +15,7 @@ from opsloom.functions.text import matches_wildcard, piece
 from opsloom.operators.rows import compute_once
 from opsloom.session import settings
 from opsloom.sources.files import Folder, listing_settings
-from opsloom.sources.inputs import FILE_STREAM_OPTIONS
+from opsloom.sources.inputs import file_stream
 
 HOST_PREFIX = "host-"
 UNKNOWN_HOST = "unknown"
@@ -27,7 +27,7 @@ def read_logs(spark: SparkSession, root: str, pattern: str, job: str, *, stream:
     In the pattern, `*` is any text without a slash. Only matching folders are listed.
     """
     root = Folder(spark, root).uri()
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if stream else spark.read
+    reader = file_stream(spark) if stream else spark.read
     # Encoded characters may take any form in the listing; the decoded path is checked below.
     listing = re.sub(r"[^A-Za-z0-9/._-]+", "*", pattern)
     with settings(spark, listing_settings(spark)):

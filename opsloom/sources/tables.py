@@ -99,8 +99,12 @@ class Table:
         self._merge_small_parts(manifest)
         self._publish(manifest)
 
+    def compact(self) -> None:
+        """Rewrite the current rows into one folder, which any tool can read as plain files."""
+        self.replace(self.read())
+
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files directly."""
+        """The folders that make up the table."""
         return [f"{self._folder.path}/{part}" for part in self._manifest().parts]
 
     def superseded(self) -> list[str]:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from opsloom.functions.clock import interval, micros
 from opsloom.session import checkpoint
 from opsloom.sources.files import Folder
+from opsloom.sources.inputs import BATCH_BYTES_SETTING
 from opsloom.sources.tables import Batch, KeyedTable, Table
 from opsloom.streaming.runner import REPLAY_LATENESS, await_end, start_stream
 
@@ -50,17 +51,6 @@ class OrderedStream:
         self.alerts.create(StructType.fromDDL(rule.alert_columns))
         self.state.create(StructType.fromDDL(rule.state_columns))
 
-    def declare_complete(self, history: DataFrame) -> None:
-        """Stop waiting for events up to the latest `ts` in `history`, from the next micro-batch on.
-
-        A watermark moves only when later events come, so without this the last events of a finished
-        input would wait forever. The stream can still go on with newer events.
-        """
-        latest = history.agg(F.unix_micros(F.max("ts"))).first()[0]
-        if latest is not None:
-            tick = latest + micros(self._lateness + timedelta(milliseconds=1))
-            self._ticks.publish_text(f"{uuid.uuid4().hex}.txt", str(tick))
-
     def run(self, follow: bool = False) -> DataFrame:
         """Catch up with the input, or follow it until stopped, and return all alerts so far."""
         if follow and self._lateness == REPLAY_LATENESS:
@@ -68,6 +58,22 @@ class OrderedStream:
         await_end(start_stream(self._settled_events(), self._apply, self._output_dir, follow=follow))
         return self.alerts.read()
 
+    def run_to_end(self, history: DataFrame) -> DataFrame:
+        """Like `run`, but stop waiting for late events up to the latest `ts` in `history`.
+
+        A watermark moves only when later events come, so the last events of a finished input would
+        wait forever. A tick, a row with nothing but a time, moves it just past them. The stream can
+        still go on with newer events.
+        """
+        latest = history.agg(F.unix_micros(F.max("ts"))).first()[0]
+        if history.sparkSession.conf.get(BATCH_BYTES_SETTING, None):
+            # The input takes several micro-batches, and the tick must not overtake any of them.
+            self.run()
+        if latest is not None:
+            tick = latest + micros(self._lateness + timedelta(milliseconds=1))
+            self._ticks.publish_text(f"{uuid.uuid4().hex}.txt", str(tick))
+        return self.run()
+
     def _settled_events(self) -> DataFrame:
         ticks = self._events.sparkSession.readStream.text(self._ticks.path)
         # Stored state must keep its schema, so columns are nullable also in a micro-batch without ticks.

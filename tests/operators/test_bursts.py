@@ -40,15 +40,24 @@ def test_counting_restarts_when_the_cooldown_ends(spark):
 
 def test_alerts_equal_a_loop_when_keys_stay_whole(spark):
     events, rule = random_events(0), (3, 10 * MINUTE, 10 * MINUTE)
-    assert rows(burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule), "id") == alerts_by_loop(events, *rule)
+    assert rows(
+        burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule), "id"
+    ) == alerts_by_loop(events, *rule)
 
 
 @pytest.mark.parametrize(
-    "rule", [(3, 10 * MINUTE, 10 * MINUTE), (1, MINUTE, timedelta(seconds=40)), (2, 30 * MINUTE, MINUTE), (10, 5 * MINUTE, 45 * MINUTE)]
+    "rule", [
+        (3, 10 * MINUTE, 10 * MINUTE),
+        (1, MINUTE, timedelta(seconds=40)),
+        (2, 30 * MINUTE, MINUTE),
+        (10, 5 * MINUTE, 45 * MINUTE),
+    ]
 )
 def test_alerts_equal_a_loop_when_keys_are_cut(spark, tiny_slices, rule):
     events = random_events(rule[0])
-    assert rows(burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule), "id") == alerts_by_loop(events, *rule)
+    assert rows(
+        burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule), "id"
+    ) == alerts_by_loop(events, *rule)
 
 
 def test_a_cooldown_must_last(spark):

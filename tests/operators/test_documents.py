@@ -27,9 +27,19 @@ def test_only_one_strict_json_object_is_a_document(spark):
 
 def test_strings_are_decoded_and_the_last_of_a_repeated_name_counts(spark):
     name = "a.b['\"] ї"
-    texts = [json.dumps({name: "é\n"}), json.dumps({name: 5, "v": {"v": "x"}}), '{"v": "first", "\\u0076": "last"}', "["]
+    texts = [
+        json.dumps({name: "é\n"}),
+        json.dumps({name: 5, "v": {"v": "x"}}),
+        '{"v": "first", "\\u0076": "last"}',
+        "[",
+    ]
     extracted = extract_strings(bodies(spark, texts), "body", {"odd": name, "plain": "v"})
-    assert rows(extracted, "n", "odd", "plain") == [(0, "é\n", None), (1, None, None), (2, None, "last"), (3, None, None)]
+    assert rows(extracted, "n", "odd", "plain") == [
+        (0, "é\n", None),
+        (1, None, None),
+        (2, None, "last"),
+        (3, None, None),
+    ]
 
 
 VALUES = ["30", "30.0", "3e1", "30.5", "30.000000000000000001", "29", "1e300", '"30"', "true", "[30]", "null", None]
@@ -69,7 +79,15 @@ def test_whole_numbers_are_exact_over_64_bits(spark):
 
 
 def test_json_types(spark):
-    cases = {'"a"': "string", "1.5": "number", "false": "boolean", "null": "null", "[]": "array", "{}": "object", None: None}
+    cases = {
+        '"a"': "string",
+        "1.5": "number",
+        "false": "boolean",
+        "null": "null",
+        "[]": "array",
+        "{}": "object",
+        None: None,
+    }
     found = rows(with_value(spark, cases), "n", json_type(field("v")))
     assert [name for _, name in found] == list(cases.values())
 

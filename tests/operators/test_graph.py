@@ -10,7 +10,10 @@ GRAPHS = {
     "long chain": ([(n + 1, n) for n in range(300)], [0, 10]),
     "ring": ([(n, (n + 1) % 16) for n in range(16)] + [(3, 3), (20, 21), (21, 20), (22, None)], [5, 5, 99]),
     "sparse": ([(DRAW.randrange(200), DRAW.randrange(200)) for _ in range(260)], [1, 2, 3, 4]),
-    "dense layers": ([(10 * layer + a + 10, 10 * layer + b) for layer in range(5) for a in range(8) for b in range(8)], [4, 2]),
+    "dense layers": (
+        [(10 * layer + a + 10, 10 * layer + b) for layer in range(5) for a in range(8) for b in range(8)],
+        [4, 2],
+    ),
     "no targets": ([(1, 2)], []),
 }
 

@@ -25,7 +25,9 @@ def test_parents_without_children_count_zero(spark):
 
 
 def test_a_hot_group_is_split_when_its_totals_are_too_large_to_broadcast(spark):
-    members = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "sha1(string(id)) AS text")
+    members = spark.range(300_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id) AS key", "sha1(string(id)) AS text"
+    )
     as_on_a_cluster = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

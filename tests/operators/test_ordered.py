@@ -15,7 +15,12 @@ def events(spark):
     """Two hot keys, one of them null, with many equal times and null values."""
     draw = random.Random(1)
     records = [
-        (draw.choice(["hot", "hot", None, f"cold{n % 40}"]), at(draw.randrange(20)), n * 7919 % 601, draw.choice([None, 0, n]))
+        (
+            draw.choice(["hot", "hot", None, f"cold{n % 40}"]),
+            at(draw.randrange(20)),
+            n * 7919 % 601,
+            draw.choice([None, 0, n]),
+        )
         for n in range(600)
     ]
     return frame(spark, "key string, ts timestamp, id bigint, value bigint", records)
@@ -29,7 +34,12 @@ def ordering(request, events, tiny_slices):
 
 
 @pytest.mark.parametrize(
-    ("how", "inclusive", "backward"), [("sum", True, False), ("max", False, False), ("min", True, True), ("sum", False, True)]
+    ("how", "inclusive", "backward"), [
+        ("sum", True, False),
+        ("max", False, False),
+        ("min", True, True),
+        ("sum", False, True),
+    ]
 )
 def test_running_aggregates_equal_a_plain_window(events, ordering, how, inclusive, backward):
     window = Window.partitionBy(KEYS).orderBy(*map(F.desc if backward else F.asc, ORDER))

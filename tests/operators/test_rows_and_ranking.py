@@ -34,4 +34,9 @@ def test_the_latest_row_of_a_key_is_decided_by_every_order_column(spark):
 
 def test_copies_take_up_one_place_among_the_recent_rows(spark):
     lines = frame(spark, "key string, id int", [("a", 9)] * 50 + [("a", n) for n in range(5)] + [(None, 1)] * 2)
-    assert rows(recent(lines.repartition(5), ["key"], ["id"], 3)) == [(None, 1, 1), ("a", 3, 1), ("a", 4, 2), ("a", 9, 3)]
+    assert rows(recent(lines.repartition(5), ["key"], ["id"], 3)) == [
+        (None, 1, 1),
+        ("a", 3, 1),
+        ("a", 4, 2),
+        ("a", 9, 3),
+    ]

@@ -18,7 +18,9 @@ def test_the_inventory_groups_running_managed_instances_by_role(spark, inputs, o
 
     members = [host("a", Role="web"), host("b", Role="web"), host("c", Role="Web"), host("d", Role=""), host("e")]
     add(inputs, [*members, host("f", Ansible="True"), host("g", "stopped"), resource("h")])
-    assert rows(jobs.inventory_role_groups(spark, inputs.dir, output_dir=out), "resource_id", "group_name", "group_size") == [
+    assert rows(
+        jobs.inventory_role_groups(spark, inputs.dir, output_dir=out), "resource_id", "group_name", "group_size"
+    ) == [
         ("a", "role_web", 2),
         ("b", "role_web", 2),
         ("c", "role_Web", 1),
@@ -30,12 +32,30 @@ def test_the_inventory_groups_running_managed_instances_by_role(spark, inputs, o
 
 def test_drift_is_reported_per_property_resource_and_stack(spark, inputs, out):
     def pair(name, stack, expected, actual):
-        return [resource(name, side="expected", stack_name=stack, **expected), resource(name, stack_name=stack, **actual)]
-
-    add(inputs, pair("same", "calm", {"tags": {"a": "1", "b": None}}, {"tags": {"a": "1"}, "settings": {}, "state": "x"}))
-    add(inputs, pair("edited", "busy", {"name": "n", "tags": {"Name": "old"}}, {"name": "n", "tags": {"Name": "new"}, "cidr": ""}))
+        return [
+            resource(name, side="expected", stack_name=stack, **expected),
+            resource(name, stack_name=stack, **actual),
+        ]
+
+    add(
+        inputs,
+        pair("same", "calm", {"tags": {"a": "1", "b": None}}, {"tags": {"a": "1"}, "settings": {}, "state": "x"}),
+    )
+    add(
+        inputs,
+        pair(
+            "edited", "busy", {"name": "n", "tags": {"Name": "old"}}, {"name": "n", "tags": {"Name": "new"}, "cidr": ""}
+        ),
+    )
     add(inputs, pair("user", "busy", {}, {"depends_on": ["edited", "moved", None, "nowhere", "user"]}))
-    add(inputs, [resource("moved", side="expected", stack_name="busy"), resource("moved", stack_name="other"), resource("loose", depends_on=["user"])])
+    add(
+        inputs,
+        [
+            resource("moved", side="expected", stack_name="busy"),
+            resource("moved", stack_name="other"),
+            resource("loose", depends_on=["user"]),
+        ],
+    )
 
     assert rows(jobs.stack_drift_report(spark, inputs.dir, output_dir=out)) == [
         ("busy", "edited", "MODIFIED", 2, "DRIFTED"),
@@ -67,9 +87,20 @@ def test_own_tags_override_the_defaults_key_by_key(spark, inputs):
 
 def test_the_newest_matching_image_wins_and_a_tie_goes_to_the_lowest_id(spark, inputs):
     def image(image_id, minute, name="al2023-ami--kernel-6-x86_64", owner="amazon"):
-        return resource(image_id, "image", name=name, created_at=at(minute), settings={"owner": owner, "virtualization": "hvm"})
-
-    add(inputs, [image("a", 0), image("c", 1), image("b", 1), image("d", 2, owner="Amazon"), image("e", 2, "al2023-ami-1-kernel-6-x86-64")])
+        return resource(
+            image_id, "image", name=name, created_at=at(minute), settings={"owner": owner, "virtualization": "hvm"}
+        )
+
+    add(
+        inputs,
+        [
+            image("a", 0),
+            image("c", 1),
+            image("b", 1),
+            image("d", 2, owner="Amazon"),
+            image("e", 2, "al2023-ami-1-kernel-6-x86-64"),
+        ],
+    )
     assert rows(jobs.newest_machine_image(spark, inputs.dir), "region", "resource_id") == [(None, "b")]
 
 
@@ -80,8 +111,17 @@ def test_a_service_selects_the_pods_of_its_namespace_that_have_all_its_labels(sp
     def service(name, selector, namespace="shop"):
         return resource(name, "service", settings={"namespace": namespace}, selector=selector)
 
-    add(inputs, [pod("p1", app="a", tier="web"), pod("p2", app="a"), pod("p3", tier="web", app=None), pod("p4", None, app="a")])
-    selectors = {"both": {"tier": "web", "app": "a"}, "one": {"app": "a"}, "empty": {}, "none": None, "null": {"tier": "web", "app": None}}
+    add(
+        inputs,
+        [pod("p1", app="a", tier="web"), pod("p2", app="a"), pod("p3", tier="web", app=None), pod("p4", None, app="a")],
+    )
+    selectors = {
+        "both": {"tier": "web", "app": "a"},
+        "one": {"app": "a"},
+        "empty": {},
+        "none": None,
+        "null": {"tier": "web", "app": None},
+    }
     add(inputs, [*(service(*entry) for entry in selectors.items()), service("nowhere", {"app": "a"}, None)])
     assert rows(jobs.service_pod_selection(spark, inputs.dir), "service_id", "pod_id") == [
         ("both", "p1"),
@@ -110,3 +150,9 @@ def test_an_unaligned_subnet_takes_the_addresses_from_where_it_is_written(spark,
         "0.0.0.80/28": 2,
         "0.0.0.96/28": 3,
     }
+
+
+def test_a_host_name_cannot_inject_markup_into_its_page(spark, inputs):
+    add(inputs, [resource("a", name="<b>&", state="running", tags={"Ansible": "true", "Role": "webserver"})])
+    [(_, page)] = rows(jobs.inventory_host_pages(spark, inputs.dir))
+    assert "Served by &lt;b&gt;&amp; (a)" in page

@@ -72,4 +72,7 @@ def test_memberships_meet_clients_by_whole_number_ids(spark, inputs):
     ]
     add(inputs, "memberships", memberships, first_id=11)
     assert rows(jobs.gym_active_members(spark, inputs.dir)) == [(1, None, 2, date(2024, 6, 30))]
-    assert rows(jobs.gym_dangling_memberships(spark, inputs.dir)) == [(14, 2, "unknown_client"), (15, None, "no_client_id")]
+    assert rows(jobs.gym_dangling_memberships(spark, inputs.dir)) == [
+        (14, 2, "unknown_client"),
+        (15, None, "no_client_id"),
+    ]

@@ -22,17 +22,35 @@ def test_memory_use_is_rounded_half_up_from_its_exact_value(spark, inputs):
         (5, 0): None,
         (None, 5): None,
     }
-    inputs.add("host_snapshots", [snapshot(n, mem_used_kb=used, mem_total_kb=total) for n, (used, total) in enumerate(cases)])
-    assert rows(jobs.host_resource_report(spark, inputs.dir), "snapshot_id", "memory_pct") == list(enumerate(cases.values()))
+    inputs.add(
+        "host_snapshots", [snapshot(n, mem_used_kb=used, mem_total_kb=total) for n, (used, total) in enumerate(cases)]
+    )
+    assert rows(jobs.host_resource_report(spark, inputs.dir), "snapshot_id", "memory_pct") == list(
+        enumerate(cases.values())
+    )
 
 
 def test_the_report_lists_real_disks_and_rankable_processes(spark, inputs, out):
-    disks = [("/dev/b", 10, 3, "/data"), ("tmpfs", 1, 1, "/dev/shm"), None, ("/dev/c", 1, 1, None), ("/dev/a", 9, 1, "/")]
-    processes = [(pid, f"job\n{pid}", 1.0, None) for pid in (9, 8, 7, 6, 6)] + [(50, "db", 2.0, 0.5), (None, "x", 9.0, 9.0), (1, "y", math.nan, math.nan), None]
+    disks = [
+        ("/dev/b", 10, 3, "/data"),
+        ("tmpfs", 1, 1, "/dev/shm"),
+        None,
+        ("/dev/c", 1, 1, None),
+        ("/dev/a", 9, 1, "/"),
+    ]
+    processes = [(pid, f"job\n{pid}", 1.0, None) for pid in (9, 8, 7, 6, 6)] + [
+        (50, "db", 2.0, 0.5),
+        (None, "x", 9.0, 9.0),
+        (1, "y", math.nan, math.nan),
+        None,
+    ]
     busy = snapshot(1, disks=disks, processes=processes)
     report = jobs.host_resource_report(spark, inputs.add("host_snapshots", [busy, busy, snapshot(2)]), output_dir=out)
 
-    assert rows(report, "device_mounts", "top_cpu_pids", "top_mem_pids") == [("", "", ""), ("/data,/", "50,6,6,7,8", "50")]
+    assert rows(report, "device_mounts", "top_cpu_pids", "top_mem_pids") == [
+        ("", "", ""),
+        ("/data,/", "50,6,6,7,8", "50"),
+    ]
     text = [line for (line,) in rows(Table(spark, f"{out}/reports", file_format="text").read())]
     assert text.count("Host a at 2024-03-20 00:00:00 UTC (snapshot 1)") == 1
     assert {"    /dev/b on /data: 3 of 10 kB used", "    7: 1.0% job 7"} <= set(text)
@@ -40,16 +58,28 @@ def test_the_report_lists_real_disks_and_rankable_processes(spark, inputs, out):
 
 def test_an_older_snapshot_never_stands_in_for_the_newest(spark, inputs):
     old = snapshot(9, day=0, disks=[("/dev/a", 10, 5, "/")], processes=[(1, "old", 99.0, 99.0)])
-    other = snapshot(3, host="b", disks=[("udev", 1, 1, "/x"), ("/dev/a", 0, 5, "/")], processes=[(2, None, 1.0, None), (2, "z", 1.0, None)])
+    other = snapshot(
+        3,
+        host="b",
+        disks=[("udev", 1, 1, "/x"), ("/dev/a", 0, 5, "/")],
+        processes=[(2, None, 1.0, None), (2, "z", 1.0, None)],
+    )
     inputs.add("host_snapshots", [old, snapshot(1, day=1), other, other])
     assert rows(jobs.host_device_disks(spark, inputs.dir), "host", "position", "used_pct") == [("b", 2, None)]
-    assert rows(jobs.fleet_top_processes(spark, inputs.dir)) == [("cpu", 1, "b", 2, "z", 1.0), ("cpu", 2, "b", 2, None, 1.0)]
+    assert rows(jobs.fleet_top_processes(spark, inputs.dir)) == [
+        ("cpu", 1, "b", 2, "z", 1.0),
+        ("cpu", 2, "b", 2, None, 1.0),
+    ]
     assert rows(jobs.host_top_commands(spark, inputs.dir)) == [("a", 1, "old", 99.0, 1), ("b", 1, "z", 1.0, 1)]
 
 
 def test_the_forecast_needs_three_times_and_real_growth(spark, inputs):
     def disks(day):
-        usual = [("/dev/a", 1000 + day, 100 * day, "/grows"), ("/dev/b", 9, 7, "/flat"), ("/dev/c", 100, 90 * day, "/full")]
+        usual = [
+            ("/dev/a", 1000 + day, 100 * day, "/grows"),
+            ("/dev/b", 9, 7, "/flat"),
+            ("/dev/c", 100, 90 * day, "/full"),
+        ]
         return usual + [("/dev/d", 9, day, "/new")] * 2 * (day > 0)
 
     inputs.add("host_snapshots", [snapshot(day, day, disks=disks(day)) for day in (0, 1, 2, 2)])

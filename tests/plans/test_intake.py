@@ -24,8 +24,18 @@ def form(row_id, minute, email, **fields):
 def test_each_email_passes_once_across_polls_and_restarts(spark, inputs, out):
     polls = [
         [form(1, 0, "a@example.com"), form(2, 0, "b@example.com", priority="x" * 51)],
-        [form(1, 0, "a@example.com"), form(5, 1, "b@example.com"), form(4, 1, "c@example.com"), form(3, 2, "b@example.com")],
-        [form(6, 3, "A@example.com"), form(7, 3, "a@example.com"), form(2, 0, "b@example.com", priority="x" * 51), (8, at(3), "{")],
+        [
+            form(1, 0, "a@example.com"),
+            form(5, 1, "b@example.com"),
+            form(4, 1, "c@example.com"),
+            form(3, 2, "b@example.com"),
+        ],
+        [
+            form(6, 3, "A@example.com"),
+            form(7, 3, "a@example.com"),
+            form(2, 0, "b@example.com", priority="x" * 51),
+            (8, at(3), "{"),
+        ],
     ]
     for poll in polls:
         ledger = jobs.intake_stream_ledger(spark, inputs.add("form_rows", poll), output_dir=out)
@@ -75,13 +85,17 @@ def test_a_following_intake_keeps_polling(spark, inputs, out):
 
 
 def test_a_backlog_gets_defaults_and_the_next_ids_and_merges_only_once(spark, inputs, out):
-    inputs.add("form_rows", [form(9, 0, "a@example.com"), form(1, 5, "a@example.com"), form(2, 5, "b@example.com", name=None)])
+    inputs.add(
+        "form_rows", [form(9, 0, "a@example.com"), form(1, 5, "a@example.com"), form(2, 5, "b@example.com", name=None)]
+    )
     expected = [
         ("a@example.com", 1, "Ira", "Billing", "Low", "sent", at(0)),
         ("b@example.com", 2, None, "Billing", "Low", "pending", at(60)),
     ]
     for now in (at(60), at(120)):
-        assert rows(jobs.ledger_backfill_merge(spark, inputs.dir, output_dir=out, backlog_since=at(5), now=now)) == expected
+        assert rows(
+            jobs.ledger_backfill_merge(spark, inputs.dir, output_dir=out, backlog_since=at(5), now=now)
+        ) == expected
 
 
 def test_invalid_submissions_are_quarantined_with_their_payload(spark, inputs, out):
@@ -93,7 +107,10 @@ def test_invalid_submissions_are_quarantined_with_their_payload(spark, inputs, o
 
 
 def test_incoming_rows_do_not_make_each_other_known(spark, inputs, out):
-    inputs.add("form_rows", [form(1, 0, "a"), form(2, 0, ""), form(3, 5, "a"), form(4, 5, "b"), form(5, 6, "b"), form(6, 6, "")])
+    inputs.add(
+        "form_rows",
+        [form(1, 0, "a"), form(2, 0, ""), form(3, 5, "a"), form(4, 5, "b"), form(5, 6, "b"), form(6, 6, "")],
+    )
     jobs.form_mark_existing(spark, inputs.dir, output_dir=out, since=at(5))
     assert rows(Table(spark, f"{out}/known").read(), "row_id") == [(3,)]
     assert rows(Table(spark, f"{out}/new").read(), "row_id", "email") == [(4, "b"), (5, "b"), (6, None)]
@@ -116,7 +133,10 @@ def test_the_classifier_beats_the_commonest_type_on_later_rows(spark, sample_dat
 
 
 def test_the_classifier_looks_at_the_description_alone_and_always_answers(spark, inputs):
-    past = [form(1, 0, "a", description="refund invoice"), form(2, 0, "a", description="сторінка зависає", request_type="Technical Issue")]
+    past = [
+        form(1, 0, "a", description="refund invoice"),
+        form(2, 0, "a", description="сторінка зависає", request_type="Technical Issue"),
+    ]
     later = [
         form(3, 9, "a", description="Сторінка ЗАВИСАЄ!", request_type="Feature Request"),
         form(4, 9, "a", description="未知 🙂", request_type="other"),
@@ -126,6 +146,9 @@ def test_the_classifier_looks_at_the_description_alone_and_always_answers(spark,
     inputs.add("form_rows", past + later)
     found = rows(jobs.request_type_classifier(spark, inputs.dir, train_before=at(5)))
     assert found[0] == (3, "Feature Request", "Technical Issue")
-    assert [(row_id, stated, predicted in REQUEST_TYPES) for row_id, stated, predicted in found[1:]] == [(4, None, True), (5, "Billing", True)]
+    assert [(row_id, stated, predicted in REQUEST_TYPES) for row_id, stated, predicted in found[1:]] == [
+        (4, None, True),
+        (5, "Billing", True),
+    ]
     untrained = jobs.request_type_classifier(spark, inputs.dir, train_before=at(0))
     assert rows(untrained, "predicted_type") == [(None,)] * 5

@@ -11,7 +11,10 @@ def test_the_last_change_up_to_the_moment_decides(spark, inputs):
     changes = ['"SET" "a" "1"', '"del" "a"', '"Set" "a" "2"', '"SET" "" ""', '"SET" "b" "1"', '"DEL" "b"']
     others = ['"GET" "a"', '"SET" "a"', '"DEL" "a" "b"', '"SET" "a" "3" "EX"']
     inputs.add("log_lines", commands(*changes, *others, '"SET" "a" "too late"'))
-    assert rows(jobs.kv_values_as_of(spark, inputs.dir, as_of=at(9))) == [(None, "", "", 4, at(3)), (None, "a", "2", 3, at(2))]
+    assert rows(jobs.kv_values_as_of(spark, inputs.dir, as_of=at(9))) == [
+        (None, "", "", 4, at(3)),
+        (None, "a", "2", 3, at(2)),
+    ]
 
 
 def test_an_older_change_that_arrives_later_neither_overwrites_nor_revives(spark, inputs, out):
@@ -19,3 +22,12 @@ def test_an_older_change_that_arrives_later_neither_overwrites_nor_revives(spark
     for delivery in (log[3:], log[:3]):
         values = jobs.kv_upsert_stream(spark, inputs.add("log_lines", delivery), output_dir=out)
     assert rows(values, "key_name", "key_value") == [("a", "new"), ("c", "only")]
+
+
+def test_a_version_ends_with_the_next_change(spark, inputs):
+    inputs.add("log_lines", commands('"SET" "a" "1"', '"SET" "a" "2"', '"DEL" "a"', '"SET" "a" "3"') * 2)
+    assert rows(jobs.kv_key_versions(spark, inputs.dir), "version", "key_value", "set_at", "ended_at") == [
+        (1, "1", at(0), at(1)),
+        (2, "2", at(1), at(2)),
+        (3, "3", at(3), None),
+    ]

@@ -49,10 +49,19 @@ def test_error_windows_ignore_arrival_order_and_redelivery(spark, inputs, out):
 
 def test_malformed_monitor_lines_are_quarantined(spark, inputs, out):
     good = [STAMP + "UP   | a|b | HTTP 000", STAMP + "DOWN | u | Connection failed (curl exit code: 28)"]
-    bad = ["", STAMP + "UP | u | HTTP 200", STAMP + "DOWN | u | HTTP 200", good[0] + "\n", good[0].replace("03-20", "02-30")]
+    bad = [
+        "",
+        STAMP + "UP | u | HTTP 200",
+        STAMP + "DOWN | u | HTTP 200",
+        good[0] + "\n",
+        good[0].replace("03-20", "02-30"),
+    ]
     jobs.probe_log_table(spark, inputs.add("log_lines", log_rows("monitor", good + bad) * 2), output_dir=out)
     table = ScreenedTable(spark, f"{out}/probe_log")
-    assert rows(table.accepted(), "status", "url", "http_code", "exit_code") == [("DOWN", "u", None, 28), ("UP", "a|b", 0, 0)]
+    assert rows(table.accepted(), "status", "url", "http_code", "exit_code") == [
+        ("DOWN", "u", None, 28),
+        ("UP", "a|b", 0, 0),
+    ]
     assert rows(table.quarantined(), "raw_line", "status", "exit_code") == sorted((line, None, None) for line in bad)
 
 
@@ -75,7 +84,9 @@ def test_backup_runs_last_until_the_next_begins(spark, inputs):
         (8, None, at(7), at(7), "failed", None, None, 0),
         (9, None, at(8), at(8), "interrupted", None, None, 0),
     ]
-    assert rows(jobs.backup_archive_expiry(spark, inputs.dir, now=at(2, days=8))) == [(None, "backup_1.tar.gz", at(2), 8, True, 0)]
+    assert rows(jobs.backup_archive_expiry(spark, inputs.dir, now=at(2, days=8))) == [
+        (None, "backup_1.tar.gz", at(2), 8, True, 0)
+    ]
 
 
 def test_shipping_labels_matching_files_and_ships_each_line_once(spark, tmp_path, out):

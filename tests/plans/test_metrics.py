@@ -19,7 +19,10 @@ def sample(minute, value, metric="hits_total", labels=None, job="app", delay_s=0
 
 
 def test_a_drop_is_a_restart_from_zero(spark, inputs):
-    noise = [sample(0.5, value) for value in UNUSABLE] + [sample(1, 150.0, labels={"gone": None}), sample(1, 1.0, "xtotal")]
+    noise = [sample(0.5, value) for value in UNUSABLE] + [
+        sample(1, 150.0, labels={"gone": None}),
+        sample(1, 1.0, "xtotal"),
+    ]
     inputs.add("metric_samples", [sample(0, 100.0), sample(1, 160.0, labels={}), sample(2, 30.0), *noise])
     rates = rows(jobs.counter_rates(spark, inputs.dir), "ts", "increase", "rate_per_s")
     assert rates == [(at(0), None, None), (at(1), 60.0, 1.0), (at(2), 30.0, 0.5)]
@@ -48,7 +51,12 @@ def test_sliding_windows_ignore_arrival_order_and_resent_samples(spark, inputs,
 
 def test_late_samples_are_merged_as_if_they_had_come_on_time(spark, inputs, out):
     on_time = [sample(0, 1.0, delay_s=60), sample(60, 2.0), sample(61, 4.0)]
-    late = [sample(60, 8.0, delay_s=61), sample(61, 4.0, delay_s=999), sample(120, 5.0, delay_s=61), sample(1, None, delay_s=61)]
+    late = [
+        sample(60, 8.0, delay_s=61),
+        sample(61, 4.0, delay_s=999),
+        sample(120, 5.0, delay_s=61),
+        sample(1, None, delay_s=61),
+    ]
     expected = [(at(0), 1, 1.0, "kept"), (at(60), 2, 6.0, "updated"), (at(120), 1, 5.0, "inserted")]
     columns = ["period_start", "points", "mean_value", "merge_action"]
     inputs.add("metric_samples", on_time + late)
@@ -77,7 +85,10 @@ def test_the_host_dashboard_takes_increases_across_hours_and_leaves_gaps_null(sp
     cpu = [(59, 10.0, "idle"), (60, 40.0, "idle"), (59, 50.0, "user"), (60, 10.0, "user")]
     inputs.add("metric_samples", [node(minute, value, "cpu_seconds_total", mode=mode) for minute, value, mode in cpu])
     disks = [(10.0, "avail", "/"), (40.0, "size", "/"), (999.0, "size", "/boot")]
-    inputs.add("metric_samples", [node(60, value, f"filesystem_{kind}_bytes", mountpoint=mount) for value, kind, mount in disks])
+    inputs.add(
+        "metric_samples",
+        [node(60, value, f"filesystem_{kind}_bytes", mountpoint=mount) for value, kind, mount in disks],
+    )
     inputs.add("metric_samples", [node(60, 1.0, "memory_MemAvailable_bytes"), node(60, 0.0, "memory_MemTotal_bytes")])
     assert rows(jobs.node_dashboard(spark, inputs.dir)) == [
         ("a:1", at(0), None, None, None, None),
@@ -86,5 +97,7 @@ def test_the_host_dashboard_takes_increases_across_hours_and_leaves_gaps_null(sp
 
 
 def test_a_scrape_succeeded_if_any_of_its_rows_says_so(spark, inputs):
-    inputs.add("metric_samples", [sample(minute, value, "up") for minute, value in [(0, 0.0), (0, 1.0), (1, 0.0), (2, 0.5)]])
+    inputs.add(
+        "metric_samples", [sample(minute, value, "up") for minute, value in [(0, 0.0), (0, 1.0), (1, 0.0), (2, 0.5)]]
+    )
     assert rows(jobs.scrape_target_status(spark, inputs.dir)) == [("app", "a:1", 2, 0.5, at(1), "DOWN", at(0))]

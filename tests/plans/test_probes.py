@@ -1,5 +1,6 @@
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +8,8 @@ from opsloom.functions.clock import MINUTE
 from opsloom.plans.logs.layouts import parse_probe_lines
 from opsloom.plans.probes import jobs
 from opsloom.plans.registry import expected_sql
+from opsloom.session import settings
+from opsloom.sources.inputs import BATCH_BYTES_SETTING
 from opsloom.sources.tables import KeyedTable, Table
 from tests.support import assert_matches_sql, at, crashing, rows
 
@@ -38,7 +41,10 @@ def test_only_a_success_ends_a_streak_or_an_outage(spark, inputs):
     inputs.add("probes", checks("xx.xx") * 2 + checks("x", first=5000))
     streaks = jobs.probe_failure_streaks(spark, inputs.dir, retries=3)
     assert [row[1:] for row in rows(streaks, "ts", "streak", "unhealthy")] == [(n, n == 3) for n in (1, 2, 0, 1, 2, 3)]
-    assert rows(jobs.probe_outages(spark, inputs.dir)) == [(0, SITE, at(0), at(2), 2, 120), (3, SITE, at(3), None, 3, None)]
+    assert rows(jobs.probe_outages(spark, inputs.dir)) == [
+        (0, SITE, at(0), at(2), 2, 120),
+        (3, SITE, at(3), None, 3, None),
+    ]
 
 
 def test_hourly_availability_ignores_arrival_order_and_redelivery(spark, inputs, out):
@@ -67,7 +73,10 @@ def test_health_survives_restarts_and_a_crash_between_its_two_writes(spark, inpu
 
 def test_health_changes_ignore_arrival_order(spark, inputs, out):
     draw = random.Random(5)
-    probes = [(n, at(draw.randrange(50), microseconds=n % 2), draw.choice("ab"), draw.choice([0, 7, 7]), 200) for n in range(200)]
+    probes = [
+        (n, at(draw.randrange(50), microseconds=n % 2), draw.choice("ab"), draw.choice([0, 7, 7]), 200)
+        for n in range(200)
+    ]
     for delivery in (probes[:120], probes[80:]):
         jobs.health_changes_stream(spark, inputs.add("probes", delivery), output_dir=out, lateness=timedelta(days=1))
     result = jobs.health_changes_stream(spark, inputs.dir, output_dir=out)
@@ -84,3 +93,12 @@ def test_a_completed_stream_goes_on_with_newer_checks_and_reports_older_ones(spa
 def test_following_needs_a_lateness(spark, inputs):
     with pytest.raises(ValueError, match="lateness"):
         jobs.health_changes_stream(spark, inputs.add("probes", []), follow=True)
+
+
+def test_nothing_is_dropped_when_the_input_takes_several_batches(spark, inputs, out):
+    for probe in reversed(checks("xxx")):
+        inputs.add("probes", [probe])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        changes = jobs.health_changes_stream(spark, inputs.dir, output_dir=out)
+    assert rows(changes) == [(2, SITE, at(2), "unhealthy")]
+    assert Path(out, "checkpoint/commits/3").exists()

@@ -42,12 +42,17 @@ def test_each_bad_body_gets_the_first_verdict_that_applies(spark, inputs):
         ({"question": ""}, "empty"),
     ]
     found = rows(jobs.ask_validate_requests(spark, ask(inputs, [body for body, _ in cases])))
-    assert [row[1:] for row in found] == [(verdict, body["question"] if verdict == "valid" else None) for body, verdict in cases]
+    assert [row[1:] for row in found] == [
+        (verdict, body["question"] if verdict == "valid" else None) for body, verdict in cases
+    ]
 
 
 def test_frequent_questions_ignore_case_and_spacing_but_not_punctuation(spark, inputs):
     ask(inputs, [{"question": text} for text in ["why", " ", "\t", " ", "Де  замовлення?", "де\nЗАМОВЛЕННЯ? ", "why?"]])
-    assert rows(jobs.ask_frequent_questions(spark, inputs.dir, top=2)) == [("why", 2, 1, 1), ("де замовлення?", 1, 2, 5)]
+    assert rows(jobs.ask_frequent_questions(spark, inputs.dir, top=2)) == [
+        ("why", 2, 1, 1),
+        ("де замовлення?", 1, 2, 5),
+    ]
 
 
 def test_a_failure_affects_only_its_row_and_only_it_is_asked_again(spark, inputs, out):
@@ -65,7 +70,7 @@ def test_a_failure_affects_only_its_row_and_only_it_is_asked_again(spark, inputs
 
 
 def test_the_stream_answers_each_request_once_however_late(spark, inputs, out):
-    jobs.ask_answer_stream(spark, ask(inputs, [{"question": "x" * 2000}]), output_dir=out)
+    jobs.ask_answer_stream(spark, ask(inputs, [{"question": "crash"}]), output_dir=out, model=echoing_model())
     ask(inputs, [None, {"question": "late"}], first_id=2)
     assert rows(jobs.ask_answer_stream(spark, inputs.dir, output_dir=out, model=echoing_model())) == [
         (1, at(0), "failed", None),
@@ -74,6 +79,13 @@ def test_the_stream_answers_each_request_once_however_late(spark, inputs, out):
     ]
 
 
+def test_a_dry_run_never_passes_for_real_answers(spark, inputs, out):
+    ask(inputs, [{"question": "x" * 2000}, {"question": "x" * 2001}])
+    assert rows(jobs.ask_answer_batch(spark, inputs.dir, output_dir=out), "status") == [("answered",), ("failed",)]
+    real = jobs.ask_answer_batch(spark, inputs.dir, output_dir=out, model=Model(lambda: lambda *_: "real"))
+    assert rows(real, "answer") == [("real",), ("real",)]
+
+
 def test_without_a_configured_model_nothing_is_answered(spark, inputs):
     [(status, error)] = rows(jobs.ask_model_answers(spark, ask(inputs, [{"question": "hello"}])), "status", "error")
     assert status == "failed"
@@ -112,7 +124,11 @@ def test_the_hosted_client_sends_a_chat_and_accepts_only_text(spark, service):
     prompt = Prompt("be brief", "hello", 1024)
     assert (style, client(prompt, 5), client(prompt, 5)) == ("chat", "hi", {"type": "image"})
     request, timeout = requests[0]
-    assert (request.full_url, request.get_header("X-api-key"), timeout) == ("http://model.invalid/v1/messages", "made-up-key", 5)
+    assert (request.full_url, request.get_header("X-api-key"), timeout) == (
+        "http://model.invalid/v1/messages",
+        "made-up-key",
+        5,
+    )
     assert json.loads(request.data) == {
         "model": "small",
         "max_tokens": 1024,

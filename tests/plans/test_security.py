@@ -48,11 +48,15 @@ def test_recent_failures_and_open_bans_survive_restarts(spark, inputs, out):
 
 def test_bans_ignore_arrival_order_within_the_lateness(spark, inputs, out):
     draw = random.Random(2)
-    lines = [attempt(n, draw.randrange(300), source=draw.choice("ab"), host=draw.choice([None, "h"])) for n in range(400)]
+    lines = [
+        attempt(n, draw.randrange(300), source=draw.choice("ab"), host=draw.choice([None, "h"])) for n in range(400)
+    ]
     lines.sort(key=lambda line: line[1] + draw.randrange(30) * MINUTE)
     for delivery in (lines[:150], lines[130:300], lines[280:]):
         jobs.ssh_bans_stream(spark, inputs.add("log_lines", delivery), output_dir=out, lateness=30 * MINUTE)
-    assert_matches_sql(jobs.ssh_bans_stream(spark, inputs.dir, output_dir=out), expected_sql(jobs.ssh_bans_stream), inputs.dir)
+    assert_matches_sql(
+        jobs.ssh_bans_stream(spark, inputs.dir, output_dir=out), expected_sql(jobs.ssh_bans_stream), inputs.dir
+    )
 
 
 def test_the_first_matching_usable_rule_decides(spark, inputs, out):

@@ -8,7 +8,9 @@ from tests.support import at, log_rows, rows
 
 
 # All log lines, the damaged ones too, are made up for these tests.
-def line(client="10.0.0.1", time="20/Mar/2024:02:00:00 +0200", request="GET /a?b=1 HTTP/1.1", rest='200 5 "-" "-"', user="-"):
+def line(
+    client="10.0.0.1", time="20/Mar/2024:02:00:00 +0200", request="GET /a?b=1 HTTP/1.1", rest='200 5 "-" "-"', user="-"
+):
     return f'{client} - {user} [{time}] "{request}" {rest}'
 
 
@@ -17,9 +19,16 @@ def add_lines(inputs, lines):
 
 
 def test_fields_are_taken_as_written(spark, inputs, out):
-    good = [line(), line('a"b', request="GET  /two-spaces", rest='404 000 "" "x [y] \\z"', user='"u"'), line(request="")]
+    good = [
+        line(),
+        line('a"b', request="GET  /two-spaces", rest='404 000 "" "x [y] \\z"', user='"u"'),
+        line(request=""),
+    ]
     bad = ["", line() + "\n", line() + line(), line(rest='200 - "-" "-"'), line(rest=f'200 {"9" * 19} "-" "-"')]
-    bad += [line(time=f"20/Mar/2024:{time}") for time in ("24:00:00 +0000", "00:00:60 +0000", "00:00:00 +1801", "00:00:00 +0060")]
+    bad += [
+        line(time=f"20/Mar/2024:{time}")
+        for time in ("24:00:00 +0000", "00:00:60 +0000", "00:00:00 +1801", "00:00:00 +0060")
+    ]
     jobs.access_log_table(spark, add_lines(inputs, good + bad), output_dir=out)
 
     table = ScreenedTable(spark, f"{out}/access_log")
@@ -34,14 +43,27 @@ def test_fields_are_taken_as_written(spark, inputs, out):
 def test_exactly_the_days_of_the_calendar_fit(spark, inputs):
     years = (1900, 1996, 2000, 2023, 2024, 2100)
     days = [(year, month, day) for year in years for month in range(1, 13) for day in (0, 1, 28, 29, 30, 31, 32)]
-    add_lines(inputs, [line(time=f"{day:02}/{calendar.month_abbr[month]}/{year}:00:00:00 -1800") for year, month, day in days])
+    add_lines(
+        inputs, [line(time=f"{day:02}/{calendar.month_abbr[month]}/{year}:00:00:00 -1800") for year, month, day in days]
+    )
     found = rows(access.requests(read_table(spark, inputs.dir, "log_lines")).distinct(), "requested_at")
-    assert [ts.timetuple()[:4] for (ts,) in found] == [(*day, 18) for day in days if 1 <= day[2] <= calendar.monthrange(*day[:2])[1]]
+    assert [ts.timetuple()[:4] for (ts,) in found] == [
+        (*day, 18) for day in days if 1 <= day[2] <= calendar.monthrange(*day[:2])[1]
+    ]
 
 
 def test_the_most_specific_network_wins(spark, inputs, out):
-    networks = {"vpc": "10.0.0.0/16", "net-b": "10.0.1.0/24", "net-a": "10.0.01.0/24", "askew": "10.0.1.32/26", "typo": "10.0.0.0/33"}
-    inputs.add("cloud_resources", [{"resource_id": n, "side": "actual", "kind": "subnet", "cidr": c} for n, c in networks.items()] * 2)
+    networks = {
+        "vpc": "10.0.0.0/16",
+        "net-b": "10.0.1.0/24",
+        "net-a": "10.0.01.0/24",
+        "askew": "10.0.1.32/26",
+        "typo": "10.0.0.0/33",
+    }
+    inputs.add(
+        "cloud_resources",
+        [{"resource_id": n, "side": "actual", "kind": "subnet", "cidr": c} for n, c in networks.items()] * 2,
+    )
     add_lines(inputs, map(line, ["10.0.1.0", "10.0.1.40", "10.0.255.255", "10.1.0.0", "::1"]))
     assert rows(jobs.access_network_labels(spark, inputs.dir, output_dir=out), "line_id", "cidr", "resource_id") == [
         (1, "10.0.01.0/24", "net-a"),
@@ -50,13 +72,22 @@ def test_the_most_specific_network_wins(spark, inputs, out):
         (4, "0.0.0.0/0", None),
         (5, None, None),
     ]
-    assert rows(Table(spark, f"{out}/rejected_networks").read(), "resource_id", "problem") == [("askew", "unaligned"), ("typo", "invalid")]
+    assert rows(Table(spark, f"{out}/rejected_networks").read(), "resource_id", "problem") == [
+        ("askew", "unaligned"),
+        ("typo", "invalid"),
+    ]
 
 
 def test_distinct_clients_are_close_to_the_true_numbers(spark, inputs):
     visitors = {0: range(20_000), 1: range(15_000, 25_000), 6: range(3), 7: range(24_000, 26_000), 30: range(1)}
     visits = [(day, client) for day, clients in visitors.items() for client in clients]
-    inputs.add("log_lines", [(n, at(days=day), "nginx", "a", access.ACCESS_LOG, line(f"c{client}")) for n, (day, client) in enumerate(visits)])
+    inputs.add(
+        "log_lines",
+        [
+            (n, at(days=day), "nginx", "a", access.ACCESS_LOG, line(f"c{client}"))
+            for n, (day, client) in enumerate(visits)
+        ],
+    )
     found = rows(jobs.access_distinct_clients(spark, inputs.dir))
     for (reported, daily, weekly), (day, clients) in zip(found, visitors.items(), strict=True):
         week = {client for seen, client in visits if day - 6 <= seen <= day}

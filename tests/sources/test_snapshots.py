@@ -60,7 +60,9 @@ def test_a_snapshot_with_a_damaged_file_is_refused(spark, snapshots, database, o
 
 
 def test_snapshots_expire_once_at_eight_whole_days(spark, snapshots, database, caplog):
-    old, young = (snapshots.take({"numbers": spark.range(1)}, moment) for moment in (at(days=-8), at(days=-8, seconds=1)))
+    old, young = (
+        snapshots.take({"numbers": spark.range(1)}, moment) for moment in (at(days=-8), at(days=-8, seconds=1))
+    )
     with caplog.at_level(logging.INFO, "opsloom"):
         assert snapshots.expire(START, days=7) == [old]
     assert "Snapshots expired: 1" in caplog.messages

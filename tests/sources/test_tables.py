@@ -60,6 +60,8 @@ def test_many_appends_end_up_in_few_folders(spark, out, monkeypatch):
         table.upsert(pairs(spark, ("last", n), (f"mod{n % 4}", n)))
     assert len(table.folders()) == 2
     assert rows(table.read()) == [("last", 9), ("mod0", 8), ("mod1", 9), ("mod2", 6), ("mod3", 7)]
+    table.compact()
+    assert rows(spark.read.parquet(*table.folders())) == rows(table.read())
 
 
 def test_a_preferred_row_outlives_later_writes(spark, out):

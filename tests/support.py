@@ -72,7 +72,10 @@ def assert_matches_sql(df, sql, data_dir):
 
 
 def _columns(table):
-    return [(column.name, "timestamp" if pa.types.is_timestamp(column.type) else str(column.type)) for column in table.schema]
+    return [
+        (column.name, "timestamp" if pa.types.is_timestamp(column.type) else str(column.type))
+        for column in table.schema
+    ]
 
 
 def _sorted_rows(table):

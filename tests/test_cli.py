@@ -1,5 +1,6 @@
 import inspect
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -16,9 +17,11 @@ def parse(command):
 def test_every_job_is_a_command_whose_options_fit_its_function():
     parser = cli.build_parser()
     for name, job in all_jobs().items():
-        options = vars(parser.parse_args([name, "--data-dir", "tables"]))
+        parameters = inspect.signature(job).parameters
+        moments = [key.replace("_", "-") for key, value in parameters.items() if isinstance(value.default, date)]
+        options = vars(parser.parse_args([name, "--data-dir=tables", *(f"--{key}=2024-03-20" for key in moments)]))
         assert options["run"] is job
-        assert set(inspect.signature(job).parameters) - set(options) <= {"spark", "model"}
+        assert set(parameters) - set(options) <= {"spark", "model"}
 
 
 def test_options_are_typed():
@@ -32,7 +35,9 @@ def test_now_means_the_current_time():
     assert datetime.now(UTC) - parse("log_retention --data-dir d").now < timedelta(minutes=1)
 
 
-@pytest.mark.parametrize("command", ["log_volume", "log_volume --data-dir d --every soon", "no_such_job"])
+@pytest.mark.parametrize(
+    "command", ["log_volume", "log_volume --data-dir d --every soon", "kv_values_as_of --data-dir d", "no_such_job"]
+)
 def test_bad_commands_are_refused(command):
     with pytest.raises(SystemExit):
         parse(command)
@@ -45,3 +50,8 @@ def test_a_command_writes_its_outputs_and_saves_its_result(spark, inputs, out, m
     cli.main(["log_retention", *options, "--save", f"{out}/result"])
     assert rows(Table(spark, f"{out}/kept").read(), "line") == [("new",)]
     assert rows(spark.read.parquet(f"{out}/result")) == [("app", "a", 1, 1, at())]
+
+
+def test_the_list_of_jobs_is_complete():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listed] == []

@@ -10,6 +10,7 @@ JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 JOBS_THAT_CUT_HOT_KEYS = [
     "backup_run_history",
     "health_changes_stream",
+    "kv_key_versions",
     "ledger_backfill_merge",
     "nginx_dashboard",
     "probe_failure_streaks",
