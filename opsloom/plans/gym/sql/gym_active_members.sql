@@ -4,7 +4,8 @@ WITH documents AS {{gym_documents}}, clients AS (
 ), active AS (
     SELECT client_id, count(*) AS active_memberships, max(end_date)::DATE AS covered_until FROM documents
     WHERE collection_name = 'memberships' AND '2024-04-01' BETWEEN start_date AND end_date
-        AND TRY_CAST(start_date AS DATE)::VARCHAR = start_date AND TRY_CAST(end_date AS DATE)::VARCHAR = end_date
+        AND TRY_CAST(start_date[:10] AS DATE)::VARCHAR = start_date
+        AND TRY_CAST(end_date[:10] AS DATE)::VARCHAR = end_date
     GROUP BY client_id
 )
 SELECT * FROM clients JOIN active USING (client_id)

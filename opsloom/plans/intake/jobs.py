@@ -10,7 +10,7 @@ from opsloom.plans import defaults
 from opsloom.plans.intake import classifier, forms, reports
 from opsloom.plans.intake.desk import IntakeDesk
 from opsloom.plans.intake.ledger import Ledger, as_sent, storable_requests
-from opsloom.session import cached, scratch_dir
+from opsloom.session import cached, checkpoint, scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.sources.tables import ScreenedTable, replace_tables
 from opsloom.streaming.runner import await_end
@@ -72,9 +72,9 @@ def form_mark_existing(
 
     Writes each of these rows to either `known` or `new`.
     """
-    with cached(forms.mark_known_emails(_rows(spark, data_dir), since)) as marked:
-        known, new = split_by(marked, F.col("already_known"))
-        stored = replace_tables(spark, output_dir or scratch_dir(spark), {"known": known, "new": new})
+    marked = checkpoint(forms.mark_known_emails(_rows(spark, data_dir), since))
+    known, new = split_by(marked, F.col("already_known"))
+    stored = replace_tables(spark, output_dir or scratch_dir(spark), {"known": known, "new": new})
     return stored["known"].unionByName(stored["new"])
 
 
@@ -93,8 +93,7 @@ def request_type_classifier(
 ) -> DataFrame:
     """Learn from the rows polled before `train_before`, and suggest a type for every later request."""
     past, later = split_by(_rows(spark, data_dir), F.col("polled_at") < train_before)
-    with cached(classifier.described_requests(past)) as examples:
-        model = classifier.train(examples)
+    model = classifier.train(checkpoint(classifier.described_requests(past)))
     return classifier.suggest_types(model, classifier.described_requests(later)).drop("description")
 
 

@@ -1,5 +1,5 @@
 WITH aged AS (
-    SELECT *, TRY_CAST(birth_date AS DATE) AS born,
+    SELECT *, TRY_CAST(birth_date[:10] AS DATE) AS born,
         if(born::VARCHAR = birth_date AND born <= DATE '2024-04-08',
             year(age(TIMESTAMP '2024-04-08', born::TIMESTAMP)), children.age)::INTEGER AS new_age
     FROM children

@@ -22,7 +22,7 @@ WITH cells AS (
             WHEN column_name = 'direction'
                 AND value NOT IN ('Mathematics', 'Biology and Chemistry', 'Language Studies')
                 THEN 'allowed_values'
-            WHEN column_name = 'birth_date' AND TRY_CAST(value AS DATE)::VARCHAR IS DISTINCT FROM value
+            WHEN column_name = 'birth_date' AND TRY_CAST(value[:10] AS DATE)::VARCHAR IS DISTINCT FROM value
                 THEN 'date'
             WHEN column_name = 'tuition_fee' AND abs(TRY_CAST(value AS DECIMAL(12, 2))) >= 100000000
                 THEN 'range'

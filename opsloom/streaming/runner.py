@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.functions.clock import MINUTE, interval
@@ -55,7 +55,7 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     # Only append mode has rows to emit when the watermark moves without new input.
     idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower()}
-    with settings(spark, {**_STATE_SETTINGS, **listing_settings(spark), **idle_batches}):
+    with settings(spark, {**_state_settings(spark), **listing_settings(spark), **idle_batches}):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 
@@ -65,5 +65,13 @@ def await_end(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-    if dropped := sum(state.numRowsDroppedByWatermark for run in query.recentProgress for state in run.stateOperators):
-        log.warning("%d rows came later than allowed and were dropped", dropped)
+    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+        log.warning("Rows dropped for coming later than allowed: %d", dropped)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every state partition costs a commit per micro-batch, so a cluster of fixed size gets one per core."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return _STATE_SETTINGS
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

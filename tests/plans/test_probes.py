@@ -87,7 +87,7 @@ def test_a_completed_stream_goes_on_with_newer_checks_and_reports_older_ones(spa
     jobs.health_changes_stream(spark, inputs.add("probes", checks("xx", first=10)), output_dir=out)
     inputs.add("probes", checks(".", first=5) + checks("x", first=12))
     assert rows(jobs.health_changes_stream(spark, inputs.dir, output_dir=out)) == [(12, SITE, at(12), "unhealthy")]
-    assert "1 rows came later than allowed and were dropped" in caplog.messages
+    assert "Rows dropped for coming later than allowed: 1" in caplog.messages
 
 
 def test_following_needs_a_lateness(spark, inputs):
