@@ -55,6 +55,10 @@ class Ordering:
     order_by: Sequence[str]
     cuts: Sequence[Sequence[int]] = ()
 
+    def __post_init__(self) -> None:
+        if len(self.cuts) > MAX_SLICES:
+            raise ValueError(f"{len(self.cuts)} cuts are too many to broadcast; the most is {MAX_SLICES}")
+
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> "Ordering":
         """Choose cuts from a bounded sample, taken in one pass over the key and order columns."""

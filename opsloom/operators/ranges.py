@@ -16,6 +16,7 @@ from opsloom.functions.network import cidr_size, cidr_start
 from opsloom.operators.joins import lookup, with_group_totals
 from opsloom.operators.ordered import Ordering
 from opsloom.operators.rows import compute_once
+from opsloom.session import checkpoint
 
 BLOCK = ["level", "block"]
 
@@ -90,7 +91,7 @@ def overlap_groups(ranges: DataFrame, key: str) -> DataFrame:
     ordering = Ordering.fit(ranges, [], ["lo"])
     starts = ranges.groupBy("lo").agg(F.max("hi").alias("hi"), F.min(key).alias("id"), F.count("*").alias("size"))
     starts = ordering.running(starts, "reach", "max", F.col("hi"), inclusive=False)
-    starts = ordering.running(starts, "group_lo", "max", F.expr("if(reach >= lo, NULL, lo)"))
+    starts = checkpoint(ordering.running(starts, "group_lo", "max", F.expr("if(reach >= lo, NULL, lo)")))
     totals = map(F.expr, ["min(id) AS group_id", "sum(size) AS group_size", "max(hi) AS group_hi"])
     groups = with_group_totals(starts, ["group_lo"], *totals)
     return lookup(ranges, groups.select("lo", "group_id", "group_size", "group_lo", "group_hi"), ["lo"], "inner")
