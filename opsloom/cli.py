@@ -36,7 +36,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted({**all_jobs(), "ship_logs": ship_logs, "extract_table": extract_table}.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_parameters(command, job)
         command.add_argument("--save", metavar="DIR", help="write the result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")

@@ -7,6 +7,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsloom.session import checkpoint
+
+# The most that `broadcast_if_small` sends to every executor, measured as JSON text.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute `table` now and measure it. It is marked for broadcast only if it is small, else left to a shuffle.
+
+    Adaptive execution would make the same choice, but only after it has shuffled the other side too.
+    """
+    table = checkpoint(table)
+    size = table.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None

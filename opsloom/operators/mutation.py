@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsloom.operators.joins import lookup
 from opsloom.operators.ranking import first_per_key
 
 
@@ -14,18 +15,14 @@ def apply_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in `target`.
-
-    An anti join can broadcast only its right side. Narrowing `target` to the wanted keys first
-    lets a few new rows be checked against a huge table without shuffling that table.
-    """
-    taken = target.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    return rows.join(taken, list(keys), "left_anti").select(rows.columns)
+    """The rows whose key is not in `target`."""
+    return lookup(rows, _taken_keys(target, rows, keys), keys, "left_anti")
 
 
 def first_seen(new: DataFrame, target: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first new row of each key that `target` lacks."""
-    return first_per_key(absent_from(new, target, keys), keys, order_by)
+    firsts = first_per_key(new, keys, order_by)
+    return firsts.join(_taken_keys(target, new, keys), list(keys), "left_anti").select(new.columns)
 
 
 def insert_if_absent(target: DataFrame, new: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -56,3 +53,12 @@ def update_one(df: DataFrame, assignments: Mapping[str, Column], where: Column,
 def delete_one(df: DataFrame, where: Column, key: str) -> DataFrame:
     """All rows but the match with the lowest key."""
     return df.where(~is_first_match(df, where, key))
+
+
+def _taken_keys(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `rows` that `target` holds.
+
+    An anti join can broadcast only its right side. Narrowing `target` down first lets a few new
+    rows be checked against a huge table without shuffling that table.
+    """
+    return target.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsloom.session import settings
 from opsloom.sources.logfiles import read_logs
 from opsloom.sources.tables import Table
 from opsloom.streaming.runner import await_end, start_stream
@@ -14,8 +15,11 @@ def ship_logs(
 
     `opsloom.sources.logfiles` describes how files lie under `log_dir`. Writes and returns `entries`.
     """
-    lines = read_logs(spark, log_dir, pattern, job, stream=True)
     store = Table(spark, f"{output_dir}/entries")
-    store.create(lines.schema)
-    await_end(start_stream(lines, store.append, output_dir, follow=follow))
+    # A fleet has many log folders, and by default Spark starts a task for each one that it lists.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        lines = read_logs(spark, log_dir, pattern, job, stream=True)
+        store.create(lines.schema)
+        await_end(start_stream(lines, store.append, output_dir, follow=follow))
     return store.read()

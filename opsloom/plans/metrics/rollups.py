@@ -1,13 +1,13 @@
 """Summaries of series over periods of time."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.clock import micros, period_start, utc_day
-from opsloom.operators.joins import lookup
+from opsloom.operators.joins import broadcast_if_small, lookup
 from opsloom.plans.metrics.series import IS_FINITE, SERIES, points, readings
 from opsloom.sources.tables import KeyedTable
 
@@ -67,16 +67,22 @@ class StoredRollup:
         """Replace the rollup with that of the samples that came on time."""
         self._table.replace(self._rows(readings(samples.where(~self._is_late))))
 
-    def merge_late(self, samples: DataFrame) -> None:
-        """Upsert the periods that late samples touch, and no others.
+    def merge_late(self, samples: DataFrame, received_since: datetime | None = None) -> None:
+        """Upsert the periods that late samples touch, or only those of them `received_since` a time.
 
         A late sample may repeat or outdo a point that is already counted, which a stored mean
         cannot tell. So touched periods are computed anew from all their samples, and merging twice
         changes nothing.
         """
         dated = readings(samples).withColumn("period_start", period_start("ts", self._every))
-        touched = dated.where(self._is_late).select(*PERIOD).distinct()
-        self._table.upsert(self._rows(lookup(dated, touched, PERIOD, "left_semi")))
+        arrivals = dated.where(F.col("received_at") >= received_since) if received_since else dated
+        touched = broadcast_if_small(arrivals.where(self._is_late).select(*PERIOD).distinct())
+        first, last = touched.selectExpr("unix_micros(min(period_start))", "unix_micros(max(period_start))").first()
+        if first is None:
+            return
+        # These bounds reach the scan, so that older history is not read at all.
+        in_span = F.col("ts").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last + micros(self._every))))
+        self._table.upsert(self._rows(lookup(dated.where(in_span), touched, PERIOD, "left_semi")))
 
     def _rows(self, period_readings: DataFrame) -> DataFrame:
         marked_points = period_readings.groupBy(*SERIES, "ts").agg(

@@ -82,7 +82,10 @@ class UnavailableClient:
 
 
 def _post(url: str, body: dict, headers: Mapping[str, str], timeout_s: float) -> dict:
-    request = urllib.request.Request(url, json.dumps(body).encode(), {"content-type": "application/json", **headers})
+    request = urllib.request.Request(url, json.dumps(body).encode(), {"content-type": "application/json"})
+    for name, value in headers.items():
+        # A redirect must not carry the key to another host.
+        request.add_unredirected_header(name, value)
     pauses = list(RETRY_PAUSES)
     while True:
         try:

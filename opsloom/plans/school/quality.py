@@ -31,15 +31,12 @@ def orphan_references(tables: Tables) -> DataFrame:
 
     def orphans(spec: TableSpec, column: ColumnSpec) -> DataFrame:
         parent = SPECS[column.points_to]
-        return check_references(tables[spec.name], column.name, tables[parent.name], parent.key).selectExpr(
-            f"'{spec.name}.{column.name}' AS foreign_key", f"{column.name} AS missing_id", f"{spec.key} AS id"
-        )
+        uses = tables[spec.name].groupBy(F.col(column.name).alias("missing_id"))
+        counted = uses.agg(F.count("*").alias("row_count"), F.min(spec.key).alias("first_id"))
+        missing = check_references(counted, "missing_id", tables[parent.name], parent.key)
+        return missing.select(F.lit(f"{spec.name}.{column.name}").alias("foreign_key"), "*")
 
-    return (
-        union_all(orphans(spec, column) for spec in SPECS.values() for column in spec.foreign_keys)
-        .groupBy("foreign_key", "missing_id")
-        .agg(F.count("*").alias("row_count"), F.min("id").alias("first_id"))
-    )
+    return union_all(orphans(spec, column) for spec in SPECS.values() for column in spec.foreign_keys)
 
 
 def class_mismatches(children: DataFrame, classes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.functions.network import address_number
-from opsloom.operators.joins import lookup
+from opsloom.operators.joins import broadcast_if_small, lookup
 from opsloom.operators.ranges import BLOCK, aligned_blocks, cidr_ranges, join_blocks
 from opsloom.operators.ranking import first_per_key
 from opsloom.operators.rows import compute_once, split_by
@@ -32,4 +32,4 @@ def enrich_by_network(rows: DataFrame, address: str, networks: DataFrame) -> Dat
     matches = join_blocks(addresses.where("_number IS NOT NULL"), "_number", blocks, keep_points=True)
     best = first_per_key(matches, [address], [F.isnull("resource_id"), "level"])
     labels = best.select(address, F.coalesce("cidr", F.lit(ANY_NETWORK)).alias("cidr"), "resource_id")
-    return lookup(rows, labels, [address])
+    return lookup(rows, broadcast_if_small(labels), [address])

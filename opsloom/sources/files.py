@@ -5,11 +5,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Has Spark list many folders in one task per core, where by default it starts a task for each."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-
-
 class Folder:
     """A folder on local disk, HDFS or an object store. It offers no way to delete or overwrite."""
 

@@ -11,8 +11,7 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from opsloom.session import in_parallel
@@ -91,13 +90,12 @@ class Snapshots:
     def _copy(self, name: str, table: str, rows: DataFrame) -> dict:
         # Each attempt has its own folder, so what an interrupted one left behind is never read.
         folder = f"{table}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.parquet(f"{self._root.path}/{name}/{folder}", compression="zstd")
+        path = f"{self._root.path}/{name}/{folder}"
+        rows.write.parquet(path, compression="zstd")
         return {
             "table_name": table,
             "snapshot_name": name,
-            "row_count": written.get["rows"],
+            "row_count": self.spark.read.schema(rows.schema).parquet(path).count(),
             "column_names": ",".join(rows.columns),
             "size_bytes": self._root.size(f"{name}/{folder}"),
             "folder": folder,

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.functions.clock import MINUTE, interval
 from opsloom.session import settings
-from opsloom.sources.files import listing_settings
 from opsloom.sources.tables import Batch
 
 log = logging.getLogger(__name__)
@@ -55,7 +54,7 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     # Only append mode has rows to emit when the watermark moves without new input.
     idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower()}
-    with settings(spark, {**_state_settings(spark), **listing_settings(spark), **idle_batches}):
+    with settings(spark, {**_state_settings(spark), **idle_batches}):
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 

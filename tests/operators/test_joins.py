@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from opsloom.operators.joins import count_related, lookup, mark_existing, with_group_totals
+from opsloom.operators import joins
+from opsloom.operators.joins import broadcast_if_small, count_related, lookup, mark_existing, with_group_totals
 from opsloom.session import settings
 from tests.support import final_plan, frame, rows
 
@@ -24,6 +25,14 @@ def test_parents_without_children_count_zero(spark):
     assert rows(counted) == [("a", 2), ("b", 0)]
 
 
+def test_a_table_is_broadcast_only_within_its_measured_bound(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        small, large = (broadcast_if_small(keys(spark, "a", other)) for other in ("b", "b" * 100))
+        assert "BroadcastHashJoin" in final_plan(lookup(keys(spark, "a"), small, ["key"]))
+        assert "BroadcastHashJoin" not in final_plan(lookup(keys(spark, "a"), large, ["key"]))
+
+
 def test_a_hot_group_is_split_when_its_totals_are_too_large_to_broadcast(spark):
     members = spark.range(300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, -1, id) AS key", "sha1(string(id)) AS text"

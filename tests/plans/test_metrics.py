@@ -63,9 +63,14 @@ def test_late_samples_are_merged_as_if_they_had_come_on_time(spark, inputs, out)
     assert rows(jobs.metric_rollup_late_merge(spark, inputs.dir, output_dir=out), *columns) == expected
 
     stored = StoredRollup(spark, f"{out}/rollup", HOUR, MINUTE)
-    stored.merge_late(read_table(spark, inputs.dir, "metric_samples"))
+    samples = read_table(spark, inputs.dir, "metric_samples")
+    stored.merge_late(samples)
     assert rows(stored.read(), *columns) == expected
 
+    stored.build(samples)
+    stored.merge_late(samples, received_since=at(120))
+    assert rows(stored.read(), *columns) == [expected[0], (at(60), 2, 3.0, "kept"), expected[2]]
+
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, inputs):
     draw = random.Random(4)
