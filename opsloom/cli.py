@@ -13,6 +13,10 @@ from opsloom.plans.logs.shipping import ship_logs
 from opsloom.plans.registry import Job, all_jobs
 from opsloom.session import build_session
 from opsloom.sources.jdbc import extract_table
+from opsloom.sources.tables import read_output
+
+# Commands that read something other than the input tables.
+_OTHER_COMMANDS = {"ship_logs": ship_logs, "extract_table": extract_table, "read_output": read_output}
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -34,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="opsloom", description="Spark jobs for operational data.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted({**all_jobs(), "ship_logs": ship_logs, "extract_table": extract_table}.items()):
+    for name, job in sorted({**all_jobs(), **_OTHER_COMMANDS}.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

@@ -32,6 +32,10 @@ MIN_SLICES_PER_KEY = 4
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 8
+
+# Thinning the rows before they are sampled leaves about this many of the smallest slice.
+THINNED_SLICE_ROWS = 500
+
 # Each running aggregate, with the function that adds the result of earlier slices to it.
 _AGGREGATES = {
     "sum": (F.sum, lambda own, earlier: F.coalesce(own + earlier, own, earlier)),
@@ -68,7 +72,8 @@ class Ordering:
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
         min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
 
-        size, sample = cls(keys, order_by)._sample(df, slices * SAMPLES_PER_SLICE, thinning=1 + min_rows // 500)
+        thinning = 1 + min_rows // THINNED_SLICE_ROWS
+        size, sample = cls(keys, order_by)._sample(df, slices * SAMPLES_PER_SLICE, thinning)
         step = math.ceil(len(sample) * max(1 / slices, min_rows / max(size, 1)))
         by_key = [list(points) for _, points in groupby(sorted(sample), key=lambda point: point[0])]
         large = [points for points in by_key if len(points) >= MIN_SLICES_PER_KEY * step]

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from opsloom.functions.text import render
 from opsloom.plans.intake.forms import read_fields
@@ -29,9 +28,9 @@ class IntakeDesk:
         self._path = path
         self.ledger = Ledger(spark, f"{path}/ledger")
         self.outbox = KeyedTable(spark, f"{path}/outbox", ["email"])
-        self.outbox.create(StructType.fromDDL("email string, row_id bigint, notice string"))
+        self.outbox.create("email string, row_id bigint, notice string")
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", ["row_id"])
-        self.quarantine.create(StructType.fromDDL("row_id bigint, polled_at timestamp, payload string, reason string"))
+        self.quarantine.create("row_id bigint, polled_at timestamp, payload string, reason string")
 
     def start(self, form_rows: DataFrame, follow: bool = False) -> StreamingQuery:
         """Take in a stream of form rows, resuming where the last run stopped."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from opsloom.functions.text import piece
 from opsloom.operators.ordered import Ordering
@@ -60,8 +59,8 @@ class ValueTable:
     """The stored current values. Deletions are kept as well, so that an older SET cannot revive a key."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, KEY, prefer=[F.desc(name) for name in IN_ORDER])
-        self._table.create(StructType.fromDDL(CHANGE_COLUMNS))
+        self._table = KeyedTable(spark, path, KEY, greatest=IN_ORDER)
+        self._table.create(CHANGE_COLUMNS)
 
     def apply(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Merge in the commands among `lines`, whatever order they arrive in."""

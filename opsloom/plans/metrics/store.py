@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from opsloom.operators.rows import split_by
 from opsloom.plans.metrics.series import IS_FINITE, SERIES, points, readings
@@ -17,10 +16,10 @@ class MetricStore:
     """One point per series and time, the greatest value ever delivered for it, and a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.points = KeyedTable(spark, f"{path}/points", [*SERIES, "ts"], prefer=[F.desc("value")])
-        self.points.create(StructType.fromDDL(POINT_COLUMNS))
+        self.points = KeyedTable(spark, f"{path}/points", [*SERIES, "ts"], greatest=["value"])
+        self.points.create(POINT_COLUMNS)
         self.quarantine = Table(spark, f"{path}/quarantine")
-        self.quarantine.create(StructType.fromDDL(SCHEMAS["metric_samples"]))
+        self.quarantine.create(SCHEMAS["metric_samples"])
 
     def ingest(self, samples: DataFrame, batch: Batch | None = None) -> None:
         """Merge in the finite samples, however late they are, and quarantine the others."""

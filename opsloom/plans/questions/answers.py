@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from opsloom.operators.inference import Model, call_model
 from opsloom.plans.questions.clients import HostedClient, LocalClient
@@ -40,7 +39,7 @@ class AnswerTable:
     def __init__(self, spark: SparkSession, path: str, model: Model, style: Style):
         self.path, self._model, self._style = path, model, style
         self._table = KeyedTable(spark, path, ["request_id"])
-        self._table.create(StructType.fromDDL(ANSWER_COLUMNS))
+        self._table.create(ANSWER_COLUMNS)
 
     def read(self) -> DataFrame:
         """One row per request."""

@@ -46,7 +46,8 @@ def load_tables(
         for spec in specs:
             database.create_table(spec.name, spec.ddl)
             new_rows = screened[spec.name].where("outcome = 'loaded' AND NOT is_stored")
-            database.insert(spec.name, new_rows.select(spec.typed_columns()))
+            # In sorted files, Parquet's statistics do the work of an index on the key.
+            database.insert(spec.name, new_rows.select(spec.typed_columns()).sortWithinPartitions(spec.key))
 
     quarantine = quarantine_table(database.spark, quarantine_dir)
     in_parallel(database.spark, [insert_accepted, lambda: quarantine.upsert(rejected.hint("rebalance"))])

@@ -10,7 +10,8 @@ at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsloom.operators.joins import lookup
-from opsloom.operators.ranking import first_per_key
+from opsloom.operators.ranking import latest_per_key
 from opsloom.operators.rows import union_all
 from opsloom.session import in_parallel
 from opsloom.sources.files import Folder
@@ -38,51 +39,56 @@ class Batch(NamedTuple):
 
 @dataclass
 class _Manifest:
+    """All that a reader needs to know about a table. Its first four fields are fixed when it is created."""
+
+    file_format: str
+    partition_by: list[str]
+    keys: list[str] = field(default_factory=list)
+    greatest: list[str] = field(default_factory=list)
     version: int = 0
     schema: dict = field(default_factory=dict)
-    # The folders, oldest first, each with the number of writes that it holds.
+    # The folders, oldest first, each with the number of appends that it holds.
     parts: dict[str, int] = field(default_factory=dict)
     # The last micro-batch stored from each stream.
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole or appended to. Its path is enough to read one of any kind."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.spark = spark
-        self.partition_by = list(partition_by)
-        self.file_format = file_format
         self._folder = Folder(spark, path)
+        self._when_new = _Manifest(file_format, list(partition_by))
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
         return self._has_version(1)
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(_Manifest(schema=schema.jsonValue()))
+            manifest = self._manifest()
+            manifest.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).jsonValue()
+            self._publish(manifest)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        return self._read(manifest, list(manifest.parts))
+        return self._read(manifest, manifest.parts)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self.replace_with(lambda path: self._write(rows, path), rows.schema)
+        return self.replace_with(partial(_write, self._manifest(), rows), rows.schema)
 
     def replace_with(self, write: Callable[[str], None], schema: StructType) -> DataFrame:
         """Like `replace`, for callers that lay out the files themselves in the new folder they are given."""
         manifest = self._manifest()
-        manifest.schema, manifest.parts = schema.jsonValue(), {self._new_part(write): 1}
+        manifest.schema, manifest.parts = schema.jsonValue(), {self._new_part(write): 0}
         self._publish(manifest)
-        return self._read(manifest, list(manifest.parts))
+        return self._read(manifest, manifest.parts)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they belong to a micro-batch that is already stored."""
@@ -95,7 +101,7 @@ class Table:
         expected, given = StructType.fromJson(manifest.schema).simpleString(), rows.schema.simpleString()
         if given != expected:
             raise ValueError(f"{self._folder.path} holds {expected}, not {given}")
-        manifest.parts[self._new_part(lambda path: self._write(rows, path))] = 1
+        manifest.parts[self._new_part(partial(_write, manifest, rows))] = 1
         self._merge_small_parts(manifest)
         self._publish(manifest)
 
@@ -113,23 +119,14 @@ class Table:
         names = (name for name in self._folder.names() if name.startswith("rows-") and name not in current)
         return [f"{self._folder.path}/{name}" for name in names]
 
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        return union_all(parts)
-
-    def _load(self, manifest: _Manifest, parts: list[str]) -> list[DataFrame]:
+    def _load(self, manifest: _Manifest, parts: Iterable[str]) -> list[DataFrame]:
         schema = StructType.fromJson(manifest.schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = self.spark.read.format(manifest.file_format).schema(schema)
         frames = [reader.load(f"{self._folder.path}/{part}") for part in parts] or [reader.load([]).limit(0)]
         return [frame.select([f"`{name}`" for name in schema.names]) for frame in frames]
 
-    def _read(self, manifest: _Manifest, parts: list[str]) -> DataFrame:
-        return self._combine(self._load(manifest, parts))
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by:
-            # Gives each partition few files, and still spreads a very large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.format(self.file_format).partitionBy(self.partition_by).save(path)
+    def _read(self, manifest: _Manifest, parts: Iterable[str]) -> DataFrame:
+        return _combine(manifest, self._load(manifest, parts))
 
     def _new_part(self, write: Callable[[str], None]) -> str:
         name = f"rows-{uuid.uuid4().hex}"
@@ -139,7 +136,7 @@ class Table:
     def _merge_small_parts(self, manifest: _Manifest) -> None:
         newest = list(manifest.parts)[-MERGE_AFTER:]
         if len(newest) == MERGE_AFTER and len({manifest.parts[part] for part in newest}) == 1:
-            merged = self._new_part(lambda path: self._write(self._read(manifest, newest), path))
+            merged = self._new_part(partial(_write, manifest, self._read(manifest, newest)))
             manifest.parts[merged] = sum(manifest.parts.pop(part) for part in newest)
             self._merge_small_parts(manifest)
 
@@ -152,7 +149,9 @@ class Table:
         while self._has_version(bound):
             bound *= 2
         last = bisect_left(range(1, bound), True, lo=bound // 2, key=lambda n: not self._has_version(n))
-        return _Manifest(**json.loads(self._folder.read_text(f"_manifests/{last}.json"))) if last else _Manifest()
+        if not last:
+            return deepcopy(self._when_new)
+        return _Manifest(**json.loads(self._folder.read_text(f"_manifests/{last}.json")))
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
@@ -162,14 +161,13 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, changed by upserts that cost no more than the rows they bring.
 
-    Of the rows ever written for a key, the first in the order `prefer` is current; without an
-    order, or on a tie, the one written last.
+    Of the rows ever written for a key, the one with the `greatest` values in the named columns is
+    current; without such columns, or on a tie, the one written last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequence[Column] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], greatest: Sequence[str] = ()):
         super().__init__(spark, path)
-        self.keys = list(keys)
-        self.prefer = list(prefer)
+        self._when_new.keys, self._when_new.greatest = list(keys), list(greatest)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge in `rows`, which must hold no key twice."""
@@ -177,16 +175,10 @@ class KeyedTable(Table):
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`. Other keys are dropped before any merging."""
-        keys = wanted.select(self.keys).distinct()
         manifest = self._manifest()
-        parts = [lookup(part, keys, self.keys, "left_semi") for part in self._load(manifest, list(manifest.parts))]
-        return self._combine(parts)
-
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        rows = union_all(part.withColumn("_written", F.lit(order)) for order, part in enumerate(parts))
-        return first_per_key(rows, self.keys, [*self.prefer, F.desc("_written")]).drop("_written")
+        keys = wanted.select(manifest.keys).distinct()
+        parts = self._load(manifest, manifest.parts)
+        return _combine(manifest, [lookup(part, keys, manifest.keys, "left_semi") for part in parts])
 
 
 class ScreenedTable:
@@ -213,3 +205,25 @@ def replace_tables(spark: SparkSession, path: str, tables: Mapping[str, DataFram
     """Write several tables side by side, each to `<path>/<name>`, and return them as stored."""
     writes = [partial(Table(spark, f"{path}/{name}").replace, rows) for name, rows in tables.items()]
     return dict(zip(tables, in_parallel(spark, writes)))
+
+
+def read_output(spark: SparkSession, path: str, *, compact: bool = False) -> DataFrame:
+    """Read the current rows of a table that a job wrote, after merging its folders into one if `compact`."""
+    table = Table(spark, path)
+    if compact:
+        table.compact()
+    return table.read()
+
+
+def _write(manifest: _Manifest, rows: DataFrame, path: str) -> None:
+    if manifest.partition_by:
+        # Gives each partition few files, and still spreads a very large one over many tasks.
+        rows = rows.hint("rebalance", *manifest.partition_by)
+    rows.write.format(manifest.file_format).partitionBy(manifest.partition_by).save(path)
+
+
+def _combine(manifest: _Manifest, parts: list[DataFrame]) -> DataFrame:
+    if not manifest.keys or len(parts) == 1:
+        return union_all(parts)
+    rows = union_all(part.withColumn("_written", F.lit(order)) for order, part in enumerate(parts))
+    return latest_per_key(rows, manifest.keys, [*manifest.greatest, "_written"]).drop("_written")

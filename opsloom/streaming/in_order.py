@@ -13,7 +13,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from opsloom.functions.clock import interval, micros
 from opsloom.session import checkpoint
@@ -48,8 +47,8 @@ class OrderedStream:
         self.alerts = Table(spark, f"{output_dir}/alerts")
         self.state = KeyedTable(spark, f"{output_dir}/state", rule.keys)
         self._ticks.create()
-        self.alerts.create(StructType.fromDDL(rule.alert_columns))
-        self.state.create(StructType.fromDDL(rule.state_columns))
+        self.alerts.create(rule.alert_columns)
+        self.state.create(rule.state_columns)
 
     def run(self, follow: bool = False) -> DataFrame:
         """Catch up with the input, or follow it until stopped, and return all alerts so far."""
@@ -70,17 +69,17 @@ class OrderedStream:
             # The input takes several micro-batches, and the tick must not overtake any of them.
             self.run()
         if latest is not None:
-            tick = latest + micros(self._lateness + timedelta(milliseconds=1))
-            self._ticks.publish_text(f"{uuid.uuid4().hex}.txt", str(tick))
+            self._ticks.publish_text(f"{uuid.uuid4().hex}.txt", str(latest))
         return self.run()
 
     def _settled_events(self) -> DataFrame:
-        ticks = self._events.sparkSession.readStream.text(self._ticks.path)
+        ahead = micros(self._lateness + timedelta(milliseconds=1))
+        ticks = self._events.sparkSession.readStream.text(self._ticks.path).selectExpr(
+            f"timestamp_micros(bigint(value) + {ahead}) AS ts", "false AS _is_event"
+        )
         # Stored state must keep its schema, so columns are nullable also in a micro-batch without ticks.
         columns = [f"if(ts IS NULL, NULL, `{name}`) AS `{name}`" for name in self._events.columns]
-        timeline = self._events.selectExpr(*columns, "true AS _is_event").unionByName(
-            ticks.selectExpr("timestamp_micros(bigint(value)) AS ts", "false AS _is_event"), allowMissingColumns=True
-        )
+        timeline = self._events.selectExpr(*columns, "true AS _is_event").unionByName(ticks, allowMissingColumns=True)
         # In append mode a group comes out once, when the watermark has passed its time.
         return (
             timeline.withWatermark("ts", interval(self._lateness))

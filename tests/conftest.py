@@ -15,8 +15,17 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+            ),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # With inputs this small, time goes into compiling code and creating files.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             # An awkward zone, with clock changes and a half-hour offset, exposes any reliance on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

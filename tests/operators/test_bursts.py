@@ -40,9 +40,8 @@ def test_counting_restarts_when_the_cooldown_ends(spark):
 
 def test_alerts_equal_a_loop_when_keys_stay_whole(spark):
     events, rule = random_events(0), (3, 10 * MINUTE, 10 * MINUTE)
-    assert rows(
-        burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule), "id"
-    ) == alerts_by_loop(events, *rule)
+    alerts = burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule)
+    assert rows(alerts, "id") == alerts_by_loop(events, *rule)
 
 
 @pytest.mark.parametrize(
@@ -55,9 +54,8 @@ def test_alerts_equal_a_loop_when_keys_stay_whole(spark):
 )
 def test_alerts_equal_a_loop_when_keys_are_cut(spark, tiny_slices, rule):
     events = random_events(rule[0])
-    assert rows(
-        burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule), "id"
-    ) == alerts_by_loop(events, *rule)
+    alerts = burst_alerts(frame(spark, COLUMNS, events), ["key"], "id", *rule)
+    assert rows(alerts, "id") == alerts_by_loop(events, *rule)
 
 
 def test_a_cooldown_must_last(spark):

@@ -18,9 +18,8 @@ def test_the_inventory_groups_running_managed_instances_by_role(spark, inputs, o
 
     members = [host("a", Role="web"), host("b", Role="web"), host("c", Role="Web"), host("d", Role=""), host("e")]
     add(inputs, [*members, host("f", Ansible="True"), host("g", "stopped"), resource("h")])
-    assert rows(
-        jobs.inventory_role_groups(spark, inputs.dir, output_dir=out), "resource_id", "group_name", "group_size"
-    ) == [
+    inventory = jobs.inventory_role_groups(spark, inputs.dir, output_dir=out)
+    assert rows(inventory, "resource_id", "group_name", "group_size") == [
         ("a", "role_web", 2),
         ("b", "role_web", 2),
         ("c", "role_Web", 1),
@@ -31,31 +30,21 @@ def test_the_inventory_groups_running_managed_instances_by_role(spark, inputs, o
 
 
 def test_drift_is_reported_per_property_resource_and_stack(spark, inputs, out):
-    def pair(name, stack, expected, actual):
-        return [
-            resource(name, side="expected", stack_name=stack, **expected),
-            resource(name, stack_name=stack, **actual),
-        ]
-
-    add(
-        inputs,
-        pair("same", "calm", {"tags": {"a": "1", "b": None}}, {"tags": {"a": "1"}, "settings": {}, "state": "x"}),
-    )
-    add(
-        inputs,
-        pair(
-            "edited", "busy", {"name": "n", "tags": {"Name": "old"}}, {"name": "n", "tags": {"Name": "new"}, "cidr": ""}
-        ),
-    )
-    add(inputs, pair("user", "busy", {}, {"depends_on": ["edited", "moved", None, "nowhere", "user"]}))
-    add(
-        inputs,
-        [
-            resource("moved", side="expected", stack_name="busy"),
-            resource("moved", stack_name="other"),
-            resource("loose", depends_on=["user"]),
-        ],
-    )
+    def declared(resource_id, stack, **columns):
+        return resource(resource_id, side="expected", stack_name=stack, **columns)
+
+    resources = [
+        declared("same", "calm", tags={"a": "1", "b": None}),
+        resource("same", stack_name="calm", tags={"a": "1"}, settings={}, state="not compared"),
+        declared("edited", "busy", name="n", tags={"Name": "old"}),
+        resource("edited", stack_name="busy", name="n", tags={"Name": "new"}, cidr=""),
+        declared("user", "busy"),
+        resource("user", stack_name="busy", depends_on=["edited", "moved", None, "nowhere", "user"]),
+        declared("moved", "busy"),
+        resource("moved", stack_name="other"),
+        resource("loose", depends_on=["user"]),
+    ]
+    add(inputs, resources)
 
     assert rows(jobs.stack_drift_report(spark, inputs.dir, output_dir=out)) == [
         ("busy", "edited", "MODIFIED", 2, "DRIFTED"),

@@ -25,9 +25,8 @@ def test_memory_use_is_rounded_half_up_from_its_exact_value(spark, inputs):
     inputs.add(
         "host_snapshots", [snapshot(n, mem_used_kb=used, mem_total_kb=total) for n, (used, total) in enumerate(cases)]
     )
-    assert rows(jobs.host_resource_report(spark, inputs.dir), "snapshot_id", "memory_pct") == list(
-        enumerate(cases.values())
-    )
+    report = jobs.host_resource_report(spark, inputs.dir)
+    assert rows(report, "snapshot_id", "memory_pct") == list(enumerate(cases.values()))
 
 
 def test_the_report_lists_real_disks_and_rankable_processes(spark, inputs, out):
@@ -51,7 +50,7 @@ def test_the_report_lists_real_disks_and_rankable_processes(spark, inputs, out):
         ("", "", ""),
         ("/data,/", "50,6,6,7,8", "50"),
     ]
-    text = [line for (line,) in rows(Table(spark, f"{out}/reports", file_format="text").read())]
+    text = [line for (line,) in rows(Table(spark, f"{out}/reports").read())]
     assert text.count("Host a at 2024-03-20 00:00:00 UTC (snapshot 1)") == 1
     assert {"    /dev/b on /data: 3 of 10 kB used", "    7: 1.0% job 7"} <= set(text)
 

@@ -93,9 +93,8 @@ def test_a_backlog_gets_defaults_and_the_next_ids_and_merges_only_once(spark, in
         ("b@example.com", 2, None, "Billing", "Low", "pending", at(60)),
     ]
     for now in (at(60), at(120)):
-        assert rows(
-            jobs.ledger_backfill_merge(spark, inputs.dir, output_dir=out, backlog_since=at(5), now=now)
-        ) == expected
+        ledger = jobs.ledger_backfill_merge(spark, inputs.dir, output_dir=out, backlog_since=at(5), now=now)
+        assert rows(ledger) == expected
 
 
 def test_invalid_submissions_are_quarantined_with_their_payload(spark, inputs, out):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from opsloom.sources import tables
 from opsloom.sources.files import Folder
-from opsloom.sources.tables import Batch, KeyedTable, ScreenedTable, Table
+from opsloom.sources.tables import Batch, KeyedTable, ScreenedTable, Table, read_output
 from tests.support import frame, rows
 
 
@@ -60,15 +60,15 @@ def test_many_appends_end_up_in_few_folders(spark, out, monkeypatch):
         table.upsert(pairs(spark, ("last", n), (f"mod{n % 4}", n)))
     assert len(table.folders()) == 2
     assert rows(table.read()) == [("last", 9), ("mod0", 8), ("mod1", 9), ("mod2", 6), ("mod3", 7)]
-    table.compact()
+    assert rows(table.read()) == rows(read_output(spark, out, compact=True))
     assert rows(spark.read.parquet(*table.folders())) == rows(table.read())
 
 
-def test_a_preferred_row_outlives_later_writes(spark, out):
-    table = KeyedTable(spark, out, ["key"], prefer=[F.desc("value")])
+def test_the_greatest_row_outlives_later_writes_for_any_reader(spark, out):
+    table = KeyedTable(spark, out, ["key"], greatest=["value"])
     table.upsert(pairs(spark, ("a", 5), (None, 1), ("b", 1)))
     table.upsert(pairs(spark, ("a", 3), (None, 2)))
-    assert rows(table.read()) == [(None, 2), ("a", 5), ("b", 1)]
+    assert rows(read_output(spark, out)) == [(None, 2), ("a", 5), ("b", 1)]
     assert rows(table.read_keys(pairs(spark, (None, 0), (None, 0), ("c", 0)))) == [(None, 2)]
 
 
