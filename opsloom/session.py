@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark clear its own checkpoints once they are out of use, which a long-lived stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job of many steps outgrows the default of 100, and would compile them anew for each micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression doubles the time to build a plan.

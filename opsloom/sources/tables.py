@@ -119,14 +119,16 @@ class Table:
         names = (name for name in self._folder.names() if name.startswith("rows-") and name not in current)
         return [f"{self._folder.path}/{name}" for name in names]
 
-    def _load(self, manifest: _Manifest, parts: Iterable[str]) -> list[DataFrame]:
+    def _read(self, manifest: _Manifest, parts: Iterable[str], keys_of: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.format(manifest.file_format).schema(schema)
         frames = [reader.load(f"{self._folder.path}/{part}") for part in parts] or [reader.load([]).limit(0)]
-        return [frame.select([f"`{name}`" for name in schema.names]) for frame in frames]
-
-    def _read(self, manifest: _Manifest, parts: Iterable[str]) -> DataFrame:
-        return _combine(manifest, self._load(manifest, parts))
+        rows = union_all(frame.withColumn("_written", F.lit(order)) for order, frame in enumerate(frames))
+        if keys_of is not None:
+            rows = lookup(rows, keys_of.select(manifest.keys).distinct(), manifest.keys, "left_semi")
+        if manifest.keys and len(frames) > 1:
+            rows = latest_per_key(rows, manifest.keys, [*manifest.greatest, "_written"])
+        return rows.select([f"`{name}`" for name in schema.names])
 
     def _new_part(self, write: Callable[[str], None]) -> str:
         name = f"rows-{uuid.uuid4().hex}"
@@ -176,9 +178,7 @@ class KeyedTable(Table):
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`. Other keys are dropped before any merging."""
         manifest = self._manifest()
-        keys = wanted.select(manifest.keys).distinct()
-        parts = self._load(manifest, manifest.parts)
-        return _combine(manifest, [lookup(part, keys, manifest.keys, "left_semi") for part in parts])
+        return self._read(manifest, manifest.parts, keys_of=wanted)
 
 
 class ScreenedTable:
@@ -220,10 +220,3 @@ def _write(manifest: _Manifest, rows: DataFrame, path: str) -> None:
         # Gives each partition few files, and still spreads a very large one over many tasks.
         rows = rows.hint("rebalance", *manifest.partition_by)
     rows.write.format(manifest.file_format).partitionBy(manifest.partition_by).save(path)
-
-
-def _combine(manifest: _Manifest, parts: list[DataFrame]) -> DataFrame:
-    if not manifest.keys or len(parts) == 1:
-        return union_all(parts)
-    rows = union_all(part.withColumn("_written", F.lit(order)) for order, part in enumerate(parts))
-    return latest_per_key(rows, manifest.keys, [*manifest.greatest, "_written"]).drop("_written")

@@ -93,7 +93,9 @@ class OrderedStream:
         events = checkpoint(settled)
         if events.isEmpty():
             return
-        alerts, state = self._rule.advance(events, self.state.read_keys(events))
+        state = self.state.read_keys(events)
+        # A rule may use the state several times. An empty one is better left in view of the optimizer.
+        alerts, state = self._rule.advance(events, checkpoint(state) if self.state.folders() else state)
         # The state goes last, so a replay either starts from the same state or finds both writes done.
         self.alerts.append(alerts, batch)
         self.state.upsert(state, batch)

@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
             ),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # With inputs this small, time goes into compiling code and creating files.
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            # With inputs this small, much of the time goes into creating files.
             "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.sql.streaming.checkpointFileManagerClass": (
                 "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
