@@ -1,8 +1,11 @@
 """Windowed aggregates that are kept up to date in a stored table."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from opsloom.functions.clock import interval
 from opsloom.sources.tables import KeyedTable
 from opsloom.streaming.runner import await_end, start_stream
 
+# The task function below travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def stream_rollup(
     events: DataFrame,
@@ -29,7 +35,8 @@ def stream_rollup(
     still open. Events more than `lateness` behind the newest one may be dropped.
     """
     windows = (
-        events.withWatermark("ts", interval(lateness))
+        events.mapInArrow(_collapse_copies, events.schema)
+        .withWatermark("ts", interval(lateness))
         .dropDuplicates()
         .groupBy(*keys, F.window("ts", interval(length), interval(slide or length)))
         .agg(*measures)
@@ -40,3 +47,13 @@ def stream_rollup(
     table.create(rows.schema)
     await_end(start_stream(rows, table.upsert, output_dir, follow=follow, output_mode="update"))
     return table.read()
+
+
+def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each Arrow batch.
+
+    On a stream, `dropDuplicates` has no step before its shuffle, so a flood of copies of one event
+    would all go to one task.
+    """
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
