@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import re
+import signal
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
@@ -27,7 +28,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master, save, show = (arguments.pop(name) for name in ("run", "master", "save", "show"))
     logging.basicConfig(format="[%(asctime)s] %(message)s", datefmt="%Y-%m-%d %H:%M:%S")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(build_session(master), **arguments)
+    spark = build_session(master)
+    # PySpark's own handler calls into the JVM, which fails while a stream is being waited for.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
+    try:
+        result = job(spark, **arguments)
+    except KeyboardInterrupt:
+        raise SystemExit("Stopped. Run the same command again to continue.") from None
     if save:
         result.write.parquet(save)
     else:

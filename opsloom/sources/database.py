@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ class Database:
     def create(self) -> None:
         """Create the database if it is absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :path", {"path": self.path})
+        location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        if Folder(self.spark, location).uri() != self.path:
+            raise ValueError(f"the database {self.name} lies at {location}, not at {self.path}")
 
     def create_table(self, table: str, columns: str) -> None:
         """Create a table with the declared columns if it is absent. Rows already in its folder are kept."""

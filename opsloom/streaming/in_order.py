@@ -19,7 +19,7 @@ from opsloom.session import checkpoint
 from opsloom.sources.files import Folder
 from opsloom.sources.inputs import BATCH_BYTES_SETTING
 from opsloom.sources.tables import Batch, KeyedTable, Table
-from opsloom.streaming.runner import REPLAY_LATENESS, await_end, start_stream
+from opsloom.streaming.runner import REPLAY_LATENESS, await_end, check_lateness, start_stream
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,7 @@ class OrderedStream:
 
     def run(self, follow: bool = False) -> DataFrame:
         """Catch up with the input, or follow it until stopped, and return all alerts so far."""
-        if follow and self._lateness == REPLAY_LATENESS:
-            raise ValueError("following the input needs a lateness, or no event would ever be applied")
+        check_lateness(self._lateness, follow)
         await_end(start_stream(self._settled_events(), self._apply, self._output_dir, follow=follow))
         return self.alerts.read()
 

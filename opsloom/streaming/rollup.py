@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.clock import interval
 from opsloom.sources.tables import KeyedTable
-from opsloom.streaming.runner import await_end, start_stream
+from opsloom.streaming.runner import await_end, check_lateness, start_stream
 
 # The task function below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +34,7 @@ def stream_rollup(
     measures need. Windows are upserted whenever they change, so the table includes those that are
     still open. Events more than `lateness` behind the newest one may be dropped.
     """
+    check_lateness(lateness, follow)
     windows = (
         events.mapInArrow(_collapse_copies, events.schema)
         .withWatermark("ts", interval(lateness))

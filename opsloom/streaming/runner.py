@@ -15,8 +15,7 @@ log = logging.getLogger(__name__)
 
 POLL_EVERY = MINUTE
 
-# Wide enough to drop nothing when stored history is replayed. Give a live stream its real lateness,
-# because state is kept for that long.
+# Wide enough to drop nothing when stored history is replayed.
 REPLAY_LATENESS = timedelta(days=3650)
 
 # RocksDB keeps state on disk, so it may outgrow an executor's heap.
@@ -58,6 +57,12 @@ def start_stream(
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 
+def check_lateness(lateness: timedelta, follow: bool) -> None:
+    """Refuse to follow an input with the lateness of a replay, which would hold every event for years."""
+    if follow and lateness >= REPLAY_LATENESS:
+        raise ValueError("following the input needs its real lateness")
+
+
 def await_end(query: StreamingQuery) -> None:
     """Wait until a query ends, stop it if the wait is interrupted, and report rows dropped as too late."""
     try:

@@ -90,9 +90,10 @@ def test_a_completed_stream_goes_on_with_newer_checks_and_reports_older_ones(spa
     assert "Rows dropped for coming later than allowed: 1" in caplog.messages
 
 
-def test_following_needs_a_lateness(spark, inputs):
+@pytest.mark.parametrize("job", [jobs.health_changes_stream, jobs.probe_availability_stream])
+def test_following_needs_a_lateness(spark, inputs, job):
     with pytest.raises(ValueError, match="lateness"):
-        jobs.health_changes_stream(spark, inputs.add("probes", []), follow=True)
+        job(spark, inputs.add("probes", []), follow=True)
 
 
 def test_nothing_is_dropped_when_the_input_takes_several_batches(spark, inputs, out):

@@ -79,6 +79,12 @@ def test_a_managed_table_is_never_dropped(spark, database):
         database.drop_table("theirs")
 
 
+def test_a_database_of_the_same_name_elsewhere_is_not_taken_over(spark, database, out):
+    database.create()
+    with pytest.raises(ValueError, match="lies at"):
+        Database(spark, f"{out}/elsewhere", database.name).create()
+
+
 def test_names_cannot_smuggle_in_sql(spark, out):
     with pytest.raises(ValueError, match="valid name"):
         Database(spark, out, "a; DROP DATABASE b")
