@@ -33,8 +33,8 @@ RANDOM = "random"
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}+(?:=++(?![A-Za-z0-9\"']))?"
 
-# UUIDs are random, but they name things and unlock nothing.
-_UUID = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$"
+# Plain numbers and UUIDs look random, but they name things and unlock nothing.
+_HARMLESS = r"^([^A-Za-z]++|\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12})$"
 
 # Symbol 0 stands before a token, and for any character outside the alphabet.
 _SYMBOLS = len(ALPHABET) + 1
@@ -118,7 +118,7 @@ def rule_spans(text: Column) -> Column:
 
 
 def _with_spans(rows: DataFrame, model: RandomnessModel, min_bits: float) -> DataFrame:
-    candidates = F.filter(matches(F.col("text"), CANDIDATE), lambda match: ~match.value.rlike(_UUID))
+    candidates = F.filter(matches(F.col("text"), CANDIDATE), lambda match: ~match.value.rlike(_HARMLESS))
     return (
         rows.withColumns({"base_spans": rule_spans(F.col("text")), "candidates": candidates})
         .withColumn("bits", model.scores(F.transform("candidates", lambda match: match.value)))
