@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.session import scratch_dir, settings
 
 # The column by which results find their way back to a document.
 KEY = "doc_key"
+KEY_COLUMN = f"{KEY} struct<doc_id: long, text_hash: long>"
 
 # `spread` shuffles only inputs up to this size, and gives a task no less than the second.
 MAX_SPREAD_BYTES = 256 * 2**20
@@ -66,6 +67,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the session is sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that are few bytes but much work, whose partitions adaptive execution would otherwise merge."""
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on `columns`, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

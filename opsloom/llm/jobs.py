@@ -6,12 +6,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.llm import personal_data, secret_scan
-from opsloom.llm.corpus import held_out, read_corpus_table
+from opsloom.llm.corpus import KEY, held_out, read_corpus_table
 from opsloom.llm.decontamination import find_contamination
 from opsloom.llm.language_id import fit_languages, predict_languages
+from opsloom.llm.lm_scoring import encode_corpus, score_documents, train_language_model
+from opsloom.llm.near_duplicates import find_near_duplicates
+from opsloom.llm.odd_sketches import Similarity
 from opsloom.llm.packing import plan_sequences
+from opsloom.llm.quotations import link_conversations
+from opsloom.llm.repeats import remove_repeats
 from opsloom.llm.secret_samples import labelled_tokens
 from opsloom.llm.spans import count_kind, printed
+from opsloom.llm.word_frequencies import unigram_scores
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under an attention model and under word frequencies.
+
+    Both learn from six sevenths of the documents; the others are `held_out`.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    corpus = encode_corpus(docs)
+    scored = score_documents(corpus, train_language_model(corpus.where(~held_out(7))))
+    baseline = unigram_scores(docs, docs.where(~held_out(7))).drop("doc_id").dropDuplicates([KEY])
+    return scored.join(baseline, KEY).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+        "perplexity",
+    )
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +55,11 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found.documents, personal_data.RULES)
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without its quotations, formatted as a chat turn and placed after the message it answers."""
+    return link_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in a 13-word window of a benchmark item, and of which items."""
     found = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -48,6 +81,18 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.find_secrets(docs, model), secret_scan.RULES)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where 80 percent of shared two-word shingles make a link."""
+    groups = find_near_duplicates(read_corpus_table(spark, data_dir), Similarity(shingle_words=2))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses with the passages of 35 words that recur, and a digest of the rest."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
 def sequence_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     return plan_sequences(read_corpus_table(spark, data_dir))

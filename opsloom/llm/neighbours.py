@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsloom.llm.corpus import text_or_empty
+from opsloom.llm.corpus import shuffle_partitions, text_or_empty
 from opsloom.operators.ordered import MAX_SLICES, SLICE, SLICES_PER_PARTITION, Ordering
 from opsloom.session import checkpoint
 
@@ -22,7 +22,7 @@ def with_next(docs: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     rows = rows.withColumns({"_rank": F.coalesce("doc_id", F.lit(2**63 - 1)), "_tie": F.xxhash64("text")})
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(docs)
     cuts = _cuts(checkpoint(rows.select(_ORDER)), min(SLICES_PER_PARTITION * partitions, MAX_SLICES - 1))
 
     own_cut = F.get(F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>"), F.col(SLICE) - 1)

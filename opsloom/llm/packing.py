@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, pack, unrolled
-from opsloom.llm.corpus import stage, texts
+from opsloom.llm.corpus import in_groups, stage, texts
 from opsloom.llm.subwords import SubwordEncoder, read_tokenizer
 
 Rule = Literal["norm", "dot"]
@@ -98,10 +98,8 @@ def pack_pieces(
         carried = group.drop_columns(["sequence_id", "offset"])
         return carried.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
-    # These rows are few bytes but much work, so adaptive execution must not merge their partitions.
-    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("offset"), F.lit(groups)))
-    return dealt.repartition(tasks, "sequence_id").groupBy("sequence_id").applyInArrow(place, numbered.schema)
+    return in_groups(dealt, "sequence_id").applyInArrow(place, numbered.schema)
 
 
 def best_fit(lengths: np.ndarray, capacity: Resources, weights: Resources, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
