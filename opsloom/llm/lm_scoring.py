@@ -183,12 +183,16 @@ def _untrained_model(counts: np.ndarray, architecture: Architecture) -> Language
 
 
 def _cluster(counts: np.ndarray, founders: np.ndarray) -> np.ndarray:
-    """Classes of subwords that follow similar ones: k-means under the Kullback-Leibler divergence."""
+    """Classes of subwords that follow similar ones: k-means under the Kullback-Leibler divergence.
+
+    Each founder stays in its own class, so the network can always tell the commonest subwords apart.
+    """
     seen = counts.any(axis=1)
     profiles, centres, class_of = counts[seen], counts[founders], np.zeros(len(counts), np.int64)
     for _ in range(_CLUSTERING_PASSES):
         likelihoods = profiles @ np.log((centres + 1) / (centres + 1).sum(axis=1, keepdims=True)).T
         class_of[seen] = likelihoods.argmax(axis=1)
+        class_of[founders] = np.arange(len(founders))
         centres = np.eye(len(founders))[class_of[seen]].T @ profiles
     return class_of
 
