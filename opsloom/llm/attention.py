@@ -18,7 +18,7 @@ _MAX_SCORE = 30.0
 
 @dataclass(frozen=True)
 class Architecture:
-    """The defaults train and score a whole corpus on CPUs, at under a microsecond per token."""
+    """The defaults train and score a whole corpus on CPUs, at about a microsecond per token."""
 
     window: int = 16
     stride: int = 12
@@ -65,6 +65,8 @@ class AttentionNetwork:
     def __init__(self, architecture: Architecture, prior: np.ndarray, parameters: np.ndarray):
         self.architecture, self.parameters = architecture, parameters.copy()
         self.prior = prior.astype(parameters.dtype)
+        parts = np.split(self.parameters, np.cumsum([math.prod(shape) for shape in architecture.shapes]))
+        self.weights = Weights(*map(np.reshape, parts, architecture.shapes))
         window, stride = architecture.window, architecture.stride
         # How far back each key lies from each query. Negative distances are the future, which is masked.
         self._distances = np.arange(window - stride, window)[:, None] - np.arange(window)
@@ -79,13 +81,6 @@ class AttentionNetwork:
         network.weights.distance_bias[:] = -np.abs(np.arange(architecture.window) - 1) ** 0.5
         return network
 
-    @property
-    def weights(self) -> Weights:
-        """The parameters by name."""
-        shapes = self.architecture.shapes
-        parts = np.split(self.parameters, np.cumsum([math.prod(shape) for shape in shapes]))
-        return Weights(*map(np.reshape, parts, shapes))
-
     def log_gains(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target class's probability over its prior. Rows are windows."""
         odds = self._forward(inputs, self.weights).odds
