@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from opsloom.llm.attention import Adam, Architecture, AttentionNetwork
 from opsloom.llm.batches import helpings, offsets_of, pack, unpack, unrolled
 from opsloom.llm.corpus import KEY, KEY_COLUMN, stage, texts, uniform
-from opsloom.llm.subwords import SubwordEncoder, read_tokenizer
+from opsloom.llm.subwords import SubwordEncoder, encoder_per_worker, read_tokenizer
 
 WINDOWS_PER_STEP = 256
 LEARNING_RATE = 0.03
@@ -106,12 +106,11 @@ def encode_corpus(docs: DataFrame, *, tokenizer_path: str | None = None) -> Enco
     definition = read_tokenizer(tokenizer_path)
     end_id = SubwordEncoder(definition).tokenizer.get_vocab_size()
     corpus = EncodedCorpus(texts(docs), end_id + 1)
-    id_type = corpus.id_type
+    id_type, encoder = corpus.id_type, encoder_per_worker(docs.sparkSession, definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(definition)
         for batch in helpings(batches):
-            ids, offsets = encoder.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             packed = pack(ids.astype(id_type), offsets)
             yield pa.record_batch({KEY: batch[KEY], "n_subwords": np.diff(offsets), "ids": packed})
 

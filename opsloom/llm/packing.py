@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, pack, unrolled
 from opsloom.llm.corpus import in_groups, stage, texts
-from opsloom.llm.subwords import SubwordEncoder, read_tokenizer
+from opsloom.llm.subwords import encoder_per_worker, read_tokenizer
 
 Rule = Literal["norm", "dot"]
 
@@ -50,12 +50,11 @@ def cut_into_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds `end_id`.
     Repeated rows and rows without an id all get their own pieces, and other columns are ignored.
     """
-    definition = read_tokenizer(tokenizer_path)
+    encoder = encoder_per_worker(docs.sparkSession, read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(definition)
         for batch in helpings(batches):
-            ids, offsets = encoder.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             owners, numbers = unrolled(-(-np.diff(offsets) // max_tokens))
             bounds = np.append(offsets[owners] + numbers * max_tokens, len(ids))
             yield pa.record_batch(

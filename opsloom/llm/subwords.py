@@ -1,11 +1,14 @@
 """Subword ids from the file of a public tokenizer."""
 
 import os
-from functools import cached_property
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from opsloom.llm.batches import offsets_of, pack, unpack
@@ -16,12 +19,16 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 
-# The most words whose ids a task remembers, and the longest among them.
-CACHED_WORDS = 600_000
-CACHED_WORD_LENGTH = 64
+# Roughly the memory in which an encoder remembers the ids of words, and what an entry takes besides its text.
+CACHE_BYTES = 128 * 2**20
+_ENTRY_BYTES = 140
 
 _WORDS_PER_CALL = 256
 
+# The letters of Latin-1, and the punctuation that commonly ends a word.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?")]*#$%&'
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The definition in a `tokenizers` file, by default the standard one in the folder TOKENIZER_DIR.
@@ -41,36 +48,39 @@ class SubwordEncoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        """Loaded on first use, which spares the tasks that get no rows."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self._cached_bytes = 0
+        apart, together = ([f"{stem}{mark}" for mark in _MARKS] for stem in ("word ", "Word"))
+        self._stems_suffice = list(self._tokenize(apart)) == list(self._tokenize(together))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts among them."""
         words, first_words = split_words(texts)
         coded = words.dictionary_encode()
-        spelled = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        parts = _stems_and_marks(coded.dictionary) if self._stems_suffice else [coded.dictionary]
+        spelled = pc.binary_join_element_wise(*map(self._spell, parts), pa.scalar(b"", pa.large_binary()))
         ids, first_ids = unpack(spelled.take(coded.indices), ID_TYPE)
         offsets = first_ids[first_words]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
+    def _spell(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        found = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(found, pa.large_binary()).take(coded.indices)
+
+    def _look_up(self, words: np.ndarray) -> np.ndarray:
+        found = np.fromiter(map(self._known.get, words), object)
+        missing = np.flatnonzero(np.equal(found, None))
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
             new = words[places].tolist()
-            for index, word, ids in zip(places, new, self._tokenize(new)):
-                found[index] = ids
-                if len(self._known) < CACHED_WORDS and len(word) <= CACHED_WORD_LENGTH:
-                    self._known[word] = ids
+            found[places] = self._tokenize(new)
+            if self._cached_bytes < CACHE_BYTES:
+                self._known.update(zip(new, found[places]))
+                self._cached_bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
         return found
 
     def _tokenize(self, words: list[str]) -> np.ndarray:
@@ -78,3 +88,23 @@ class SubwordEncoder:
         word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
         first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
         return pack(np.array(encoding.ids, ID_TYPE), first_tokens).to_numpy(zero_copy_only=False)
+
+
+def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], SubwordEncoder]:
+    """A function for tasks that gives their worker's encoder, with the words that its earlier tasks have met."""
+    # A worker keeps its own copy of a broadcast value for as long as its tasks use it.
+    shelf = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> SubwordEncoder:
+        if "encoder" not in shelf.value:
+            shelf.value["encoder"] = SubwordEncoder(shelf.value["definition"])
+        return shelf.value["encoder"]
+
+    return encoder
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Cut `Word,` into `word` and `,`, of which there are far fewer. Words of any other shape stay whole."""
+    marks = pc.utf8_ltrim(words, _LETTERS)
+    plain = pc.equal(pc.ascii_ltrim(marks, _MARKS), "")
+    return [pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words), pc.if_else(plain, marks, "")]
