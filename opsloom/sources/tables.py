@@ -51,6 +51,8 @@ class _Manifest:
     parts: dict[str, int] = field(default_factory=dict)
     # The last micro-batch stored from each stream.
     batches: dict[str, int] = field(default_factory=dict)
+    # What the writer wants to remember, and to change in the same step as the rows.
+    notes: dict = field(default_factory=dict)
 
 
 class Table:
@@ -79,23 +81,38 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
         return self._read(manifest, manifest.parts)
 
+    def notes(self) -> dict:
+        """What the writer has noted with its writes."""
+        return self._manifest().notes
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether a micro-batch is stored already."""
+        return self._manifest().batches.get(batch.stream_id, -1) >= batch.number
+
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return self._manifest().version
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self.replace_with(partial(_write, self._manifest(), rows), rows.schema)
-
-    def replace_with(self, write: Callable[[str], None], schema: StructType) -> DataFrame:
-        """Like `replace`, for callers that lay out the files themselves in the new folder they are given."""
         manifest = self._manifest()
-        manifest.schema, manifest.parts = schema.jsonValue(), {self._new_part(write): 0}
+        manifest.schema, manifest.parts = rows.schema.jsonValue(), {self._new_part(partial(_write, manifest, rows)): 0}
         self._publish(manifest)
         return self._read(manifest, manifest.parts)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless they belong to a micro-batch that is already stored."""
+    def clear(self) -> None:
+        """Let all rows go."""
+        manifest = self._manifest()
+        manifest.parts = {}
+        self._publish(manifest)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> None:
+        """Add rows and notes, unless they belong to a micro-batch that is already stored."""
+        if batch and self.holds(batch):
+            return
         manifest = self._manifest()
+        manifest.notes |= notes or {}
         if batch:
-            if manifest.batches.get(batch.stream_id, -1) >= batch.number:
-                return
             manifest.batches[batch.stream_id] = batch.number
         manifest.schema = manifest.schema or rows.schema.jsonValue()
         expected, given = StructType.fromJson(manifest.schema).simpleString(), rows.schema.simpleString()
@@ -116,16 +133,24 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders of replaced, merged or unfinished writes. Reclaim them while no job uses the table."""
         current = self._manifest().parts
-        names = (name for name in self._folder.names() if name.startswith("rows-") and name not in current)
-        return [f"{self._folder.path}/{name}" for name in names]
+        partly_current = {part.partition("/")[0] for part in current if "/" in part}
+        found = [name for name in self._folder.names() if name.startswith("rows-") and name not in partly_current]
+        for write in sorted(partly_current):
+            names = Folder(self.spark, f"{self._folder.path}/{write}").names()
+            found += [f"{write}/{name}" for name in names if "=" in name]
+        return [f"{self._folder.path}/{name}" for name in found if name not in current]
 
     def _read(self, manifest: _Manifest, parts: Iterable[str], keys_of: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.format(manifest.file_format).schema(schema)
-        frames = [reader.load(f"{self._folder.path}/{part}") for part in parts] or [reader.load([]).limit(0)]
+        paths = [f"{self._folder.path}/{part}" for part in parts]
+        # Folders are read one by one only if their order or their own partitions matter.
+        scans = paths if manifest.keys or manifest.partition_by else [paths]
+        frames = [reader.load(scan) for scan in scans] if paths else [reader.load([]).limit(0)]
         rows = union_all(frame.withColumn("_written", F.lit(order)) for order, frame in enumerate(frames))
         if keys_of is not None:
-            rows = lookup(rows, keys_of.select(manifest.keys).distinct(), manifest.keys, "left_semi")
+            given = [key for key in manifest.keys if key in keys_of.columns]
+            rows = lookup(rows, keys_of.select(given).distinct(), given, "left_semi")
         if manifest.keys and len(frames) > 1:
             rows = latest_per_key(rows, manifest.keys, [*manifest.greatest, "_written"])
         return rows.select([f"`{name}`" for name in schema.names])
@@ -176,7 +201,7 @@ class KeyedTable(Table):
         self.append(rows, batch)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`. Other keys are dropped before any merging."""
+        """The current rows that match `wanted` in the key columns it has. Others are dropped before any merging."""
         manifest = self._manifest()
         return self._read(manifest, manifest.parts, keys_of=wanted)
 

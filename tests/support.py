@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -17,6 +18,10 @@ from opsloom.sources.inputs import SCHEMAS
 
 START = datetime(2024, 3, 20, tzinfo=UTC)
 
+# What an unset clock shows, and one that has run away.
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+FAR_FUTURE = datetime(2038, 1, 20, tzinfo=UTC)
+
 
 def at(minutes=0, **more):
     """A moment counted from START."""
@@ -107,8 +112,14 @@ def log_rows(job, lines, path="/var/log/app.log", host="web-1", first_id=1):
 
 
 @contextmanager
-def crashing(owner, method):
-    """Expect the enclosed run to be brought down at its first call of a method."""
-    with mock.patch.object(owner, method, side_effect=RuntimeError("simulated crash")):
-        with pytest.raises(Exception, match="simulated crash"):
-            yield
+def crashing(owner, method, after=0):
+    """Expect the enclosed run to be brought down at a call of a method, `after` so many that succeed."""
+    original, calls = getattr(owner, method), count()
+
+    def failing(*arguments, **options):
+        if next(calls) >= after:
+            raise RuntimeError("simulated crash")
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Exception, match="simulated crash"):
+        yield
