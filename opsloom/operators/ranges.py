@@ -55,15 +55,19 @@ def join_blocks(
     With `keep_points` every row comes out at least once, at the price of up to one extra pair in
     which the block's columns are null.
     """
-    # There are at most 64 levels.
-    levels = sorted(blocks.agg(F.collect_set("level")).first()[0]) or [0]
-    probes = points.selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS level").selectExpr(
+    # There are at most 64 levels, and a point tries only those that the blocks of its own keys have.
+    levels = blocks.groupBy(*keys).agg(F.collect_set("level").alias("_levels"))
+    if keys:
+        points = lookup(points, levels, keys, "left" if keep_points else "inner")
+    else:
+        points = points.withColumn("_levels", F.lit(sorted(levels.first()[0]) or [0]))
+    probes = points.selectExpr("* EXCEPT (_levels)", "posexplode_outer(_levels) AS (_try, level)").selectExpr(
         "*", f"shiftright(`{point}`, level) AS block"
     )
     if not keep_points:
-        return lookup(probes, blocks, [*keys, *BLOCK], "inner", where)
+        return lookup(probes, blocks, [*keys, *BLOCK], "inner", where).drop("_try")
     pairs = lookup(probes, blocks.withColumn("_matched", F.lit(True)), [*keys, *BLOCK], "left", where)
-    return pairs.where(f"_matched OR level = {levels[0]}").drop("_matched")
+    return pairs.where("_matched OR coalesce(_try, 0) = 0").drop("_matched", "_try")
 
 
 def find_overlaps(ranges: DataFrame, key: str) -> DataFrame:

@@ -12,3 +12,4 @@ NIGHTLY_BACKUP = NOW.replace(hour=2)
 ONE_WEEK_AGO = datetime(2024, 4, 1, tzinfo=UTC)
 TWO_WEEKS_AGO = datetime(2024, 3, 25, tzinfo=UTC)
 FIRST_OF_MONTH = TODAY.replace(day=1)
+STATUS_CHECK = datetime(2024, 4, 4, 16, 10, tzinfo=UTC)

@@ -40,13 +40,26 @@ def outages(checks: DataFrame) -> DataFrame:
     )
 
 
+def health_changes(checks: DataFrame, retries: int) -> DataFrame:
+    """The distinct checks that change their site's health, each with the `new_state`."""
+    return (
+        streaks(_scored(checks), Ordering.fit(checks, SITE, IN_ORDER), F.col("failures"))
+        .where(f"(streak < {retries:d}) != (streak_before < {retries:d})")
+        .selectExpr("probe_id", "url", "ts", "if(streak = 0, 'healthy', 'unhealthy') AS new_state")
+    )
+
+
 def health_rule(retries: int) -> OrderedRule:
     """A site starts healthy, turns unhealthy with the `retries`-th failure in a row, and heals with a success."""
     return OrderedRule(
         keys=SITE,
+        event_id="probe_id",
+        memory=retries,
+        alert_time="ts",
         alert_columns="probe_id bigint, url string, ts timestamp, new_state string",
         state_columns="probe_id bigint, url string, ts timestamp, streak bigint, healthy boolean",
         advance=partial(_advance_health, retries),
+        replay=lambda checks, _: health_changes(checks, retries),
     )
 
 

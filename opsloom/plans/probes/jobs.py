@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from opsloom.functions.clock import HOUR
 from opsloom.functions.text import single_line
 from opsloom.plans.probes import health, status
-from opsloom.session import scratch_dir
+from opsloom.session import checkpoint, scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.sources.tables import Table
-from opsloom.streaming.in_order import OrderedStream
+from opsloom.streaming.in_order import stream_alerts
 from opsloom.streaming.rollup import stream_rollup
-from opsloom.streaming.runner import REPLAY_LATENESS
 
 
 def website_monitor_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Classify each probe as UP, WARN or DOWN, and write its line to the text log `monitor_log`."""
-    lines = status.monitor_lines(_probes(spark, data_dir))
+    lines = checkpoint(status.monitor_lines(_probes(spark, data_dir)))
     log = Table(spark, f"{output_dir or scratch_dir(spark)}/monitor_log", file_format="text")
     log.replace(lines.select(single_line("line").alias("value")))
     return lines
@@ -33,7 +32,7 @@ def probe_availability_stream(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    lateness: timedelta = REPLAY_LATENESS,
+    lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep each site's hourly availability up to date as probes arrive. Writes and returns `windows`."""
@@ -69,15 +68,12 @@ def health_changes_stream(
 ) -> DataFrame:
     """Follow the checks and report only the changes between healthy and unhealthy.
 
-    Writes `alerts`, which it returns, and `state`. With a `lateness`, which `follow` needs, a check
-    waits for late ones until it lies that far behind the newest. Without one, any lateness is
-    allowed and the input so far is taken as complete.
+    Writes and returns `alerts`. Without a `lateness`, no check is too late, and a late one may revise
+    earlier changes. With one, a check waits until it lies that far behind the newest, and changes are final.
     """
     checks = status.checks(read_new_rows(spark, data_dir, "probes"))
-    stream = OrderedStream(checks, health.health_rule(retries), output_dir or scratch_dir(spark), lateness)
-    if lateness is None and not follow:
-        return stream.run_to_end(_probes(spark, data_dir))
-    return stream.run(follow)
+    rule = health.health_rule(retries)
+    return stream_alerts(checks, rule, output_dir or scratch_dir(spark), lateness=lateness, follow=follow)
 
 
 def _probes(spark: SparkSession, data_dir: str) -> DataFrame:

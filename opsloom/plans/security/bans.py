@@ -1,7 +1,7 @@
 """Banning a source that fails to log in too often."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,21 +55,47 @@ class BanPolicy:
             )
         )
 
+    def status(self, failures: DataFrame, hosts: DataFrame, now: datetime) -> DataFrame:
+        """For each of `hosts`: the failures that still count at `now`, its bans, and who is banned then."""
+        failures = failures.where(F.col("ts") <= now)
+        sources = checkpoint(
+            self.bans(failures).groupBy(SOURCE).agg(F.count("*").alias("bans"), F.max("ban_end").alias("ban_end"))
+        )
+        counting = _after_ban(failures.where(F.col("ts") >= now - self.within), sources)
+        banned = F.when(F.col("ban_end") > now, F.col("source_ip"))
+        return (
+            hosts.unionByName(counting.select("host", "ts"), allowMissingColumns=True)
+            .unionByName(sources, allowMissingColumns=True)
+            .groupBy("host")
+            .agg(
+                F.count("ts").alias("currently_failed"),
+                F.expr("coalesce(sum(bans), 0) AS total_banned"),
+                F.count(banned).alias("currently_banned"),
+                F.array_join(F.sort_array(F.collect_list(banned)), " ").alias("banned_ips"),
+            )
+        )
+
     def as_rule(self) -> OrderedRule:
         """The policy for a stream, which remembers each source's last ban and its last few failures."""
         return OrderedRule(
             keys=SOURCE,
+            event_id="line_id",
+            memory=self.threshold - 1,
+            alert_time="ban_start",
             alert_columns="line_id bigint, host string, source_ip string, ban_start timestamp, ban_end timestamp",
             state_columns="""
                 host string, source_ip string, ban_end timestamp, recent array<struct<ts timestamp, line_id bigint>>""",
             advance=self._advance,
+            replay=self._bans_after,
         )
 
+    def _bans_after(self, failures: DataFrame, last_bans: DataFrame) -> DataFrame:
+        return self.bans(_after_ban(failures, last_bans))
+
     def _advance(self, failures: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
         history = failures.unionByName(sources.selectExpr(*SOURCE, "inline(recent)"))
         last_bans = sources.drop("recent")
-        counted = lookup(history, last_bans, SOURCE, "left_anti", F.expr("ts < ban_end"))
-        bans = checkpoint(self.bans(counted))
+        bans = checkpoint(self._bans_after(history, last_bans))
 
         recent = top_k(history, SOURCE, [F.desc("ts"), F.desc("line_id")], self.threshold - 1)
         state = (
@@ -79,3 +105,8 @@ class BanPolicy:
             .agg(F.max("ban_end").alias("ban_end"), F.collect_list("failure").alias("recent"))
         )
         return bans, state
+
+
+def _after_ban(failures: DataFrame, last_bans: DataFrame) -> DataFrame:
+    """The failures that do not lie before the end of their source's last ban."""
+    return lookup(failures, last_bans.select(*SOURCE, "ban_end"), SOURCE, "left_anti", F.expr("ts < ban_end"))

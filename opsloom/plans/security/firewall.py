@@ -1,13 +1,24 @@
 """Replaying logged connections against the inbound rules of their hosts."""
 
+from collections.abc import Sequence
+from ipaddress import IPv4Network
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.functions.network import address_number
 from opsloom.functions.text import piece
+from opsloom.operators.joins import lookup
 from opsloom.operators.ranges import aligned_blocks, cidr_ranges, join_blocks
 from opsloom.operators.ranking import first_per_key
 from opsloom.operators.rows import compute_once
+from opsloom.session import checkpoint
+
+# The ports of SSH, the web server, and the monitoring services and their exporters.
+WATCHED_PORTS = (22, 80, 443, 3000, 3100, 9090, 9100, 9113)
+
+# All that a rule can see of a connection.
+FLOW = ["host", "source_ip", "protocol", "port"]
 
 # How a logged connection ends: with ports, or with a type and code where the protocol has no ports.
 _NUMBER = "[0-9]{1,9}"
@@ -51,19 +62,19 @@ def host_rules(resources: DataFrame) -> DataFrame:
 
 def audit_connections(logged: DataFrame, rules: DataFrame, default_action: str) -> DataFrame:
     """Each connection once, with the order and action of the first rule that matches it, or the default."""
-    matches = _matches(logged, rules, keep_unmatched=True)
-    decided = first_per_key(matches, ["line_id"], [F.asc_nulls_last("rule_order"), "position"])
-    return decided.select(*logged.columns, "rule_order", F.coalesce("action", F.lit(default_action)).alias("action"))
+    logged = checkpoint(logged.distinct())
+    decided = first_per_key(_flow_matches(logged.select(FLOW).distinct(), rules), FLOW, ["rule_order", "position"])
+    labelled = lookup(logged, decided.select(*FLOW, "rule_order", "action"), FLOW)
+    return labelled.fillna(default_action, ["action"])
 
 
 def rule_usage(logged: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, how many connections it `matched` and how many it `decided` by being the first."""
-    flow = ["host", "source_ip", "protocol", "port"]
-    flows = logged.distinct().groupBy(flow).agg(F.count("*").alias("connections"))
+    flows = logged.distinct().groupBy(FLOW).agg(F.count("*").alias("connections"))
     # A flow meets no more rules than the one list of its host holds.
-    is_first = F.row_number().over(Window.partitionBy(flow).orderBy("rule_order", "position")) == 1
+    is_first = F.row_number().over(Window.partitionBy(FLOW).orderBy("rule_order", "position")) == 1
     usage = (
-        _matches(flows, rules, keep_unmatched=False)
+        _flow_matches(flows, rules)
         .withColumn("is_first", is_first)
         .groupBy("host", "position")
         .agg(F.expr("sum(connections) AS matched"), F.expr("sum(if(is_first, connections, 0)) AS decided"))
@@ -72,13 +83,42 @@ def rule_usage(logged: DataFrame, rules: DataFrame) -> DataFrame:
     return counted.selectExpr("host AS resource_id", "position", "usable", "matched", "decided")
 
 
-def _matches(traffic: DataFrame, rules: DataFrame, keep_unmatched: bool) -> DataFrame:
-    """Pair traffic with the usable rules that match it. Only rules whose network holds the source are tried."""
-    return join_blocks(
-        compute_once(traffic, address=address_number("source_ip")),
-        "address",
-        aligned_blocks(rules.where("usable")),
-        keys=["host"],
-        where=F.expr(_RULE_APPLIES),
-        keep_points=keep_unmatched,
+def port_exposure(instances: DataFrame, ports: Sequence[int], internal_network: str) -> DataFrame:
+    """For each instance and TCP port, how many source addresses its rules admit, in all and from outside.
+
+    The ends of an instance's networks cut the address space into stretches that its rules cannot tell
+    apart, so one trial connection from each stretch decides for all its addresses.
+    """
+    network, rules = IPv4Network(internal_network), checkpoint(host_rules(instances).where("usable"))
+    inside_from, inside_to = int(network[0]), int(network[-1])
+    each_port = F.explode(F.lit(sorted(set(ports))).cast("array<int>")).alias("port")
+    # An instance has no more cuts than twice the entries of its one rule list, and two.
+    next_cut = F.lead("address").over(Window.partitionBy("host").orderBy("address"))
+    trials = (
+        rules.selectExpr("host", f"explode(array(lo, hi + 1, {inside_from}, {inside_to + 1})) AS address")
+        .distinct()
+        .withColumn("size", next_cut - F.col("address"))
+        .select("*", F.lit("tcp").alias("protocol"), each_port)
+    )
+    admitted = (
+        first_per_key(_matches(trials, rules), ["host", "port", "address"], ["rule_order", "position"])
+        .where("action = 'allow'")
+        .groupBy(F.col("host").alias("resource_id"), "port")
+        .agg(
+            F.expr("sum(size) AS allowed_sources"),
+            F.expr(f"sum(if(address BETWEEN {inside_from} AND {inside_to}, 0, size)) AS outside_sources"),
+        )
     )
+    exposure = "if(allowed_sources = 0, 'closed', if(outside_sources = 0, 'internal', 'external'))"
+    watched = instances.select("resource_id").distinct().select("resource_id", each_port)
+    return watched.join(admitted, ["resource_id", "port"], "left").fillna(0).withColumn("exposure", F.expr(exposure))
+
+
+def _flow_matches(flows: DataFrame, rules: DataFrame) -> DataFrame:
+    return _matches(compute_once(flows, address=address_number("source_ip")), rules)
+
+
+def _matches(traffic: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair traffic with the usable rules that match it. Only rules whose network holds its `address` are tried."""
+    blocks = aligned_blocks(rules.where("usable"))
+    return join_blocks(traffic, "address", blocks, keys=["host"], where=F.expr(_RULE_APPLIES))

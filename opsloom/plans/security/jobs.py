@@ -1,16 +1,19 @@
 """Jobs over the SSH and firewall logs in the table log_lines. A redelivered row counts once."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opsloom.plans import defaults
 from opsloom.plans.cloud.resources import actual
 from opsloom.plans.security import firewall, logins
 from opsloom.plans.security.bans import BAN_FOR, THRESHOLD, WITHIN, BanPolicy
 from opsloom.session import checkpoint, scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.sources.tables import Table
-from opsloom.streaming.in_order import OrderedStream
+from opsloom.streaming.in_order import stream_alerts
 
 
 def ssh_failure_bursts(
@@ -51,6 +54,21 @@ def ssh_ban_summary(
     return BanPolicy(threshold, within, ban_for).summary(_each_once(logins.failures(_lines(spark, data_dir))))
 
 
+def ssh_ban_status(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = defaults.STATUS_CHECK,
+    threshold: int = THRESHOLD,
+    within: timedelta = WITHIN,
+    ban_for: timedelta = BAN_FOR,
+) -> DataFrame:
+    """Show each host's ban status at `now`: the failures that count, all bans so far, and who is banned."""
+    lines = _lines(spark, data_dir).where((F.col("job") == "sshd") & (F.col("ts") <= now))
+    policy = BanPolicy(threshold, within, ban_for)
+    return policy.status(_each_once(logins.failures(lines)), lines.select("host").distinct(), now)
+
+
 def ssh_bans_stream(
     spark: SparkSession,
     data_dir: str,
@@ -64,16 +82,12 @@ def ssh_bans_stream(
 ) -> DataFrame:
     """Follow the login logs, and raise a ban when a source fails `threshold` times `within` a period.
 
-    Writes `alerts`, which it returns, and `state`. With a `lateness`, which `follow` needs, a failure
-    waits for late ones until it lies that far behind the newest. Without one, any lateness is
-    allowed and the input so far is taken as complete.
+    Writes and returns `alerts`. Without a `lateness`, no failure is too late, and a late one may revise
+    earlier bans. With one, a failure waits until it lies that far behind the newest, and bans are final.
     """
     failures = logins.failures(read_new_rows(spark, data_dir, "log_lines"))
     rule = BanPolicy(threshold, within, ban_for).as_rule()
-    stream = OrderedStream(failures, rule, output_dir or scratch_dir(spark), lateness)
-    if lateness is None and not follow:
-        return stream.run_to_end(_lines(spark, data_dir).where("job = 'sshd'"))
-    return stream.run(follow)
+    return stream_alerts(failures, rule, output_dir or scratch_dir(spark), lateness=lateness, follow=follow)
 
 
 def firewall_connection_audit(
@@ -94,6 +108,18 @@ def firewall_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return firewall.rule_usage(firewall.connections(_lines(spark, data_dir)), _rules(spark, data_dir))
 
 
+def firewall_port_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ports: Sequence[int] = firewall.WATCHED_PORTS,
+    internal_network: str = "10.0.0.0/8",
+) -> DataFrame:
+    """Work out from the rules alone how many addresses, inside and outside, can reach each instance's TCP ports."""
+    instances = actual(read_table(spark, data_dir, "cloud_resources"), "instance")
+    return firewall.port_exposure(instances, ports, internal_network)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_lines")
 

@@ -1,12 +1,11 @@
 """Rules whose outcome depends on the order of events, applied to a stream that arrives out of order.
 
 A per-key state function would have to buffer all waiting events of a key in one value, and handle
-them in one task. Here each event waits by itself in Spark's state store until the watermark passes
-it. Micro-batches then follow each other in event time, and ordinary batch code, which can spread a
-hot key over many tasks, continues from one small stored row per key.
+them in one task. Here a rule is ordinary batch code, which can spread a hot key over many tasks. Either
+it runs at once and its alerts are revised when late events come, or each event first waits by itself in
+Spark's state store until a watermark passes it.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,87 +13,126 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.functions.clock import interval, micros
-from opsloom.session import checkpoint
-from opsloom.sources.files import Folder
-from opsloom.sources.inputs import BATCH_BYTES_SETTING
+from opsloom.functions.clock import DAY, interval, period_start, utc_day
+from opsloom.operators.joins import lookup
+from opsloom.operators.ranking import latest_per_key, top_k
+from opsloom.session import checkpoint, in_parallel
 from opsloom.sources.tables import Batch, KeyedTable, Table
-from opsloom.streaming.runner import REPLAY_LATENESS, await_end, check_lateness, start_stream
+from opsloom.streaming.history import EventHistory
+from opsloom.streaming.runner import await_end, start_stream, stream_dir
 
 
 @dataclass(frozen=True)
 class OrderedRule:
-    """A rule that raises alerts from each key's events, and what it remembers between micro-batches.
+    """A rule that raises alerts from each key's events, which are ordered by `ts` and `event_id`.
 
     `advance` takes distinct events, all later than any before, and the stored state of their keys.
     It returns the alerts and the new state of those keys.
+
+    `replay` needs no state. It takes each key's events from some moment on, preceded by the `memory`
+    events before them, and the key's last alert before that moment. Of the alerts that it returns, those
+    whose `alert_time` is not before that moment must be right.
     """
 
     keys: Sequence[str]
+    event_id: str
+    memory: int
+    alert_time: str
     alert_columns: str
     state_columns: str
     advance: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    replay: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class OrderedStream:
-    """Applies a rule to a stream of events with a timestamp `ts`; rows equal in every column count once."""
-
-    def __init__(self, events: DataFrame, rule: OrderedRule, output_dir: str, lateness: timedelta | None):
-        spark = events.sparkSession
-        self._events, self._rule, self._output_dir = events, rule, output_dir
-        self._lateness = REPLAY_LATENESS if lateness is None else lateness
-        self._ticks = Folder(spark, f"{output_dir}/ticks")
-        self.alerts = Table(spark, f"{output_dir}/alerts")
-        self.state = KeyedTable(spark, f"{output_dir}/state", rule.keys)
-        self._ticks.create()
-        self.alerts.create(rule.alert_columns)
-        self.state.create(rule.state_columns)
-
-    def run(self, follow: bool = False) -> DataFrame:
-        """Catch up with the input, or follow it until stopped, and return all alerts so far."""
-        check_lateness(self._lateness, follow)
-        await_end(start_stream(self._settled_events(), self._apply, self._output_dir, follow=follow))
-        return self.alerts.read()
-
-    def run_to_end(self, history: DataFrame) -> DataFrame:
-        """Like `run`, but stop waiting for late events up to the latest `ts` in `history`.
-
-        A watermark moves only when later events come, so the last events of a finished input would
-        wait forever. A tick, a row with nothing but a time, moves it just past them. The stream can
-        still go on with newer events.
-        """
-        latest = history.agg(F.unix_micros(F.max("ts"))).first()[0]
-        if history.sparkSession.conf.get(BATCH_BYTES_SETTING, None):
-            # The input takes several micro-batches, and the tick must not overtake any of them.
-            self.run()
-        if latest is not None:
-            self._ticks.publish_text(f"{uuid.uuid4().hex}.txt", str(latest))
-        return self.run()
-
-    def _settled_events(self) -> DataFrame:
-        ahead = micros(self._lateness + timedelta(milliseconds=1))
-        ticks = self._events.sparkSession.readStream.text(self._ticks.path).selectExpr(
-            f"timestamp_micros(bigint(value) + {ahead}) AS ts", "false AS _is_event"
-        )
-        # Stored state must keep its schema, so columns are nullable also in a micro-batch without ticks.
-        columns = [f"if(ts IS NULL, NULL, `{name}`) AS `{name}`" for name in self._events.columns]
-        timeline = self._events.selectExpr(*columns, "true AS _is_event").unionByName(ticks, allowMissingColumns=True)
+def stream_alerts(
+    events: DataFrame, rule: OrderedRule, output_dir: str, *, lateness: timedelta | None = None, follow: bool = False
+) -> DataFrame:
+    """Apply a rule to a stream, and return the table `<output_dir>/alerts`. Equal events count once.
+
+    Without a `lateness` no event is ever dropped, and the table always holds the alerts of all events so
+    far; a late event can therefore withdraw one. With a `lateness`, an event waits until it lies that far
+    behind the newest, alerts are final, and events that come later still are dropped.
+    """
+    own_dir = stream_dir(events.sparkSession, output_dir, lateness)
+    alerts = Table(events.sparkSession, f"{output_dir}/alerts")
+    alerts.create(rule.alert_columns)
+    if lateness is None:
+        handler = _Revising(rule, alerts, own_dir, events)
+    else:
+        handler = _Advancing(rule, alerts, own_dir)
         # In append mode a group comes out once, when the watermark has passed its time.
-        return (
-            timeline.withWatermark("ts", interval(self._lateness))
-            .groupBy(self._events.columns)
-            .agg(F.max("_is_event").alias("_is_event"))
-            .where("_is_event")
-            .drop("_is_event")
-        )
+        events = events.withWatermark("ts", interval(lateness)).groupBy(events.columns).count()
+    await_end(start_stream(events, handler.apply, own_dir, follow=follow))
+    return alerts.read()
+
+
+class _Advancing:
+    """Takes micro-batches that follow each other in event time, and continues from one stored row per key."""
+
+    def __init__(self, rule: OrderedRule, alerts: Table, path: str):
+        self._rule, self._alerts = rule, alerts
+        self._state = KeyedTable(alerts.spark, f"{path}/state", rule.keys)
+        self._state.create(rule.state_columns)
 
-    def _apply(self, settled: DataFrame, batch: Batch) -> None:
-        events = checkpoint(settled)
+    def apply(self, settled: DataFrame, batch: Batch) -> None:
+        events = checkpoint(settled.drop("count"))
         if events.isEmpty():
             return
-        state = self.state.read_keys(events)
+        state = self._state.read_keys(events)
         # A rule may use the state several times. An empty one is better left in view of the optimizer.
-        alerts, state = self._rule.advance(events, checkpoint(state) if self.state.folders() else state)
+        alerts, state = self._rule.advance(events, checkpoint(state) if self._state.folders() else state)
         # The state goes last, so a replay either starts from the same state or finds both writes done.
-        self.alerts.append(alerts, batch)
-        self.state.upsert(state, batch)
+        self._alerts.append(alerts, batch)
+        self._state.upsert(state, batch)
+
+
+class _Revising:
+    """Takes events of any time, and replays each key from the start of the day of its earliest new one.
+
+    `day_ends` holds the last few events of each key and day, so the days before a replay are not read.
+    """
+
+    def __init__(self, rule: OrderedRule, alerts: Table, path: str, events: DataFrame):
+        self._rule, self._alerts = rule, alerts
+        self._history = EventHistory(alerts.spark, f"{path}/events", events.schema)
+        self._day_ends = KeyedTable(alerts.spark, f"{path}/day_ends", [*rule.keys, "day", "position"])
+        self._day_ends.create(f"{events.schema.toDDL()}, day date, position int")
+
+    def apply(self, arrived: DataFrame, batch: Batch) -> None:
+        keys, new = self._rule.keys, self._history.unseen(arrived)
+        starts = checkpoint(new.groupBy(*keys).agg(period_start(F.min("ts"), DAY).alias("_start")))
+        first_day = starts.agg(F.unix_date(utc_day(F.min("_start")))).first()[0]
+        if first_day is None:
+            return
+        stored = self._history.read(F.unix_date("day") >= first_day)
+        events = new.unionByName(lookup(stored, starts, keys, "left_semi", F.expr("ts >= _start")))
+        day_ends = self._last_events(events.withColumn("day", utc_day("ts")), "day")
+        in_parallel(
+            new.sparkSession, [lambda: self._revise(events, starts), lambda: self._day_ends.upsert(day_ends, batch)]
+        )
+        self._history.add(new, batch)
+
+    def _revise(self, events: DataFrame, starts: DataFrame) -> None:
+        """Make the stored alerts from each key's start on equal to those of a replay. Repeating it changes nothing."""
+        rule, stored = self._rule, self._alerts.read()
+
+        def of_touched_keys(rows: DataFrame, condition: str) -> DataFrame:
+            return lookup(rows, starts, rule.keys, "left_semi", F.expr(condition))
+
+        earlier = of_touched_keys(self._day_ends.read_keys(starts), "ts < _start").select(events.columns)
+        earlier_alerts = of_touched_keys(stored, f"{rule.alert_time} < _start")
+        last_alerts = latest_per_key(earlier_alerts, rule.keys, [rule.alert_time, rule.event_id])
+        replayed = rule.replay(events.unionByName(self._last_events(earlier).drop("position")), last_alerts)
+        due, present = (of_touched_keys(alerts, f"{rule.alert_time} >= _start") for alerts in (replayed, stored))
+        if not self._alerts.folders():
+            self._alerts.append(due)
+            return
+        due = checkpoint(due)
+        if present.exceptAll(due).isEmpty():
+            self._alerts.append(due.exceptAll(present))
+        else:
+            self._alerts.replace(stored.exceptAll(present).unionByName(due))
+
+    def _last_events(self, events: DataFrame, *per: str) -> DataFrame:
+        rule = self._rule
+        return top_k(events, [*rule.keys, *per], [F.desc("ts"), F.desc(rule.event_id)], rule.memory)

@@ -1,20 +1,16 @@
 """Windowed aggregates that are kept up to date in a stored table."""
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.functions.clock import interval
-from opsloom.sources.tables import KeyedTable
-from opsloom.streaming.runner import await_end, check_lateness, start_stream
-
-# The task function below travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from opsloom.functions.clock import interval, shifted, utc_day
+from opsloom.operators.joins import lookup
+from opsloom.sources.tables import Batch, KeyedTable
+from opsloom.streaming.history import EventHistory
+from opsloom.streaming.runner import await_end, start_stream, stream_dir
 
 
 def stream_rollup(
@@ -25,36 +21,52 @@ def stream_rollup(
     *,
     length: timedelta,
     slide: timedelta | None = None,
-    lateness: timedelta,
+    lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Aggregate a stream per key and window of `ts` into `<output_dir>/windows`, and return that table.
 
     Events that are equal in every column count once, so pass only an event's identity and what the
     measures need. Windows are upserted whenever they change, so the table includes those that are
-    still open. Events more than `lateness` behind the newest one may be dropped.
+    still open. Without a `lateness` no event is ever dropped: events are stored, and the windows that
+    new ones touch are computed anew. With one, a watermark bounds the state, and events that lie
+    further behind the newest may be dropped.
     """
-    check_lateness(lateness, follow)
-    windows = (
-        events.mapInArrow(_collapse_copies, events.schema)
-        .withWatermark("ts", interval(lateness))
-        .dropDuplicates()
-        .groupBy(*keys, F.window("ts", interval(length), interval(slide or length)))
-        .agg(*measures)
-    )
-    measure_names = windows.columns[len(keys) + 1 :]
-    rows = windows.selectExpr(*keys, "window.start AS window_start", "window.end AS window_end", *measure_names)
-    table = KeyedTable(events.sparkSession, f"{output_dir}/windows", [*keys, "window_start"])
-    table.create(rows.schema)
-    await_end(start_stream(rows, table.upsert, output_dir, follow=follow, output_mode="update"))
-    return table.read()
+    spark, own_dir = events.sparkSession, stream_dir(events.sparkSession, output_dir, lateness)
+    group = [*keys, "window"]
 
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.window("ts", interval(length), interval(slide or length)))
 
-def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the copies within each Arrow batch.
+    def aggregated(rows: DataFrame) -> DataFrame:
+        windows = rows.groupBy(group).agg(*measures)
+        bounds = ["window.start AS window_start", "window.end AS window_end"]
+        return windows.selectExpr(*keys, *bounds, *windows.columns[len(group) :])
 
-    On a stream, `dropDuplicates` has no step before its shuffle, so a flood of copies of one event
-    would all go to one task.
-    """
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    table = KeyedTable(spark, f"{output_dir}/windows", [*keys, "window_start"])
+    table.create(aggregated(in_windows(events)).schema)
+    if lateness is not None:
+        windows = aggregated(in_windows(events.withWatermark("ts", interval(lateness)).dropDuplicates()))
+        await_end(start_stream(windows, table.upsert, own_dir, follow=follow, output_mode="update"))
+        return table.read()
+
+    history = EventHistory(spark, f"{own_dir}/events", events.schema)
+
+    def revise(arrived: DataFrame, batch: Batch) -> None:
+        new = history.unseen(arrived)
+        rows = in_windows(new)
+        if not history.is_empty():
+            stored = in_windows(history.read(_days_near(new, length)))
+            rows = rows.unionByName(lookup(stored, rows.select(group).distinct(), group, "left_semi"))
+        table.upsert(aggregated(rows), batch)
+        history.add(new, batch)
+
+    await_end(start_stream(events, revise, own_dir, follow=follow))
+    return table.read()
+
+
+def _days_near(events: DataFrame, reach: timedelta) -> Column:
+    """Whether `day` holds a moment within `reach` of one of the events. The calendar bounds the list."""
+    first, last = (F.unix_date(utc_day(shifted("ts", span))) for span in (-reach, reach))
+    days = events.select(F.explode(F.sequence(first, last))).distinct().collect()
+    return F.unix_date("day").isin([day for (day,) in days])

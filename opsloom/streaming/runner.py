@@ -9,15 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.functions.clock import MINUTE, interval
 from opsloom.session import settings
+from opsloom.sources.files import Folder
 from opsloom.sources.tables import Batch
 
 log = logging.getLogger(__name__)
 
 POLL_EVERY = MINUTE
 
-# Wide enough to drop nothing when stored history is replayed.
-REPLAY_LATENESS = timedelta(days=3650)
-
 # RocksDB keeps state on disk, so it may outgrow an executor's heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,10 +55,17 @@ def start_stream(
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
 
 
-def check_lateness(lateness: timedelta, follow: bool) -> None:
-    """Refuse to follow an input with the lateness of a replay, which would hold every event for years."""
-    if follow and lateness >= REPLAY_LATENESS:
-        raise ValueError("following the input needs its real lateness")
+def stream_dir(spark: SparkSession, output_dir: str, lateness: timedelta | None) -> str:
+    """Where a stream keeps its checkpoint and state, which differ with and without a lateness.
+
+    Leaving the lateness out takes over an output from the first input file on. There is no way back,
+    because a watermarked stream cannot continue from stored events.
+    """
+    if lateness is None:
+        return f"{output_dir}/history"
+    if Folder(spark, output_dir).exists("history"):
+        raise ValueError(f"{output_dir} is kept without a lateness; a lateness needs a new output folder")
+    return output_dir
 
 
 def await_end(query: StreamingQuery) -> None:

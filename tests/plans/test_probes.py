@@ -11,7 +11,8 @@ from opsloom.plans.registry import expected_sql
 from opsloom.session import settings
 from opsloom.sources.inputs import BATCH_BYTES_SETTING
 from opsloom.sources.tables import KeyedTable, Table
-from tests.support import assert_matches_sql, at, crashing, rows
+from opsloom.streaming.history import EventHistory
+from tests.support import EPOCH, FAR_FUTURE, assert_matches_sql, at, crashing, rows
 
 SITE = "http://a.example"
 
@@ -47,11 +48,47 @@ def test_only_a_success_ends_a_streak_or_an_outage(spark, inputs):
     ]
 
 
-def test_hourly_availability_ignores_arrival_order_and_redelivery(spark, inputs, out):
-    probes = checks("x..x" * 40)
-    for delivery in (probes[100:], probes[:120]):
+def test_daily_availability_counts_each_probe_once_and_cuts_at_utc_midnight(spark, inputs):
+    last_moment = at(days=1, microseconds=-1)
+    probes = [
+        (1, at(0), SITE, 0, 200),
+        (2, at(1), SITE, 0, None),
+        (4, last_moment, SITE, 7, 200),
+        (3, last_moment, SITE, 0, 399),
+        (5, at(days=1), SITE, 0, 400),
+        (6, at(0), SITE.upper(), 0, 301),
+    ]
+    assert rows(jobs.probe_availability(spark, inputs.add("probes", probes + probes[:1]))) == [
+        (SITE.upper(), at(0).date(), 1, 0, 0, 1.0, "UP"),
+        (SITE, at(0).date(), 2, 1, 1, 0.5, "DOWN"),
+        (SITE, at(days=1).date(), 0, 1, 0, 0.0, "WARN"),
+    ]
+
+
+def test_hourly_availability_ignores_arrival_order_redelivery_and_odd_clocks(spark, inputs, out):
+    first, second, third = checks("x..", first=58)
+    deliveries = [[second, third, (98, FAR_FUTURE, SITE, 0, 200)], [(99, EPOCH, SITE, 6, 0), second], [first, first]]
+    for delivery in deliveries:
         result = jobs.probe_availability_stream(spark, inputs.add("probes", delivery), output_dir=out)
-    assert_matches_sql(result, expected_sql(jobs.probe_availability_stream), inputs.dir)
+    assert rows(result) == [
+        (SITE, EPOCH, 0, 0, 1, 0.0, "DOWN"),
+        (SITE, at(0), 1, 1, 0, 0.5, "UP"),
+        (SITE, at(60), 1, 0, 0, 1.0, "UP"),
+        (SITE, FAR_FUTURE, 1, 0, 0, 1.0, "UP"),
+    ]
+
+
+def test_only_a_given_lateness_drops_probes_and_leaving_it_out_recovers_them(spark, inputs, out, caplog):
+    def hours(**options):
+        return rows(jobs.probe_availability_stream(spark, inputs.dir, output_dir=out, **options), "window_start")
+
+    for minute in (600, 601, 0):
+        inputs.add("probes", checks(".", first=minute))
+        assert hours(lateness=MINUTE) == [(at(600),)]
+    assert "Rows dropped for coming later than allowed: 1" in caplog.messages
+    assert hours() == [(at(0),), (at(600),)]
+    with pytest.raises(ValueError, match="new output folder"):
+        hours(lateness=MINUTE)
 
 
 def test_health_survives_restarts_and_a_crash_between_its_two_writes(spark, inputs, out):
@@ -83,17 +120,16 @@ def test_health_changes_ignore_arrival_order(spark, inputs, out):
     assert_matches_sql(result, expected_sql(jobs.health_changes_stream), inputs.dir)
 
 
-def test_a_completed_stream_goes_on_with_newer_checks_and_reports_older_ones(spark, inputs, out, caplog):
-    jobs.health_changes_stream(spark, inputs.add("probes", checks("xx", first=10)), output_dir=out)
-    inputs.add("probes", checks(".", first=5) + checks("x", first=12))
-    assert rows(jobs.health_changes_stream(spark, inputs.dir, output_dir=out)) == [(12, SITE, at(12), "unhealthy")]
-    assert "Rows dropped for coming later than allowed: 1" in caplog.messages
-
+def test_by_default_no_check_is_too_late_and_a_late_one_revises_the_changes(spark, inputs, out):
+    def deliver(probes):
+        changes = jobs.health_changes_stream(spark, inputs.add("probes", probes), output_dir=out)
+        return rows(changes, "probe_id", "new_state")
 
-@pytest.mark.parametrize("job", [jobs.health_changes_stream, jobs.probe_availability_stream])
-def test_following_needs_a_lateness(spark, inputs, job):
-    with pytest.raises(ValueError, match="lateness"):
-        job(spark, inputs.add("probes", []), follow=True)
+    assert deliver([(99, FAR_FUTURE, SITE, 0, 200), *checks("xx", first=10)]) == []
+    assert deliver([(0, EPOCH, SITE, 6, 0)]) == [(11, "unhealthy"), (99, "healthy")]
+    with crashing(EventHistory, "add"):
+        deliver(checks(".", first=5) + checks("xx", first=11))
+    assert deliver([]) == [(12, "unhealthy"), (99, "healthy")]
 
 
 def test_nothing_is_dropped_when_the_input_takes_several_batches(spark, inputs, out):
@@ -102,4 +138,4 @@ def test_nothing_is_dropped_when_the_input_takes_several_batches(spark, inputs,
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
         changes = jobs.health_changes_stream(spark, inputs.dir, output_dir=out)
     assert rows(changes) == [(2, SITE, at(2), "unhealthy")]
-    assert Path(out, "checkpoint/commits/3").exists()
+    assert Path(out, "history/checkpoint/commits/2").exists()

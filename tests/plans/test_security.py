@@ -4,8 +4,9 @@ from datetime import timedelta
 from opsloom.functions.clock import MINUTE
 from opsloom.plans.registry import expected_sql
 from opsloom.plans.security import jobs
+from opsloom.session import settings
 from opsloom.sources.tables import Table
-from tests.support import assert_matches_sql, at, log_rows, rows
+from tests.support import EPOCH, FAR_FUTURE, assert_matches_sql, at, final_plan, log_rows, rows
 
 SOURCE = "203.0.113.9"
 
@@ -59,6 +60,54 @@ def test_bans_ignore_arrival_order_within_the_lateness(spark, inputs, out):
     )
 
 
+def test_by_default_late_failures_and_odd_clocks_still_raise_their_bans(spark, inputs, out):
+    def deliver(lines):
+        bans = jobs.ssh_bans_stream(spark, inputs.add("log_lines", lines), output_dir=out)
+        return [start for (start,) in rows(bans, "ban_start")]
+
+    odd_clocks = [attempt(100 + n, (moment - at()) / MINUTE) for n, moment in enumerate([EPOCH, FAR_FUTURE] * 3)]
+    assert deliver(failures(10, 0) + odd_clocks) == [EPOCH, FAR_FUTURE]
+    assert deliver(failures(4, 0)) == [EPOCH, at(10), FAR_FUTURE]
+    # A ban from before midnight now covers the first two of these, and still does when the day is replayed.
+    assert deliver(failures(-3, -1, -2)) == [EPOCH, at(-1), FAR_FUTURE]
+    assert deliver(failures(12, 11)) == [EPOCH, at(-1), at(12), FAR_FUTURE]
+
+
+def test_the_status_at_a_moment(spark, inputs):
+    minutes = {"9": [11, 12, 13, 14], "10": [20, 20, 20], "over": [8, 9, 10, 19, 20], "few": [9.9, 10, 21, 22, 23]}
+    tries = [(minute, source) for source in minutes for minute in minutes[source]]
+    lines = [attempt(n, minute, source=source) for n, (minute, source) in enumerate(tries)]
+    inputs.add("log_lines", lines * 2 + [attempt(90, 0, "Closed", host="quiet"), attempt(91, 21, host="later")])
+    assert rows(jobs.ssh_ban_status(spark, inputs.dir, now=at(20))) == [(None, 2, 3, 2, "10 9"), ("quiet", 0, 0, 0, "")]
+
+
+def test_exposure_counts_the_addresses_that_the_first_matching_rule_admits(spark, inputs):
+    rules = [
+        (2, "allow", "TCP", 80, 443, "0.0.0.0/0"),
+        (1, "deny", "any", 443, None, "10.1.0.0/16"),
+        (3, "allow", "tcp", 22, 22, "10.0.0.0/24"),
+        (3, "deny", "tcp", 22, 22, "10.0.0.0/8"),
+        (0, "allow", "udp", None, None, "0.0.0.0/0"),
+        (0, "allow", "tcp", None, None, "10.0.0.1/8"),
+    ]
+    instances = [{"resource_id": name, "side": "actual", "kind": "instance"} for name in ("bare", "web")]
+    inputs.add("cloud_resources", [instances[0], instances[1] | {"rules": rules}] * 2)
+    assert rows(jobs.firewall_port_exposure(spark, inputs.dir, ports=[22, 80, 443])) == [
+        *(("bare", port, 0, 0, "closed") for port in (22, 80, 443)),
+        ("web", 22, 256, 0, "internal"),
+        ("web", 80, 2**32, 2**32 - 2**24, "external"),
+        ("web", 443, 2**32 - 2**16, 2**32 - 2**24, "external"),
+    ]
+
+
+def test_the_audit_multiplies_flows_but_never_log_rows(spark, sample_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(jobs.firewall_connection_audit(spark, str(sample_data / "sf0.001")))
+    exploding = [line for line in plan.splitlines() if "Generate" in line and "explode" in line]
+    assert exploding
+    assert not any("line_id" in line for line in exploding)
+
+
 def test_the_first_matching_usable_rule_decides(spark, inputs, out):
     rules = [
         (20, "deny", "tcp", 22, 22, "0.0.0.0/0"),
