@@ -11,10 +11,10 @@ from opsloom.plans import defaults
 from opsloom.plans.logs import backups, layouts, panels, retention
 from opsloom.plans.web.access import ACCESS_LOG
 from opsloom.session import scratch_dir
+from opsloom.sources.daily import DailyTable
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.sources.tables import ScreenedTable, Table
 from opsloom.streaming.rollup import stream_rollup
-from opsloom.streaming.runner import REPLAY_LATENESS
 
 
 def log_volume(spark: SparkSession, data_dir: str, *, every: timedelta = HOUR, word: str = "error") -> DataFrame:
@@ -30,7 +30,7 @@ def log_error_volume_stream(
     word: str = "error",
     length: timedelta = HOUR,
     slide: timedelta = 15 * MINUTE,
-    lateness: timedelta = REPLAY_LATENESS,
+    lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep a sliding count of the lines that mention errors, per job and host. Writes and returns `windows`."""
@@ -88,7 +88,8 @@ def log_rotation_daily(
     Writes `rotated`, and returns each day's fate. A missing or empty log is no error.
     """
     lines = read_table(spark, data_dir, "log_lines", missing_ok=True).where(F.col("path") == path)
-    return retention.rotate_daily(lines, Table(spark, f"{output_dir or scratch_dir(spark)}/rotated"), keep, plain)
+    store = DailyTable(spark, f"{output_dir or scratch_dir(spark)}/rotated")
+    return retention.rotate_daily(lines, store, keep, plain)
 
 
 def probe_log_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Letting old log lines go. The source is never changed; what is kept goes to a table of its own."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from opsloom.functions.clock import utc_day
 from opsloom.operators.rows import expire_by_age, is_expired
 from opsloom.plans.logs.panels import LABELS
-from opsloom.session import checkpoint, in_parallel
+from opsloom.session import checkpoint
+from opsloom.sources.daily import DailyTable, day_name, digest, near_days
 from opsloom.sources.tables import Table
 
 # The codec for each state in which a day is kept.
@@ -31,30 +31,28 @@ def apply_retention(lines: DataFrame, store: Table, now: datetime, days: int) ->
     )
 
 
-def rotate_daily(lines: DataFrame, store: Table, keep: int, plain: int) -> DataFrame:
+def rotate_daily(lines: DataFrame, store: DailyTable, keep: int, plain: int) -> DataFrame:
     """Store the newest day that has lines and `keep` older ones, all but the newest `plain` compressed.
 
-    Each day gets one folder. Returns every day with its `rotation`, `line_count` and `state`.
+    Each day gets one folder, which is written again only when its lines or its state have changed.
+    Returns every day with its `rotation`, `line_count` and `state`.
     """
-    dated = lines.withColumn("day", utc_day("ts"))
     # This window sees one row per calendar day.
     rotation = F.row_number().over(Window.orderBy(F.desc("day"))) - 1
     state = f"CASE WHEN rotation > {keep:d} THEN 'removed' WHEN rotation < {plain:d} THEN 'plain' ELSE 'compressed' END"
     days = checkpoint(
-        dated.groupBy("day")
-        .agg(F.count_distinct("line_id").alias("line_count"))
-        .select("day", rotation.alias("rotation"), "line_count")
+        lines.select(utc_day("ts").alias("day"), "line_id")
+        .distinct()
+        .groupBy("day")
+        .agg(F.count("*").alias("line_count"), digest("line_id").alias("digest"))
+        .select("day", rotation.alias("rotation"), "line_count", "digest")
         .withColumn("state", F.expr(state))
     )
-    kept_days = days.where("state != 'removed'").collect()
-
-    def write_state(path: str, state: str) -> None:
-        rows = dated.where(F.col("day").isin([row.day for row in kept_days if row.state == state])).distinct()
-        writer = rows.hint("rebalance", "day").write.partitionBy("day")
-        writer.parquet(f"{path}/state={state}", compression=CODECS[state])
-
-    def write(path: str) -> None:
-        in_parallel(store.spark, [partial(write_state, path, state) for state in CODECS])
-
-    store.replace_with(write, dated.withColumn("state", F.lit("")).schema)
-    return days
+    kept = days.where("state != 'removed'").selectExpr("string(day)", "state", "digest").collect()
+
+    store.create(lines.schema)
+    for state, codec in CODECS.items():
+        due = store.outdated({row.day: f"{state} {row.digest}" for row in kept if row.state == state})
+        store.replace_days(lines.where(near_days(due) & day_name().isin(list(due))).distinct(), due, codec)
+    store.keep_days([row.day for row in kept])
+    return days.drop("digest")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.clock import period_start
 from opsloom.functions.tags import sorted_entries
-from opsloom.plans.metrics.series import IS_FINITE, increases
+from opsloom.operators.rows import split_by
+from opsloom.plans.metrics.series import IS_FINITE, increases, points
 
 
 def node_panels(samples: DataFrame, every: timedelta) -> DataFrame:
@@ -57,9 +58,11 @@ def target_status(samples: DataFrame) -> DataFrame:
 
 def _points_by_period(samples: DataFrame, job: str, every: timedelta) -> GroupedData:
     scraped = samples.where(F.col("job") == job).where(IS_FINITE).withColumn("labels", sorted_entries("labels"))
-    return increases(scraped, ["instance", "metric", "labels"]).groupBy(
-        "instance", period_start("ts", every).alias("period_start")
-    )
+    series = ["instance", "metric", "labels"]
+    # Only counters need their points in order.
+    counters, gauges = split_by(scraped, F.col("metric").endswith("_total"))
+    measured = increases(counters, series).unionByName(points(gauges, series), allowMissingColumns=True)
+    return measured.groupBy("instance", period_start("ts", every).alias("period_start"))
 
 
 def _only(column: str, metric: str, **labels: str) -> Column:

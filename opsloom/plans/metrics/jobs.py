@@ -11,7 +11,7 @@ from opsloom.plans.metrics.store import MetricStore
 from opsloom.session import scratch_dir
 from opsloom.sources.inputs import read_new_rows, read_table
 from opsloom.streaming.rollup import stream_rollup
-from opsloom.streaming.runner import REPLAY_LATENESS, await_end, start_stream
+from opsloom.streaming.runner import await_end, start_stream
 
 
 def metric_store_ingest(
@@ -40,7 +40,7 @@ def metric_rollup_stream(
     output_dir: str | None = None,
     length: timedelta = 10 * MINUTE,
     slide: timedelta = 5 * MINUTE,
-    lateness: timedelta = REPLAY_LATENESS,
+    lateness: timedelta | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Keep sliding-window statistics of every series as samples arrive. Writes and returns `windows`.
@@ -69,7 +69,8 @@ def metric_rollup_late_merge(
 ) -> DataFrame:
     """Store the rollup of the samples that came within `grace`, then upsert the periods that later ones touch.
 
-    Writes and returns `rollup`, which ends up equal to a rollup of all samples.
+    Writes and returns `rollup`, which ends up equal to a rollup of all samples. A later run rewrites only
+    the days that have new samples.
     """
     samples = _samples(spark, data_dir)
     rollup = rollups.StoredRollup(spark, f"{output_dir or scratch_dir(spark)}/rollup", every, grace)

@@ -1,7 +1,7 @@
 """Summaries of series over periods of time."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Collection, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opsloom.functions.clock import micros, period_start, utc_day
 from opsloom.operators.joins import broadcast_if_small, lookup
 from opsloom.plans.metrics.series import IS_FINITE, SERIES, points, readings
-from opsloom.sources.tables import KeyedTable
+from opsloom.sources.daily import DailyTable, day_name, digest, near_days
 
 PERIOD = (*SERIES, "period_start")
 
@@ -52,37 +52,55 @@ class StoredRollup:
 
     A sample is late if it was received more than `grace` after its time. A row's `merge_action` is
     `kept` if none of its samples was late, `inserted` if all were, and `updated` otherwise.
+
+    Each stored day notes a digest of the timely samples that it was built from, and one of the late
+    samples that were merged in. Both steps rewrite only the days whose digest has changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, every: timedelta, grace: timedelta):
-        self._table = KeyedTable(spark, path, PERIOD)
+        self.table = DailyTable(spark, path, ts="period_start")
         self._every = every
         self._is_late = F.expr(f"unix_micros(received_at) - unix_micros(ts) > {micros(grace)}")
 
     def read(self) -> DataFrame:
         """One row per series and period."""
-        return self._table.read()
+        return self.table.read()
 
     def build(self, samples: DataFrame) -> None:
-        """Replace the rollup with that of the samples that came on time."""
-        self._table.replace(self._rows(readings(samples.where(~self._is_late))))
+        """Store the rollup of the samples that came on time, for the days on which these have changed."""
+        timely = samples.where(~self._is_late)
+        self.table.create(self._rows(readings(timely)).schema)
+        digests, stored = self._digests(samples), self.table.notes()
+        due = {day: built for day, (built, _) in digests.items() if not stored.get(day, "").startswith(built)}
+        self.table.replace_days(self._rows(self._of_days(timely, due)), due)
+        self.table.keep_days(digests)
 
-    def merge_late(self, samples: DataFrame, received_since: datetime | None = None) -> None:
-        """Upsert the periods that late samples touch, or only those of them `received_since` a time.
+    def merge_late(self, samples: DataFrame) -> None:
+        """After `build`, upsert the periods that late samples touch, on the days that have new ones.
 
         A late sample may repeat or outdo a point that is already counted, which a stored mean
         cannot tell. So touched periods are computed anew from all their samples, and merging twice
         changes nothing.
         """
-        dated = readings(samples).withColumn("period_start", period_start("ts", self._every))
-        arrivals = dated.where(F.col("received_at") >= received_since) if received_since else dated
-        touched = broadcast_if_small(arrivals.where(self._is_late).select(*PERIOD).distinct())
-        first, last = touched.selectExpr("unix_micros(min(period_start))", "unix_micros(max(period_start))").first()
-        if first is None:
+        due = self.table.outdated({day: built + late for day, (built, late) in self._digests(samples).items()})
+        if not due:
             return
-        # These bounds reach the scan, so that older history is not read at all.
-        in_span = F.col("ts").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last + micros(self._every))))
-        self._table.upsert(self._rows(lookup(dated.where(in_span), touched, PERIOD, "left_semi")))
+        dated = self._of_days(samples, due)
+        touched = broadcast_if_small(dated.where(self._is_late).select(*PERIOD).distinct())
+        untouched = lookup(self.table.read_days(due), touched, PERIOD, "left_anti")
+        self.table.replace_days(untouched.unionByName(self._rows(lookup(dated, touched, PERIOD, "left_semi"))), due)
+
+    def _digests(self, samples: DataFrame) -> dict[str, tuple[str, str]]:
+        """For each day, the notes that stand for its timely samples and for its late ones, if it has any."""
+        timely, late = (digest("ts", "value", "received_at", where=which) for which in (~self._is_late, self._is_late))
+        days = samples.groupBy(day_name(period_start("ts", self._every))).agg(timely, F.nullif(late, F.lit("0")))
+        return {day: (f"{micros(self._every)} {built};", merged or "") for day, built, merged in days.collect()}
+
+    def _of_days(self, samples: DataFrame, days: Collection[str]) -> DataFrame:
+        """The readings of the periods that start on these days."""
+        nearby = readings(samples.where(near_days(days, self._every)))
+        dated = nearby.withColumn("period_start", period_start("ts", self._every))
+        return dated.where(day_name("period_start").isin(list(days)))
 
     def _rows(self, period_readings: DataFrame) -> DataFrame:
         marked_points = period_readings.groupBy(*SERIES, "ts").agg(

@@ -1,42 +1,43 @@
 """The time-series store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsloom.functions.tags import sorted_entries
 from opsloom.operators.rows import split_by
 from opsloom.plans.metrics.series import IS_FINITE, SERIES, points, readings
 from opsloom.session import in_parallel
+from opsloom.sources.daily import DailyTable, days_in
 from opsloom.sources.inputs import SCHEMAS
-from opsloom.sources.tables import Batch, KeyedTable, Table
-
-POINT_COLUMNS = "job string, instance string, metric string, label_text string, ts timestamp, value double"
+from opsloom.sources.tables import Batch, Table
 
 
 class MetricStore:
-    """One point per series and time, the greatest value ever delivered for it, and a quarantine."""
+    """One point per series and time, the greatest value ever delivered for it, and a quarantine.
+
+    `series` names a series by its `label_text` or by its `labels`, which are then stored as sorted entries.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.points = KeyedTable(spark, f"{path}/points", [*SERIES, "ts"], greatest=["value"])
-        self.points.create(POINT_COLUMNS)
+    def __init__(self, spark: SparkSession, path: str, series: Sequence[str] = SERIES):
+        self._series = series
         self.quarantine = Table(spark, f"{path}/quarantine")
         self.quarantine.create(SCHEMAS["metric_samples"])
+        self.points = DailyTable(spark, f"{path}/points")
+        self.points.create(self._as_points(self.quarantine.read()).schema)
 
     def ingest(self, samples: DataFrame, batch: Batch | None = None) -> None:
-        """Merge in the finite samples, however late they are, and quarantine the others."""
-        _, unusable = split_by(samples, F.expr(IS_FINITE))
-        in_parallel(
-            samples.sparkSession,
-            [
-                lambda: self.points.upsert(points(readings(samples)), batch),
-                lambda: self.quarantine.append(unusable, batch),
-            ],
-        )
+        """Merge the finite samples into their days, however late they are, and quarantine the others."""
+        usable, unusable = split_by(samples, F.expr(IS_FINITE))
+        writes = [lambda: self._merge(usable), lambda: self.quarantine.append(unusable, batch)]
+        in_parallel(samples.sparkSession, writes)
 
     def summary(self) -> DataFrame:
         """The number of points of each series, their span and the latest value."""
         return (
             self.points.read()
-            .groupBy(*SERIES)
+            .groupBy(*self._series)
             .agg(
                 F.count("*").alias("points"),
                 F.min("ts").alias("first_ts"),
@@ -44,3 +45,12 @@ class MetricStore:
                 F.max_by("value", "ts").alias("last_value"),
             )
         )
+
+    def _merge(self, samples: DataFrame) -> None:
+        # Taking the greatest value twice changes nothing, so a replayed batch needs no guard.
+        days = days_in(samples)
+        merged = points(self.points.read_days(days).unionByName(self._as_points(samples)), self._series)
+        self.points.replace_days(merged, dict.fromkeys(days, ""))
+
+    def _as_points(self, samples: DataFrame) -> DataFrame:
+        return readings(samples).withColumn("labels", sorted_entries("labels")).select(*self._series, "ts", "value")

@@ -2,13 +2,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from opsloom.functions.clock import MINUTE
 from opsloom.plans.logs import jobs
 from opsloom.plans.logs.shipping import ship_logs
-from opsloom.plans.registry import expected_sql
 from opsloom.plans.web.access import ACCESS_LOG
 from opsloom.sources.logfiles import read_logs
 from opsloom.sources.tables import ScreenedTable, Table
-from tests.support import assert_matches_sql, at, log_rows, rows
+from tests.support import EPOCH, FAR_FUTURE, at, log_rows, rows
 
 # All log lines, the damaged ones too, are made up for these tests.
 STAMP = "[2024-03-20 00:00:00] "
@@ -22,12 +22,26 @@ def test_rotation_keeps_fifteen_days_with_lines_and_compresses_thirteen(spark, i
 
     assert days == [(n, 1, state) for n, state in enumerate(["plain"] * 2 + ["compressed"] * 13 + ["removed"] * 5)]
     store = Table(spark, f"{out}/rotated")
-    assert rows(store.read().drop("day", "state")) == lines[:15]
-    files = sorted(Path(store.folders()[0]).glob("*/day=*/*.parquet"), key=lambda file: file.parent.name)
+    assert rows(store.read()) == lines[:15]
+    files = [file for folder in store.folders() for file in Path(folder).glob("*.parquet")]
     codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in files]
     assert codecs == ["ZSTD"] * 13 + ["UNCOMPRESSED"] * 2
 
 
+def test_rotation_writes_only_the_days_whose_lines_or_state_changed(spark, inputs, out):
+    def rotate(*days):
+        inputs.add("log_lines", [(next(ids), at(days=day), "nginx", None, ACCESS_LOG, "") for day in days])
+        jobs.log_rotation_daily(spark, inputs.dir, output_dir=out, keep=4)
+        return Table(spark, f"{out}/rotated").folders()
+
+    ids = iter(range(99))
+    before = rotate(0, 1, 2, 3, 4)
+    assert rotate() == before
+    # Day 0 goes, day 2 gets a late line, day 3 is compressed and day 5 is new.
+    assert [folder in before for folder in rotate(2, 5)] == [True, False, False, True, False]
+    assert rows(Table(spark, f"{out}/rotated").read(), "ts") == [(at(days=day),) for day in (1, 2, 2, 3, 4, 5)]
+
+
 def test_rotating_a_missing_log_is_no_error(spark, inputs, out):
     assert rows(jobs.log_rotation_daily(spark, inputs.dir, output_dir=out)) == []
     assert rows(Table(spark, f"{out}/rotated").read()) == []
@@ -40,11 +54,55 @@ def test_retention_keeps_rows_as_stored(spark, inputs, out):
     assert rows(Table(spark, f"{out}/kept").read()) == [young, young]
 
 
-def test_error_windows_ignore_arrival_order_and_redelivery(spark, inputs, out):
-    lines = log_rows("app", ["an ERROR", "fine", "error, error"] * 30, host=None)
-    for delivery in (lines[40:], lines[:50]):
+def test_error_windows_ignore_arrival_order_redelivery_and_odd_clocks(spark, inputs, out):
+    def line(line_id, moment, text="an ERROR"):
+        return line_id, moment, "app", None, "/log", text
+
+    twice = line(2, at(15), "error, error")
+    for delivery in ([line(9, FAR_FUTURE), twice], [line(8, EPOCH), line(3, at(0), "fine")], [line(1, at(0)), twice]):
         result = jobs.log_error_volume_stream(spark, inputs.add("log_lines", delivery), output_dir=out)
-    assert_matches_sql(result, expected_sql(jobs.log_error_volume_stream), inputs.dir)
+    assert rows(result, "window_start", "error_lines") == [
+        *((EPOCH - minutes * MINUTE, 1) for minutes in (45, 30, 15, 0)),
+        *zip(map(at, (-45, -30, -15, 0, 15)), (1, 2, 2, 2, 1)),
+        *((FAR_FUTURE - minutes * MINUTE, 1) for minutes in (45, 30, 15, 0)),
+    ]
+
+
+def test_volume_counts_each_id_once_in_bytes_and_by_the_hour(spark, inputs):
+    texts = [(0, "é ErRoR"), (59.99, "é ErRoR"), (1, ""), (60, "fine")]
+    lines = [(n, at(minute), "app", None, "/log", text) for n, (minute, text) in enumerate(texts)]
+    assert rows(jobs.log_volume(spark, inputs.add("log_lines", lines * 2))) == [
+        ("app", None, at(0), 3, 16, 2),
+        ("app", None, at(60), 1, 4, 0),
+    ]
+
+
+def test_a_search_needs_both_the_path_and_the_text_to_match(spark, inputs):
+    hit = "x upstream db timed out y"
+    texts = [hit, hit, "upstream db Connection refused", hit.upper(), "upstream  timed out"]
+    paths = ["/var/log/nginx/old/error.log", "/var/log/nginx/error.log.1", "/var/log/nginx/errorxlog"]
+    elsewhere = [line for n, path in enumerate(paths) for line in log_rows("nginx", [hit], path, first_id=10 + n)]
+    inputs.add("log_lines", log_rows("nginx", texts, "/var/log/nginx/.log", host=None) * 2 + elsewhere)
+    assert rows(jobs.log_search(spark, inputs.dir), "line_id", "host") == [(1, None), (2, None), (3, None)]
+
+
+def test_backup_lines_become_typed_events_or_are_quarantined(spark, inputs, out):
+    events = {
+        "Start of backup: /srv": ("started", None, None, None),
+        "SUCCESS: Created a.tar.gz (size: 4.0K)": ("created", "a.tar.gz", "4.0K", None),
+        "Old backups deleted: 12": ("deleted", None, None, 12),
+        "Old backups deleted: 1234567890": ("other", None, None, None),
+        "Backup completed successfully": ("completed", None, None, None),
+        "ERROR: Directory /srv is gone": ("error", None, None, None),
+        "": ("other", None, None, None),
+    }
+    malformed = ["", "[2024-02-30 00:00:00] Backup completed successfully", "tar: no space"]
+    lines = log_rows("backup", [STAMP + message for message in events] + malformed, host=None)
+    jobs.backup_log_table(spark, inputs.add("log_lines", lines * 2), output_dir=out)
+    table = ScreenedTable(spark, f"{out}/backup_log")
+    typed = rows(table.accepted(), "line_id", "event", "archive", "size_text", "deleted_archives")
+    assert [row[1:] for row in typed] == list(events.values())
+    assert rows(table.quarantined(), "raw_line") == [(line,) for line in malformed]
 
 
 def test_malformed_monitor_lines_are_quarantined(spark, inputs, out):

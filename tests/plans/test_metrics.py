@@ -9,7 +9,8 @@ from opsloom.plans.metrics.rollups import StoredRollup
 from opsloom.plans.metrics.store import MetricStore
 from opsloom.plans.registry import expected_sql
 from opsloom.sources.inputs import read_table
-from tests.support import assert_matches_sql, at, rows
+from opsloom.sources.tables import Table
+from tests.support import EPOCH, FAR_FUTURE, assert_matches_sql, at, rows
 
 UNUSABLE = [None, math.nan, math.inf, -math.inf]
 
@@ -67,9 +68,53 @@ def test_late_samples_are_merged_as_if_they_had_come_on_time(spark, inputs, out)
     stored.merge_late(samples)
     assert rows(stored.read(), *columns) == expected
 
-    stored.build(samples)
-    stored.merge_late(samples, received_since=at(120))
-    assert rows(stored.read(), *columns) == [expected[0], (at(60), 2, 3.0, "kept"), expected[2]]
+    interrupted = StoredRollup(spark, f"{out}/second/rollup", HOUR, MINUTE)
+    interrupted.build(samples)
+    assert rows(interrupted.read(), *columns) == [expected[0], (at(60), 2, 3.0, "kept")]
+    assert rows(jobs.metric_rollup_late_merge(spark, inputs.dir, output_dir=f"{out}/second"), *columns) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(jobs.metric_store_ingest, "points"), (jobs.metric_rollup_late_merge, "rollup")]
+)
+def test_a_new_day_and_a_late_sample_leave_other_days_as_they_are(spark, inputs, out, job, table):
+    day = 24 * 60
+    inputs.add("metric_samples", [sample(0, 1.0), sample(1, 2.0, delay_s=99), sample(day, 3.0), sample(day + 60, 1.0)])
+    job(spark, inputs.dir, output_dir=out)
+    stored = Table(spark, f"{out}/{table}")
+    untouched, touched = stored.folders()
+
+    inputs.add("metric_samples", [sample(day, 9.0, delay_s=90_000), sample(2 * day, 4.0)])
+    assert_matches_sql(job(spark, inputs.dir, output_dir=out), expected_sql(job), inputs.dir)
+    assert stored.folders()[0] == untouched
+    reclaimable = tuple(stored.superseded())
+    assert [folder.startswith(reclaimable) for folder in [touched, *stored.folders()]] == [True, False, False, False]
+
+
+def test_the_rollup_takes_one_point_per_time_and_periods_exclude_their_end(spark, inputs):
+    noise = [sample(1, value) for value in UNUSABLE] + [sample(0, 1.0, labels={"gone": None})]
+    inputs.add("metric_samples", [sample(0, 6.0), sample(0, 6.0), sample(4.999, 2.0), sample(5, 3.0), *noise])
+    assert rows(jobs.metric_rollup(spark, inputs.dir)) == [
+        ("app", "a:1", "hits_total", "", at(0), 2, 2.0, 4.0, 6.0, 2.0),
+        ("app", "a:1", "hits_total", "", at(5), 1, 3.0, 3.0, 3.0, 3.0),
+    ]
+
+
+def test_sliding_windows_reach_across_midnight_and_keep_odd_clocks(spark, inputs, out):
+    def dated(moment, value):
+        return sample((moment - at()) / MINUTE, value)
+
+    for delivery in ([dated(FAR_FUTURE, 1.0), sample(-1, 2.0)], [sample(1, 4.0)], [dated(EPOCH, 5.0), sample(1, 4.0)]):
+        result = jobs.metric_rollup_stream(spark, inputs.add("metric_samples", delivery), output_dir=out)
+    assert rows(result, "window_start", "readings", "mean_value") == [
+        (EPOCH - 5 * MINUTE, 1, 5.0),
+        (EPOCH, 1, 5.0),
+        (at(-10), 1, 2.0),
+        (at(-5), 2, 3.0),
+        (at(0), 1, 4.0),
+        (FAR_FUTURE - 5 * MINUTE, 1, 1.0),
+        (FAR_FUTURE, 1, 1.0),
+    ]
 
 
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, inputs):
@@ -106,3 +151,15 @@ def test_a_scrape_succeeded_if_any_of_its_rows_says_so(spark, inputs):
         "metric_samples", [sample(minute, value, "up") for minute, value in [(0, 0.0), (0, 1.0), (1, 0.0), (2, 0.5)]]
     )
     assert rows(jobs.scrape_target_status(spark, inputs.dir)) == [("app", "a:1", 2, 0.5, at(1), "DOWN", at(0))]
+
+
+def test_the_web_dashboard_spans_gaps_and_restarts_and_leaves_missing_figures_null(spark, inputs):
+    requests = [(59, 100.0), (60, 160.0), (60, 150.0), (61, math.nan), (62, 30.0)]
+    connections = [(60, 2.0), (60, 2.0), (61, 7.0), (62, None), (120, 1.0)]
+    for metric, values in {"nginx_http_requests_total": requests, "nginx_connections_active": connections}.items():
+        inputs.add("metric_samples", [sample(minute, value, metric, job="nginx") for minute, value in values])
+    assert rows(jobs.nginx_dashboard(spark, inputs.dir)) == [
+        ("a:1", at(0), None, None, None, None),
+        ("a:1", at(60), 90.0, 0.5, 4.5, 7.0),
+        ("a:1", at(120), None, None, 1.0, 1.0),
+    ]
