@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from opsloom.functions.text import render
-from opsloom.plans.intake.forms import read_fields
+from opsloom.operators.ranking import first_per_key
+from opsloom.plans.intake.forms import ARRIVAL, read_fields
 from opsloom.plans.intake.ledger import Ledger, as_sent, refusal
 from opsloom.session import cached, in_parallel
-from opsloom.sources.tables import Batch, KeyedTable
-from opsloom.streaming.runner import start_stream
+from opsloom.sources.tables import Batch, KeyedTable, Table
+from opsloom.streaming.runner import await_end, start_stream
 
 # The text of a notice to the support team.
 NOTICE = """🆕 New Support Request!
@@ -31,20 +32,47 @@ class IntakeDesk:
         self.outbox.create("email string, row_id bigint, notice string")
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", ["row_id"])
         self.quarantine.create("row_id bigint, polled_at timestamp, payload string, reason string")
+        self._waiting = Table(spark, f"{path}/waiting")
 
-    def start(self, form_rows: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Take in a stream of form rows, resuming where the last run stopped."""
-        return start_stream(form_rows, self.take_in, self._path, follow=follow)
+    def catch_up(self, form_rows: DataFrame) -> None:
+        """Take in all that a stream has brought since the last run, and only then announce it.
+
+        So the same requests win, under the same ids, however the backlog is cut into micro-batches.
+        """
+        if self.outbox.holds(self._announcement()):
+            # The last run stopped after its notices were out. Newer files must not change them.
+            self.announce()
+        await_end(start_stream(form_rows, self.take_in, self._path))
+        self.announce()
+
+    def follow(self, form_rows: DataFrame) -> StreamingQuery:
+        """After `catch_up`, poll the stream and announce after each poll, which must bring all that is new."""
+
+        def poll(rows: DataFrame, batch: Batch) -> None:
+            self.take_in(rows, batch)
+            self.announce()
+
+        return start_stream(form_rows, poll, self._path, follow=True)
 
     def take_in(self, form_rows: DataFrame, batch: Batch | None = None) -> None:
-        """Handle every row of one poll."""
+        """Quarantine the rows that cannot be stored, and let each email's earliest other row wait."""
         with cached(read_fields(form_rows).withColumn("reason", refusal())) as requests:
-            newcomers = self.ledger.newcomers(requests.where("reason IS NULL").drop("payload", "reason"))
-            notices = newcomers.select("email", "row_id", render(NOTICE).alias("notice"))
+            firsts = first_per_key(requests.where("reason IS NULL").drop("payload", "reason"), ["email"], ARRIVAL)
             refused = requests.where("reason IS NOT NULL").select("row_id", "polled_at", "payload", "reason").distinct()
             in_parallel(
                 form_rows.sparkSession,
-                [lambda: self.outbox.upsert(notices, batch), lambda: self.quarantine.upsert(refused, batch)],
+                [lambda: self._waiting.append(firsts, batch), lambda: self.quarantine.upsert(refused, batch)],
             )
-        # The ledger goes last: until it has the emails, a replay finds the same newcomers and notices.
+
+    def announce(self) -> None:
+        """Write a notice and a ledger row for the first waiting request of each unknown email."""
+        if not self._waiting.folders():
+            return
+        batch, newcomers = self._announcement(), self.ledger.newcomers(self._waiting.read())
+        self.outbox.upsert(newcomers.select("email", "row_id", render(NOTICE).alias("notice")), batch)
+        # Until the ledger has the emails, a second attempt finds the same newcomers and notices.
         self.ledger.insert(as_sent(newcomers), batch)
+        self._waiting.clear()
+
+    def _announcement(self) -> Batch:
+        return Batch("waiting", self._waiting.version())

@@ -10,8 +10,8 @@ from opsloom.plans import defaults
 from opsloom.plans.intake import classifier, forms, reports
 from opsloom.plans.intake.desk import IntakeDesk
 from opsloom.plans.intake.ledger import Ledger, as_sent, storable_requests
-from opsloom.session import cached, checkpoint, scratch_dir
-from opsloom.sources.inputs import read_new_rows, read_table
+from opsloom.session import cached, checkpoint, scratch_dir, settings
+from opsloom.sources.inputs import BATCH_BYTES_SETTING, read_new_rows, read_table
 from opsloom.sources.tables import ScreenedTable, replace_tables
 from opsloom.streaming.runner import await_end
 
@@ -103,5 +103,9 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_intake(spark: SparkSession, data_dir: str, output_dir: str | None, follow: bool) -> IntakeDesk:
     desk = IntakeDesk(spark, output_dir or scratch_dir(spark))
-    await_end(desk.start(read_new_rows(spark, data_dir, "form_rows"), follow))
+    desk.catch_up(read_new_rows(spark, data_dir, "form_rows"))
+    if follow:
+        with settings(spark, {BATCH_BYTES_SETTING: ""}, force=True):
+            whole_polls = read_new_rows(spark, data_dir, "form_rows")
+        await_end(desk.follow(whole_polls))
     return desk

@@ -22,6 +22,9 @@ LEDGER_COLUMNS = """
 # The form fields that the ledger keeps, with the most characters that each may have.
 MAX_LENGTHS = {"email": 255, "name": 255, "request_type": 100, "priority": 50}
 
+# The ledger is stored in this many parts by a hash of the email, and a poll reads only those of its emails.
+BUCKETS = 16
+
 
 def refusal() -> Column:
     """Why the ledger cannot store a request; null if it can."""
@@ -46,23 +49,31 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str):
         self._schema = StructType.fromDDL(LEDGER_COLUMNS)
-        self._table = Table(spark, path)
-        self._table.create(self._schema)
+        self._table = Table(spark, path, partition_by=["bucket"])
+        self._table.create(f"{LEDGER_COLUMNS}, bucket int")
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._table.read()
+        return self._table.read().drop("bucket")
 
     def newcomers(self, requests: DataFrame) -> DataFrame:
         """The first request of each email that the ledger lacks, as of now."""
-        return checkpoint(first_seen(requests, self.read(), ["email"], ARRIVAL))
+        known = self._table.read()
+        if self._table.folders():
+            known = known.where(F.col("bucket").isin(requests.agg(F.collect_set(_bucket())).first()[0]))
+        return checkpoint(first_seen(requests, known, ["email"], ARRIVAL))
 
     def insert(self, newcomers: DataFrame, batch: Batch | None = None) -> None:
-        """Store newcomers that have a status and a time, under the next ids."""
-        last_id = self.read().agg(F.max("id")).first()[0] or 0
-        self._table.append(assign_ids(newcomers, "id", ARRIVAL, last_id + 1).select(self._schema.names), batch)
+        """Store newcomers that have a status and a time, under the next ids. The last id is noted with them."""
+        last_id = self._table.notes().get("last_id", 0)
+        numbered = assign_ids(newcomers, "id", ARRIVAL, last_id + 1).select(*self._schema.names, _bucket())
+        self._table.append(numbered, batch, {"last_id": last_id + newcomers.count()})
 
     def merge(self, requests: DataFrame, now: datetime) -> None:
         """Insert the requests of unknown emails. An omitted status is `pending`, an omitted time `now`."""
         defaults = {"status": F.lit("pending"), "created_at": F.lit(now)}
         self.insert(apply_defaults(self.newcomers(requests), defaults))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("email"), F.lit(BUCKETS)).alias("bucket")

@@ -1,6 +1,7 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsloom.plans import defaults
@@ -9,7 +10,8 @@ from opsloom.plans.intake.classifier import described_requests
 from opsloom.plans.intake.desk import IntakeDesk
 from opsloom.plans.intake.forms import FIELDS, REQUEST_TYPES
 from opsloom.plans.intake.ledger import Ledger
-from opsloom.sources.inputs import read_new_rows, read_table
+from opsloom.session import settings
+from opsloom.sources.inputs import BATCH_BYTES_SETTING, read_new_rows, read_table
 from opsloom.sources.tables import ScreenedTable, Table
 from tests.support import at, crashing, rows
 
@@ -51,6 +53,20 @@ def test_each_email_passes_once_across_polls_and_restarts(spark, inputs, out):
     assert rows(desk.quarantine.read(), "row_id", "reason") == [(2, "priority is too long"), (8, "no email")]
 
 
+@pytest.mark.parametrize(("batch_bytes", "crash_in"), [("", None), ("1", None), ("1", (Table, "clear"))])
+def test_a_backlog_in_reverse_order_gives_one_result_for_any_batch_size(spark, inputs, out, batch_bytes, crash_in):
+    for row_id, email in [(3, "a"), (2, "b"), (1, "a")]:
+        inputs.add("form_rows", [form(row_id, row_id, email)])
+    with settings(spark, {BATCH_BYTES_SETTING: batch_bytes}):
+        if crash_in:
+            with crashing(*crash_in):
+                jobs.intake_stream_ledger(spark, inputs.dir, output_dir=out)
+        ledger = jobs.intake_stream_ledger(spark, inputs.dir, output_dir=out)
+    assert rows(ledger, "id", "email", "created_at") == [(1, "a", at(1)), (2, "b", at(2))]
+    assert rows(IntakeDesk(spark, out).outbox.read(), "email", "row_id") == [("a", 1), ("b", 2)]
+    assert Table(spark, f"{out}/ledger").notes() == {"last_id": 2}
+
+
 def test_a_stop_between_outbox_and_ledger_repeats_no_notice(spark, inputs, out):
     inputs.add("form_rows", [form(1, 0, "a@example.com", name="O'Neil {email}", priority=3)])
     with crashing(Ledger, "insert"):
@@ -74,7 +90,7 @@ def test_a_stop_between_outbox_and_ledger_repeats_no_notice(spark, inputs, out):
 def test_a_following_intake_keeps_polling(spark, inputs, out):
     desk = IntakeDesk(spark, out)
     inputs.add("form_rows", [form(1, 0, "a@example.com")])
-    query = desk.start(read_new_rows(spark, inputs.dir, "form_rows"), follow=True)
+    query = desk.follow(read_new_rows(spark, inputs.dir, "form_rows"))
     try:
         while not query.lastProgress:
             assert not query.awaitTermination(1)
@@ -151,3 +167,13 @@ def test_the_classifier_looks_at_the_description_alone_and_always_answers(spark,
     ]
     untrained = jobs.request_type_classifier(spark, inputs.dir, train_before=at(0))
     assert rows(untrained, "predicted_type") == [(None,)] * 5
+
+
+def test_an_email_is_new_on_the_day_of_its_first_storable_row(spark, inputs):
+    late = [form(1, 0, "a"), form(1, 0, "a"), form(2, 0, "A"), form(3, 0, "b", priority=None), form(4, 0, "b")]
+    inputs.add("form_rows", [*late, form(9, -1, "a"), form(8, -1, "A", name="x" * 256), form(7, -1, "")])
+    assert rows(jobs.intake_daily_volume(spark, inputs.dir)) == [
+        (at(-1).date(), "Billing", "Low", 1, 1),
+        (at(0).date(), "Billing", None, 1, 1),
+        (at(0).date(), "Billing", "Low", 3, 1),
+    ]
