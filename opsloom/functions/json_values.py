@@ -5,7 +5,8 @@ types: a value of another type than the one asked for counts as absent.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 Scalar = str | int | float | bool | None
 
+_MAX_DIGITS = 38
+
 _COMPARISONS = {"eq": operator.eq, "gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
 
 
@@ -34,15 +37,20 @@ def as_string(value: Column) -> Column:
 def as_whole_number(value: Column) -> Column:
     """A JSON number whose value is whole and fits 64 bits (3, 3.0 or 3e0), else null."""
     whole = value.try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(_is_number(value) & (value.try_cast("decimal(38,18)") == whole), whole)
+    spark_type = F.schema_of_variant(value)
+    # A decimal's type counts no trailing zeros, so it tells whether there is a fraction, however small.
+    is_whole = F.when(spark_type == "DOUBLE", value.try_cast("double") % 1 == 0).otherwise(
+        (spark_type == "BIGINT") | spark_type.like("DECIMAL(%,0)")
+    )
+    return F.when(is_whole, whole)
 
 
 def compare(value: Column, op: str, operand: Scalar | Sequence[Scalar]) -> Column:
     """Test a value with `eq`, `ne`, `gt`, `gte`, `lt`, `lte` or `in`. The result is never null.
 
     Only values of the operand's type can match, except that `ne` matches all that `eq` does not.
-    Numbers compare by value, to 18 decimal places, and strings by code point. `None` equals both
-    a JSON null and a missing value.
+    Numbers compare by value and strings by code point. `None` equals both a JSON null and a missing
+    value. Spark reads a number with an exponent, or with over 38 digits, as the nearest double.
     """
     if op == "ne":
         return ~compare(value, "eq", operand)
@@ -59,10 +67,28 @@ def compare(value: Column, op: str, operand: Scalar | Sequence[Scalar]) -> Colum
     elif isinstance(operand, bool):
         outcome = (F.schema_of_variant(value) == "BOOLEAN") & holds(value.try_cast("boolean"), operand)
     else:
-        exact, huge = value.try_cast("decimal(38,18)"), value.try_cast("double")
-        outcome = _is_number(value) & F.coalesce(holds(exact, operand), holds(huge, operand))
+        outcome = _compare_number(value, holds, Decimal(str(operand)))
     return F.coalesce(outcome, F.lit(False))
 
 
-def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+def _compare_number(value: Column, holds: Callable, operand: Decimal) -> Column:
+    """Compare without rounding; null if the value is no number.
+
+    No decimal type holds every JSON number. But a value with more or fewer digits before its point than
+    the operand is decided by that alone, and any other fits the type that has just those digits.
+    """
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    nearest = value.try_cast("double")
+    whole_digits = max(operand.adjusted() + 1, 0) if operand else 0
+    if not operand.is_finite() or whole_digits - min(operand.as_tuple().exponent, 0) > _MAX_DIGITS:
+        return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), holds(nearest, float(operand)))
+
+    def with_digits(number: Column, digits: int) -> Column:
+        return number.try_cast(f"decimal({_MAX_DIGITS},{_MAX_DIGITS - digits})")
+
+    exact = holds(with_digits(value, whole_digits), with_digits(F.lit(f"{operand:f}"), whole_digits))
+    if whole_digits:
+        exact = F.when(with_digits(value, whole_digits - 1).isNotNull(), holds(0, operand)).otherwise(exact)
+    return F.when(kind == "DOUBLE", holds(nearest, float(operand))).when(
+        kind.isin("BIGINT", "DECIMAL"), F.coalesce(exact, holds(nearest, 0))
+    )

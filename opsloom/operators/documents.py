@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.json_values import as_string, compare
 from opsloom.operators.rows import compute_once
+from opsloom.session import REPEATED_NAMES_SETTING
+
+# A string, a bracket, a comma, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
 
 
 def parse_objects(df: DataFrame, text: str) -> DataFrame:
     """Add `fields`, which is null unless the column `text` holds exactly one strict JSON object.
 
-    Of a repeated name the last counts. Spark offers that only as a session setting, which is set here.
+    Of a repeated name the last counts. Spark offers that only as a session setting, which must still hold
+    when the result is computed. `build_session` sets it; a session that has no value for it gets it here.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    conf = df.sparkSession.conf
+    if conf.get(REPEATED_NAMES_SETTING, None) is None:
+        conf.set(REPEATED_NAMES_SETTING, "true")
     # Spark's parser ignores whatever follows the first value. Parsing the text in an array, followed
     # by its own hash, shows whether the parser got past it cleanly.
     wrapped = compute_once(df, _wrapped=F.expr(f"try_parse_json('[' || `{text}` || ',' || xxhash64(`{text}`) || ']')"))
@@ -52,7 +59,28 @@ def extract_strings(df: DataFrame, text: str, columns: Mapping[str, str]) -> Dat
     return compute_once(parse_objects(df, text), **strings).drop("fields")
 
 
-def with_fields(values: Mapping[str, Any]) -> Column:
-    """`fields` with the given ones set or added, and all others as they are."""
-    changes = F.parse_json(F.lit(json.dumps(dict(values), allow_nan=False))).cast("map<string,variant>")
-    return F.map_zip_with("fields", changes, lambda _, old, new: F.coalesce(new, old))
+def with_fields(text: str, values: Mapping[str, Any]) -> Column:
+    """The JSON object in the column `text` with the given fields set or added. All others keep their exact text."""
+    names = F.lit(list(values))
+    kept = F.filter(_members(text), lambda member: ~F.arrays_overlap(F.json_object_keys(_braced(member)), names))
+    changes = [json.dumps({name: value}, allow_nan=False)[1:-1] for name, value in values.items()]
+    return _braced(F.array_join(F.concat(kept, F.lit(changes)), ","))
+
+
+def _members(text: str) -> Column:
+    """The text of a valid JSON object, cut at the commas of its top level."""
+
+    def mark(so_far: Column, token: Column) -> Column:
+        depth = so_far.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        # Valid JSON holds no raw NUL.
+        marked = F.when((token == ",") & (depth == 0), "\0").otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(so_far.text, marked).alias("text"))
+
+    inside = F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    marked = F.aggregate(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), start, mark).text
+    return F.array_remove(F.split(marked, "\0"), "")
+
+
+def _braced(members: Column) -> Column:
+    return F.concat(F.lit("{"), members, F.lit("}"))

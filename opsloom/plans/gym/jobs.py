@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.json_values import as_string
-from opsloom.operators.documents import field, matches, with_fields
+from opsloom.operators.documents import field, matches, parse_objects, with_fields
 from opsloom.operators.mutation import delete_one, update_one
 from opsloom.plans import defaults
 from opsloom.plans.gym import memberships, search
@@ -75,15 +75,15 @@ def gym_update_one(
 
     Writes the whole collection to `memberships`. Returns each document's type and whether it changed.
     """
-    changed = with_fields({"type": new_type})
     documents = update_one(
         search.collection(_rows(spark, data_dir), "memberships").withColumn("updated", F.lit(False)),
-        {"fields": changed, "body": F.to_json(changed), "updated": F.lit(True)},
+        {"body": with_fields("body", {"type": new_type}), "updated": F.lit(True)},
         matches("client_id", "eq", client_id) & matches("type", "eq", old_type),
         "doc_id",
     )
-    Table(spark, f"{output_dir or scratch_dir(spark)}/memberships").replace(documents.drop("fields", "updated"))
-    return documents.select(
+    documents = checkpoint(documents.drop("fields"))
+    Table(spark, f"{output_dir or scratch_dir(spark)}/memberships").replace(documents.drop("updated"))
+    return parse_objects(documents, "body").select(
         "doc_id", as_string(field("type")).alias("membership_type"), F.size("fields").alias("field_count"), "updated"
     )
 

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A JSON object may repeat a name, and the last counts.
+    REPEATED_NAMES_SETTING: "true",
     # Lets Spark clear its own checkpoints once they are out of use, which a long-lived stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job of many steps outgrows the default of 100, and would compile them anew for each micro-batch.

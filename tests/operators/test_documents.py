@@ -1,4 +1,7 @@
 import json
+import operator
+from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +97,25 @@ def test_json_types(spark):
 
 def test_setting_fields_keeps_all_others(spark):
     document = {"type": "old", "age": "35", "part": 30.5, "gone": None, "nested": {"list": [1, None]}}
-    changed = F.to_json(with_fields({"type": "new", "added": None}))
+    changed = with_fields("body", {"type": "new", "added": None})
     [(body,)] = rows(parse_objects(bodies(spark, [json.dumps(document)]), "body"), changed)
     assert json.loads(body) == {**document, "type": "new", "added": None}
+
+
+def test_setting_a_field_keeps_the_exact_text_of_the_others(spark):
+    others = f'"huge": 1e400, "long": {"1234567" * 6}, "in": {{"type": [1, "],\\""]}}'
+    texts = ['{ "typ\\u0065": 1,' + others + ',"type": 2}', " { } "]
+    changed = rows(bodies(spark, texts), "n", with_fields("body", {"type": "new"}))
+    assert changed == [(0, "{" + others + ',"type": "new"}'), (1, '{"type": "new"}')]
+
+
+def test_numbers_are_not_rounded_before_they_are_compared(spark):
+    texts = ["30.0000000000000000001", "3.0000000000000000001", "3." + "0" * 30, "9." + "9" * 37, "30", "3e0", "300.0"]
+    texts += ["0." + "0" * 36 + "1", "0", "0.5", "9" * 38, str(2**63 - 1), "1e400"]
+    texts += [f"-{text}" for text in texts]
+    cases = list(product(["eq", "gt", "lt"], [0, 3, 10, 30, -30, 0.5, 2**63 - 2, 1e50]))
+    parsed = parse_objects(bodies(spark, [f'{{"x": {text}}}' for text in texts]), "body")
+    found = rows(parsed, "n", as_whole_number(field("x")), F.array(*(matches("x", *case) for case in cases)))
+    for (_, whole, outcomes), value in zip(found, map(Fraction, texts), strict=True):
+        assert whole == (value if value.denominator == 1 and abs(value) < 2**63 else None)
+        assert outcomes == [getattr(operator, op)(value, operand) for op, operand in cases]

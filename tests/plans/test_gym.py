@@ -76,3 +76,12 @@ def test_memberships_meet_clients_by_whole_number_ids(spark, inputs):
         (14, 2, "unknown_client"),
         (15, None, "no_client_id"),
     ]
+
+
+def test_find_one_takes_the_lowest_matching_id_and_gives_no_row_without_a_match(spark, inputs):
+    add(inputs, "clients", [{"age": 31}, {"age": 31}], first_id=20)
+    add(inputs, "clients", [{"age": 30}, {"age": "35"}, None, [{"age": 40}], {"age": 30.5}])
+    add(inputs, "workouts", [{"difficulty": "Medium"}, {"age": 50}], first_id=-9)
+    add(inputs, "memberships", [{"client_id": "3"}, {"client_id": 3.0}, {"client_id": 3}], first_id=30)
+    found = jobs.gym_find_one(spark, inputs.dir)
+    assert rows(found, "collection_name", "doc_id") == [("clients", 5), ("memberships", 31)]
