@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 # The task functions below travel with the job, so executors need no copy of this package.
@@ -33,13 +33,19 @@ class Model:
     """How to reach a model.
 
     `connect` runs once in each task, so the client itself need not be picklable. At most `tasks`
-    times `calls_per_task` requests are open at once; without `tasks`, the input's partitions decide.
+    times `calls_per_task` requests are open at once; without `tasks`, there is one for each core.
     """
 
     connect: Callable[[], Client]
     timeout_s: float = 60.0
     tasks: int | None = None
     calls_per_task: int = 1
+    # Answers are stored after about this many calls in a row, and a crash repeats no more.
+    calls_per_commit: int = 2000
+
+    def task_count(self, spark: SparkSession) -> int:
+        """The number of tasks that make calls."""
+        return self.tasks or spark.sparkContext.defaultParallelism
 
 
 def call_model(prompts: DataFrame, model: Model) -> DataFrame:
@@ -50,7 +56,7 @@ def call_model(prompts: DataFrame, model: Model) -> DataFrame:
     """
     kept = [column for column in prompts.schema if column.name not in Prompt._fields]
     schema = StructType([*kept, StructField("answer", StringType()), StructField("error", StringType())])
-    spread = prompts.repartition(model.tasks) if model.tasks else prompts
+    spread = prompts.repartition(model.task_count(prompts.sparkSession))
     return spread.mapInArrow(partial(_call_for_batches, model), schema)
 
 

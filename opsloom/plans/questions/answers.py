@@ -1,5 +1,6 @@
 """Getting answers, and keeping them so that no question is paid for twice."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from opsloom.operators.inference import Model, call_model
 from opsloom.plans.questions.clients import HostedClient, LocalClient
 from opsloom.plans.questions.prompts import Style, prompt_columns
 from opsloom.plans.questions.validation import validate_requests
-from opsloom.sources.tables import Batch, KeyedTable
+from opsloom.session import scratch_dir
+from opsloom.sources.tables import Batch, KeyedTable, Table
 
 ANSWER_COLUMNS = """
     request_id bigint, received_at timestamp, status string, question string, answer string, error string"""
@@ -46,8 +48,15 @@ class AnswerTable:
         return self._table.read()
 
     def add(self, requests: DataFrame, batch: Batch | None = None) -> None:
-        """Store an outcome for each of these new requests."""
-        self._table.upsert(answer_questions(requests, self._model, self._style), batch)
+        """Store an outcome for each of these new requests, chunk by chunk. A replay skips the finished chunks."""
+        spark, model = requests.sparkSession, self._model
+        chunks = math.ceil(requests.count() / (model.task_count(spark) * model.calls_per_task * model.calls_per_commit))
+        waiting = requests.withColumn("chunk", F.pmod(F.hash("request_id"), F.lit(max(chunks, 1))))
+        if chunks > 1:
+            waiting = Table(spark, scratch_dir(spark), partition_by=["chunk"]).replace(waiting)
+        for chunk in range(chunks):
+            answers = answer_questions(waiting.where(F.col("chunk") == chunk), model, self._style)
+            self._table.upsert(answers, batch and Batch(f"{batch.stream_id}/{chunk}", batch.number))
 
     def fill(self, requests: DataFrame) -> None:
         """Store an outcome for each request that has none yet or whose call failed."""
@@ -57,8 +66,8 @@ class AnswerTable:
 def configured_model(spark: SparkSession) -> tuple[Model, Style] | None:
     """The model named by the settings `provider`, `url` and `name` under `spark.opsloom.model`, if any.
 
-    `timeoutSeconds`, `tasks` and `callsPerTask` are optional. No provider is ever assumed, so a
-    missing or misspelt setting cannot send questions to a service that nobody chose.
+    `timeoutSeconds`, `tasks`, `callsPerTask` and `callsPerCommit` are optional. No provider is ever
+    assumed, so a missing or misspelt setting cannot send questions to a service that nobody chose.
     """
 
     def setting(name: str) -> str | None:
@@ -75,5 +84,6 @@ def configured_model(spark: SparkSession) -> tuple[Model, Style] | None:
         timeout_s=float(setting("timeoutSeconds") or Model.timeout_s),
         tasks=int(setting("tasks") or 0) or None,
         calls_per_task=int(setting("callsPerTask") or Model.calls_per_task),
+        calls_per_commit=int(setting("callsPerCommit") or Model.calls_per_commit),
     )
     return model, style

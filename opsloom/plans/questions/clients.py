@@ -7,8 +7,9 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import IO
 
 from pyspark import cloudpickle
 
@@ -20,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The pauses, in seconds, before new attempts at a request that met a rate limit or a server error.
 RETRY_PAUSES = (1, 4, 16)
 
+# Opens a request in place of `urlopen`, for instance through a proxy or with a client certificate.
+Transport = Callable[..., IO[bytes]]
+
 
 @dataclass(frozen=True)
 class HostedClient:
@@ -28,6 +32,7 @@ class HostedClient:
     url: str
     model: str
     key_variable: str = "OPSLOOM_MODEL_API_KEY"
+    transport: Transport | None = None
 
     def __call__(self, prompt: Prompt, timeout_s: float) -> object:
         request = {
@@ -37,7 +42,7 @@ class HostedClient:
             "messages": [{"role": "user", "content": prompt.user_text}],
         }
         headers = {"x-api-key": os.environ[self.key_variable], "anthropic-version": "2023-06-01"}
-        block = _post(f"{self.url}/v1/messages", request, headers, timeout_s)["content"][0]
+        block = _post(f"{self.url}/v1/messages", request, headers, timeout_s, self.transport)["content"][0]
         return block["text"] if block["type"] == "text" else block
 
 
@@ -47,10 +52,11 @@ class LocalClient:
 
     url: str
     model: str
+    transport: Transport | None = None
 
     def __call__(self, prompt: Prompt, timeout_s: float) -> object:
         request = {"model": self.model, "prompt": prompt.user_text, "stream": False}
-        return _post(f"{self.url}/api/generate", request, {}, timeout_s)["response"]
+        return _post(f"{self.url}/api/generate", request, {}, timeout_s, self.transport)["response"]
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,7 @@ class UnavailableClient:
         raise ConnectionError(self.reason)
 
 
-def _post(url: str, body: dict, headers: Mapping[str, str], timeout_s: float) -> dict:
+def _post(url: str, body: dict, headers: Mapping[str, str], timeout_s: float, transport: Transport | None) -> dict:
     request = urllib.request.Request(url, json.dumps(body).encode(), {"content-type": "application/json"})
     for name, value in headers.items():
         # A redirect must not carry the key to another host.
@@ -89,7 +95,7 @@ def _post(url: str, body: dict, headers: Mapping[str, str], timeout_s: float) ->
     pauses = list(RETRY_PAUSES)
     while True:
         try:
-            with urllib.request.urlopen(request, timeout=timeout_s) as response:
+            with (transport or urllib.request.urlopen)(request, timeout=timeout_s) as response:
                 return json.load(response)
         except urllib.error.HTTPError as error:
             if not pauses or (error.code != 429 and error.code < 500):

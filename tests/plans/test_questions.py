@@ -2,15 +2,19 @@ import io
 import json
 import urllib.error
 import urllib.request
+from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark import TaskContext
 
 from opsloom.operators.inference import Model, Prompt
 from opsloom.plans.questions import clients, jobs
-from opsloom.plans.questions.answers import configured_model
+from opsloom.plans.questions.answers import PROVIDERS, configured_model
 from opsloom.plans.questions.prompts import CHAT_INSTRUCTION, PLAIN_PREAMBLE
 from opsloom.session import settings
-from tests.support import at, rows
+from opsloom.sources.tables import KeyedTable, read_output
+from tests.support import at, crashing, rows
 
 
 # All questions, replies and keys are made up for these tests.
@@ -69,6 +73,37 @@ def test_a_failure_affects_only_its_row_and_only_it_is_asked_again(spark, inputs
     assert [answer for _, answer in rows(second, "request_id", "answer")] == [sent, "", "", None]
 
 
+def test_prompts_hold_each_valid_question_verbatim(spark, inputs):
+    question = ' {x} %s "é"\n'
+    ask(inputs, [{"question": question}, {"question": question}, {"question": ""}, None])
+    assert rows(jobs.ask_build_prompts(spark, inputs.dir)) == [
+        (request_id, *prompt)
+        for request_id in (1, 2)
+        for prompt in [("chat", CHAT_INSTRUCTION, question, 1024), ("plain", None, PLAIN_PREAMBLE + question, None)]
+    ]
+
+
+def test_one_input_file_is_answered_by_a_task_on_every_core(spark, inputs):
+    cores = spark.sparkContext.defaultParallelism
+    naming_its_task = Model(lambda: lambda *_: str(TaskContext.get().partitionId()))
+    answers = jobs.ask_answer_batch(spark, ask(inputs, [{"question": "x"}] * 2 * cores), model=naming_its_task)
+    assert len(set(rows(answers, "answer"))) == cores
+
+
+@pytest.mark.parametrize("job", [jobs.ask_answer_batch, jobs.ask_answer_stream])
+def test_a_crash_loses_only_the_open_chunk(spark, inputs, out, job):
+    def run(reply):
+        model = Model(lambda: lambda *_: reply, tasks=1, calls_per_commit=10)
+        return Counter(answer for (answer,) in rows(job(spark, inputs.dir, output_dir=out, model=model), "answer"))
+
+    ask(inputs, [{"question": "x"}] * 30)
+    with crashing(KeyedTable, "upsert", after=2):
+        run("first")
+    stored = read_output(spark, f"{out}/answers").count()
+    assert 10 < stored < 30
+    assert run("second") == {"first": stored, "second": 30 - stored}
+
+
 def test_the_stream_answers_each_request_once_however_late(spark, inputs, out):
     jobs.ask_answer_stream(spark, ask(inputs, [{"question": "crash"}]), output_dir=out, model=echoing_model())
     ask(inputs, [None, {"question": "late"}], first_id=2)
@@ -154,6 +189,19 @@ def test_a_bad_request_is_not_retried_and_server_errors_not_forever(spark, servi
     assert len(requests) == len(codes)
 
 
+def test_a_configured_provider_answers_through_spark(spark, inputs, monkeypatch):
+    def transport(request, timeout):
+        """Stands in for the network inside the tasks."""
+        return io.BytesIO(json.dumps({"response": f"{request.full_url} {timeout} {request.data.decode()}"}).encode())
+
+    monkeypatch.setitem(PROVIDERS, "local", (partial(clients.LocalClient, transport=transport), "plain"))
+    chosen = {"provider": "local", "url": "http://model.invalid", "name": "small", "timeoutSeconds": "5"}
+    with settings(spark, {f"spark.opsloom.model.{key}": value for key, value in chosen.items()}):
+        answers = jobs.ask_model_answers(spark, ask(inputs, [{"question": "hello"}]))
+    sent = json.dumps({"model": "small", "prompt": PLAIN_PREAMBLE + "hello", "stream": False})
+    assert rows(answers, "status", "answer") == [("answered", f"http://model.invalid/api/generate 5.0 {sent}")]
+
+
 def test_a_misspelt_provider_is_an_error(spark):
     with pytest.raises(ValueError, match="hosted, local"):
         connect(spark, "locla")
