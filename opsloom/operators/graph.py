@@ -1,12 +1,14 @@
 """Walks along directed edges, held as rows of `src` and `dst`."""
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.operators.joins import lookup
-from opsloom.session import checkpoint, in_parallel
+from opsloom.operators.rows import union_all
+from opsloom.session import checkpoint, in_parallel, stage
 
 # Edges are joined into longer strides only while that leaves at most this many times their first number.
 MAX_EDGE_GROWTH = 4
@@ -47,6 +49,67 @@ def follow_links(links: DataFrame, heads: DataFrame, max_length: int) -> DataFra
     return reached
 
 
+def longest_walks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each `node`, the `length` of the longest walk that starts there; null if a walk can reach a cycle.
+
+    Each pass measures walks up to a greater bound, and it is over once no further node falls short of that.
+    """
+    lengths, endless = nodes.selectExpr("node", "0L AS value"), None
+    for strides, stride, bound in _growing_strides(edges):
+        lengths = _pull(lengths, strides, f"value + {stride}")
+        endless, before = lengths.where(f"value = {bound}").count(), endless
+        if endless in (0, before):
+            return lengths.selectExpr("node", f"nullif(value, {bound}) AS length")
+
+
+def nodes_on_cycles(edges: DataFrame) -> DataFrame:
+    """Every `node` from which a walk leads back to it.
+
+    Nodes are ranked by hash, and each learns the highest that it reaches and the highest that reaches it.
+    Where these are the same, the node shares a strong component with that one. An edge whose ends learn
+    different pairs is on no cycle. What is still undecided is ranked anew, and shrinks geometrically.
+    """
+    found = [edges.where("src = dst").selectExpr("src AS node")]
+    # Most nodes that are on no cycle cannot be reached from one either, and those are cheap to find.
+    reached = longest_walks(_ends(edges), _reversed(edges)).where("length IS NULL")
+    edges = stage(lookup(_simple(edges), reached.selectExpr("node AS src"), ["src"], "left_semi"))
+    while not edges.isEmpty():
+        ranks = _ends(edges).selectExpr("node", f"struct(xxhash64(node, {len(found)}) AS draw, node) AS value")
+        directions = [edges, _reversed(edges)]
+        ahead, behind = in_parallel(edges.sparkSession, [partial(_highest_reached, ranks, way) for way in directions])
+        pairs = ahead.toDF("node", "ahead").join(behind.toDF("node", "behind"), "node")
+        labelled = lookup(edges, pairs.withColumnRenamed("node", "src"), ["src"], "inner")
+        alike = stage(lookup(labelled, pairs.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "semi"))
+        found.append(alike.where("ahead = behind").selectExpr("src AS node"))
+        edges = alike.where("ahead != behind").select("src", "dst")
+    return union_all(found).distinct()
+
+
+def _highest_reached(values: DataFrame, edges: DataFrame) -> DataFrame:
+    for strides, _, _ in _growing_strides(edges):
+        values, before = _pull(values, strides, "value"), values
+        if values.exceptAll(before).isEmpty():
+            return values
+
+
+def _pull(values: DataFrame, strides: DataFrame, arriving: str) -> DataFrame:
+    """Give each node the greatest of its own `value` and of those `arriving` from the ends of its strides."""
+    ends = lookup(strides, values.withColumnRenamed("node", "dst"), ["dst"], "inner")
+    offers = values.unionByName(ends.selectExpr("src AS node", f"{arriving} AS value"))
+    return stage(offers.groupBy("node").agg(F.max("value").alias("value")))
+
+
+def _growing_strides(edges: DataFrame) -> Iterator[tuple[DataFrame, int, int]]:
+    """Without end: the ends of all walks of one length, that length, and the sum of the lengths so far."""
+    strides, stride, total = stage(edges.select("src", "dst").distinct()), 1, 0
+    budget = MAX_EDGE_GROWTH * strides.count()
+    while True:
+        total += stride
+        yield strides, stride, total
+        if _two_step_count(strides) <= budget:
+            strides, stride = stage(_two_steps(strides).distinct()), 2 * stride
+
+
 def _advance(found: DataFrame, strides: DataFrame, stride: int) -> DataFrame:
     arrivals = lookup(strides, found.withColumnRenamed("node", "dst"), ["dst"], "inner")
     return checkpoint(
@@ -58,16 +121,29 @@ def _advance(found: DataFrame, strides: DataFrame, stride: int) -> DataFrame:
 
 
 def _lengthen(found: DataFrame, strides: DataFrame, stride: int, budget: int) -> tuple[DataFrame, int]:
-    """The strides of the nodes still to be found, doubled if their number, known from the degrees, allows it."""
+    """The strides of the nodes still to be found, doubled if the budget allows it."""
     remaining = lookup(strides, found.selectExpr("node AS src"), ["src"], "left_anti")
+    if _two_step_count(remaining) > budget:
+        return checkpoint(remaining), stride
+    return checkpoint(_simple(_two_steps(remaining))), 2 * stride
+
+
+def _two_step_count(strides: DataFrame) -> float:
+    """The number of walks of two strides, known from the degrees without forming them."""
     degrees = (
-        remaining.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, entering)")
+        strides.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (node, leaving, entering)")
         .groupBy("node")
         .agg(F.expr("double(sum(leaving)) * sum(entering) AS walks"))
     )
-    if (degrees.agg(F.sum("walks")).first()[0] or 0) > budget:
-        return checkpoint(remaining), stride
-    return checkpoint(_simple(_two_steps(remaining))), 2 * stride
+    return degrees.agg(F.sum("walks")).first()[0] or 0
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("dst AS src", "src AS dst")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

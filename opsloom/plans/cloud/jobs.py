@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opsloom.functions.tags import has_tags
 from opsloom.operators.joins import with_group_totals
-from opsloom.plans.cloud import drift, inventory, subnets
+from opsloom.plans.cloud import creation, drift, inventory, subnets
 from opsloom.plans.cloud.resources import actual, declared
 from opsloom.session import checkpoint, scratch_dir
 from opsloom.sources.inputs import read_table
@@ -97,6 +97,11 @@ def drift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.impact(_resources(spark, data_dir))
 
 
+def stack_creation_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order the declared resources into waves that follow their dependencies, and expose cycles that prevent it."""
+    return creation.creation_order(declared(_resources(spark, data_dir)))
+
+
 def subnet_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of subnets whose address ranges collide.
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from opsloom.operators.graph import follow_links, nearest_target
+from opsloom.operators.graph import follow_links, longest_walks, nearest_target, nodes_on_cycles
 from tests.support import frame, rows
 
 DRAW = random.Random(3)
@@ -33,3 +33,11 @@ def test_chains_are_followed_to_their_end_and_side_branches_are_not(spark):
     links = frame(spark, "src int, dst int", [(n, n + 1) for n in range(8)] + [(50, 3), (60, 61)])
     reached = follow_links(links, frame(spark, "node int", [(0,), (70,)]), max_length=9)
     assert [node for (node,) in rows(reached)] == [*range(9), 70]
+
+
+def test_long_chains_and_long_cycles(spark):
+    chain, ring = [(n + 1, n) for n in range(70)], [(100 + n, 100 + (n + 1) % 24) for n in range(24)]
+    edges = frame(spark, "src int, dst int", [*chain, (70, 0), *ring, (100, 70), (200, 110)])
+    nodes = frame(spark, "node int", [(n,) for n in [*range(71), *range(100, 124), 200]])
+    assert rows(longest_walks(nodes, edges)) == [(n, n if n <= 70 else None) for (n,) in rows(nodes)]
+    assert rows(nodes_on_cycles(edges)) == [(n,) for n in range(100, 124)]

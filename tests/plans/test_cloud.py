@@ -145,3 +145,15 @@ def test_a_host_name_cannot_inject_markup_into_its_page(spark, inputs):
     add(inputs, [resource("a", name="<b>&", state="running", tags={"Ansible": "true", "Role": "webserver"})])
     [(_, page)] = rows(jobs.inventory_host_pages(spark, inputs.dir))
     assert "Served by &lt;b&gt;&amp; (a)" in page
+
+
+def test_waves_follow_the_longest_chain_and_cycles_block_what_needs_them(spark, inputs):
+    ready = {"net": None, "sub": ["net", "net", None, "real"], "vm": ["net", "sub"]}
+    stuck = {"a": ["b", "net"], "b": ["a", "between"], "between": ["self"], "self": ["self"], "user": ["a"]}
+    declared = [resource(name, side="expected", depends_on=needs) for name, needs in (ready | stuck).items()]
+    order = jobs.stack_creation_order(spark, add(inputs, [*declared, resource("real", depends_on=["vm"])]))
+    assert rows(order, "status", "wave", "resource_id") == [
+        *(("blocked", None, name) for name in ("between", "user")),
+        *(("cyclic", None, name) for name in ("a", "b", "self")),
+        *(("ready", wave, name) for wave, name in enumerate(ready, 1)),
+    ]
