@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.llm.corpus import stage
+from opsloom.session import stage
 
 # A graph is contracted by joins until it has at most this many links, 16 MB, which one task then finishes.
 MAX_LOCAL_LINKS = 1_000_000

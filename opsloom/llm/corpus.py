@@ -5,8 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from opsloom.session import scratch_dir, settings
-
 # The column by which results find their way back to a document.
 KEY = "doc_key"
 KEY_COLUMN = f"{KEY} struct<doc_id: long, text_hash: long>"
@@ -15,8 +13,6 @@ KEY_COLUMN = f"{KEY} struct<doc_id: long, text_hash: long>"
 MAX_SPREAD_BYTES = 256 * 2**20
 MIN_TASK_BYTES = 2**19
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read the file or folder `<data_dir>/<name>.parquet`."""
@@ -54,19 +50,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if 0 < len(rows.inputFiles()) < tasks else rows
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into Parquet in shared storage, and read them back.
-
-    The result survives the loss of any executor, so the shuffles that led to it are released at once.
-    Unlike a checkpoint it has true size statistics, and a reader pays only for the columns it uses.
-    """
-    spark = rows.sparkSession
-    path = scratch_dir(spark)
-    with settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions that the session is sized for."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.arrays import let
-from opsloom.llm.corpus import KEY, doc_key, stage, text_or_empty, texts
+from opsloom.llm.corpus import KEY, doc_key, text_or_empty, texts
 from opsloom.llm.winnowing import Winnowing
 from opsloom.operators.joins import broadcast_if_small
+from opsloom.session import stage
 
 # After A to Z are lowered: digits, small letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

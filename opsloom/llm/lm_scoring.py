@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from opsloom.llm.attention import Adam, Architecture, AttentionNetwork
 from opsloom.llm.batches import helpings, offsets_of, pack, unpack, unrolled
-from opsloom.llm.corpus import KEY, KEY_COLUMN, stage, texts, uniform
+from opsloom.llm.corpus import KEY, KEY_COLUMN, texts, uniform
 from opsloom.llm.subwords import SubwordEncoder, encoder_per_worker, read_tokenizer
+from opsloom.session import stage
 
 WINDOWS_PER_STEP = 256
 LEARNING_RATE = 0.03

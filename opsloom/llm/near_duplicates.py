@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, unpack
 from opsloom.llm.components import connected_components, relabelled, star_links
-from opsloom.llm.corpus import KEY, KEY_COLUMN, doc_key, in_groups, stage, texts
+from opsloom.llm.corpus import KEY, KEY_COLUMN, doc_key, in_groups, texts
 from opsloom.llm.odd_sketches import SIGNATURE_COLUMNS, Similarity
 from opsloom.operators.joins import broadcast_if_small, lookup, with_group_totals
+from opsloom.session import stage
 
 # Each side of a tile holds about this many sets at most and, where texts are needed, about this much text.
 TILE_SETS = 1024

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, pack, unrolled
-from opsloom.llm.corpus import in_groups, stage, texts
+from opsloom.llm.corpus import in_groups, texts
 from opsloom.llm.subwords import encoder_per_worker, read_tokenizer
+from opsloom.session import stage
 
 Rule = Literal["norm", "dot"]
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.arrays import let
-from opsloom.llm.corpus import KEY, doc_key, stage, texts
+from opsloom.llm.corpus import KEY, doc_key, texts
 from opsloom.llm.spans import as_spans, in_order, matches, redacted, span, with_uncovered
 from opsloom.operators.joins import broadcast_if_small, lookup, with_group_totals
+from opsloom.session import stage
 
 
 class Rule(NamedTuple):

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.arrays import let, running
-from opsloom.llm.corpus import spread, stage, text_or_empty
+from opsloom.llm.corpus import spread, text_or_empty
 from opsloom.llm.threads import reading_order
 from opsloom.operators.joins import lookup
 from opsloom.operators.ordered import Ordering
+from opsloom.session import stage
 
 # How mail programs end the line that introduces a quotation, in English, German, French and Spanish.
 ATTRIBUTION = r"(?iu)(\bwrote|\bwrites|\bschrieb\b[^:]{0,200}|\ba écrit|\bescribió)\s?:\s*+$"

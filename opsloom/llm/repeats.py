@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, lists, offsets_of, pack, run_starts, unpack, unrolled
-from opsloom.llm.corpus import in_groups, shuffle_partitions, stage, texts
+from opsloom.llm.corpus import in_groups, shuffle_partitions, texts
 from opsloom.llm.words import hash_words, mix, split_words
 from opsloom.operators.joins import broadcast_if_small
+from opsloom.session import stage
 
 # The text, in bytes, whose hashes make up one shard.
 SHARD_BYTES = 8 * 2**20

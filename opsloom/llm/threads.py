@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.llm.corpus import stage
 from opsloom.operators.joins import with_group_totals
 from opsloom.operators.ordered import SLICE, Ordering
 from opsloom.operators.rows import union_all
+from opsloom.session import stage
 
 
 def reading_order(messages: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, lists, offsets_of, run_starts
-from opsloom.llm.corpus import KEY, KEY_COLUMN, stage, texts
+from opsloom.llm.corpus import KEY, KEY_COLUMN, texts
 from opsloom.llm.words import hash_words
+from opsloom.session import stage
 
 MAX_COMMON_WORDS = 2**19
 
