@@ -11,13 +11,19 @@ from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from opsloom.plans.logs.shipping import ship_logs
+from opsloom.plans.questions.answers import MODEL_SETTINGS, configured_model
+from opsloom.plans.questions.jobs import ask_model_answers
 from opsloom.plans.registry import Job, all_jobs
 from opsloom.session import build_session
 from opsloom.sources.jdbc import extract_table
+from opsloom.sources.snapshots import restore_snapshot
 from opsloom.sources.tables import read_output
+from opsloom.sources.textlog import read_text_log
 
 # Commands that read something other than the input tables.
-_OTHER_COMMANDS = {"ship_logs": ship_logs, "extract_table": extract_table, "read_output": read_output}
+_OTHER_COMMANDS = {
+    command.__name__: command for command in (ship_logs, extract_table, read_output, read_text_log, restore_snapshot)
+}
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -29,6 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="[%(asctime)s] %(message)s", datefmt="%Y-%m-%d %H:%M:%S")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(master)
+    if job is ask_model_answers and configured_model(spark) is None:
+        raise SystemExit(f"No model is configured under {MODEL_SETTINGS}.")
     # PySpark's own handler calls into the JVM, which fails while a stream is being waited for.
     signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
@@ -108,7 +116,7 @@ def _option(annotation: Any) -> dict[str, Any] | None:
         date: {"type": date.fromisoformat, "metavar": "DATE"},
         datetime: {"type": moment, "metavar": "TIME"},
         timedelta: {"type": duration, "metavar": "SPAN"},
-        Sequence: {"nargs": "+"},
+        Sequence: {"nargs": "+", "type": next(iter(get_args(annotation)), str)},
         Mapping: {"nargs": "*", "action": _Pairs, "metavar": "KEY=VALUE"},
         Literal: {"choices": get_args(annotation)},
     }.get(get_origin(annotation) or annotation)

@@ -4,17 +4,21 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsloom.operators.compare import row_counts, verify_restore
+from opsloom.operators.rows import union_all
 from opsloom.plans import defaults
 from opsloom.plans.school import masking, quality, reports
-from opsloom.plans.school.tables import SPECS, Tables, read_school
+from opsloom.plans.school.backup import back_up
+from opsloom.plans.school.tables import SPECS, Tables, read_school, read_whole
 from opsloom.session import in_parallel, scratch_dir
 from opsloom.sources.database import Database
 from opsloom.sources.inputs import read_as_stored, read_table
-from opsloom.sources.loading import load_tables
+from opsloom.sources.loading import SOURCE_ID, load_tables, load_with_generated_ids
 from opsloom.sources.snapshots import SnapshotError, Snapshots
 from opsloom.sources.tables import Table, replace_tables
+from opsloom.sources.textlog import TextLog
 
 
 def school_load(
@@ -35,6 +39,26 @@ def school_load(
     return load_tables(read_school(spark, data_dir), list(SPECS.values()), target, f"{output_dir}/quarantine", strict)
 
 
+def school_load_generated_ids(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the raw rows under consecutive new ids, in the order of their old ones, and point references at these.
+
+    Writes the four tables and `quarantine`; a later run continues their ids. Returns the `id`, the
+    `source_id` and the references of every stored row.
+    """
+    raw = read_school(spark, data_dir)
+    batches = {name: raw[name].withColumnRenamed(spec.key, SOURCE_ID) for name, spec in SPECS.items()}
+    stored = load_with_generated_ids(batches, list(SPECS.values()), output_dir or scratch_dir(spark))
+
+    def ids_of(name: str) -> DataFrame:
+        own = {column.name: F.col(column.name) for column in SPECS[name].foreign_keys}
+        absent = F.lit(None).cast("bigint")
+        references = (own.get(f"{to}_id", absent).alias(f"{to}_ref") for to in ("institution", "class", "child"))
+        key = F.col(SPECS[name].key).alias("id")
+        return stored[name].select(F.lit(name).alias("table_name"), key, SOURCE_ID, *references)
+
+    return union_all(map(ids_of, SPECS))
+
+
 def school_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each table, as a first check after a load."""
     return row_counts({name.capitalize(): rows for name, rows in read_school(spark, data_dir).items()})
@@ -105,15 +129,16 @@ def school_backup(
     output_dir: str | None = None,
     now: datetime = defaults.NIGHTLY_BACKUP,
     keep_days: int = 7,
+    label: str = "school",
 ) -> DataFrame:
     """Take a compressed snapshot of the four tables as they are, named after `now`.
 
-    Writes to `snapshots`, then expires those more than `keep_days` whole days old. Returns the manifest.
+    Writes to `snapshots`, then expires those more than `keep_days` whole days old. Every run, failed or
+    not, adds to the text log `backup_log`, where the source is called `label`. Returns the manifest.
     """
-    snapshots = Snapshots(spark, f"{output_dir or scratch_dir(spark)}/snapshots")
-    name = snapshots.take(_read_whole(spark, data_dir), now)
-    snapshots.expire(now, keep_days)
-    return snapshots.manifest(name)
+    output_dir = output_dir or scratch_dir(spark)
+    snapshots, log = Snapshots(spark, f"{output_dir}/snapshots"), TextLog(spark, f"{output_dir}/backup_log")
+    return snapshots.manifest(back_up(spark, data_dir, label, snapshots, log, now, keep_days))
 
 
 def school_restore_verify(
@@ -123,7 +148,7 @@ def school_restore_verify(
 
     Writes `snapshots` and the database `restored`. Returns one verdict per table.
     """
-    sources = _read_whole(spark, data_dir)
+    sources = read_whole(spark, data_dir)
     return verify_restore(sources, _restored_copy(spark, sources, output_dir or scratch_dir(spark), now))
 
 
@@ -187,10 +212,6 @@ def school_load_to_masked_copy(
     return reports.family_report(masked["children"], masked["institutions"], masked["parents"])
 
 
-def _read_whole(spark: SparkSession, data_dir: str) -> Tables:
-    return dict(zip(SPECS, in_parallel(spark, [partial(read_as_stored, spark, data_dir, name) for name in SPECS])))
-
-
 def _restored_copy(spark: SparkSession, tables: Tables, output_dir: str, now: datetime) -> Tables:
     snapshots, database = Snapshots(spark, f"{output_dir}/snapshots"), Database(spark, f"{output_dir}/restored")
     snapshots.restore(snapshots.take(tables, now), database)

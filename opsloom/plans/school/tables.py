@@ -1,9 +1,12 @@
 """The school tables and their rules."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opsloom.operators.integrity import ColumnSpec, TableSpec
-from opsloom.sources.inputs import read_table
+from opsloom.session import in_parallel
+from opsloom.sources.inputs import read_as_stored, read_table
 
 Tables = dict[str, DataFrame]
 
@@ -56,3 +59,8 @@ SPECS = {spec.name: spec for spec in (INSTITUTIONS, CLASSES, CHILDREN, PARENTS)}
 def read_school(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     """The named raw tables, or all four."""
     return {name: read_table(spark, data_dir, name) for name in names or SPECS}
+
+
+def read_whole(spark: SparkSession, data_dir: str) -> Tables:
+    """All four tables with whatever columns they have. A missing one is an error."""
+    return dict(zip(SPECS, in_parallel(spark, [partial(read_as_stored, spark, data_dir, name) for name in SPECS])))

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.operators.integrity import TableSpec, screen_rows
+from opsloom.operators.ordered import assign_ids
 from opsloom.operators.rows import union_all
 from opsloom.session import checkpoint, in_parallel
 from opsloom.sources.database import Database
-from opsloom.sources.tables import KeyedTable
+from opsloom.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
+# What the sender of a row calls it, when the table generates its own keys.
+SOURCE_ID = "source_id"
+
 
 class LoadError(ValueError):
     """A strict load met a row that breaks a rule."""
@@ -60,6 +64,43 @@ def load_tables(
     return outcomes.where("outcome != 'repeated_id'").unionByName(repeated.agg(F.sum("raw_rows").alias("raw_rows")))
 
 
+def load_with_generated_ids(
+    batches: Mapping[str, DataFrame], specs: Sequence[TableSpec], path: str
+) -> dict[str, DataFrame]:
+    """Insert rows that lack their key into `<path>/<table>`, under ids that go on from the table's last one.
+
+    The whole number `source_id` orders the rows of a batch, and references name rows by it. Rules are
+    checked as in `load_tables`, with rejected rows going to `<path>/quarantine`. A stored row keeps its
+    `source_id`, and its references as they came in `source_<name>`, so a replayed batch inserts nothing.
+
+    Returns every table as stored.
+    """
+    spark = batches[specs[0].name].sparkSession
+    stored, verdicts = {}, []
+    for spec in specs:
+        as_sent = {spec.key: SOURCE_ID, **{column.name: f"source_{column.name}" for column in spec.foreign_keys}}
+        table = Table(spark, f"{path}/{spec.name}")
+        table.create(", ".join([spec.ddl, *(f"{name} bigint" for name in as_sent.values())]))
+        earlier = table.read().withColumns({name: F.col(sent) for name, sent in as_sent.items()})
+        known = {name: rows.select(SOURCE_ID) for name, rows in stored.items()}
+        raw = batches[spec.name].withColumnRenamed(SOURCE_ID, spec.key)
+        screened = checkpoint(screen_rows(raw, spec, known, earlier))
+        verdicts.append(_verdicts(screened, spec))
+
+        accepted = screened.where("outcome = 'loaded' AND NOT is_stored").select(spec.typed_columns())
+        last_id = table.notes().get("last_id", 0)
+        rows = assign_ids(accepted.withColumnsRenamed(as_sent), spec.key, [SOURCE_ID], last_id + 1)
+        for column in spec.foreign_keys:
+            target = stored[column.points_to]
+            ids = target.select(target.columns[0], SOURCE_ID).toDF(column.name, as_sent[column.name])
+            rows = rows.join(ids, as_sent[column.name])
+        table.append(rows.select(earlier.columns), notes={"last_id": last_id + accepted.count()})
+        stored[spec.name] = table.read()
+    rejected = union_all(verdicts).where("outcome != 'loaded'")
+    quarantine_table(spark, f"{path}/quarantine").upsert(rejected.hint("rebalance"))
+    return stored
+
+
 def quarantine_table(spark: SparkSession, quarantine_dir: str) -> KeyedTable:
     """The rejected rows of all loads, each as JSON in `raw_row` with the reason of its last rejection."""
     return KeyedTable(spark, quarantine_dir, ["table_name", "raw_row"])

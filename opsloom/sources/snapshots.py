@@ -27,7 +27,7 @@ EXPIRY_MARKER = "EXPIRED"
 
 
 class SnapshotError(RuntimeError):
-    """A snapshot is missing, incomplete or expired."""
+    """A snapshot is missing, incomplete or expired, or was not restored faithfully."""
 
 
 class Snapshots:
@@ -58,6 +58,10 @@ class Snapshots:
         self._require_usable(name)
         return self.spark.read.schema(MANIFEST_COLUMNS).json(f"{self._root.path}/{name}/{MANIFEST}")
 
+    def size(self, name: str) -> int:
+        """The bytes that the tables of a snapshot take up."""
+        return sum(entry["size_bytes"] for entry in self._entries(name))
+
     def restore(self, name: str, database: Database) -> None:
         """Create the database and its tables from the snapshot alone, replacing tables of the same names."""
         self._require_usable(name)
@@ -69,6 +73,18 @@ class Snapshots:
 
         in_parallel(self.spark, [partial(restore_table, entry) for entry in self._entries(name)])
 
+    def check_restored(self, name: str, database: Database) -> None:
+        """Fail unless the database has exactly the tables, columns and row counts that the manifest lists."""
+        listed = {
+            entry["table_name"]: (StructType.fromJson(entry["schema"]).simpleString(), entry["row_count"])
+            for entry in self._entries(name)
+        }
+        tables = database.tables()
+        counts = in_parallel(self.spark, [rows.count for rows in tables.values()])
+        found = {table: (rows.schema.simpleString(), count) for (table, rows), count in zip(tables.items(), counts)}
+        if differing := sorted({table for table, _ in listed.items() ^ found.items()}):
+            raise SnapshotError(f"the restored database differs from {name} in {', '.join(differing)}")
+
     def expire(self, now: datetime, days: int) -> list[str]:
         """Withdraw the snapshots whose age in whole days exceeds `days`, and return their names.
 
@@ -116,6 +132,20 @@ class Snapshots:
                 raise SnapshotError(f"snapshot {name} is incomplete: files of {entry['table_name']} have changed")
 
 
+def restore_snapshot(
+    spark: SparkSession, store: str, snapshot: str, target: str, *, database: str | None = None
+) -> DataFrame:
+    """Restore one snapshot, chosen by name, into a database under `target`. The source is not needed.
+
+    An unknown, incomplete or expired snapshot is refused before anything is written. The restored tables
+    are checked against the manifest, which is returned. Restoring again replaces them.
+    """
+    snapshots, restored = Snapshots(spark, store), Database(spark, target, database)
+    snapshots.restore(snapshot, restored)
+    snapshots.check_restored(snapshot, restored)
+    return snapshots.manifest(snapshot)
+
+
 def _taken_at(name: str) -> datetime | None:
     try:
         return datetime.strptime(name, NAME_FORMAT).replace(tzinfo=UTC)

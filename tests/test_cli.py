@@ -52,6 +52,12 @@ def test_a_command_writes_its_outputs_and_saves_its_result(spark, inputs, out, m
     assert rows(spark.read.parquet(f"{out}/result")) == [("app", "a", 1, 1, at())]
 
 
+def test_asking_for_real_answers_without_a_model_fails(spark, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    with pytest.raises(SystemExit, match="No model is configured"):
+        cli.main(["ask_model_answers", "--data-dir", "unread"])
+
+
 def test_the_list_of_jobs_is_complete():
     listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in all_jobs() if f"| `{name}` |" not in listed] == []
