@@ -28,6 +28,11 @@ def requests(lines: DataFrame) -> DataFrame:
     return _access_log(lines).where(F.col("line").rlike(_LAYOUT)).withColumns(_fields("line"))
 
 
+def response_status() -> Column:
+    """The status code of a log row that is a well-formed line of the access log; null for any other row."""
+    return F.when((F.col("path") == ACCESS_LOG) & F.col("line").rlike(_LAYOUT), _fields("line")["status"])
+
+
 def split_request(parsed: DataFrame) -> DataFrame:
     """Add `method`, `target` and `protocol`; all null unless `request` is exactly three words."""
     words = F.when(F.col("request").rlike(r"\A[^ ]++ [^ ]++ [^ ]++\z"), F.split("request", " "))

@@ -100,3 +100,29 @@ def test_heavy_pages_disregard_query_strings_and_junk(spark, inputs):
     requests = ["GET /a?1 H", "GET /a?2?3 H", "GET /A H", "GET /b H"] + ["junk"] * 9
     add_lines(inputs, [line(request=request) for request in requests])
     assert rows(jobs.access_heavy_paths(spark, inputs.dir, min_percent=50)) == [("/a", 2)]
+
+
+def test_hourly_traffic_counts_each_fitting_line_once(spark, inputs):
+    codes = [399, 400, 499, 500, 599, 600]
+    add_lines(inputs, [line(f"c{code % 2}", rest=f'{code} 10 "-" "-"') for code in codes] + ["x"])
+    huge = line(request="junk", rest=f'200 {"9" * 18} "-" "-"')
+    inputs.add("log_lines", [(50 + n, at(60, seconds=-n), "nginx", None, access.ACCESS_LOG, huge) for n in range(11)])
+    assert rows(jobs.access_traffic_hourly(spark, inputs.dir)) == [
+        (None, at(0), 10, 0, 0, 0.0, None, 1),
+        (None, at(60), 1, 0, 0, 0.0, 10**18 - 1, 1),
+        ("web-1", at(0), 6, 2, 2, 2 / 6, 60, 2),
+    ]
+
+
+def test_every_request_counts_once_for_the_role_of_its_host_or_for_none(spark, inputs):
+    tags = {"Environment": "prod", "Role": "web"}
+    listed = [("a", "actual", tags), ("b", "actual", tags), ("c", "expected", tags), ("d", "actual", {"Role": "Web"})]
+    columns = ["resource_id", "side", "tags"]
+    inputs.add("cloud_resources", [dict(zip(columns, entry), kind="instance") for entry in listed * 2])
+    served = enumerate([("a", 500), ("a", 200), ("b", 599), ("b", 600), ("c", 500), (None, 499), ("d", 200)])
+    lines = [(n, at(), "nginx", host, access.ACCESS_LOG, line(rest=f'{code} 5 "-" "-"')) for n, (host, code) in served]
+    assert rows(jobs.role_error_rates(spark, inputs.add("log_lines", lines * 2))) == [
+        (at().date(), None, None, 1, 2, 1, 0.5),
+        (at().date(), None, "Web", 1, 1, 0, 0.0),
+        (at().date(), "prod", "web", 2, 4, 2, 0.5),
+    ]
