@@ -18,10 +18,31 @@ def empty_tables(spark, tmp_path_factory):
     return inputs.dir
 
 
+@pytest.fixture
+def explained_writes(spark, monkeypatch):
+    """Print the plan of everything that is written or checkpointed, which the returned frame no longer shows."""
+    frames = type(spark.range(0))
+
+    def explaining(method):
+        def explain_first(rows):
+            rows.explain()
+            return method(rows)
+
+        return explain_first
+
+    monkeypatch.setattr(frames, "checkpoint", explaining(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(explaining(frames.write.fget)))
+
+
+def test_a_stored_plan_is_seen(spark, explained_writes, capsys, out):
+    spark.range(1).crossJoin(spark.range(1).toDF("other")).write.parquet(out)
+    assert "BroadcastNestedLoopJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", all_jobs())
-def test_it_plans_no_nested_loop_and_takes_empty_tables(spark, empty_tables, capsys, name):
+def test_it_plans_no_nested_loop_and_takes_empty_tables(spark, empty_tables, explained_writes, capsys, name):
     result = all_jobs()[name](spark, empty_tables)
     result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan] == []
+    plans = capsys.readouterr().out
+    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plans] == []
     assert len(result.collect()) == (4 if name in ONE_ROW_PER_TABLE else 0)
