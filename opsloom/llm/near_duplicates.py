@@ -184,7 +184,8 @@ def _confirm(members: DataFrame, sets: DataFrame, rows: DataFrame, similarity: S
     share = F.least(F.greatest(F.col("bytes") / TILE_BYTES, F.lit(1 / TILE_SETS)), F.lit(1.0))
     tiles = _tiles(members.join(sets.select("node", KEY, "bytes"), "node"), share).drop("bytes")
     with_text = rows.select(KEY, "text").join(broadcast_if_small(tiles), KEY)
-    return in_groups(with_text.drop(KEY), "group", "tile").applyInArrow(confirm, _LINKS)
+    # A row may be repeated any number of times, id and all, and must fill a tile only once.
+    return in_groups(with_text.drop(KEY).distinct(), "group", "tile").applyInArrow(confirm, _LINKS)
 
 
 def _plausible_pairs(tile: pa.Table, sketches: pa.Array, similarity: Similarity) -> tuple[np.ndarray, ...]:
