@@ -13,7 +13,6 @@ bounded size, and copies within one batch are settled there, so no hash is hot.
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsloom.llm.batches import helpings, lists, offsets_of, pack, run_starts, unpack, unrolled
-from opsloom.llm.corpus import in_groups, shuffle_partitions, texts
+from opsloom.llm.batches import helpings, lists, offsets_of, run_starts, unrolled
+from opsloom.llm.corpus import shuffle_partitions, texts
+from opsloom.llm.shards import PACKED_COLUMNS, Places, Shards, split_by_hashes, unpacked
 from opsloom.llm.words import hash_words, mix, split_words
 from opsloom.operators.joins import broadcast_if_small
 from opsloom.session import stage
 
-# The text, in bytes, whose hashes make up one shard.
+# The text, in bytes, whose hashes make up one shard, and the most shards that one shuffle tells apart.
 SHARD_BYTES = 8 * 2**20
+FAN_OUT = 4096
 
 # Two unrelated odd bases for polynomial hashes modulo 2^64.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
-# Places in the corpus with a hash each. Without hashes, they are already known to have a match.
-_PLACES = "shard int, rows binary, positions binary, hashes binary"
 _SPANS = "row long, spans array<struct<start: int, end: int>>"
 
 
-class Places(NamedTuple):
-    """Words of the corpus, by the number of their row and their position in its text."""
-
-    rows: np.ndarray
-    positions: np.ndarray
-
-    def only(self, chosen: np.ndarray) -> "Places":
-        """Those picked by a mask or by indices."""
-        return Places(self.rows[chosen], self.positions[chosen])
-
-
 def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
     """Remove every word covered by `window` consecutive words that also start at any other place.
 
@@ -65,26 +53,26 @@ def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
     numbers = {"row": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}
     rows = stage(texts(docs).select("doc_id", "text").withColumns(numbers))
     size = rows.agg(F.sum("bytes")).first()[0] or 0
-    shards = max(shuffle_partitions(rows), math.ceil(size / SHARD_BYTES))
+    shards = Shards(max(shuffle_partitions(rows), math.ceil(size / SHARD_BYTES)), FAN_OUT)
     block = (window + 1) // 2
 
     def spans_around(places: DataFrame, before: int, after: int) -> DataFrame:
-        merged = in_groups(places, "shard").applyInArrow(lambda shard: _merge(shard, before, after), _SPANS)
+        merged = shards.gather(places).applyInArrow(lambda shard: _merge(shard, before, after), _SPANS)
         return broadcast_if_small(stage(merged))
 
-    probes = rows.select("row", "text").mapInArrow(partial(_send_probes, block, shards), _PLACES)
-    hits = in_groups(probes, "shard").applyInArrow(lambda shard: _probe_index(shard, block, shards), _PLACES)
+    probes = rows.select("row", "text").mapInArrow(partial(_send_probes, block, shards), PACKED_COLUMNS)
+    hits = shards.gather(probes).applyInArrow(lambda shard: _probe_index(shard, block, shards), PACKED_COLUMNS)
     extended = rows.select("row", "text").join(spans_around(hits, window - block, 1), "row")
 
-    windows = extended.mapInArrow(partial(_send_windows, window, shards), _PLACES)
-    repeated = in_groups(windows, "shard").applyInArrow(lambda shard: _find_repeated(shard, shards), _PLACES)
+    windows = extended.mapInArrow(partial(_send_windows, window, shards), PACKED_COLUMNS)
+    repeated = shards.gather(windows).applyInArrow(lambda shard: _find_repeated(shard, shards), PACKED_COLUMNS)
     marked = rows.join(spans_around(repeated, 0, window), "row", "left")
 
     columns = "doc_id long, n_words long, n_removed long, repeats array<struct<start: int, end: int>>, text string"
     return marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans")).mapInArrow(_cut, columns)
 
 
-def _send_probes(block: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_probes(block: int, shards: Shards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in helpings(batches):
         words, offsets = hash_words(batch["text"])
         places, starts = _runs(batch, offsets, block)
@@ -92,20 +80,21 @@ def _send_probes(block: int, shards: int, batches: Iterator[pa.RecordBatch]) ->
         # The lowest bit makes a block sort first among its copies, so that it is the one that is sent.
         order = np.argsort((hashes | 1) - (places.positions % block == 0))
         matched, sent = _copies(hashes | 1, order)
-        yield _to_own_rows(places.only(matched), shards)
-        yield _packed((hashes[sent] >> 33) % shards, places.only(sent), (hashes[sent] >> 1).astype(np.uint32))
+        yield shards.by_row(places.only(matched))
+        yield shards.by_hash(places.only(sent), (hashes[sent] >> 1).astype(np.uint32), hashes[sent] >> 33)
 
 
-def _probe_index(shard: pa.Table, block: int, shards: int) -> pa.Table:
+def _probe_index(shard: pa.Table, block: int, shards: Shards) -> pa.Table:
     """The probes that hit a block other than themselves. A rare false hit of these short hashes only costs time."""
-    settled, places, hashes = _received(shard, np.uint32)
+    waiting, settled = split_by_hashes(shard)
+    places, hashes = unpacked(waiting)
     is_block = places.positions % block == 0
     index = np.sort(hashes[is_block])
     found = np.append(index, [-1, -1])[np.searchsorted(index, hashes) + is_block]
-    return _passed_on(settled, _to_own_rows(places.only(found == hashes), shards))
+    return _passed_on(settled, places.only(found == hashes), shards)
 
 
-def _send_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_windows(window: int, shards: Shards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in helpings(batches):
         words, offsets = hash_words(batch["text"])
         places, starts = _runs(batch, offsets, window)
@@ -113,19 +102,20 @@ def _send_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -
         places = places.only(near_hit)
         hashes, routes = (_rolling(words, window, base)[starts[near_hit]] for base in _BASES)
         matched, sent = _copies(hashes, np.argsort(hashes))
-        yield _to_own_rows(places.only(matched), shards)
-        yield _packed(routes[sent] % shards, places.only(sent), hashes[sent])
+        yield shards.by_row(places.only(matched))
+        yield shards.by_hash(places.only(sent), hashes[sent], routes[sent])
 
 
-def _find_repeated(shard: pa.Table, shards: int) -> pa.Table:
-    settled, places, hashes = _received(shard, np.uint64)
+def _find_repeated(shard: pa.Table, shards: Shards) -> pa.Table:
+    waiting, settled = split_by_hashes(shard)
+    places, hashes = unpacked(waiting)
     matched, _ = _copies(hashes, np.argsort(hashes))
-    return _passed_on(settled, _to_own_rows(places.only(matched), shards))
+    return _passed_on(settled, places.only(matched), shards)
 
 
 def _merge(shard: pa.Table, before: int, after: int) -> pa.Table:
     """For each row, the union of the spans from `before` a place to `after` it."""
-    places = _unpacked(shard)
+    places, _ = unpacked(shard)
     rows, positions = places.only(np.lexsort((places.positions, places.rows)))
     apart = np.cumsum(np.diff(positions, prepend=0) > before + after)
     firsts = run_starts(rows, apart)
@@ -187,37 +177,6 @@ def _copies(hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return matched, ~later
 
 
-def _packed(shards: np.ndarray, places: Places, hashes: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row for each shard. Places keep their order, in which they compress well."""
-    keys = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards)))
-    order, firsts = keys & 0xFFFFFFFF, run_starts(keys >> 32)
-    bounds = np.append(firsts, len(order))
-    return pa.record_batch(
-        {
-            "shard": (keys[firsts] >> 32).astype(np.int32),
-            "rows": pack(places.rows[order], bounds),
-            "positions": pack(places.positions[order], bounds),
-            "hashes": pa.nulls(len(firsts), pa.binary()) if hashes is None else pack(hashes[order], bounds),
-        }
-    )
-
-
-def _to_own_rows(places: Places, shards: int) -> pa.RecordBatch:
-    return _packed(mix(places.rows.view(np.uint64)) % shards, places)
-
-
-def _unpacked(shard: pa.Table) -> Places:
-    return Places(
-        unpack(shard["rows"].combine_chunks(), np.int64)[0], unpack(shard["positions"].combine_chunks(), np.int32)[0]
-    )
-
-
-def _received(shard: pa.Table, hash_type: type) -> tuple[pa.Table, Places, np.ndarray]:
-    """The rows of a shard that are settled already, and the places and hashes of the others."""
-    waiting = shard.filter(shard["hashes"].is_valid())
-    hashes, _ = unpack(waiting["hashes"].combine_chunks(), hash_type)
-    return shard.filter(shard["hashes"].is_null()), _unpacked(waiting), hashes
-
-
-def _passed_on(settled: pa.Table, found: pa.RecordBatch) -> pa.Table:
-    return pa.concat_tables([settled, pa.table(found)]).combine_chunks()
+def _passed_on(settled: pa.Table, found: Places, shards: Shards) -> pa.Table:
+    """The places that had a match in their own batch already, and those that found one in this shard."""
+    return pa.Table.from_batches([shards.by_row(unpacked(settled)[0]), shards.by_row(found)]).combine_chunks()

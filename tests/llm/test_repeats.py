@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from opsloom.llm import repeats
 from opsloom.llm.repeats import remove_repeats
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows
@@ -18,8 +19,9 @@ def by_brute_force(records, window):
         yield doc_id, len(words), len(removed), kept.decode()
 
 
-@pytest.mark.parametrize(("window", "partitions"), [(35, 1), (35, 11), (8, 5), (1, 2)])
-def test_removal_equals_brute_force_at_every_alignment(spark, window, partitions):
+@pytest.mark.parametrize(("window", "partitions", "fan_out"), [(35, 1, 64), (35, 11, 64), (8, 5, 2), (1, 2, 3)])
+def test_removal_equals_brute_force_at_every_alignment(spark, monkeypatch, window, partitions, fan_out):
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     chance = random.Random(1)
     texts = [
         f"{prose(lead, f'before {n} {copy}')}\n{prose(window - 1 + n % 3, n)} {prose(n % 4, f'after {n} {copy}')}"
