@@ -5,6 +5,7 @@ sample of them with FTRL-Proximal (McMahan et al., 2013), whose L1 penalty leave
 and its probabilities are calibrated with one temperature (Guo et al., 2017) on rows it has not seen.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,6 +36,9 @@ _BLOCK_CHARS = 2**18
 # Unicode has no letters beyond its fourth plane.
 _LETTERS_END = 0x33500
 
+# Emails and URLs are written in no language.
+_ADDRESS = re.compile(r"(?<!\S)\S*?(?:@|://)\S*")
+
 
 class Penalties(NamedTuple):
     """The learning rate of FTRL-Proximal, `alpha / (beta + root of the squared gradients)`, and its elastic net."""
@@ -61,7 +65,13 @@ class GramCounter:
         self._folded = np.fromiter(letters, np.uint32)
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct features of a text and their counts; none if it has no letter."""
+        """The distinct features of a text and their counts; none if it has no letter.
+
+        The letters of addresses count only if there are no others.
+        """
+        if "@" in text or "://" in text:
+            rest = _ADDRESS.sub("", text)
+            text = rest if any(map(str.isalpha, rest)) else text
         codes = self._folded.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
         codes = codes[np.append(True, (codes[1:] | codes[:-1]) > 0)]
         if len(codes) == 1:

@@ -37,6 +37,11 @@ def test_the_whole_text_decides(classifier):
     assert classifier.classify(prose(20, 1, "aa") + " " + prose(60_000, 2, "bb"))[0] == "bb"
 
 
+def test_addresses_do_not_count_unless_there_is_nothing_else(classifier):
+    assert classifier.classify("schung thering@example.com https://example.com/thed") == classifier.classify("schung")
+    assert classifier.classify("thering@example.com")[0] != "und"
+
+
 def test_texts_without_letters_are_undetermined_and_filtered_out(spark, classifier):
     docs = documents(spark, ODD_ROWS)
     predicted = rows(predict_languages(docs, classifier))
