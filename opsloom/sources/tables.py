@@ -123,8 +123,12 @@ class Table:
         self._publish(manifest)
 
     def compact(self) -> None:
-        """Rewrite the current rows into one folder, which any tool can read as plain files."""
-        self.replace(self.read())
+        """Rewrite the current rows into one folder, which any tool can read as plain files.
+
+        A table that is kept as one folder per day has nothing to merge, and stays as it is.
+        """
+        if not any("/" in part for part in self._manifest().parts):
+            self.replace(self.read())
 
     def folders(self) -> list[str]:
         """The folders that make up the table."""
