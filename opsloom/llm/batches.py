@@ -17,6 +17,8 @@ def helpings(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterato
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for first, end in pairwise([*run_starts(starts // HELPING_BYTES), len(batch)]):
             yield batch.slice(first, end - first)
+        # Arrow would otherwise hold on to the freed working memory while the next batch is read.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

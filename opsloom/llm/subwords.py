@@ -12,16 +12,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from opsloom.llm.batches import offsets_of, pack, unpack
-from opsloom.llm.words import split_words
+from opsloom.llm.words import hash_words, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 
-# Roughly the memory in which an encoder remembers the ids of words, and what an entry takes besides its text.
-CACHE_BYTES = 128 * 2**20
-_ENTRY_BYTES = 140
+# An encoder stops remembering new words once they and their ids take up this much.
+CACHE_BYTES = 40 * 2**20
 
 _WORDS_PER_CALL = 256
 
@@ -40,6 +39,33 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
+class _KnownWords:
+    """Words and their packed ids. Arrays sorted by hash take a third of the memory that a dictionary would."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.nulls(1, pa.string()), pa.nulls(1, pa.binary())
+        self._hashes, self._rows = np.full(1, 2**64 - 1, np.uint64), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; null if it is not known."""
+        rows = self._rows[np.searchsorted(self._hashes, self._hashed(words))]
+        return self._ids.take(pc.if_else(pc.equal(self._words.take(rows), words), rows, None))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember new words, if there is room."""
+        if self._words.nbytes + self._ids.nbytes < CACHE_BYTES:
+            hashes, rows = np.unique(self._hashed(words), return_index=True)
+            places = np.searchsorted(self._hashes, hashes)
+            self._hashes = np.insert(self._hashes, places, hashes)
+            self._rows = np.insert(self._rows, places, rows + len(self._words))
+            self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+
+    @staticmethod
+    def _hashed(words: pa.Array) -> np.ndarray:
+        # The prefix makes a word of the empty string too.
+        return hash_words(pc.binary_join_element_wise("_", words, ""))[0]
+
+
 class SubwordEncoder:
     """Encodes texts word by word, and sends each distinct word through the tokenizer only once.
 
@@ -51,43 +77,37 @@ class SubwordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._known = _KnownWords()
         apart, together = ([f"{stem}{mark}" for mark in _MARKS] for stem in ("word ", "Word"))
-        self._stems_suffice = list(self._tokenize(apart)) == list(self._tokenize(together))
+        self._stems_suffice = self._tokenize(apart) == self._tokenize(together)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts among them."""
-        words, first_words = split_words(texts)
+        words, first_words = split_words(texts.cast(pa.string()))
         coded = words.dictionary_encode()
         parts = _stems_and_marks(coded.dictionary) if self._stems_suffice else [coded.dictionary]
-        spelled = pc.binary_join_element_wise(*map(self._spell, parts), pa.scalar(b"", pa.large_binary()))
+        spelled = pc.binary_join_element_wise(*map(self._spell, parts), b"")
         ids, first_ids = unpack(spelled.take(coded.indices), ID_TYPE)
         offsets = first_ids[first_words]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _spell(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
         coded = words.dictionary_encode()
-        found = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False))
-        return pa.array(found, pa.large_binary()).take(coded.indices)
-
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        found = np.fromiter(map(self._known.get, words), object)
-        missing = np.flatnonzero(np.equal(found, None))
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = words[places].tolist()
-            found[places] = self._tokenize(new)
-            if self._cached_bytes < CACHE_BYTES:
-                self._known.update(zip(new, found[places]))
-                self._cached_bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return found
-
-    def _tokenize(self, words: list[str]) -> np.ndarray:
+        found = self._known.look_up(coded.dictionary)
+        new = coded.dictionary.filter(found.is_null())
+        if len(new):
+            calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+            spelled = pa.concat_arrays([self._tokenize(part.to_pylist()) for part in calls])
+            self._known.add(new, spelled)
+            found = pc.replace_with_mask(found, found.is_null(), spelled)
+        return found.take(coded.indices)
+
+    def _tokenize(self, words: list[str]) -> pa.Array:
         encoding = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
         word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
         first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        return pack(np.array(encoding.ids, ID_TYPE), first_tokens).to_numpy(zero_copy_only=False)
+        return pack(np.array(encoding.ids, ID_TYPE), first_tokens)
 
 
 def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], SubwordEncoder]:

@@ -5,6 +5,7 @@ import pytest
 
 from opsloom.llm import repeats
 from opsloom.llm.repeats import remove_repeats
+from opsloom.session import settings
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows
 
@@ -36,6 +37,13 @@ def test_removal_equals_brute_force_at_every_alignment(spark, monkeypatch, windo
     assert rows(found.drop("repeats")) == in_order(by_brute_force(records, window))
 
 
+def test_copies_meet_when_every_row_and_shard_comes_in_batches_of_its_own(spark):
+    records = [(n, f"{prose(n, n)} {prose(35, -1 - n % 20)}") for n in range(30)]
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        found = rows(remove_repeats(documents(spark, records)).drop("repeats"))
+    assert found == list(by_brute_force(records, 35))
+
+
 def test_overlapping_windows_merge_into_maximal_repeats(spark):
     one, other = prose(100, 1), prose(35, 2)
     found = remove_repeats(documents(spark, [(1, f"x {one} y {other}"), (2, f"{other} {one}")]))

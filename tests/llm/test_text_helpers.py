@@ -3,11 +3,12 @@ import re
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from opsloom.llm import batches
+from opsloom.llm import batches, subwords
 from opsloom.llm.arrays import running
 from opsloom.llm.spans import as_spans, in_order, matches, printed, redacted, with_uncovered
 from opsloom.llm.subwords import SubwordEncoder, read_tokenizer
@@ -31,7 +32,9 @@ def test_words_end_at_ascii_white_space_and_equal_words_hash_alike(texts):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
 
 
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
+@pytest.mark.parametrize("cache_bytes", [0, subwords.CACHE_BYTES])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, cache_bytes):
+    monkeypatch.setattr(subwords, "CACHE_BYTES", cache_bytes)
     encoder = SubwordEncoder(read_tokenizer())
 
     @many_examples
