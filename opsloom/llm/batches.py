@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 HELPING_BYTES = 2 * 2**20
 
 
-def helpings(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that `column` holds at most `HELPING_BYTES` and one more value in each."""
+def helpings(batches: Iterable[pa.RecordBatch], column: str = "text", share: float = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that `column` holds at most a `share` of `HELPING_BYTES` and one more value in each."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
-        for first, end in pairwise([*run_starts(starts // HELPING_BYTES), len(batch)]):
+        for first, end in pairwise([*run_starts(starts // int(share * HELPING_BYTES)), len(batch)]):
             yield batch.slice(first, end - first)
         # Arrow would otherwise hold on to the freed working memory while the next batch is read.
         pa.default_memory_pool().release_unused()

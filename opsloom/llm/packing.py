@@ -54,7 +54,8 @@ def cut_into_pieces(
     encoder = encoder_per_worker(docs.sparkSession, read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in helpings(batches):
+        # The tokenizer and the known words leave less room for working arrays.
+        for batch in helpings(batches, share=0.5):
             ids, offsets = encoder().encode(batch["text"], end_id)
             owners, numbers = unrolled(-(-np.diff(offsets) // max_tokens))
             bounds = np.append(offsets[owners] + numbers * max_tokens, len(ids))
