@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from opsloom.operators.joins import broadcast_if_small
+
 # The column by which results find their way back to a document.
 KEY = "doc_key"
 KEY_COLUMN = f"{KEY} struct<doc_id: long, text_hash: long>"
@@ -35,6 +37,12 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return spread(chosen).select(doc_key().alias(KEY), "*")
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose key is not in the column `doc_key` of `unwanted`."""
+    keys = broadcast_if_small(unwanted.select(KEY))
+    return docs.join(keys, doc_key() == keys[KEY], "left_anti")
+
+
 def held_out(folds: int, fold: int = 2) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves the remainder `fold`. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

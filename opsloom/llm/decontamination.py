@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.arrays import let
-from opsloom.llm.corpus import KEY, doc_key, text_or_empty, texts
+from opsloom.llm.corpus import KEY, text_or_empty, texts, without
 from opsloom.llm.winnowing import Winnowing
 from opsloom.operators.joins import broadcast_if_small
 from opsloom.session import stage
@@ -70,8 +70,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, min_percent: int = 5) -> DataFrame:
     """The rows, with all their columns, that `find_contamination` does not call contaminated."""
     report = find_contamination(docs, benchmark, window=window, min_percent=min_percent)
-    unwanted = broadcast_if_small(report.where("contaminated").select(KEY))
-    return docs.join(unwanted, doc_key() == unwanted[KEY], "left_anti")
+    return without(docs, report.where("contaminated"))
 
 
 def _words() -> Column:

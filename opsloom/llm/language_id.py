@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.batches import run_starts
-from opsloom.llm.corpus import text_or_empty, texts, uniform
+from opsloom.llm.corpus import KEY, text_or_empty, texts, uniform, without
 from opsloom.operators.joins import broadcast_if_small
+from opsloom.session import stage
 
 UNDETERMINED = "und"
 
@@ -167,9 +168,10 @@ def keep_identified(
     docs: DataFrame, classifier: LanguageClassifier, *, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, that are in one of `languages` (any, by default) with at least `min_score`."""
-    prediction = classifier.prediction()
-    wanted = prediction.lang_pred != UNDETERMINED if languages is None else prediction.lang_pred.isin(list(languages))
-    return docs.where(wanted & (prediction.score >= min_score))
+    predicted = stage(texts(docs).select(KEY, classifier.prediction().alias("prediction")))
+    language, score = F.col("prediction.lang_pred"), F.col("prediction.score")
+    wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))
+    return without(docs, predicted.where(~wanted | (score < min_score)))
 
 
 def fit_ftrl(examples: Sequence[Example], shape: tuple[int, int], penalties: Penalties) -> np.ndarray:
@@ -218,7 +220,7 @@ def _inverse_frequencies(labelled: DataFrame, count_grams: GramCounter) -> np.nd
 
     partial = labelled.select("text").mapInArrow(count, "feature long, documents long")
     # At most one row per hashed feature.
-    totals = partial.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
+    totals = stage(partial.groupBy("feature").agg(F.sum("documents").alias("documents"))).toArrow()
     documents = np.bincount(totals["feature"].to_numpy(), totals["documents"].to_numpy(), every_document + 1)
     return (1 + np.log((1 + documents[every_document]) / (1 + documents[:every_document]))).astype(np.float32)
 
@@ -226,9 +228,9 @@ def _inverse_frequencies(labelled: DataFrame, count_grams: GramCounter) -> np.nd
 def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     """About `size` rows. `turn` is roughly a row's number within its language, so rare languages come first too."""
     counts = broadcast_if_small(
-        labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min(uniform("doc_key")).alias("lowest"))
+        labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min(uniform(KEY)).alias("lowest"))
     )
-    turn = (uniform("doc_key") - F.col("lowest")) * F.col("rows")
+    turn = (uniform(KEY) - F.col("lowest")) * F.col("rows")
     numbered = labelled.join(counts, "lang").select("lang", "text", turn.alias("turn"))
     return numbered.where(F.col("turn") <= size / max(counts.count(), 1))
 
