@@ -34,6 +34,8 @@ EXCERPT_CHARS = 64
 # Longer texts are counted block by block.
 _BLOCK_CHARS = 2**18
 
+_LETTER = r"\p{L}"
+
 # Unicode has no letters beyond its fourth plane.
 _LETTERS_END = 0x33500
 
@@ -137,7 +139,7 @@ def fit_languages(
     """
     count_grams = GramCounter()
     labelled = texts(docs.where(F.col("lang").isNotNull()), F.col("lang").cast("string").alias("lang"))
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("text").rlike(_LETTER))
     idf = _inverse_frequencies(labelled, count_grams)
     languages, training, calibration = _examples(_balanced_sample(labelled, sample_size), count_grams, idf, sample_size)
 
@@ -167,7 +169,12 @@ def predict_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFr
 def keep_identified(
     docs: DataFrame, classifier: LanguageClassifier, *, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, that are in one of `languages` (any, by default) with at least `min_score`."""
+    """The rows, with all their columns, that are in one of `languages` (any, by default) with at least `min_score`.
+
+    A classifier that knows no language has no ground to reject one, so by default all texts with a letter then stay.
+    """
+    if languages is None and not classifier.languages:
+        return docs.where(text_or_empty().rlike(_LETTER))
     predicted = stage(texts(docs).select(KEY, classifier.prediction().alias("prediction")))
     language, score = F.col("prediction.lang_pred"), F.col("prediction.score")
     wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))

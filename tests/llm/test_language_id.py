@@ -62,6 +62,13 @@ def test_too_little_training_data(spark, training, expected):
     assert rows(predict_languages(documents(spark, []), fitted)) == []
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, [(1, "words"), (2, "123"), (3, None)])
+    untrained = fit_languages(docs)
+    assert rows(keep_identified(docs, untrained), "doc_id") == [(1,)]
+    assert rows(keep_identified(docs, untrained, languages=["aa"])) == []
+
+
 def test_counting_in_blocks_loses_no_gram(monkeypatch):
     count, text = GramCounter(), prose(200, 1, "cc")
     whole = count(text)
