@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from opsloom.llm.batches import helpings, pack, unrolled
 from opsloom.llm.corpus import in_groups, texts
 from opsloom.llm.subwords import encoder_per_worker, read_tokenizer
+from opsloom.operators.joins import lookup
 from opsloom.session import stage
 
 Rule = Literal["norm", "dot"]
@@ -132,6 +133,21 @@ def best_fit(lengths: np.ndarray, capacity: Resources, weights: Resources, rule:
     return sequences, offsets
 
 
+def fill_plan(
+    plan: DataFrame, docs: DataFrame, *, tokenizer_path: str | None = None, capacity: Resources = CAPACITY
+) -> DataFrame:
+    """The sequences, as in `assemble_sequences`, of a plan that `plan_sequences` made with the same arguments.
+
+    Pieces are matched by checksum, so null and repeated ids get their own tokens. A piece that `docs`
+    no longer holds is an error.
+    """
+    piece = ["doc_id", "piece", "length", "ids_crc32"]
+    pieces = cut_into_pieces(docs, tokenizer_path=tokenizer_path, max_tokens=capacity.tokens)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*piece, "ids").dropDuplicates(piece)
+    missing = F.raise_error(F.format_string("document %s differs from the plan", "doc_id"))
+    return assemble_sequences(lookup(plan, pieces, piece).withColumn("ids", F.coalesce("ids", missing)))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `lengths` of its pieces, for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))

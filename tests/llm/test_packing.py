@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import defaultdict
 from itertools import accumulate
 
@@ -7,8 +8,19 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from opsloom.llm.packing import CAPACITY, WEIGHTS, Resources, assemble_sequences, best_fit, cut_into_pieces, pack_pieces
+from opsloom.llm.packing import (
+    CAPACITY,
+    WEIGHTS,
+    Resources,
+    assemble_sequences,
+    best_fit,
+    cut_into_pieces,
+    fill_plan,
+    pack_pieces,
+    plan_sequences,
+)
 from opsloom.llm.subwords import read_tokenizer
+from opsloom.session import stage
 from tests.llm.support import ODD_ROWS, documents, in_order
 from tests.support import frame, rows
 
@@ -65,5 +77,17 @@ def test_a_piece_that_fits_nowhere_is_an_error():
         best_fit(np.array([80]), Resources(100, 4, 5000), WEIGHTS, "norm")
 
 
+def test_a_stored_plan_is_filled_with_the_pieces_that_it_names(spark):
+    docs = documents(spark, ODD_ROWS)
+    plan = stage(plan_sequences(docs))
+    sequences = dict(rows(fill_plan(plan, docs), "sequence_id", "ids"))
+    places = rows(plan, "sequence_id", "offset", "length", "ids_crc32")
+    assert sum(map(len, sequences.values())) == 4 * sum(length for _, _, length, _ in places)
+    for sequence_id, offset, length, checksum in places:
+        assert zlib.crc32(sequences[sequence_id][4 * offset : 4 * (offset + length)]) == checksum
+    with pytest.raises(Exception, match="document 9004 differs from the plan"):
+        fill_plan(plan.where("doc_id = 9004"), documents(spark, [(9004, "changed")])).collect()
+
+
 def test_an_empty_table(spark):
     assert rows(pack_pieces(cut_into_pieces(documents(spark, [])))) == []
