@@ -4,6 +4,7 @@
 
 Each stage is written as Parquet and read again by the next, so a lost executor costs no earlier stage. All
 but the last return the columns that they are given, whatever these are called, and all take empty tables.
+The last returns the place of every piece; the command also writes the token ids to `OUTPUT/sequences`.
 """
 
 import argparse
@@ -15,17 +16,19 @@ from opsloom.llm.corpus import read_corpus_table
 from opsloom.llm.decontamination import drop_contaminated
 from opsloom.llm.language_id import fit_languages, keep_identified
 from opsloom.llm.near_duplicates import drop_near_duplicates
-from opsloom.llm.packing import plan_sequences
+from opsloom.llm.packing import fill_plan, plan_sequences
 from opsloom.llm.secret_samples import labelled_tokens
 from opsloom.llm.secret_scan import fit_randomness, redact_secrets
 from opsloom.session import build_session, scratch_dir
 
+PLACEHOLDER = "<SECRET>"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages that `lang` names.
 
     Null, empty and letterless texts go. A null `lang` only keeps a row out of training; if all are null,
-    no language is known and nothing stays. Repeated rows are treated alike.
+    no language is known and all other texts stay. Repeated rows are treated alike.
     """
     return keep_identified(docs, fit_languages(docs))
 
@@ -47,9 +50,15 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder, and count `n_chars` anew. All rows stay, and null texts stay null."""
-    cleaned = redact_secrets(docs, fit_randomness(labelled_tokens(docs)))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every credential by a placeholder. All rows stay, and null texts stay null.
+
+    If there is a column `n_chars`, it is counted anew for the texts that hold a placeholder.
+    """
+    cleaned = redact_secrets(docs, fit_randomness(labelled_tokens(docs)), placeholder=PLACEHOLDER)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    n_chars = F.when(F.col("text").contains(PLACEHOLDER), F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", n_chars)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,9 +85,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return rows
 
 
+def write_sequences(spark: SparkSession, output_dir: str) -> None:
+    """Write the token ids of a finished run to the new folder `<output_dir>/sequences`, one row per sequence."""
+    docs, plan = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[-2:])
+    fill_plan(plan, docs).write.parquet(f"{output_dir}/sequences")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the results of the stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.output)
+    session = build_session()
+    run(session, arguments.tables, arguments.output)
+    write_sequences(session, arguments.output)
