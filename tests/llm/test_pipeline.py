@@ -36,6 +36,16 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     redacted = f"{prose(50, 102)} <SECRET>"
     assert rows(blanked.exceptAll(uncontaminated), "text", "n_chars") == [(redacted, len(redacted))]
 
+    corpus_pipeline.write_sequences(spark, f"{tmp_path}/out")
+    written = spark.read.parquet(f"{tmp_path}/out/sequences").selectExpr("sequence_id", "length(ids) div 4")
+    assert rows(written) == rows(packed.groupBy("sequence_id").sum("length"))
+
+
+def test_blanking_out_adds_no_column_and_changes_no_clean_row(spark):
+    docs = frame(spark, "doc_id long, text string, n_chars long", [(1, "clean", None), (2, "clean", 99), (3, None, 0)])
+    assert rows(corpus_pipeline.blank_out_secrets(spark, docs, "")) == rows(docs)
+    assert corpus_pipeline.blank_out_secrets(spark, docs.drop("n_chars"), "").columns == ["doc_id", "text"]
+
 
 def test_an_empty_corpus(spark, tmp_path):
     assert [stage.count() for stage in run(spark, tmp_path, [])] == [0] * 5
