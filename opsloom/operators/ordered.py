@@ -27,6 +27,9 @@ MIN_SLICE_ROWS_SETTING = "spark.opsloom.minSliceRows"
 MIN_SLICE_ROWS = 25_000
 MIN_SLICES_PER_KEY = 4
 
+# Where slices would be larger than this, more are planned, because a task may hold a whole one in memory.
+MAX_SLICE_ROWS = 4_000_000
+
 # Many slices per shuffle partition even out the tasks. MAX_SLICES bounds both the sample that is
 # collected and the rows that are broadcast from slice to slice.
 SLICES_PER_PARTITION = 16
@@ -65,7 +68,10 @@ class Ordering:
 
     @classmethod
     def fit(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> "Ordering":
-        """Choose cuts from a bounded sample, taken in one pass over the key and order columns."""
+        """Choose cuts from a bounded sample, taken in one pass over the key and order columns.
+
+        A second pass takes a finer sample if the session has too few shuffle partitions for the rows.
+        """
         if SLICE in df.columns:
             raise ValueError(f"the rows are sliced for another ordering; drop {SLICE} first")
         settings = df.sparkSession.conf
@@ -74,6 +80,9 @@ class Ordering:
 
         thinning = 1 + min_rows // THINNED_SLICE_ROWS
         size, sample = cls(keys, order_by)._sample(df, slices * SAMPLES_PER_SLICE, thinning)
+        if (needed := min(MAX_SLICES, math.ceil(size / MAX_SLICE_ROWS))) > slices:
+            slices = needed
+            size, sample = cls(keys, order_by)._sample(df, slices * SAMPLES_PER_SLICE, thinning)
         step = math.ceil(len(sample) * max(1 / slices, min_rows / max(size, 1)))
         by_key = [list(points) for _, points in groupby(sorted(sample), key=lambda point: point[0])]
         large = [points for points in by_key if len(points) >= MIN_SLICES_PER_KEY * step]

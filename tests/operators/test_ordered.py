@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from opsloom.operators import ordered
 from opsloom.operators.ordered import SLICE, Ordering, assign_ids, streaks
 from tests.support import at, frame, rows
 
@@ -77,6 +78,14 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_and_no_other(spark
     assert cut_keys == [-1]
 
 
+def test_more_rows_give_more_slices_instead_of_larger_ones(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 100)
+    events = spark.range(100_000).selectExpr("0 AS key", "timestamp_seconds(0) AS ts", "id")
+    sizes = Ordering.fit(events, KEYS, ORDER).sliced(events).groupBy(SLICE).count()
+    # The session's partitions alone would give slices of 780 rows. Sampled cuts lie unevenly.
+    assert sizes.agg(F.max("count")).first()[0] < 400
+
+
 def test_text_cannot_be_the_order(events):
     with pytest.raises(TypeError, match="key"):
         Ordering.fit(events, [], ["key"])
