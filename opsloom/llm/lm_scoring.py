@@ -1,15 +1,16 @@
 """Training a causal self-attention language model on a corpus, and scoring documents with it.
 
 A subword's probability is that of its class, which the network predicts from the subwords before it,
-times the subword's share of that class in the training corpus. That keeps the output layer small while
-the probabilities still sum to one over the whole vocabulary.
+times the subword's share of that class after the last of them, which is counted in the training corpus
+(predictive clustering; Goodman, 2001). That keeps the output layer small while the probabilities still
+sum to one over the whole vocabulary.
 
 Training is data parallel and sees every training token. The documents are dealt into phases of growing
 size; in each, every task improves the current weights on its own rows, and the results are averaged.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -58,13 +59,15 @@ class EncodedCorpus(NamedTuple):
 class LanguageModel:
     """A network and, by subword id: its input symbol, its class and the logarithm of its overall probability.
 
-    The last id is padding, which fills the context before a text and is never predicted.
+    The last id is padding, which fills the context before a text and is never predicted. `pair_gains` holds,
+    for each two symbols, the logarithm of the factor by which the first changes the second's share of its class.
     """
 
     symbol_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
     network: AttentionNetwork
+    pair_gains: np.ndarray | None = None
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each text."""
@@ -74,7 +77,17 @@ class LanguageModel:
             chosen = slice(start, start + WINDOWS_PER_STEP)
             inputs, targets, counted = self._examples(frames[chosen])
             sums[chosen] = (self.network.log_gains(inputs, targets) * counted).sum(axis=1, dtype=float)
-        return np.bincount(owners, sums) + np.add.reduceat(self.log_share[ids], offsets[:-1])
+        shares = self.log_share.take(ids)
+        if self.pair_gains is not None:
+            shares += self.pair_gains.take(self.pair_cells(ids, offsets))
+        return np.bincount(owners, sums) + np.add.reduceat(shares, offsets[:-1])
+
+    def pair_cells(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each id, the flat place in `pair_gains` of the symbol before it and its own. Texts follow padding."""
+        own = self.symbol_of.take(ids)
+        before = np.roll(own, 1)
+        before[offsets[:-1]] = self.symbol_of[-1]
+        return before * self.network.architecture.symbols + own
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, optimiser: Adam) -> None:
         """Take optimiser steps on all windows of these texts, in shuffled order."""
@@ -131,7 +144,24 @@ def train_language_model(
         if (tasks := math.ceil((end - start) / TOKENS_PER_TASK)) < files:
             rows = rows.repartition(tasks)
         model = _train_phase(model, rows, corpus.id_type, LEARNING_RATE / (1 + number))
-    return model
+    pairs = _count(corpus, (architecture.symbols, architecture.symbols), model.pair_cells)
+    return with_pair_counts(model, pairs)
+
+
+def with_pair_counts(model: LanguageModel, pairs: np.ndarray) -> LanguageModel:
+    """Let the shares within each class follow `pairs`, the times that each symbol (column) came after each (row).
+
+    They are interpolated with the overall shares by Witten-Bell smoothing, so an unseen context changes nothing.
+    """
+    symbol_of, class_of = model.symbol_of[:-1], model.class_of[:-1]
+    shares = np.bincount(symbol_of, np.exp(model.log_share))
+    gains = np.zeros(pairs.shape, np.float32)
+    for number in np.unique(class_of):
+        members = np.unique(symbol_of[class_of == number])
+        seen, overall = pairs[:, members], shares[members] / shares[members].sum()
+        novelty = 1 + np.count_nonzero(seen, axis=1, keepdims=True)
+        gains[:, members] = np.log((seen / overall + novelty) / (seen.sum(axis=1, keepdims=True) + novelty))
+    return replace(model, pair_gains=gains)
 
 
 def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
@@ -153,18 +183,29 @@ def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
 
 def _context_counts(corpus: EncodedCorpus) -> np.ndarray:
     """How often each subword follows the subwords of each bin. Its size depends only on the tokenizer."""
-    id_type, cells = corpus.id_type, corpus.vocabulary_size * _CONTEXT_BINS
+
+    def cells_of(ids: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return ids * np.int64(_CONTEXT_BINS) + np.roll(ids, 1) % _CONTEXT_BINS
+
+    return _count(corpus, (corpus.vocabulary_size, _CONTEXT_BINS), cells_of)
+
+
+def _count(
+    corpus: EncodedCorpus, shape: tuple[int, int], cells_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Count every token into the cell that `cells_of` gives it, in a table of fixed shape."""
+    id_type, cells = corpus.id_type, math.prod(shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
         for batch in helpings(batches, "ids"):
-            ids, _ = unpack(batch["ids"], id_type)
-            np.add.at(counts, ids * np.int64(_CONTEXT_BINS) + np.roll(ids, 1) % _CONTEXT_BINS, 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+            np.add.at(counts, cells_of(*unpack(batch["ids"], id_type)), 1)
+        filled = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": filled, "count": counts[filled]})
 
     partial_counts = corpus.rows.select("ids").mapInArrow(count, "cell long, count long")
     totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), cells).reshape(-1, _CONTEXT_BINS)
+    return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), cells).reshape(shape)
 
 
 def _untrained_model(counts: np.ndarray, architecture: Architecture) -> LanguageModel:

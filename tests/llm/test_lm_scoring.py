@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from opsloom.llm import lm_scoring
 from opsloom.llm.attention import Architecture, AttentionNetwork
-from opsloom.llm.lm_scoring import LanguageModel, encode_corpus, score_documents, train_language_model
+from opsloom.llm.jobs import language_model_scores
+from opsloom.llm.lm_scoring import LanguageModel, encode_corpus, score_documents, train_language_model, with_pair_counts
 from opsloom.llm.word_frequencies import unigram_scores
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows
@@ -58,6 +59,31 @@ def test_the_probabilities_of_all_continuations_sum_to_that_of_the_start(model):
     assert total == pytest.approx(math.exp(log_probability(model, start)))
 
 
+def test_pair_counts_move_probability_within_a_class_and_never_across_texts(model):
+    pairs = np.zeros((8, 8))
+    pairs[3, 2] = 8
+    counted = with_pair_counts(model, pairs)
+    gains = [math.exp(log_probability(counted, [2, token]) - log_probability(model, [2, token])) for token in range(6)]
+    # After subword 2, the shares 0.6 and 0.4 of the first class become 0.12 and 0.88.
+    assert gains == pytest.approx([0.2, 2.2, 1, 1, 1, 1])
+    apart = np.array([2, 1], np.uint8), np.array([0, 1, 2])
+    assert counted.log_probabilities(*apart) == pytest.approx(model.log_probabilities(*apart))
+
+
+@pytest.mark.parametrize("start", [[], [3, 0, 5, 1]])
+def test_probabilities_still_sum_to_one_with_pair_counts(model, start):
+    counted = with_pair_counts(model, np.random.default_rng(4).poisson(2, (8, 8)))
+    total = sum(math.exp(log_probability(counted, [*start, token])) for token in range(6))
+    assert total == pytest.approx(math.exp(log_probability(counted, start)) if start else 1)
+
+
+def test_held_out_documents_are_likelier_than_under_word_frequencies(spark, sample_data):
+    # Word frequencies need not spell an unknown word, which puts them ahead on the smaller samples.
+    held_out = language_model_scores(spark, str(sample_data / "sf0.1")).where("held_out")
+    [(score, base_score)] = rows(held_out.agg(F.sum("score"), F.sum("base_score")))
+    assert base_score < score < 0
+
+
 def test_the_gradient_agrees_with_finite_differences(model):
     chance, network = np.random.default_rng(3), model.network
     inputs, targets = chance.integers(8, size=(4, 5)), chance.integers(3, size=(4, 3))
