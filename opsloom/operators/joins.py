@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -12,6 +13,13 @@ from opsloom.session import checkpoint
 # The most that `broadcast_if_small` sends to every executor, measured as JSON text.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# The Bloom filter of `join_sparse` has at most this many rows, each of two 64-bit numbers: 32 MB.
+MAX_FILTER_WORDS = 2**21
+
+# With so many keys to a word, a filter lets about 1 percent of other keys pass, or half of them.
+_KEYS_PER_WORD = 4
+_MAX_KEYS_PER_WORD = 32
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute `table` now and measure it. It is marked for broadcast only if it is small, else left to a shuffle.
@@ -19,10 +27,32 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Adaptive execution would make the same choice, but only after it has shuffled the other side too.
     """
     table = checkpoint(table)
-    size = table.agg(F.expr("sum(octet_length(to_json(struct(*))))")).first()[0] or 0
+    _, size = _measure(table)
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+def join_sparse(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An `inner`, `left` or `left_anti` join for wide `rows` of which few have a partner. The others stay in place.
+
+    `table` is computed now, and broadcast if it measures small. Otherwise a Bloom filter of its keys is
+    broadcast, and only the rows that pass it are shuffled; to return the others too, `rows` is read twice.
+    With too many keys for a filter, or keys of different types, all rows are shuffled. The result is the same.
+    """
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"unsupported kind of join: {how}")
+    table = checkpoint(table)
+    count, size = _measure(table)
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    if count > _MAX_KEYS_PER_WORD * MAX_FILTER_WORDS or rows.select(key).dtypes != table.select(key).dtypes:
+        return rows.join(table, key, how)
+    bloom, passes = _bloom_filter(table, key, min(math.ceil(count / _KEYS_PER_WORD), MAX_FILTER_WORDS))
+    joined = rows.join(bloom, passes, "left_semi").join(table, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
@@ -59,3 +89,20 @@ def count_related(parents: DataFrame, children: DataFrame, key: str, name: str)
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group. A window would bring the whole group into one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their bytes as JSON text."""
+    return table.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+
+
+def _bloom_filter(table: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """A table of at most `words` rows, and a condition on `key` for joining it that every key of `table` meets.
+
+    The low 18 bits of a key's hash pick three bits of a word, and the others pick the word.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = f"shiftrightunsigned({hashed}, 18) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")

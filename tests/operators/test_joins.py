@@ -1,7 +1,15 @@
+import pytest
 from pyspark.sql import functions as F
 
 from opsloom.operators import joins
-from opsloom.operators.joins import broadcast_if_small, count_related, lookup, mark_existing, with_group_totals
+from opsloom.operators.joins import (
+    broadcast_if_small,
+    count_related,
+    join_sparse,
+    lookup,
+    mark_existing,
+    with_group_totals,
+)
 from opsloom.session import settings
 from tests.support import final_plan, frame, rows
 
@@ -33,6 +41,34 @@ def test_a_table_is_broadcast_only_within_its_measured_bound(spark, monkeypatch)
         assert "BroadcastHashJoin" not in final_plan(lookup(keys(spark, "a"), large, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize(("broadcast_bytes", "filter_words"), [(10_000, 0), (0, 1000), (0, 2), (0, 1)])
+def test_a_sparse_join_equals_a_plain_one_at_every_size(spark, monkeypatch, how, broadcast_bytes, filter_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    wide = frame(spark, "n int, key string", enumerate([*map(str, range(300)), "7", "8", None, None]))
+    marks = frame(spark, "mark int, key string", enumerate([*map(str, range(0, 350, 7)), "7", None]))
+    found, expected = join_sparse(wide, marks, "key", how), wide.join(marks, "key", how)
+    assert found.columns == expected.columns
+    assert rows(found) == rows(expected)
+
+
+def test_a_sparse_join_takes_empty_tables_and_keys_that_hash_differently(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert rows(join_sparse(spark.range(3), frame(spark, "id int", [(1,)]), "id")) == [(1,)]
+    assert rows(join_sparse(spark.range(2), spark.range(0), "id", "left_anti")) == [(0,), (1,)]
+    assert rows(join_sparse(spark.range(0), spark.range(2), "id", "left")) == []
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sparse_join_does_not_shuffle_the_rows_without_a_partner(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_sparse(spark.range(40_000, numPartitions=4), spark.range(0, 40_000, 50), "id", how)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("count(DISTINCT id div 10000)"))
+        assert sum(count for _, count, sources in rows(tasks) if sources == 1) > 0.96 * 40_000
+
+
 def test_a_hot_group_is_split_when_its_totals_are_too_large_to_broadcast(spark):
     members = spark.range(300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, -1, id) AS key", "sha1(string(id)) AS text"
