@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
-    python corpus_pipeline.py TABLES OUTPUT
+    python corpus_pipeline.py TABLES OUTPUT [--resume]
 
-Each stage is written as Parquet and read again by the next, so a lost executor costs no earlier stage. All
-but the last return the columns that they are given, whatever these are called, and all take empty tables.
+Each stage is written as Parquet and read again by the next, so neither a lost executor nor a restart costs a
+finished stage. All but the last return the columns that they are given, and all take empty tables.
 The last returns the place of every piece; the command also writes the token ids to `OUTPUT/sequences`.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from opsloom.llm.packing import fill_plan, plan_sequences
 from opsloom.llm.secret_samples import labelled_tokens
 from opsloom.llm.secret_scan import fit_randomness, redact_secrets
 from opsloom.session import build_session, scratch_dir
+from opsloom.sources.tables import Table
 
 PLACEHOLDER = "<SECRET>"
 
@@ -75,27 +78,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `<sf_dir>/documents.parquet`. Each is kept in a new folder `<output_dir>/<its name>`."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply all stages to `<sf_dir>/documents.parquet`. Each is kept as the table `<output_dir>/<its name>`.
+
+    A stage that is there already is an error, unless this is to `resume` a run on the same input: then it
+    is taken as it is. What an unfinished stage left behind is never read.
+    """
     output_dir = output_dir or scratch_dir(spark)
     rows = read_corpus_table(spark, sf_dir)
     for name, apply in STAGES:
-        apply(spark, rows, sf_dir).write.parquet(f"{output_dir}/{name}")
-        rows = spark.read.parquet(f"{output_dir}/{name}")
+        rows = _store(spark, f"{output_dir}/{name}", partial(apply, spark, rows, sf_dir), resume)
     return rows
 
 
-def write_sequences(spark: SparkSession, output_dir: str) -> None:
-    """Write the token ids of a finished run to the new folder `<output_dir>/sequences`, one row per sequence."""
-    docs, plan = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[-2:])
-    fill_plan(plan, docs).write.parquet(f"{output_dir}/sequences")
+def write_sequences(spark: SparkSession, output_dir: str, *, resume: bool = False) -> DataFrame:
+    """Write the token ids of a finished run to the table `<output_dir>/sequences`, one row per sequence."""
+    docs, plan = (Table(spark, f"{output_dir}/{name}").read() for name, _ in STAGES[-2:])
+    return _store(spark, f"{output_dir}/sequences", partial(fill_plan, plan, docs), resume)
+
+
+def _store(spark: SparkSession, path: str, compute: Callable[[], DataFrame], resume: bool) -> DataFrame:
+    table = Table(spark, path)
+    if not table.exists():
+        table.replace(compute())
+    elif not resume:
+        raise FileExistsError(f"{path} holds the result of an earlier run; resume that run or name a new folder")
+    return spark.read.parquet(*table.folders())
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the results of the stages")
+    parser.add_argument("--resume", action="store_true", help="continue a stopped run on the same tables")
     arguments = parser.parse_args()
     session = build_session()
-    run(session, arguments.tables, arguments.output)
-    write_sequences(session, arguments.output)
+    run(session, arguments.tables, arguments.output, resume=arguments.resume)
+    write_sequences(session, arguments.output, resume=arguments.resume)
