@@ -1,4 +1,7 @@
+import pytest
+
 import corpus_pipeline
+from opsloom.sources.tables import read_output
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import frame, rows
 
@@ -10,7 +13,7 @@ def run(spark, tmp_path, records):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "item_id long, text string", [(1, ITEM), (None, None)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    stages = [read_output(spark, f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == docs.columns for stage in stages[:-1])
     return stages
 
@@ -37,7 +40,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert rows(blanked.exceptAll(uncontaminated), "text", "n_chars") == [(redacted, len(redacted))]
 
     corpus_pipeline.write_sequences(spark, f"{tmp_path}/out")
-    written = spark.read.parquet(f"{tmp_path}/out/sequences").selectExpr("sequence_id", "length(ids) div 4")
+    written = read_output(spark, f"{tmp_path}/out/sequences").selectExpr("sequence_id", "length(ids) div 4")
     assert rows(written) == rows(packed.groupBy("sequence_id").sum("length"))
 
 
@@ -49,3 +52,20 @@ def test_blanking_out_adds_no_column_and_changes_no_clean_row(spark):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert [stage.count() for stage in run(spark, tmp_path, [])] == [0] * 5
+
+
+def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, tmp_path, out, monkeypatch):
+    def attempt(first, second, **options):
+        stages = [
+            ("first", lambda spark, docs, sf_dir: docs.where(first)),
+            ("second", lambda spark, docs, sf_dir: docs.where(second)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), out, **options)
+
+    documents(spark, [(n, "text") for n in range(4)]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="disk is full"):
+        attempt("doc_id > 0", "if(doc_id = 3, raise_error('disk is full'), true)")
+    with pytest.raises(FileExistsError, match="earlier run"):
+        attempt("doc_id > 0", "doc_id < 3")
+    assert rows(attempt("false", "doc_id < 3", resume=True), "doc_id") == [(1,), (2,)]
