@@ -34,7 +34,10 @@ LEARNING_RATE = 0.03
 TOKENS_PER_TASK = 1_000_000
 PHASE_GROWTH = 8
 
-# Subwords are put into classes by what precedes them, with the preceding ids folded into this many bins.
+# Training documents are scored too, and would otherwise vouch for their own rare pairs of subwords.
+PAIR_DISCOUNT = 15
+
+# Rare subwords share a symbol by what precedes them, with the preceding ids folded into this many bins.
 _CONTEXT_BINS = 61
 _CLUSTERING_PASSES = 20
 
@@ -79,16 +82,9 @@ class LanguageModel:
             sums[chosen] = (self.network.log_gains(inputs, targets) * counted).sum(axis=1, dtype=float)
         shares = self.log_share.take(ids)
         if self.pair_gains is not None:
-            shares += self.pair_gains.take(self.pair_cells(ids, offsets))
+            shares += self.pair_gains.take(_pair_cells(self.symbol_of, len(self.pair_gains), ids, offsets))
         return np.bincount(owners, sums) + np.add.reduceat(shares, offsets[:-1])
 
-    def pair_cells(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each id, the flat place in `pair_gains` of the symbol before it and its own. Texts follow padding."""
-        own = self.symbol_of.take(ids)
-        before = np.roll(own, 1)
-        before[offsets[:-1]] = self.symbol_of[-1]
-        return before * self.network.architecture.symbols + own
-
     def learn(self, ids: np.ndarray, offsets: np.ndarray, optimiser: Adam) -> None:
         """Take optimiser steps on all windows of these texts, in shuffled order."""
         frames, _ = self._frames(ids, offsets)
@@ -133,25 +129,35 @@ def encode_corpus(docs: DataFrame, *, tokenizer_path: str | None = None) -> Enco
 
 
 def train_language_model(
-    corpus: EncodedCorpus, *, architecture: Architecture = Architecture(), epochs: int = 1
+    corpus: EncodedCorpus,
+    *,
+    architecture: Architecture = Architecture(),
+    epochs: int = 1,
+    pair_discount: float = PAIR_DISCOUNT,
 ) -> LanguageModel:
-    """Train on every token of `corpus`, repeated rows included. Without any, all subwords are equally likely."""
-    counts = _context_counts(corpus)
-    model, tokens = _untrained_model(counts, architecture), int(counts.sum())
+    """Train on every token of `corpus`, repeated rows included. Without any, all subwords are equally likely.
+
+    `pair_discount` keeps the scores of seen and unseen texts comparable. If a small corpus serves only to
+    score other texts, 0 predicts them better.
+    """
+    counts, symbols = _context_counts(corpus), architecture.symbols
+    symbol_of, tokens = _symbols(counts, architecture), int(counts.sum())
+    pairs = _count(corpus, (symbols, symbols), partial(_pair_cells, symbol_of, symbols))
+    model = _untrained_model(counts.sum(axis=1), symbol_of, pairs, architecture)
     draw, files = uniform(KEY), len(corpus.rows.inputFiles())
     for number, (start, end) in enumerate(_phases(tokens, epochs)):
         rows = corpus.rows.where((draw >= start / tokens) & (draw < end / tokens)).select("ids")
         if (tasks := math.ceil((end - start) / TOKENS_PER_TASK)) < files:
             rows = rows.repartition(tasks)
         model = _train_phase(model, rows, corpus.id_type, LEARNING_RATE / (1 + number))
-    pairs = _count(corpus, (architecture.symbols, architecture.symbols), model.pair_cells)
-    return with_pair_counts(model, pairs)
+    return with_pair_counts(model, pairs, pair_discount)
 
 
-def with_pair_counts(model: LanguageModel, pairs: np.ndarray) -> LanguageModel:
+def with_pair_counts(model: LanguageModel, pairs: np.ndarray, discount: float = 0) -> LanguageModel:
     """Let the shares within each class follow `pairs`, the times that each symbol (column) came after each (row).
 
     They are interpolated with the overall shares by Witten-Bell smoothing, so an unseen context changes nothing.
+    The first `discount` occurrences of each pair add only to the weight of the overall shares.
     """
     symbol_of, class_of = model.symbol_of[:-1], model.class_of[:-1]
     shares = np.bincount(symbol_of, np.exp(model.log_share))
@@ -159,8 +165,9 @@ def with_pair_counts(model: LanguageModel, pairs: np.ndarray) -> LanguageModel:
     for number in np.unique(class_of):
         members = np.unique(symbol_of[class_of == number])
         seen, overall = pairs[:, members], shares[members] / shares[members].sum()
-        novelty = 1 + np.count_nonzero(seen, axis=1, keepdims=True)
-        gains[:, members] = np.log((seen / overall + novelty) / (seen.sum(axis=1, keepdims=True) + novelty))
+        trusted = np.maximum(seen - discount, 0)
+        novelty = 1 + (seen - trusted + (seen > 0)).sum(axis=1, keepdims=True)
+        gains[:, members] = np.log((trusted / overall + novelty) / (trusted.sum(axis=1, keepdims=True) + novelty))
     return replace(model, pair_gains=gains)
 
 
@@ -190,6 +197,14 @@ def _context_counts(corpus: EncodedCorpus) -> np.ndarray:
     return _count(corpus, (corpus.vocabulary_size, _CONTEXT_BINS), cells_of)
 
 
+def _pair_cells(symbol_of: np.ndarray, symbols: int, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each id, the flat place in a square table of the symbol before it and its own. Texts follow padding."""
+    own = symbol_of.take(ids)
+    before = np.roll(own, 1)
+    before[offsets[:-1]] = symbol_of[-1]
+    return before * symbols + own
+
+
 def _count(
     corpus: EncodedCorpus, shape: tuple[int, int], cells_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
@@ -208,27 +223,36 @@ def _count(
     return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), cells).reshape(shape)
 
 
-def _untrained_model(counts: np.ndarray, architecture: Architecture) -> LanguageModel:
-    """The commonest subwords get an input symbol of their own, and the others share that of their class."""
-    totals = counts.sum(axis=1)
-    commonest = np.argsort(-totals, kind="stable")
-    class_of = _cluster(counts, commonest[: architecture.classes])
-    symbol_of = class_of + 1
-    own = commonest[: architecture.symbols - architecture.classes - 1]
+def _symbols(counts: np.ndarray, architecture: Architecture) -> np.ndarray:
+    """The input symbol of each id. The commonest subwords get their own, the others share a few, and padding is 0."""
+    symbol_of = _cluster(counts, architecture.classes) + 1
+    own = _commonest(counts, architecture.symbols - architecture.classes - 1)
     symbol_of[own] = architecture.classes + 1 + np.arange(len(own))
+    return np.append(symbol_of, 0)
+
+
+def _untrained_model(
+    totals: np.ndarray, symbol_of: np.ndarray, pairs: np.ndarray, architecture: Architecture
+) -> LanguageModel:
+    """A model that predicts the overall shares of the subwords. Symbols that follow similar ones form its classes."""
+    class_of = _cluster(pairs.T, architecture.classes)[symbol_of]
     # As in Witten-Bell smoothing, unseen subwords share as much weight as there are distinct seen ones.
     smoothed = totals + (1 + np.count_nonzero(totals)) / len(totals)
     shares = smoothed / smoothed.sum()
-    network = AttentionNetwork.untrained(architecture, np.bincount(class_of, shares, architecture.classes))
-    return LanguageModel(np.append(symbol_of, 0), np.append(class_of, 0), np.log(shares), network)
+    network = AttentionNetwork.untrained(architecture, np.bincount(class_of[:-1], shares, architecture.classes))
+    return LanguageModel(symbol_of, class_of, np.log(shares), network)
+
+
+def _commonest(counts: np.ndarray, number: int) -> np.ndarray:
+    return np.argsort(-counts.sum(axis=1), kind="stable")[:number]
 
 
-def _cluster(counts: np.ndarray, founders: np.ndarray) -> np.ndarray:
-    """Classes of subwords that follow similar ones: k-means under the Kullback-Leibler divergence.
+def _cluster(counts: np.ndarray, classes: int) -> np.ndarray:
+    """Classes of the rows whose counts have similar proportions: k-means under the Kullback-Leibler divergence.
 
-    Each founder stays in its own class, so the network can always tell the commonest subwords apart.
+    The commonest rows each found a class and stay in it, so the network can always tell them apart.
     """
-    seen = counts.any(axis=1)
+    seen, founders = counts.any(axis=1), _commonest(counts, classes)
     profiles, centres, class_of = counts[seen], counts[founders], np.zeros(len(counts), np.int64)
     for _ in range(_CLUSTERING_PASSES):
         likelihoods = profiles @ np.log((centres + 1) / (centres + 1).sum(axis=1, keepdims=True)).T

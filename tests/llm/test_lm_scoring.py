@@ -70,9 +70,15 @@ def test_pair_counts_move_probability_within_a_class_and_never_across_texts(mode
     assert counted.log_probabilities(*apart) == pytest.approx(model.log_probabilities(*apart))
 
 
+def test_pairs_within_the_discount_change_nothing(model):
+    counted = with_pair_counts(model, np.random.default_rng(4).integers(4, size=(8, 8)), discount=3)
+    assert counted.pair_gains == pytest.approx(0)
+
+
+@pytest.mark.parametrize("discount", [0, 2])
 @pytest.mark.parametrize("start", [[], [3, 0, 5, 1]])
-def test_probabilities_still_sum_to_one_with_pair_counts(model, start):
-    counted = with_pair_counts(model, np.random.default_rng(4).poisson(2, (8, 8)))
+def test_probabilities_still_sum_to_one_with_pair_counts(model, start, discount):
+    counted = with_pair_counts(model, np.random.default_rng(4).poisson(2, (8, 8)), discount)
     total = sum(math.exp(log_probability(counted, [*start, token])) for token in range(6))
     assert total == pytest.approx(math.exp(log_probability(counted, start)) if start else 1)
 
