@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from opsloom.operators.joins import broadcast_if_small
+from opsloom.operators.joins import join_sparse
 
 # The column by which results find their way back to a document.
 KEY = "doc_key"
@@ -37,10 +37,14 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return spread(chosen).select(doc_key().alias(KEY), "*")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """`doc_key`, and all columns of `docs` inside the struct `row`, where none can clash with a working one."""
+    return docs.select(doc_key().alias(KEY), F.struct("*").alias("row"))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose key is not in the column `doc_key` of `unwanted`."""
-    keys = broadcast_if_small(unwanted.select(KEY))
-    return docs.join(keys, doc_key() == keys[KEY], "left_anti")
+    return join_sparse(keyed(docs), unwanted.select(KEY), KEY, "left_anti").select("row.*")
 
 
 def held_out(folds: int, fold: int = 2) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from opsloom.llm.arrays import let
 from opsloom.llm.corpus import KEY, text_or_empty, texts, without
 from opsloom.llm.winnowing import Winnowing
-from opsloom.operators.joins import broadcast_if_small
+from opsloom.operators.joins import broadcast_if_small, join_sparse
 from opsloom.session import stage
 
 # After A to Z are lowered: digits, small letters and everything beyond ASCII.
@@ -44,7 +44,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     hits = probed.where("hit").groupBy(KEY).agg(F.collect_set("position").alias("positions"))
     surroundings = let(_words(), lambda words: _windows_around(words, F.col("positions"), schemes))
     found = (
-        rows.join(broadcast_if_small(hits), KEY)
+        join_sparse(rows, hits, KEY)
         .select(KEY, F.inline(surroundings))
         .join(broadcast_if_small(_item_windows(items)), "phrase")
         .groupBy(KEY)

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, unpack
 from opsloom.llm.components import connected_components, relabelled, star_links
-from opsloom.llm.corpus import KEY, KEY_COLUMN, doc_key, in_groups, texts
+from opsloom.llm.corpus import KEY, KEY_COLUMN, in_groups, keyed, texts
 from opsloom.llm.odd_sketches import SIGNATURE_COLUMNS, Similarity
-from opsloom.operators.joins import broadcast_if_small, lookup, with_group_totals
+from opsloom.operators.joins import broadcast_if_small, join_sparse, lookup, with_group_totals
 from opsloom.session import stage
 
 # Each side of a tile holds about this many sets at most and, where texts are needed, about this much text.
@@ -80,8 +80,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of `find_near_duplicates`, with all its columns. Of repeated rows, too, one stays."""
     verdicts = find_near_duplicates(docs, similarity).groupBy(KEY, "is_first").count()
-    affected = broadcast_if_small(verdicts.where("NOT is_first OR count > 1").select(KEY, "is_first"))
-    rows = docs.select(doc_key().alias(KEY), F.struct("*").alias("row")).join(affected, KEY, "left")
+    affected = verdicts.where("NOT is_first OR count > 1").select(KEY, "is_first")
+    rows = join_sparse(keyed(docs), affected, KEY, "left")
     return rows.where("is_first IS NULL").unionByName(rows.where("is_first").dropDuplicates([KEY])).select("row.*")
 
 
@@ -183,7 +183,7 @@ def _confirm(members: DataFrame, sets: DataFrame, rows: DataFrame, similarity: S
 
     share = F.least(F.greatest(F.col("bytes") / TILE_BYTES, F.lit(1 / TILE_SETS)), F.lit(1.0))
     tiles = _tiles(members.join(sets.select("node", KEY, "bytes"), "node"), share).drop("bytes")
-    with_text = rows.select(KEY, "text").join(broadcast_if_small(tiles), KEY)
+    with_text = join_sparse(rows.select(KEY, "text"), tiles, KEY)
     # A row may be repeated any number of times, id and all, and must fill a tile only once.
     return in_groups(with_text.drop(KEY).distinct(), "group", "tile").applyInArrow(confirm, _LINKS)
 

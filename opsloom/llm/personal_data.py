@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsloom.llm.arrays import let
-from opsloom.llm.corpus import KEY, doc_key, texts
+from opsloom.llm.corpus import KEY, keyed, texts
 from opsloom.llm.spans import as_spans, in_order, matches, redacted, span, with_uncovered
-from opsloom.operators.joins import broadcast_if_small, lookup, with_group_totals
+from opsloom.operators.joins import join_sparse, lookup, with_group_totals
 from opsloom.session import stage
 
 
@@ -126,8 +126,8 @@ def find_personal_data(
 
 def redact_personal_data(docs: DataFrame, found: PersonalData, *, placeholder: str = "<PERSONAL>") -> DataFrame:
     """All rows and columns of `docs`, with the spans that were found in them replaced. A null text stays null."""
-    marked = broadcast_if_small(found.documents.where(F.size("spans") > 0).select(KEY, "spans").distinct())
-    rows = docs.select(F.struct("*").alias("row"), doc_key().alias(KEY)).join(marked, KEY, "left")
+    marked = found.documents.where(F.size("spans") > 0).select(KEY, "spans").distinct()
+    rows = join_sparse(keyed(docs), marked, KEY, "left")
     cleaned = redacted(F.col("row.text"), F.col("spans"), placeholder)
     return rows.select(*((cleaned if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 

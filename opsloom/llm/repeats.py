@@ -24,7 +24,7 @@ from opsloom.llm.batches import helpings, lists, offsets_of, run_starts, unrolle
 from opsloom.llm.corpus import shuffle_partitions, texts
 from opsloom.llm.shards import PACKED_COLUMNS, Places, Shards, split_by_hashes, unpacked
 from opsloom.llm.words import hash_words, mix, split_words
-from opsloom.operators.joins import broadcast_if_small
+from opsloom.operators.joins import join_sparse
 from opsloom.session import stage
 
 # The text, in bytes, whose hashes make up one shard, and the most shards that one shuffle tells apart.
@@ -57,16 +57,15 @@ def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
     block = (window + 1) // 2
 
     def spans_around(places: DataFrame, before: int, after: int) -> DataFrame:
-        merged = shards.gather(places).applyInArrow(lambda shard: _merge(shard, before, after), _SPANS)
-        return broadcast_if_small(stage(merged))
+        return stage(shards.gather(places).applyInArrow(lambda shard: _merge(shard, before, after), _SPANS))
 
     probes = rows.select("row", "text").mapInArrow(partial(_send_probes, block, shards), PACKED_COLUMNS)
     hits = shards.gather(probes).applyInArrow(lambda shard: _probe_index(shard, block, shards), PACKED_COLUMNS)
-    extended = rows.select("row", "text").join(spans_around(hits, window - block, 1), "row")
+    extended = join_sparse(rows.select("row", "text"), spans_around(hits, window - block, 1), "row")
 
     windows = extended.mapInArrow(partial(_send_windows, window, shards), PACKED_COLUMNS)
     repeated = shards.gather(windows).applyInArrow(lambda shard: _find_repeated(shard, shards), PACKED_COLUMNS)
-    marked = rows.join(spans_around(repeated, 0, window), "row", "left")
+    marked = join_sparse(rows, spans_around(repeated, 0, window), "row", "left")
 
     columns = "doc_id long, n_words long, n_removed long, repeats array<struct<start: int, end: int>>, text string"
     return marked.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans")).mapInArrow(_cut, columns)

@@ -10,6 +10,7 @@ from opsloom.llm.batches import unpack
 from opsloom.llm.components import connected_components
 from opsloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from opsloom.llm.odd_sketches import Similarity, estimate
+from opsloom.operators import joins
 from tests.llm.support import ODD_ROWS, documents, in_order, made_up_words, prose
 from tests.support import frame, rows
 
@@ -60,7 +61,9 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, tile_sets, crowded):
     assert rows(found, "doc_id", "n_shingles", "component_id") == by_brute_force(records, size)
 
 
-def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     words = [f"w{n}" for n in range(105)]
     at_threshold = [(2, " ".join(words[:84])), (1, " ".join(words[:104]))]
     below = [(3, " ".join(reversed(words[:84]))), (4, " ".join(reversed(words)))]

@@ -5,6 +5,7 @@ import pytest
 
 from opsloom.llm import repeats
 from opsloom.llm.repeats import remove_repeats
+from opsloom.operators import joins
 from opsloom.session import settings
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows
@@ -44,6 +45,12 @@ def test_copies_meet_when_every_row_and_shard_comes_in_batches_of_its_own(spark)
     assert found == list(by_brute_force(records, 35))
 
 
+def test_removal_is_the_same_when_the_spans_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    records = [(n, f"{prose(n, n)} {prose(35, -1 - n % 50)}") for n in range(60)]
+    assert rows(remove_repeats(documents(spark, records)).drop("repeats")) == list(by_brute_force(records, 35))
+
+
 def test_overlapping_windows_merge_into_maximal_repeats(spark):
     one, other = prose(100, 1), prose(35, 2)
     found = remove_repeats(documents(spark, [(1, f"x {one} y {other}"), (2, f"{other} {one}")]))
