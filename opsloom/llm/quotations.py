@@ -2,18 +2,18 @@
 
 Lines are given their quote level, lines of one level are joined, and these blocks are cut into sentences.
 A sentence is hashed without case, spacing or punctuation, so that a quotation is still recognised when it
-is trimmed or wrapped anew. Quoted sentences are joined to the message that first wrote them.
+is trimmed or wrapped anew. Quoted sentences are joined to the earlier messages that wrote them.
 """
 
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.llm.arrays import let, running
 from opsloom.llm.corpus import spread, text_or_empty
 from opsloom.llm.threads import reading_order
-from opsloom.operators.joins import lookup
+from opsloom.operators.joins import lookup, mark_existing
 from opsloom.operators.ordered import Ordering
 from opsloom.session import stage
 
@@ -111,20 +111,26 @@ def _own_text(lines: Column) -> Column:
 
 
 def _sentences(lines: Column) -> Column:
-    """The sentences, as structs of quote `level`, `passage` (a hash) and `weight` (their letters and digits)."""
+    """The sentences, as structs of quote `level`, `passage` (a hash) and `weight` (their letters and digits).
+
+    One that still starts with a quote marker, as it can in fenced code, is `marked`.
+    """
 
     def mark_start(line: Column, i: Column) -> Column:
         continues = F.get(lines, i - 1).level.eqNullSafe(line.level) & (F.trim(line.content) != "")
         return F.concat(F.when(continues, " ").otherwise(F.format_string("\n%d ", line.level)), line.content)
 
     def of_block(parts: Column) -> Column:
-        def describe(letters: Column) -> Column:
-            level = parts[0].cast("int").alias("level")
-            return F.struct(level, F.xxhash64(letters).alias("passage"), F.length(letters).alias("weight"))
+        def describe(sentence: Column, letters: Column) -> Column:
+            level, marked = parts[0].cast("int").alias("level"), sentence.rlike(r"^[\s`]*+>").alias("marked")
+            return F.struct(level, F.xxhash64(letters).alias("passage"), F.length(letters).alias("weight"), marked)
+
+        def of_sentences(broken: Column) -> Column:
+            bare = F.regexp_replace(broken, r"[^\p{L}\p{N}\n]+", "")
+            return F.zip_with(F.split(broken, "\n"), F.split(bare, "\n"), describe)
 
-        broken = F.regexp_replace(F.lower(parts[1]), _SENTENCE_BREAK, "\n")
-        bare = F.regexp_replace(broken, r"[^\p{L}\p{N}\n]+", "")
-        return F.transform(F.array_remove(F.split(bare, "\n"), ""), describe)
+        described = let(F.regexp_replace(F.lower(parts[1]), _SENTENCE_BREAK, "\n"), of_sentences)
+        return F.filter(described, lambda sentence: sentence.weight > 0)
 
     blocks = F.array_remove(F.split(F.array_join(F.transform(lines, mark_start), ""), "\n"), "")
     return F.flatten(F.transform(blocks, lambda block: let(F.split(block, " ", 2), of_block)))
@@ -137,14 +143,80 @@ def _numbered(messages: DataFrame) -> DataFrame:
 
 
 def _most_quoted(sentences: DataFrame) -> DataFrame:
-    """For each message `id` with a recognised quotation, the message it answers, as `source`."""
-    sentences = stage(sentences).withColumn("thread", F.col("id.thread"))
-    # One author per sentence, so a phrase that everybody uses and quotes makes no pairs.
-    authors = sentences.where("level = 0").groupBy("thread", "passage").agg(F.min("id").alias("source"))
+    """For each message `id` with a recognised quotation, the message it answers, as `source`.
+
+    The result is that of scoring every earlier message, but only the authors of decisive sentences are
+    paired with a reply. A footer that everybody uses and quotes is just looked up for those.
+    """
+    sentences = stage(_without_pasted(stage(sentences)).distinct()).select("*", "id.*")
+    written = sentences.where("level = 0").selectExpr("thread", "passage", "id AS source")
+    quoted = stage(_with_bounds(_recognised(sentences), written))
+
+    decisive = quoted.where("decisive").select("id", "id.thread", "passage", "weight")
+    rivals = stage(
+        lookup(decisive, written, ["thread", "passage"], "inner", F.expr("source < id"))
+        .groupBy("id", "source")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    others = rivals.drop("weight").join(quoted.where("NOT decisive").select("id", "passage", "weight"), "id")
+    also_held = lookup(others, written, ["source", "passage"], "left_semi").drop("passage")
     return (
-        lookup(sentences.where("level > 0").distinct(), authors, ["thread", "passage"], "inner", F.expr("source < id"))
-        .groupBy("id", "level", "source")
+        rivals.unionByName(also_held)
+        .groupBy("id", "source")
         .agg(F.sum("weight").alias("weight"))
+        .unionByName(quoted.select("id", "to_beat.*"))
         .groupBy("id")
-        .agg(F.expr("max(struct(-level, weight, source)).source AS source"))
+        .agg(F.expr("max(struct(weight, source)).source AS source"))
+    )
+
+
+def _without_pasted(sentences: DataFrame) -> DataFrame:
+    """Showing an earlier message's sentence behind quote markers in fenced code makes nobody its author."""
+    rows = sentences.withColumn("thread", F.col("id.thread"))
+    shown = F.expr("level = 0 AND marked")
+    firsts = rows.where("level = 0 AND NOT marked").groupBy("thread", "passage").agg(F.min("id").alias("source"))
+    original = lookup(rows.where(shown), firsts, ["thread", "passage"], "left_anti", F.expr("source < id"))
+    return rows.where(~shown).unionByName(original).drop("thread", "marked")
+
+
+def _recognised(sentences: DataFrame) -> DataFrame:
+    """The quoted sentences with the number of their earlier `authors` and the `latest` of these.
+
+    Sentences without an earlier author go, and of the rest each message keeps its shallowest level.
+    """
+    # Quotations sort before the message's own sentences, so that it never quotes itself.
+    rows = sentences.withColumn("own", (F.col("level") == 0).cast("int"))
+    ordering = Ordering.fit(rows, ["thread", "passage"], ["rank", "tie", "own"])
+    rows = ordering.running(rows, "latest", "max", F.when(F.col("own") == 1, F.col("id")))
+    rows = ordering.running(rows, "authors", "sum", F.col("own"))
+    return (
+        rows.where("level > 0 AND authors > 0")
+        .withColumn("shallowest", F.min("level").over(Window.partitionBy("id")))
+        .where("level = shallowest")
+        .select("id", "passage", "weight", "authors", "latest")
+    )
+
+
+def _with_bounds(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Add `to_beat`, a `weight` that one `source` is sure to reach, and tell which sentences are `decisive`.
+
+    A message that holds no decisive sentence cannot do better, not even by being later (MaxScore, after
+    Turtle and Flood, 1995). The commonest sentences are the first to be ruled out.
+    """
+
+    def score(weight: Column, source: Column) -> Column:
+        return F.struct(weight.alias("weight"), source.alias("source"))
+
+    reply = Window.partitionBy("id")
+    commoner = reply.orderBy(F.desc("authors"), "passage").rowsBetween(Window.unboundedPreceding, 0)
+    # No message after this one holds the whole quotation, so it is the likeliest source.
+    likeliest = quoted.withColumn("source", F.min("latest").over(reply))
+    as_likeliest = score(F.sum(F.when(F.col("held"), F.col("weight"))).over(reply), F.col("source"))
+    as_latest = score(F.sum("weight").over(Window.partitionBy("id", "latest")), F.col("latest"))
+    at_most = score(F.sum("weight").over(commoner), F.min("latest").over(commoner))
+    return (
+        mark_existing(likeliest, written, ["source", "passage"], "held")
+        .withColumn("reached", F.greatest(as_likeliest, as_latest))
+        .withColumn("to_beat", F.max("reached").over(reply))
+        .select("id", "passage", "weight", "to_beat", (at_most > F.col("to_beat")).alias("decisive"))
     )

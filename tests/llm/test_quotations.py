@@ -38,6 +38,48 @@ def test_replies_follow_the_message_that_they_quote(spark):
     ]
 
 
+def test_a_shared_footer_does_not_draw_a_reply_to_another_message(spark):
+    footer = "This message is confidential and meant only for its addressee."
+    texts = [f"{own} {footer}" for own in ("Is the disk full?", "Yes, clearing it.", "Any news?")]
+    texts += [f"> {texts[1]}\nThanks.", f"> {texts[0]}\nIt was.", f"> {footer}\nNoted."]
+    result = linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)])
+    assert rows(result, "turn", "parent_turn", "depth", "position") == [
+        (0, None, 0, 0),
+        (1, 0, 1, 1),
+        (2, 1, 2, 2),
+        (3, 1, 2, 4),
+        (4, 0, 1, 5),
+        (5, 2, 3, 3),
+    ]
+
+
+def test_a_quoted_prompt_leads_to_the_code_that_it_came_from(spark):
+    texts = ["Try this.\n```\n>>> free_space()\n```", "Any news?", "> >>> free_space()\nIt fails."]
+    result = linked(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)])
+    assert rows(result, "turn", "parent_turn") == [(0, None), (1, 0), (2, 0)]
+
+
+def test_links_equal_those_of_scoring_every_earlier_message(spark, tiny_slices):
+    chance = random.Random(1)
+    pool = [letter * chance.randint(1, 3) for letter in "abcdefghijkl"]
+    records, expected = [], []
+    for conv_id, length in enumerate([150, *[12] * 10]):
+        earlier = []
+        for turn in range(length):
+            levels = [chance.choices(pool, range(1, 13), k=chance.randint(0, 6)) for _ in range(3)]
+            lines = [f"{'>' * level}{sentence}." for level, block in enumerate(levels) for sentence in block]
+            scores = [
+                (-level, sum(map(len, shared)), source)
+                for level in (1, 2)
+                for source, own in enumerate(earlier)
+                if (shared := own & set(levels[level]))
+            ]
+            records.append((conv_id, turn, "user", "\n".join(lines)))
+            expected.append((conv_id, turn, max(scores)[2] if scores else turn - 1 if turn else None))
+            earlier.append(set(levels[0]))
+    assert rows(linked(spark, records), "conv_id", "turn", "parent_turn") == expected
+
+
 def test_nulls_repeats_ties_and_long_texts(spark):
     long = "\n".join(prose(5, line) for line in range(10_000))
     records = [(None, None, None, None), (None, 3, "user", ""), *[(1, 0, "user", "Hi.")] * 2, (1, 0, "bot", "Hi.")]
