@@ -11,7 +11,8 @@ from opsloom.llm.winnowing import Winnowing
 TOKEN = r"[0-9a-z\x{A1}-\x{2E7F}\x{A000}-\x{10FFFF}]+|[\x{2E80}-\x{9FFF}]"
 
 # Keeps about two hashes for every nine tokens, and finds every shared run of eleven.
-DEFAULT_WINNOWING = Winnowing(gram=4, window=8)
+# Texts of up to 16 tokens also keep a hash of each token, and those of up to 31 of some.
+DEFAULT_WINNOWING = Winnowing(gram=4, window=8, short=32)
 
 
 def fingerprint(text: Column, winnowing: Winnowing = DEFAULT_WINNOWING) -> Column:

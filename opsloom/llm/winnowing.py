@@ -19,10 +19,14 @@ class Winnowing:
 
     Two token arrays that share a run of `guarantee` tokens share a fingerprint inside that run, at the
     same distance from its start.
+
+    An array of fewer than `short` tokens has too few windows to tell degrees of likeness. For each token
+    that it lacks it also keeps the hash of a single token, least first, so these fade out as arrays grow.
     """
 
     gram: int
     window: int
+    short: int = 0
 
     def __post_init__(self) -> None:
         if not 1 <= self.gram < 64 or self.window < 1:
@@ -47,7 +51,16 @@ class Winnowing:
     def _of_hashes(self, hashes: Column) -> Column:
         padding = F.array_repeat(F.lit(0).cast("long"), self.gram - F.size(hashes))
         padded = F.when(F.size(hashes) < self.gram, F.concat(hashes, padding)).otherwise(hashes)
-        return let(let(padded, lambda bound: rolling_hashes(bound, self.gram)), self._window_minima)
+        minima = let(let(padded, lambda bound: rolling_hashes(bound, self.gram)), self._window_minima)
+        return let(minima, lambda bound: self._with_single_tokens(bound, hashes)) if self.short else minima
+
+    def _with_single_tokens(self, minima: Column, hashes: Column) -> Column:
+        def fingerprint(value: Column) -> Column:
+            return F.struct((F.array_position(hashes, value) - 1).cast("int").alias("position"), value.alias("hash"))
+
+        lacking = self.short - F.size(hashes)
+        singles = F.transform(F.slice(F.sort_array(F.array_distinct(hashes)), 1, lacking), fingerprint)
+        return F.when(lacking > 0, F.sort_array(F.array_union(minima, singles))).otherwise(minima)
 
     def _window_minima(self, grams: Column) -> Column:
         # The inverted position fills the lower half of a rank, so that a plain minimum is the rightmost one.

@@ -60,6 +60,23 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert edited == pytest.approx(0.6, abs=0.1)
 
 
+def test_a_short_text_is_partly_like_its_edited_copy(spark):
+    texts = [[f"word{length}x{n}" for n in range(length)] for length in range(4, 21)]
+    edited = [words[: -(len(words) // 4)] + [f"new{n}" for n in range(len(words) // 4)] for words in texts]
+    pairs = [(" ".join(one), " ".join(other)) for one, other in zip(texts, edited)]
+    *partly, same, unrelated = compared(spark, [*pairs, ("a b c d", "A, b c d"), ("a b c d", "e f g h")], likeness)
+    assert all(0.25 < value < 0.9 for value in partly), partly
+    assert (same, unrelated) == (1, 0)
+
+
+def test_single_tokens_fade_out_and_displace_no_window_minimum(spark):
+    texts = [[f"word{n}" for n in range(length)] for length in range(1, 40)]
+    for n, prints in rows(fingerprint_documents(documents(spark, enumerate(map(" ".join, texts))))):
+        minima, length = by_rolling(texts[n], 4, 8), len(texts[n])
+        assert [entry for entry in prints if entry in minima] == minima
+        assert len(prints) - len(minima) == max(0, min(length, 32 - length))
+
+
 def test_odd_rows_and_an_empty_table(spark):
     sizes = rows(fingerprint_documents(documents(spark, ODD_ROWS)), "doc_id", F.size("fingerprint") > 0)
     assert sizes == in_order((doc_id, bool(text and text.strip())) for doc_id, text in ODD_ROWS)
