@@ -6,8 +6,10 @@ that mostly leads to known identifiers of one kind is trusted, and vouches for t
 leads to; these count towards further patterns in the next pass (after Agichtein and Gravano, 2000).
 """
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,11 +78,12 @@ class Bootstrapping:
 
     Its confidence is the summed confidence of its known identifiers of a kind, over one more than the
     number of all its identifiers. Seeds have confidence 1, and others that of their best pattern.
+    Passes go on until one adds no identifier. If `max_passes` is given and ends them sooner, a warning says so.
     """
 
     min_support: int = 5
     min_confidence: float = 0.7
-    max_passes: int = 4
+    max_passes: int | None = None
 
 
 class PersonalData(NamedTuple):
@@ -182,18 +185,25 @@ def _patterns(match: Column) -> Column:
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, limits: Bootstrapping) -> tuple[DataFrame, DataFrame]:
-    """Score patterns and identifiers in turn until no identifier is added. Returns both with kind and confidence."""
+    """Score patterns and identifiers in turn until no identifier is added. Returns both with kind and confidence.
+
+    The patterns are those that the last pass applied, so all their identifiers are among the known ones.
+    """
     edges = with_group_totals(edges, ["pattern"], F.count("*").alias("degree"))
     edges = stage(edges.where(F.col("degree") >= limits.min_support))
     known = stage(_best_kind(seeds))
     size = known.count()
-    for _ in range(limits.max_passes):
-        vouched = lookup(edges, _trusted_patterns(edges, known, limits), ["pattern"], "inner")
+    patterns = _trusted_patterns(edges, known, limits).limit(0)
+    for _ in count() if limits.max_passes is None else range(limits.max_passes):
+        patterns = _trusted_patterns(edges, known, limits)
+        vouched = lookup(edges, patterns, ["pattern"], "inner")
         known = stage(_best_kind(known.unionByName(vouched.select(known.columns))))
         size, size_before = known.count(), size
         if size == size_before:
             break
-    return known, _trusted_patterns(edges, known, limits)
+    else:
+        warnings.warn(f"bootstrapping was ended by max_passes={limits.max_passes}; identifiers may be missing")
+    return known, patterns
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, limits: Bootstrapping) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from opsloom.llm.personal_data import Bootstrapping, find_personal_data, redact_personal_data
 from tests.llm.support import ODD_ROWS, documents, in_order
 from tests.support import frame, rows
@@ -77,6 +79,19 @@ def test_trusted_patterns_discover_identifiers_and_these_further_patterns(spark)
     assert "order <number>" not in patterns
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end_unless_a_limit_is_given(spark):
+    # Each word is trusted only once the number that the word before it leads to is known.
+    words = ["call", "fax", "ring", "dial", "text", "page"]
+    seeds, local = [f"+1 555 010 {1000 + n}" for n in range(6)], [f"555-{2000 + n}" for n in range(6)]
+    texts = [f"{word} {number}" for n, word in enumerate(words) for number in seeds + local[max(n - 1, 0) : n + 1]]
+    docs = documents(spark, enumerate(texts))
+    assert discovered(texts, find_personal_data(docs)) == {("phone", number) for number in local}
+
+    with pytest.warns(UserWarning, match="max_passes=1"):
+        limited = find_personal_data(docs, bootstrapping=Bootstrapping(max_passes=1))
+    assert rows(limited.patterns, "pattern") == [("call <number>",)]
+
+
 def test_given_seeds_bring_a_new_kind_and_all_is_redacted(spark):
     texts = [f"badge EMP-{4000 + n}" for n in range(10)] + ["model TX-90210 at 10.0.0.1", None]
     docs = documents(spark, [*enumerate(texts), (9, texts[9])])
