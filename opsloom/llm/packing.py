@@ -2,22 +2,23 @@
 
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of the squared
 lengths of its pieces. Pieces are dealt evenly into groups of bounded size, and each group is packed by
-itself, longest piece first. That costs less than one partly filled sequence per group.
+itself, longest piece first. The sequences that the groups leave underfilled are then packed together.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from opsloom.llm.batches import helpings, pack, unrolled
 from opsloom.llm.corpus import in_groups, texts
 from opsloom.llm.subwords import encoder_per_worker, read_tokenizer
 from opsloom.operators.joins import lookup
+from opsloom.operators.rows import union_all
 from opsloom.session import stage
 
 Rule = Literal["norm", "dot"]
@@ -36,6 +37,11 @@ CAPACITY = Resources(tokens=4096, documents=1024, attention=4096**2)
 # Tokens are what runs out under the default capacities, so the other two only decide between close fits.
 WEIGHTS = Resources(tokens=1.0, documents=1e-6, attention=1e-6)
 
+# A sequence is underfilled while it uses less than this share of each capacity.
+FILLED = 0.99
+
+_PLACEMENT = ("sequence_id", "offset", "_fill")
+
 
 def plan_sequences(docs: DataFrame, *, tokenizer_path: str | None = None, capacity: Resources = CAPACITY) -> DataFrame:
     """Cut and pack all documents. Each piece has the checksum `ids_crc32` for its ids, which are then not shuffled."""
@@ -86,22 +92,46 @@ def pack_pieces(
 
     Other columns are carried along, so drop or digest `ids` first if only the plan is wanted. Rows are
     dealt by their place in the input, which keeps groups even whatever ids and lengths they have.
+    Underfilled sequences are dealt again, whole, and repacked wherever that saves a sequence. This is
+    repeated until they meet in one group, or no longer fit into half as many groups as before.
     A piece that no sequence can hold is an error. An empty table gives an empty result.
     """
-    # Until a piece is placed, `sequence_id` holds its group and `offset` its row number, which breaks ties.
-    unplaced = {"sequence_id": F.lit(0).cast("long"), "offset": F.monotonically_increasing_id()}
+    # Until a piece is placed, `offset` holds its row number, which breaks ties.
+    unplaced = dict(zip(_PLACEMENT, (F.lit(0).cast("long"), F.monotonically_increasing_id(), F.lit(0.0))))
     numbered = stage(pieces.drop(*unplaced).withColumns(unplaced))
-    groups = max(1, math.ceil(numbered.count() / group_size))
+    groups = first_groups = max(1, math.ceil(numbered.count() / group_size))
+
+    def fit(group: pa.Table, name: Callable[[np.ndarray], np.ndarray | None]) -> pa.Table:
+        order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
+        group = group.drop_columns("_group").sort_by(order)
+        lengths = group["length"].to_numpy()
+        sequences, offsets = best_fit(lengths, capacity, weights, rule)
+        if (sequence_ids := name(sequences)) is None:
+            return group
+        used = [np.bincount(sequences, need) / whole for need, whole in zip(_needs(lengths).T, capacity)]
+        for column, values in zip(_PLACEMENT, (sequence_ids, offsets, np.max(used, axis=0)[sequences])):
+            group = group.drop_columns(column).append_column(column, [values])
+        return group
 
     def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("offset", "ascending")])
-        sequences, offsets = best_fit(group["length"].to_numpy(), capacity, weights, rule)
-        sequence_ids = sequences * groups + group["sequence_id"][0].as_py()
-        carried = group.drop_columns(["sequence_id", "offset"])
-        return carried.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return fit(group, lambda sequences: sequences * first_groups + group["_group"][0].as_py())
+
+    def repack(group: pa.Table) -> pa.Table:
+        ids = np.unique(group["sequence_id"].to_numpy())
+        return fit(group, lambda sequences: ids[sequences] if sequences.max() + 1 < len(ids) else None)
 
-    dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("offset"), F.lit(groups)))
-    return in_groups(dealt, "sequence_id").applyInArrow(place, numbered.schema)
+    def dealt(rows: DataFrame, by: str, count: int) -> GroupedData:
+        return in_groups(rows.withColumn("_group", F.pmod(F.xxhash64(by), F.lit(count))), "_group")
+
+    filled, packed = [], dealt(numbered, "offset", groups).applyInArrow(place, numbered.schema)
+    groups_before = math.inf
+    while 1 < groups <= (groups_before + 1) / 2:
+        packed = stage(packed)
+        filled.append(packed.where(F.col("_fill") >= FILLED))
+        underfilled = packed.where(F.col("_fill") < FILLED)
+        groups, groups_before = max(1, math.ceil(underfilled.count() / group_size)), groups
+        packed = dealt(underfilled, "sequence_id", groups).applyInArrow(repack, numbered.schema)
+    return union_all([*filled, packed]).drop("_fill")
 
 
 def best_fit(lengths: np.ndarray, capacity: Resources, weights: Resources, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +144,7 @@ def best_fit(lengths: np.ndarray, capacity: Resources, weights: Resources, rule:
     if rule not in ("norm", "dot"):
         raise ValueError(f"unknown rule: {rule}")
     whole = np.array(capacity, float)
-    needs = np.column_stack([lengths, np.ones(len(lengths)), np.square(lengths, dtype=float)])
+    needs = _needs(lengths)
     if not (needs <= whole).all():
         raise ValueError(f"a piece of {lengths.max()} tokens exceeds {capacity}")
     scale = np.array(weights) / whole**2
@@ -133,6 +163,10 @@ def best_fit(lengths: np.ndarray, capacity: Resources, weights: Resources, rule:
     return sequences, offsets
 
 
+def _needs(lengths: np.ndarray) -> np.ndarray:
+    return np.column_stack([lengths, np.ones(len(lengths)), np.square(lengths, dtype=float)])
+
+
 def fill_plan(
     plan: DataFrame, docs: DataFrame, *, tokenizer_path: str | None = None, capacity: Resources = CAPACITY
 ) -> DataFrame:

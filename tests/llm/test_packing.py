@@ -59,6 +59,17 @@ def test_every_capacity_holds_and_offsets_leave_no_gaps(spark, rule):
         assert tokens <= 100 and len(placed) <= 6 and sum(length**2 for length in placed.values()) <= 4000
 
 
+@pytest.mark.parametrize(("length", "offsets"), [(25, [0, 25, 50, 75]), (60, [0])])
+def test_underfilled_sequences_of_different_groups_are_merged_where_they_can_be(spark, length, offsets):
+    pieces = frame(spark, "n long, length long", [(n, length) for n in range(400)])
+    packed = rows(pack_pieces(pieces, capacity=Resources(100, 10, 10_000), group_size=16), "sequence_id", "offset", "n")
+    sequences = defaultdict(list)
+    for sequence_id, offset, _ in packed:
+        sequences[sequence_id].append(offset)
+    assert sorted(n for _, _, n in packed) == list(range(400))
+    assert list(sequences.values()) == [offsets] * (400 // len(offsets))
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_the_weights_decide_which_fit_is_best(rule):
     lengths, capacity = np.array([90, 20, 20, 20, 5]), Resources(100, 4, 10_000)
