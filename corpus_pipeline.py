@@ -8,6 +8,7 @@ The last returns the place of every piece; the command also writes the token ids
 """
 
 import argparse
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -22,7 +23,7 @@ from opsloom.llm.packing import fill_plan, plan_sequences
 from opsloom.llm.secret_samples import labelled_tokens
 from opsloom.llm.secret_scan import fit_randomness, redact_secrets
 from opsloom.session import build_session, scratch_dir
-from opsloom.sources.tables import Table
+from opsloom.sources.files import Folder
 
 PLACEHOLDER = "<SECRET>"
 
@@ -79,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
-    """Apply all stages to `<sf_dir>/documents.parquet`. Each is kept as the table `<output_dir>/<its name>`.
+    """Apply all stages to `<sf_dir>/documents.parquet`. Each is kept in `<output_dir>/<its name>` for `read_stage`.
 
     A stage that is there already is an error, unless this is to `resume` a run on the same input: then it
     is taken as it is. What an unfinished stage left behind is never read.
@@ -92,18 +93,32 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resu
 
 
 def write_sequences(spark: SparkSession, output_dir: str, *, resume: bool = False) -> DataFrame:
-    """Write the token ids of a finished run to the table `<output_dir>/sequences`, one row per sequence."""
-    docs, plan = (Table(spark, f"{output_dir}/{name}").read() for name, _ in STAGES[-2:])
+    """Write the token ids of a finished run as the stage `<output_dir>/sequences`, one row per sequence."""
+    docs, plan = (read_stage(spark, f"{output_dir}/{name}") for name, _ in STAGES[-2:])
     return _store(spark, f"{output_dir}/sequences", partial(fill_plan, plan, docs), resume)
 
 
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a finished stage: the folder of plain Parquet below `path` that Spark marked with `_SUCCESS`."""
+    attempt = _finished_attempt(spark, path)
+    if not attempt:
+        raise FileNotFoundError(f"there is no finished stage at {path}")
+    return spark.read.parquet(f"{path}/{attempt}")
+
+
+def _finished_attempt(spark: SparkSession, path: str) -> str | None:
+    folder = Folder(spark, path)
+    return next((name for name in folder.names() if folder.exists(f"{name}/_SUCCESS")), None)
+
+
 def _store(spark: SparkSession, path: str, compute: Callable[[], DataFrame], resume: bool) -> DataFrame:
-    table = Table(spark, path)
-    if not table.exists():
-        table.replace(compute())
+    if not _finished_attempt(spark, path):
+        # Each attempt has its own folder, so that nothing has to be deleted after a failure.
+        writer = compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{path}/rows-{uuid.uuid4().hex}")
     elif not resume:
         raise FileExistsError(f"{path} holds the result of an earlier run; resume that run or name a new folder")
-    return spark.read.parquet(*table.folders())
+    return read_stage(spark, path)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from opsloom.sources.tables import read_output
+from corpus_pipeline import read_stage
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import frame, rows
 
@@ -13,7 +13,7 @@ def run(spark, tmp_path, records):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "item_id long, text string", [(1, ITEM), (None, None)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    stages = [read_output(spark, f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    stages = [read_stage(spark, f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == docs.columns for stage in stages[:-1])
     return stages
 
@@ -40,7 +40,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert rows(blanked.exceptAll(uncontaminated), "text", "n_chars") == [(redacted, len(redacted))]
 
     corpus_pipeline.write_sequences(spark, f"{tmp_path}/out")
-    written = read_output(spark, f"{tmp_path}/out/sequences").selectExpr("sequence_id", "length(ids) div 4")
+    written = read_stage(spark, f"{tmp_path}/out/sequences").selectExpr("sequence_id", "length(ids) div 4")
     assert rows(written) == rows(packed.groupBy("sequence_id").sum("length"))
 
 
@@ -69,3 +69,13 @@ def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, tmp_path, out,
     with pytest.raises(FileExistsError, match="earlier run"):
         attempt("doc_id > 0", "doc_id < 3")
     assert rows(attempt("false", "doc_id < 3", resume=True), "doc_id") == [(1,), (2,)]
+
+
+def test_a_stage_is_plain_parquet_and_counts_only_with_its_success_marker(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs)])
+    spark.range(3).write.parquet(f"{tmp_path}/documents.parquet")
+    unfinished = tmp_path / "out/only/rows-0"
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(unfinished))
+    assert rows(corpus_pipeline.run(spark, str(tmp_path), out, resume=True)) == [(0,), (1,), (2,)]
+    (finished,) = set(unfinished.parent.iterdir()) - {unfinished}
+    assert (finished / "_SUCCESS").exists() and unfinished.exists()
