@@ -3,23 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from opsloom.session import settings
-from opsloom.sources.logfiles import read_logs
+from opsloom.sources.arrivals import arrow_reaches
+from opsloom.sources.files import Folder
+from opsloom.sources.logfiles import read_logs, record_new_logs
 from opsloom.sources.tables import Table
-from opsloom.streaming.runner import await_end, start_stream
+from opsloom.streaming.runner import POLL_EVERY, start_stream
 
 
 def ship_logs(
-    spark: SparkSession, log_dir: str, output_dir: str, *, pattern: str, job: str, follow: bool = False
+    spark: SparkSession,
+    log_dir: str,
+    output_dir: str,
+    *,
+    pattern: str,
+    job: str,
+    follow: bool = False,
+    file_source: bool = False,
 ) -> DataFrame:
     """Append each line of the log files that match `pattern` to a store, exactly once, labelled with `job`.
 
     `opsloom.sources.logfiles` describes how files lie under `log_dir`. Writes and returns `entries`.
+
+    Tasks find and read the files, and `arrivals` records them. Spark's file source, which holds all their
+    names in the session, is used instead where Arrow cannot open `log_dir`, or with `file_source`, which
+    Hadoop's own Snappy and LZ4 formats need. An output goes on in the way that it was begun.
     """
     store = Table(spark, f"{output_dir}/entries")
-    # A fleet has many log folders, and by default Spark starts a task for each one that it lists.
+    record_dir = _record_dir(spark, log_dir, output_dir, file_source)
+    # By default Spark starts a task for each folder that it lists.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        lines = read_logs(spark, log_dir, pattern, job, stream=True)
+        if record_dir:
+            record_new_logs(spark, log_dir, pattern, record_dir)
+        lines = read_logs(spark, log_dir, pattern, job, stream=True, record_dir=record_dir)
         store.create(lines.schema)
-        await_end(start_stream(lines, store.append, output_dir, follow=follow))
+        query = start_stream(lines, store.append, output_dir, follow=follow)
+        try:
+            while not query.awaitTermination(POLL_EVERY.total_seconds()):
+                if follow and record_dir:
+                    record_new_logs(spark, log_dir, pattern, record_dir)
+        finally:
+            query.stop()
     return store.read()
+
+
+def _record_dir(spark: SparkSession, log_dir: str, output_dir: str, file_source: bool) -> str | None:
+    """Where the files are recorded. Neither way knows what the other has shipped, so a change would repeat lines."""
+    output = Folder(spark, output_dir)
+    may_begin = not file_source and not output.exists("checkpoint") and arrow_reaches(spark, log_dir)
+    return f"{output.path}/arrivals" if may_begin or output.exists("arrivals") else None

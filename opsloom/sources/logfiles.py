@@ -7,12 +7,14 @@ are unsafe in a file name are percent-encoded.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.text import matches_wildcard, piece
 from opsloom.operators.rows import compute_once
+from opsloom.sources.arrivals import Arrivals
 from opsloom.sources.files import Folder
 from opsloom.sources.inputs import file_stream
 
@@ -20,28 +22,48 @@ HOST_PREFIX = "host-"
 UNKNOWN_HOST = "unknown"
 
 
-def read_logs(spark: SparkSession, root: str, pattern: str, job: str, *, stream: bool = False) -> DataFrame:
+def read_logs(
+    spark: SparkSession, root: str, pattern: str, job: str, *, stream: bool = False, record_dir: str | None = None
+) -> DataFrame:
     """The lines of the files whose path on their host matches `pattern`, labelled `job`, `host` and `path`.
 
-    In the pattern, `*` is any text without a slash. Only matching folders are listed.
+    In the pattern, `*` is any text without a slash. Only matching folders are listed. With `record_dir`,
+    the files are those that `record_new_logs` records there, and the session holds no list of them.
     """
-    root = Folder(spark, root).uri()
-    reader = file_stream(spark) if stream else spark.read
-    # Encoded characters may take any form in the listing; the decoded path is checked below.
-    listing = re.sub(r"[^A-Za-z0-9/._-]+", "*", pattern)
-    lines = reader.option("recursiveFileLookup", True).text(f"{root}/*{listing}")
-
-    # Spark gives a file's location as a URL, which encodes its name a second time.
-    url = F.col("_metadata.file_path")
+    if record_dir:
+        arrivals = Arrivals(spark, root, record_dir)
+        logs = _labelled(arrivals.files(stream=stream), F.col("file"), arrivals.base, pattern, _decoded)
+        lines = arrivals.lines(logs, keep=["host", "path"])
+    else:
+        root = Folder(spark, root).uri()
+        reader = file_stream(spark) if stream else spark.read
+        text = reader.option("recursiveFileLookup", True).text(f"{root}/{_listing(pattern)}")
+        # Spark gives a file's location as a URL, which encodes its name a second time.
+        lines = _labelled(text, F.col("_metadata.file_path"), root, pattern, lambda name: _decoded(_decoded(name)))
+    return lines.select(F.lit(job).alias("job"), "host", "path", F.col("value").alias("line"))
+
+
+def record_new_logs(spark: SparkSession, root: str, pattern: str, record_dir: str) -> None:
+    """Have tasks look for the files that have arrived since the last call, and record them for `read_logs`."""
+    Arrivals(spark, root, record_dir).record_new(_listing(pattern))
+
+
+def _listing(pattern: str) -> str:
+    """Where to look below the root. Encoded characters may take any form; `_labelled` checks the decoded path."""
+    return "*" + re.sub(r"[^A-Za-z0-9/._-]+", "*", pattern)
+
+
+def _labelled(rows: DataFrame, url: Column, root: str, pattern: str, decode: Callable[[Column], Column]) -> DataFrame:
+    """The rows whose file at `url` is a matching log or one of its segments, with `host` and `path`."""
     host_depth, path_depth = root.count("/") + 2, pattern.count("/")
     log_url = F.substring_index(url, "/", host_depth + path_depth)
-    path = _decoded(_decoded(F.concat(F.lit("/"), F.substring_index(log_url, "/", -path_depth))))
+    path = decode(F.concat(F.lit("/"), F.substring_index(log_url, "/", -path_depth)))
     is_log_or_segment = url == F.substring_index(url, "/", host_depth + path_depth + 1)
     host = F.when(F.col("folder").startswith(HOST_PREFIX), F.substr("folder", F.lit(len(HOST_PREFIX) + 1)))
     return (
-        compute_once(lines.where(is_log_or_segment), folder=_decoded(_decoded(piece(url, "/", host_depth))), path=path)
+        compute_once(rows.where(is_log_or_segment), folder=decode(piece(url, "/", host_depth)), path=path)
         .where(matches_wildcard(F.col("path"), pattern, within_folder=True))
-        .select(F.lit(job).alias("job"), host.alias("host"), "path", F.col("value").alias("line"))
+        .withColumn("host", host)
     )
 
 
