@@ -1,5 +1,6 @@
 """The figures behind the host, web server and scrape dashboards."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -10,36 +11,66 @@ from opsloom.functions.tags import sorted_entries
 from opsloom.operators.rows import split_by
 from opsloom.plans.metrics.series import IS_FINITE, increases, points
 
+NODE_JOB, NGINX_JOB = "node-exporter", "nginx"
+
+_CPU = "node_cpu_seconds_total"
+_RECEIVED = "node_network_receive_bytes_total"
+_REQUESTS = "nginx_http_requests_total"
+
+# The counters that the dashboards show, each with the job that it must come from.
+_COUNTERS = {_CPU: NODE_JOB, _RECEIVED: NODE_JOB, _REQUESTS: NGINX_JOB}
 
-def node_panels(samples: DataFrame, every: timedelta) -> DataFrame:
-    """CPU, memory, root disk and network use per instance and period; null where there is nothing to go on."""
-    cpu = "node_cpu_seconds_total"
-    return _points_by_period(samples, "node-exporter", every).agg(
-        _used_pct(F.sum(_only("increase", cpu, mode="idle")), F.sum(_only("increase", cpu))).alias("cpu_busy_pct"),
-        _used_pct(
-            F.avg(_only("value", "node_memory_MemAvailable_bytes")),
-            F.avg(_only("value", "node_memory_MemTotal_bytes")),
-        ).alias("memory_used_pct"),
-        _used_pct(
-            F.avg(_only("value", "node_filesystem_avail_bytes", mountpoint="/")),
-            F.avg(_only("value", "node_filesystem_size_bytes", mountpoint="/")),
-        ).alias("disk_used_pct"),
-        F.sum(_only("increase", "node_network_receive_bytes_total")).alias("received_bytes"),
-    )
 
+def period_measures(
+    samples: DataFrame, every: timedelta, jobs: Sequence[str] = (NODE_JOB, NGINX_JOB), *, unique: bool = False
+) -> DataFrame:
+    """What the host and web server panels are made from, per job, instance and period.
 
-def nginx_panels(samples: DataFrame, every: timedelta) -> DataFrame:
-    """Requests, their rate and active connections per instance and period."""
-    requests = F.sum(_only("increase", "nginx_http_requests_total"))
+    With `unique`, no series may have two samples at one time, as is true of the points of a store.
+    """
     connections = _only("value", "nginx_connections_active")
-    return _points_by_period(samples, "nginx", every).agg(
-        requests.alias("requests"),
-        F.try_divide(requests, F.sum(_only("seconds", "nginx_http_requests_total"))).alias("requests_per_s"),
+    return _points_by_period(samples, jobs, every, unique).agg(
+        F.sum(_only("increase", _CPU, mode="idle")).alias("idle_seconds"),
+        F.sum(_only("increase", _CPU)).alias("cpu_seconds"),
+        F.avg(_only("value", "node_memory_MemAvailable_bytes")).alias("memory_free"),
+        F.avg(_only("value", "node_memory_MemTotal_bytes")).alias("memory_size"),
+        F.avg(_only("value", "node_filesystem_avail_bytes", mountpoint="/")).alias("disk_free"),
+        F.avg(_only("value", "node_filesystem_size_bytes", mountpoint="/")).alias("disk_size"),
+        F.sum(_only("increase", _RECEIVED)).alias("received_bytes"),
+        F.sum(_only("increase", _REQUESTS)).alias("requests"),
+        F.sum(_only("seconds", _REQUESTS)).alias("request_seconds"),
         F.avg(connections).alias("mean_connections"),
         F.max(connections).alias("peak_connections"),
     )
 
 
+def node_panels(samples: DataFrame, every: timedelta, measures: DataFrame | None = None) -> DataFrame:
+    """CPU, memory, root disk and network use per instance and period; null where there is nothing to go on.
+
+    Give the samples' `period_measures` as `measures` if they are at hand, and the samples are not read again.
+    """
+    return _measures_of(NODE_JOB, samples, every, measures).select(
+        "instance",
+        "period_start",
+        _used_pct("idle_seconds", "cpu_seconds").alias("cpu_busy_pct"),
+        _used_pct("memory_free", "memory_size").alias("memory_used_pct"),
+        _used_pct("disk_free", "disk_size").alias("disk_used_pct"),
+        "received_bytes",
+    )
+
+
+def nginx_panels(samples: DataFrame, every: timedelta, measures: DataFrame | None = None) -> DataFrame:
+    """Requests, their rate and active connections per instance and period. `measures` is as in `node_panels`."""
+    return _measures_of(NGINX_JOB, samples, every, measures).select(
+        "instance",
+        "period_start",
+        "requests",
+        F.try_divide("requests", "request_seconds").alias("requests_per_s"),
+        "mean_connections",
+        "peak_connections",
+    )
+
+
 def target_status(samples: DataFrame) -> DataFrame:
     """Whether each target's last scrape succeeded, and the share of all its scrapes that did."""
     scrapes = (
@@ -56,13 +87,22 @@ def target_status(samples: DataFrame) -> DataFrame:
     )
 
 
-def _points_by_period(samples: DataFrame, job: str, every: timedelta) -> GroupedData:
-    scraped = samples.where(F.col("job") == job).where(IS_FINITE).withColumn("labels", sorted_entries("labels"))
+def _measures_of(job: str, samples: DataFrame, every: timedelta, measures: DataFrame | None) -> DataFrame:
+    return period_measures(samples, every, [job]) if measures is None else measures.where(F.col("job") == job)
+
+
+def _points_by_period(samples: DataFrame, jobs: Sequence[str], every: timedelta, unique: bool) -> GroupedData:
+    scraped = samples.where(F.col("job").isin(*jobs)).where(IS_FINITE).withColumn("labels", sorted_entries("labels"))
     series = ["instance", "metric", "labels"]
-    # Only counters need their points in order.
-    counters, gauges = split_by(scraped, F.col("metric").endswith("_total"))
-    measured = increases(counters, series).unionByName(points(gauges, series), allowMissingColumns=True)
-    return measured.groupBy("instance", period_start("ts", every).alias("period_start"))
+    # Only the counters that are shown need their points in order.
+    counter_job = F.coalesce(*(F.when(F.col("metric") == name, job) for name, job in _COUNTERS.items()))
+    counters, others = split_by(scraped, F.col("metric").isin(*_COUNTERS) & (F.col("job") == counter_job))
+    # The job stays out of the shuffles of points where it follows from the metric or is a constant.
+    if len(jobs) == 1:
+        others = others.withColumn("job", F.lit(jobs[0]))
+    grown = increases(counters, series, unique=unique).withColumn("job", counter_job)
+    measured = grown.unionByName(points(others, ["job", *series], unique=unique), allowMissingColumns=True)
+    return measured.groupBy("job", "instance", period_start("ts", every).alias("period_start"))
 
 
 def _only(column: str, metric: str, **labels: str) -> Column:
@@ -73,5 +113,5 @@ def _only(column: str, metric: str, **labels: str) -> Column:
     return F.when(wanted, F.col(column))
 
 
-def _used_pct(free: Column, total: Column) -> Column:
+def _used_pct(free: str, total: str) -> Column:
     return 100 * (1 - F.try_divide(free, total))

@@ -22,19 +22,22 @@ def readings(samples: DataFrame) -> DataFrame:
     return samples.where(IS_FINITE).withColumn("label_text", label_text("labels"))
 
 
-def points(series_readings: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """The greatest `value` of each series and `ts`."""
+def points(series_readings: DataFrame, series: Sequence[str] = SERIES, *, unique: bool = False) -> DataFrame:
+    """The greatest `value` of each series and `ts`. Readings known to be `unique` in these need no shuffle."""
+    if unique:
+        return series_readings.select(*series, "ts", "value")
     return series_readings.groupBy(*series, "ts").agg(F.max("value").alias("value"))
 
 
-def increases(series_readings: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+def increases(series_readings: DataFrame, series: Sequence[str] = SERIES, *, unique: bool = False) -> DataFrame:
     """Each point with its `increase` and the `seconds` since the point before; null for the first.
 
     A counter only drops when its process restarts from zero, so the increase is then the value itself.
+    `unique` is as in `points`.
     """
     ordering = Ordering.fit(series_readings, series, ["ts"])
     return (
-        ordering.lag(points(series_readings, series), "previous", F.struct("ts", "value"))
+        ordering.lag(points(series_readings, series, unique=unique), "previous", F.struct("ts", "value"))
         .selectExpr(
             "*",
             "if(value < previous.value, value, value - previous.value) AS increase",

@@ -11,7 +11,7 @@ from opsloom.plans.logs.panels import volume
 from opsloom.plans.metrics import dashboards
 from opsloom.plans.metrics.store import MetricStore
 from opsloom.plans.monitoring.overview import host_overview
-from opsloom.session import scratch_dir
+from opsloom.session import checkpoint, scratch_dir
 from opsloom.sources.inputs import read_new_rows
 from opsloom.sources.tables import replace_tables
 from opsloom.streaming.history import EventHistory
@@ -42,10 +42,11 @@ def monitoring_ingest_to_dashboards(
     await_end(start_stream(arriving, lambda rows, batch: logs.add(logs.unseen(rows), batch), f"{output_dir}/logs"))
 
     points, lines = metrics.points.read().withColumn("labels", F.map_from_entries("labels")), logs.read()
+    measures = checkpoint(dashboards.period_measures(points, every, unique=True))
     panels = {
         "targets": dashboards.target_status(points),
-        "hosts": dashboards.node_panels(points, every),
-        "web_servers": dashboards.nginx_panels(points, every),
+        "hosts": dashboards.node_panels(points, every, measures),
+        "web_servers": dashboards.nginx_panels(points, every, measures),
         "logs": volume(lines, every, "error"),
         "overview": host_overview(points, lines, every),
     }

@@ -1,8 +1,17 @@
+from unittest import mock
+
+import pytest
+
+from opsloom.operators.ordered import MIN_SLICE_ROWS, MIN_SLICE_ROWS_SETTING
+from opsloom.plans.metrics.jobs import nginx_dashboard, node_dashboard
 from opsloom.plans.monitoring.jobs import monitoring_ingest_to_dashboards
+from opsloom.plans.registry import expected_sql
 from opsloom.plans.web.access import ACCESS_LOG
-from opsloom.sources.tables import read_output
+from opsloom.session import settings
+from opsloom.sources.daily import DailyTable
+from opsloom.sources.tables import Table, read_output
 from opsloom.streaming.history import EventHistory
-from tests.support import at, crashing, log_rows, rows
+from tests.support import assert_matches_sql, at, counted, crashing, log_rows, rows
 
 # Made up for this test.
 REQUEST = '10.0.0.1 - - [20/Mar/2024:02:00:00 +0200] "GET / HTTP/1.1" 503 5 "-" "-"'
@@ -27,3 +36,44 @@ def test_late_and_repeated_rows_bring_every_output_up_to_date_after_a_crash(spar
         ("web-1", at(), 3, 2, 0, 2.0, None, 1, 1),
     ]
     assert rows(read_output(spark, f"{out}/dashboards/targets"), "status") == [("UP",)]
+
+
+def test_the_host_and_web_server_dashboards_share_their_passes_over_the_store(spark, inputs, out):
+    inputs.add("metric_samples", [sample("node_cpu_seconds_total", 1.0)])
+    passes = spark.sparkContext.accumulator(0)
+    with mock.patch.object(DailyTable, "read", lambda table: counted(Table.read(table), passes)):
+        monitoring_ingest_to_dashboards(spark, inputs.add("log_lines", []), output_dir=out)
+    assert 0 < passes.value <= 5
+
+
+@pytest.mark.parametrize("slice_rows", [1, MIN_SLICE_ROWS])
+def test_jobs_that_share_an_instance_and_metric_names_stay_apart(spark, inputs, out, slice_rows):
+    counters = ["node_cpu_seconds_total", "node_network_receive_bytes_total", "nginx_http_requests_total"]
+    gauges = ["node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes", "nginx_connections_active"]
+    samples = [
+        (at(7 * n), job, "web-1", metric, labels, float((n * step + offset) % 11), at())
+        for step, job in enumerate(["node-exporter", "nginx", "other"], 1)
+        for metric in counters + gauges
+        for offset, labels in enumerate([None, {}, {"mode": None}, {"mode": "idle"}])
+        for n in range(20)
+    ]
+    inputs.add("metric_samples", samples * 2)
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: str(slice_rows)}):
+        monitoring_ingest_to_dashboards(spark, inputs.add("log_lines", []), output_dir=out)
+    for name, job in {"hosts": node_dashboard, "web_servers": nginx_dashboard}.items():
+        assert_matches_sql(read_output(spark, f"{out}/dashboards/{name}"), expected_sql(job), inputs.dir)
+
+
+def test_periods_with_only_nameless_or_unshown_metrics_stay_on_the_dashboard(spark, inputs, out):
+    received = "node_network_receive_bytes_total"
+    readings = [(0, received, 5.0), (1, received, 8.0), (1, received, 7.0), (2, received, 1.0)]
+    readings += [(60, None, 1.0), (120, "node_forks_total", 1.0), (180, "", 1.0), (240, received, None)]
+    samples = [(at(minute), "node-exporter", None, metric, None, value, at()) for minute, metric, value in readings]
+    inputs.add("metric_samples", [*samples, *samples, (at(300), None, None, received, None, 1.0, at())])
+    monitoring_ingest_to_dashboards(spark, inputs.add("log_lines", []), output_dir=out)
+    assert rows(read_output(spark, f"{out}/dashboards/hosts"), "instance", "period_start", "received_bytes") == [
+        (None, at(), 4.0),
+        (None, at(60), None),
+        (None, at(120), None),
+        (None, at(180), None),
+    ]

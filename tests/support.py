@@ -106,6 +106,17 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def counted(df, counter):
+    """The same rows, whose number is added to an accumulator each time that they are read."""
+
+    def pass_on(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(pass_on, df.schema)
+
+
 def log_rows(job, lines, path="/var/log/app.log", host="web-1", first_id=1):
     """Rows of log_lines, one a minute."""
     return [(first_id + n, at(n), job, host, path, line) for n, line in enumerate(lines)]
