@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from opsloom.functions.tags import sorted_entries
 from opsloom.operators.rows import split_by
 from opsloom.plans.metrics.series import IS_FINITE, SERIES, points, readings
-from opsloom.session import in_parallel
 from opsloom.sources.daily import DailyTable, days_in
 from opsloom.sources.inputs import SCHEMAS
 from opsloom.sources.tables import Batch, Table
@@ -29,9 +28,14 @@ class MetricStore:
 
     def ingest(self, samples: DataFrame, batch: Batch | None = None) -> None:
         """Merge the finite samples into their days, however late they are, and quarantine the others."""
-        usable, unusable = split_by(samples, F.expr(IS_FINITE))
-        writes = [lambda: self._merge(usable), lambda: self.quarantine.append(unusable, batch)]
-        in_parallel(samples.sparkSession, writes)
+
+        def quarantine(rows: DataFrame) -> None:
+            _, unusable = split_by(rows, F.expr(IS_FINITE))
+            self.quarantine.append(unusable, batch)
+
+        # The quarantine does not read a batch that it holds already, so that one's days take a pass of their own.
+        is_replay = batch and self.quarantine.holds(batch)
+        self._merge(samples, days_in(samples, IS_FINITE, during=None if is_replay else quarantine))
 
     def summary(self) -> DataFrame:
         """The number of points of each series, their span and the latest value."""
@@ -46,9 +50,8 @@ class MetricStore:
             )
         )
 
-    def _merge(self, samples: DataFrame) -> None:
+    def _merge(self, samples: DataFrame, days: Sequence[str]) -> None:
         # Taking the greatest value twice changes nothing, so a replayed batch needs no guard.
-        days = days_in(samples)
         merged = points(self.points.read_days(days).unionByName(self._as_points(samples)), self._series)
         self.points.replace_days(merged, dict.fromkeys(days, ""))
 

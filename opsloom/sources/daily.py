@@ -1,9 +1,9 @@
 """Result tables that are rewritten a day at a time, so that a change costs its days and not all history."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from opsloom.functions.clock import DAY, shifted, utc_day
@@ -59,9 +59,19 @@ def day_name(ts: Column | str = "ts") -> Column:
     return utc_day(ts).cast("string")
 
 
-def days_in(rows: DataFrame) -> list[str]:
-    """The days on which `rows` have a `ts`. The calendar bounds their number."""
-    return [day for (day,) in rows.select(day_name()).distinct().collect()]
+def days_in(rows: DataFrame, where: str = "true", during: Callable[[DataFrame], None] | None = None) -> list[str]:
+    """The days on which the `rows` that meet `where` have a `ts`. The calendar bounds their number.
+
+    `during` is an action that reads all the rows it is given. The days are then noted in its pass, which spares one.
+    """
+    if during is None:
+        return [day for (day,) in rows.where(where).select(day_name()).distinct().collect()]
+    # Naming each row's day would cost as much as the pass that is spared, so dates are collected and named after.
+    days = F.collect_set(F.when(F.expr(where), utc_day("ts"))).cast("array<string>").alias("days")
+    undated = F.bool_or(F.isnull("ts") & F.expr(where)).alias("undated")
+    seen = Observation()
+    during(rows.observe(seen, days, undated))
+    return [*seen.get["days"], None] if seen.get["undated"] else seen.get["days"]
 
 
 def near_days(days: Collection[str], after: timedelta = timedelta(0)) -> Column:

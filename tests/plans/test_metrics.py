@@ -8,9 +8,10 @@ from opsloom.plans.metrics import jobs
 from opsloom.plans.metrics.rollups import StoredRollup
 from opsloom.plans.metrics.store import MetricStore
 from opsloom.plans.registry import expected_sql
-from opsloom.sources.inputs import read_table
+from opsloom.sources.daily import DailyTable
+from opsloom.sources.inputs import SCHEMAS, read_table
 from opsloom.sources.tables import Table
-from tests.support import EPOCH, FAR_FUTURE, assert_matches_sql, at, rows
+from tests.support import EPOCH, FAR_FUTURE, assert_matches_sql, at, counted, crashing, frame, rows
 
 UNUSABLE = [None, math.nan, math.inf, -math.inf]
 
@@ -43,6 +44,33 @@ def test_the_store_keeps_the_greatest_value_however_late_it_comes(spark, inputs,
     assert store.quarantine.read().count() == len(UNUSABLE)
 
 
+def test_ingesting_reads_the_samples_only_to_quarantine_and_to_merge_them(spark, out):
+    samples = frame(spark, SCHEMAS["metric_samples"], [sample(0, 1.0), sample(-9000, 2.0), sample(9000, None)])
+    store, rows_read = MetricStore(spark, out), spark.sparkContext.accumulator(0)
+    store.ingest(counted(samples, rows_read))
+    assert rows_read.value == 2 * samples.count()
+    assert sorted(store.points.notes()) == ["2024-03-13", "2024-03-20"]
+
+
+def test_batches_without_rows_usable_values_or_times_are_ingested(spark, inputs, out):
+    timeless = (None, *sample(0, 3.0)[1:])
+    for delivery in ([], [sample(0, None)] * 2, [timeless] * 2):
+        jobs.metric_store_ingest(spark, inputs.add("metric_samples", delivery), output_dir=out)
+    store = MetricStore(spark, out)
+    store.ingest(frame(spark, SCHEMAS["metric_samples"], []))
+    store.ingest(read_table(spark, inputs.dir, "metric_samples").where("job = 'absent'").repartition("ts"))
+    assert rows(store.points.read(), "ts", "value") == [(None, 3.0)]
+    assert store.quarantine.read().count() == 2
+
+
+def test_a_stop_between_quarantine_and_merge_loses_and_repeats_nothing(spark, inputs, out):
+    inputs.add("metric_samples", [sample(0, 1.0), sample(9000, None)])
+    with crashing(DailyTable, "replace_days"):
+        jobs.metric_store_ingest(spark, inputs.dir, output_dir=out)
+    assert rows(jobs.metric_store_ingest(spark, inputs.dir, output_dir=out), "points", "last_value") == [(1, 1.0)]
+    assert MetricStore(spark, out).quarantine.read().count() == 1
+
+
 def test_sliding_windows_ignore_arrival_order_and_resent_samples(spark, inputs, out):
     samples = [sample(n // 2, float(n % 7)) for n in range(60)] + [sample(0, -0.0)]
     for delivery in (samples[25:], samples[:35]):
