school_load_generated_ids: join each reference once

Symptom: Whole rows were joined to each referenced table twice, first to check the reference and then to fetch its generated id.
Evidence: On 977,816 input rows the load wrote 171 MB of shuffle; the parents were shuffled by child twice, 21 and 18 MB, and every referenced table was read twice per reference.
Fix: screen_rows() brings further columns of a referenced table along, so the join that checks a reference also supplies its generated id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 565 -> 507 s, shuffle 1.52 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 148 -> 134 MB; at 6 GB of input CPU 1876 -> 1484 s, shuffle 10.40 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 360 MB; with hot keys, at 1 GB of input CPU 579 -> 390 s, shuffle 1.48 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 148 -> 134 MB.

@@ -94,14 +94,15 @@ def screen_rows(
 ) -> DataFrame:
     """Decide for each distinct raw row whether it may be loaded.
 
-    `parent_keys` gives the loaded keys, each once, of every table pointed to; `stored` is what the
-    table holds already. These columns are added:
+    `parent_keys` gives, in its first column, the loaded keys of every table pointed to, each once;
+    `stored` is what the table holds already. These columns are added:
 
     - `copies`: how often the row came.
     - `outcome`: `repeated_id` if a differing row, raw or stored, has the same key; else
       `bad_column`; else `orphan` if a foreign key names no loaded row; else `loaded`.
     - `detail`: the columns at fault, each with the rule that it breaks.
     - `is_stored`: whether the table has a row with this key.
+    - `<foreign key>_<name>`: each further column of `parent_keys`, from the row that is pointed to.
     """
     rows = raw.groupBy(spec.names).agg(F.count("*").alias("copies"))
     # Summing the copies makes both uses of `rows` the same plan, so that they share one shuffle.
@@ -112,16 +113,18 @@ def screen_rows(
         rows = rows.join(stored.select(spec.key, F.struct(spec.names).alias("_stored")), spec.key, "left")
         repeated, is_stored = repeated | (F.col("_stored") != F.struct(spec.typed_columns())), F.isnotnull("_stored")
 
-    dangling = []
+    dangling, fetched = [], []
     for column in spec.foreign_keys:
         found = f"_found_{column.name}"
-        known = parent_keys[column.points_to].toDF(found)
+        parent = parent_keys[column.points_to]
+        known = parent.toDF(found, *(f"{column.name}_{name}" for name in parent.columns[1:]))
+        fetched += known.columns[1:]
         rows = rows.join(known, F.expr(f"`{column.name}` = `{found}`"), "left")
         dangling.append(F.expr(f"if(`{found}` <=> `{column.name}`, NULL, '{column.name}: unknown')"))
     broken = F.concat_ws(", ", *(F.concat(F.lit(f"{c.name}: "), c.broken_rule()) for c in spec.columns))
 
     findings = [repeated.alias("_repeated"), broken.alias("_broken"), F.concat_ws(", ", *dangling).alias("_dangling")]
-    return rows.select(*spec.names, "copies", is_stored.alias("is_stored"), *findings).selectExpr(
+    return rows.select(*spec.names, "copies", is_stored.alias("is_stored"), *fetched, *findings).selectExpr(
         "* EXCEPT (_repeated, _broken, _dangling)",
         """CASE WHEN _repeated THEN 'repeated_id' WHEN _broken != '' THEN 'bad_column'
                 WHEN _dangling != '' THEN 'orphan' ELSE 'loaded' END AS outcome""",

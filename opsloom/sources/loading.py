@@ -82,18 +82,17 @@ def load_with_generated_ids(
         table = Table(spark, f"{path}/{spec.name}")
         table.create(", ".join([spec.ddl, *(f"{name} bigint" for name in as_sent.values())]))
         earlier = table.read().withColumns({name: F.col(sent) for name, sent in as_sent.items()})
-        known = {name: rows.select(SOURCE_ID) for name, rows in stored.items()}
+        # The join that checks a reference also fetches its generated id, so the rows are shuffled for it only once.
+        known = {name: rows.select(SOURCE_ID, rows[0].alias("generated")) for name, rows in stored.items()}
         raw = batches[spec.name].withColumnRenamed(SOURCE_ID, spec.key)
         screened = checkpoint(screen_rows(raw, spec, known, earlier))
         verdicts.append(_verdicts(screened, spec))
 
-        accepted = screened.where("outcome = 'loaded' AND NOT is_stored").select(spec.typed_columns())
+        references = {f"{column.name}_generated": column.name for column in spec.foreign_keys}
+        accepted = screened.where("outcome = 'loaded' AND NOT is_stored").select(*spec.typed_columns(), *references)
+        accepted = accepted.withColumnsRenamed(as_sent).withColumnsRenamed(references)
         last_id = table.notes().get("last_id", 0)
-        rows = assign_ids(accepted.withColumnsRenamed(as_sent), spec.key, [SOURCE_ID], last_id + 1)
-        for column in spec.foreign_keys:
-            target = stored[column.points_to]
-            ids = target.select(target.columns[0], SOURCE_ID).toDF(column.name, as_sent[column.name])
-            rows = rows.join(ids, as_sent[column.name])
+        rows = assign_ids(accepted, spec.key, [SOURCE_ID], last_id + 1)
         table.append(rows.select(earlier.columns), notes={"last_id": last_id + accepted.count()})
         stored[spec.name] = table.read()
     rejected = union_all(verdicts).where("outcome != 'loaded'")
