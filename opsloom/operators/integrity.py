school_load_generated_ids: settle copies and clashing ids in one shuffle

Symptom: Screening shuffled whole rows once to collapse copies and again to mark ids that have differing rows.
Evidence: On 977,816 input rows the second shuffle and the count per id wrote 46 of 156 MB, and the first shuffle was read twice.
Fix: Shuffle by id once and find copies and clashes in the same sorted pass. Ids that a sample finds too large for one task keep the two-step way, which spreads them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 565 -> 507 s, shuffle 1.52 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 148 -> 134 MB; at 6 GB of input CPU 1876 -> 1484 s, shuffle 10.40 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 360 MB; with hot keys, at 1 GB of input CPU 579 -> 390 s, shuffle 1.48 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 148 -> 134 MB.

@@ -3,11 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsloom.functions.clock import strict_date
 from opsloom.operators.joins import lookup
+from opsloom.operators.ordered import Ordering
+from opsloom.operators.rows import split_by
 
 
 @dataclass(frozen=True)
@@ -104,10 +106,7 @@ def screen_rows(
     - `is_stored`: whether the table has a row with this key.
     - `<foreign key>_<name>`: each further column of `parent_keys`, from the row that is pointed to.
     """
-    rows = raw.groupBy(spec.names).agg(F.count("*").alias("copies"))
-    # Summing the copies makes both uses of `rows` the same plan, so that they share one shuffle.
-    clashes = rows.groupBy(spec.key).agg(F.expr("sum(copies) > max(copies) AS _clashes")).where("_clashes")
-    rows = lookup(rows, clashes, [spec.key])
+    rows = _distinct_rows(raw, spec)
     repeated, is_stored = F.col("_clashes"), F.lit(False)
     if stored is not None:
         rows = rows.join(stored.select(spec.key, F.struct(spec.names).alias("_stored")), spec.key, "left")
@@ -130,3 +129,37 @@ def screen_rows(
                 WHEN _dangling != '' THEN 'orphan' ELSE 'loaded' END AS outcome""",
         "if(_broken != '', _broken, _dangling) AS detail",
     )
+
+
+def _distinct_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct row with its `copies`, and with `_clashes` true if a differing row has the same key.
+
+    A sample finds the keys that are too large for one task. It only chooses their route; both give the same rows.
+    """
+    keys = raw.select(spec.key, F.monotonically_increasing_id().alias("_row"))
+    hot, ordinary = split_by(raw.select(spec.names), Ordering.fit(keys, [spec.key], ["_row"]).is_cut())
+    return _distinct_within_keys(ordinary, spec).unionByName(_distinct_across_tasks(hot, spec))
+
+
+def _distinct_within_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Shuffles the rows once, and gives each key to one task."""
+    in_order = Window.partitionBy(spec.key).orderBy(spec.names)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Copies tie in this order, so they fill the places from their rank to the running count.
+    places = raw.select(
+        "*",
+        F.row_number().over(in_order).alias("_place"),
+        F.rank().over(in_order).alias("_first"),
+        F.count("*").over(in_order).alias("_last"),
+        F.count("*").over(whole_key).alias("_key_rows"),
+    )
+    rows = places.where("_place = _first").withColumn("copies", F.expr("_last - _first + 1"))
+    return rows.select(*spec.names, "copies", F.expr("copies < _key_rows AS _clashes"))
+
+
+def _distinct_across_tasks(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Shuffles the rows twice, but collapses copies beforehand and spreads the versions of a key."""
+    rows = raw.groupBy(spec.names).agg(F.count("*").alias("copies"))
+    # Summing the copies makes both uses of `rows` the same plan, so that they share one shuffle.
+    clashes = rows.groupBy(spec.key).agg(F.expr("sum(copies) > max(copies) AS _clashes")).where("_clashes")
+    return lookup(rows, clashes, [spec.key])
