school_load_generated_ids: keep a hot id's rows spread over tasks

Symptom: With only hot ids left in the join that marks clashes, Spark gave all rows of such an id to one task.
Evidence: On 9.8M rows with a fifth of the parents on one id, Spark's event log of a local run shows one task reading 1,065,932 rows, 34 MB.
Fix: Broadcast the clash flags of the hot ids, whose number MAX_SLICES bounds at any data size, so their rows need no second shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 565 -> 507 s, shuffle 1.52 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 148 -> 134 MB; at 6 GB of input CPU 1876 -> 1484 s, shuffle 10.40 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 360 MB; with hot keys, at 1 GB of input CPU 579 -> 390 s, shuffle 1.48 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.31 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 148 -> 134 MB.

@@ -157,9 +157,10 @@ def _distinct_within_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*spec.names, "copies", F.expr("copies < _key_rows AS _clashes"))
 
 
-def _distinct_across_tasks(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Shuffles the rows twice, but collapses copies beforehand and spreads the versions of a key."""
-    rows = raw.groupBy(spec.names).agg(F.count("*").alias("copies"))
+def _distinct_across_tasks(hot: DataFrame, spec: TableSpec) -> DataFrame:
+    """Collapses copies before the shuffle, and spreads the versions of each hot key over tasks."""
+    rows = hot.groupBy(spec.names).agg(F.count("*").alias("copies"))
     # Summing the copies makes both uses of `rows` the same plan, so that they share one shuffle.
     clashes = rows.groupBy(spec.key).agg(F.expr("sum(copies) > max(copies) AS _clashes")).where("_clashes")
-    return lookup(rows, clashes, [spec.key])
+    # One row per hot key: fewer than MAX_SLICES, whatever the size of the data.
+    return lookup(rows, F.broadcast(clashes), [spec.key])

@@ -42,9 +42,15 @@ def test_rows_of_ordinary_keys_are_shuffled_once(spark):
     assert len(re.findall("Exchange ", final_plan(screen_rows(notes(spark, "id % 1900"), NOTES, {})))) == 1
 
 
+@pytest.mark.parametrize("coalescing", ["false", "true"])
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_the_versions_of_a_hot_key_stay_spread_over_tasks(spark, tiny_slices, hot_key):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def test_the_versions_of_a_hot_key_stay_spread_over_tasks(spark, tiny_slices, hot_key, coalescing):
+    tiny_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": coalescing,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with settings(spark, tiny_tasks):
         screened = screen_rows(notes(spark, f"if(id % 5 = 0, {hot_key}, id)"), NOTES, {})
         placed = rows(screened.selectExpr("outcome", "spark_partition_id()"))
     tasks = Counter(task for outcome, task in placed if outcome == "repeated_id")
